@@ -58,7 +58,7 @@ def parse_lines(lines: DataFrame, dialect: str = "strict") -> DataFrame:
     ordered, lowest = dialect != "lenient", 0 if dialect == "auto_base" else 1
     if not ordered:
         lines = lines.where(lex.has_tokens("line_text"))
-    indices = lex.find_all("text", f"{lex.BLANK}({lex.INTEGER})", 1)
+    indices = lex.find_all("text", f"{lex.BLANK}({lex.INTEGER}):", 1)
     values = lex.find_all("text", f":({lex.TOKEN})", 1)
     shaped = compute_once(lines, text=f"IF({lex.matches('line_text', _LINE)}, line_text, NULL)")
     split = compute_once(
