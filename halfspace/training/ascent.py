@@ -23,9 +23,9 @@ from halfspace.training.problem import Outcome, Problem
 from halfspace.training.replicated import BroadcastPass, Pass, collect_keys, weight_rows
 from halfspace.training.search import Reading, Search, State
 
-_NODES = 14
-_STIFF_DIRECTIONS = 4
-_ACCURACY = 5e-11
+_NODES = 18
+_STIFF_DIRECTIONS = 2
+_ACCURACY = 3e-11
 _MOST_CORRECTIONS = _NODES + 2
 _LONGEST_STRETCH = 4096
 
@@ -91,12 +91,12 @@ class _ByStretches:
             if not error <= _ACCURACY and length > 1:
                 length //= 2
                 continue
-            squared_lengths = np.einsum("tj,jk,tk->t", mixing, updates @ updates.T, mixing)
+            squared_lengths = np.einsum("tj,jk,tk->t", mixing, _products(updates, updates), mixing)
             short = np.flatnonzero(squared_lengths < self._schedule.tolerance**2)
             if len(short):
                 mixing, outcome.status = mixing[: short[0] + 1], "converged"
-            self._w = self._w + mixing.sum(axis=0) @ updates
-            self._last_update = mixing[-1] @ updates
+            total, self._last_update = _combine([mixing.sum(axis=0), mixing[-1]], updates)
+            self._w = self._w + total
             outcome.steps += len(mixing)
             length *= 4 if error < _ACCURACY / 100 and length > _NODES else 2
         return self._w, outcome
@@ -109,18 +109,20 @@ class _ByStretches:
             nodes = np.unique(np.rint(places).astype(int))
         polynomials = chebvander(np.linspace(-1, 1, length), len(nodes) - 1)
         to_coefficients = np.linalg.inv(polynomials[nodes])
-        mixing = polynomials @ to_coefficients
+        mixing = _combine(polynomials, to_coefficients)
         elapsed = np.vstack([(np.cumsum(mixing, axis=0) - mixing)[nodes], mixing.sum(axis=0)])
 
-        updates = np.tile(self._last_update, (len(nodes), 1))
+        updates, shift = np.tile(self._last_update, (len(nodes), 1)), 0.0
         for _ in range(_MOST_CORRECTIONS):
             correction = self._correct(updates, elapsed[:-1])
             updates += correction
-            error = np.abs(elapsed @ correction).max()
+            shift, previous = np.abs(_combine(elapsed, correction)).max(), shift
+            # Corrections shrink geometrically, so the ones still to come add up to about this.
+            error = shift * shift / (previous - shift) if shift < previous / 2 else shift
             if not _ACCURACY < error < math.inf:
                 break
         if len(nodes) < length:
-            highest_term = np.abs(to_coefficients[-1] @ updates).max()
+            highest_term = np.abs(_combine(to_coefficients[-1:], updates)).max()
             error = max(error, highest_term * np.abs(np.cumsum(polynomials[:, -1])).max())
         return mixing, updates, error
 
@@ -130,7 +132,8 @@ class _ByStretches:
         Along the few directions of large curvature an update changes all later ones, which is
         solved for. The same pass refines those directions by a step of subspace iteration.
         """
-        points, probes = self._w + elapsed @ updates, np.linalg.qr(self._probes.T).Q.T
+        points = self._w + _combine(elapsed, updates)
+        _, probes = _whiten(self._probes, self._probes)
         n_nodes, rate = len(points), self._schedule.rate
         requests = dict.fromkeys(range(n_nodes), Request(_LIKELIHOOD, "gradient"))
         requests[n_nodes] = Request(_LIKELIHOOD, "product", n_directions=len(probes))
@@ -140,17 +143,29 @@ class _ByStretches:
         mismatch = -rate * np.vstack([answers[n][1] for n in range(n_nodes)]) - updates
         self._probes = rate * answers[n_nodes][1]
 
-        strengths, axes = np.linalg.eigh(probes @ self._probes.T)
-        kept = strengths > 1e-10 * strengths[-1]
-        factor = (axes[:, kept] / np.sqrt(strengths[kept])).T @ self._probes
-        _, roots, directions = np.linalg.svd(factor, full_matrices=False)
-        for curvature, direction in zip(roots**2, directions):
-            along = mismatch @ direction
+        _, factor = _whiten(self._probes, probes)
+        curvatures, directions = _whiten(factor, factor)
+        for curvature, direction, along in zip(curvatures, directions, _products(directions, mismatch)):
             damped = np.linalg.solve(np.eye(n_nodes) + curvature * elapsed, along)
             mismatch += np.outer(damped - along, direction)
         return mismatch
 
 
+def _combine(coefficients: np.ndarray | list, rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,jk->ik", coefficients, rows)
+
+
+def _products(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("ik,jk->ij", rows, others)
+
+
+def _whiten(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The significant eigenvalues of ``rows @ others.T``, and ``rows`` divided by its root."""
+    strengths, axes = np.linalg.eigh(_products(rows, others))
+    kept = strengths > 1e-12 * strengths[-1]
+    return strengths[kept], _combine((axes[:, kept] / np.sqrt(strengths[kept])).T, rows)
+
+
 class _Update(NamedTuple):
     request: Request
     rate: float

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from halfspace import settings
 from halfspace.functions.vectors import unpack
-from halfspace.training.losses import loss_terms, typical_curvature
+from halfspace.training.losses import loss_terms
 from halfspace.training.problem import Problem
 
 BIAS_KEY = 2**63 - 1
@@ -25,14 +25,15 @@ _BUFFERS = {"columns": "<i4", "values": "<f8", "lengths": "<i4", "labels": "<f8"
 _SCHEMA = ", ".join(
     ["group INT", "constant BOOLEAN", "keys ARRAY<BIGINT>", *(f"{b} BINARY" for b in _BUFFERS)]
 )
-_FEWEST_TASK_ENTRIES = 25_000
+_FEWEST_TASK_ENTRIES = 200_000
 
 
 class Request(NamedTuple):
     """What a pass computes for one problem from a probe, whose first rows are the weights.
 
-    ``gradient`` asks for the gradient of the loss. ``start`` also asks for a diagonal estimate of
-    its Hessian. ``product`` asks for the Hessian times the probe's ``n_directions`` further rows.
+    ``gradient`` asks for the gradient of the loss. ``start`` also asks for each feature's sum and
+    sum of squares, weighted by cost. ``product`` asks for the Hessian of the loss times the probe's
+    ``n_directions`` further rows.
     """
 
     problem: Problem
@@ -48,7 +49,17 @@ class Request(NamedTuple):
     def answer_rows(self) -> int:
         if self.kind == "product":
             return self.n_directions
-        return self.problem.n_vectors + (self.kind == "start")
+        return self.problem.n_vectors + 2 * (self.kind == "start")
+
+
+class Totals(NamedTuple):
+    """Sums over the instances of a problem."""
+
+    smoothed_loss: float
+    loss: float
+    dual_terms: float
+    cost: float
+    n_support: float
 
 
 class Block(NamedTuple):
@@ -104,11 +115,7 @@ class Block(NamedTuple):
         )
 
     def measure(self, request: Request, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Answer a request whose probe has one column per key.
-
-        Returns four totals (smoothed loss, exact loss, dual terms, support vectors) and the
-        requested vectors.
-        """
+        """The ``Totals`` and the requested vectors, for a probe with one column per key."""
         problem, width = request.problem, request.problem.n_vectors
         gain = np.ones(len(self.keys))
         if self.constant:
@@ -120,13 +127,13 @@ class Block(NamedTuple):
 
         z = self._row_sums(probe * gain)
         terms = loss_terms(problem, z[:width], self.labels, request.smoothing)
-        totals = [np.sum(term * costs) for term in (terms.smoothed, terms.exact, terms.dual)]
+        totals = [np.sum(term * costs) for term in (terms.smoothed, terms.exact, terms.dual, 1)]
         totals.append(np.count_nonzero(terms.slope.any(axis=0) * costs))
         factors = terms.curvature * z[width:] if request.kind == "product" else terms.slope
         answer = self._column_sums(self.values, factors * costs) * gain
         if request.kind == "start":
             squares = self._column_sums(self.values**2, costs[None]) * gain**2
-            answer = np.vstack([answer, typical_curvature(problem) * squares])
+            answer = np.vstack([answer, self._column_sums(self.values, costs[None]) * gain, squares])
         return np.array(totals), answer
 
     def _row_sums(self, vectors: np.ndarray) -> np.ndarray:

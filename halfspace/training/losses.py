@@ -17,10 +17,10 @@ KINKED = frozenset({"hinge", "absolute_tube", "joint"})
 
 
 def typical_curvature(problem: Problem) -> float:
-    """The order of magnitude of the loss's second derivative, for preconditioning."""
+    """A guess at the loss's average second derivative near a minimum, for preconditioning."""
     if problem.loss in KINKED:
-        return 1.0 / problem.label_scale
-    return 0.25 if problem.loss == "logistic" else 2.0
+        return 0.3 / problem.label_scale
+    return 0.075 if problem.loss == "logistic" else 0.6
 
 
 class Terms(NamedTuple):

@@ -15,7 +15,7 @@ import numpy as np
 from halfspace.training.blocks import Request
 from halfspace.training.losses import KINKED
 from halfspace.training.problem import Problem, Step
-from halfspace.training.search import NOISE, Reading, Search, State
+from halfspace.training.search import NOISE, Reading, Search, State, dot
 
 _INNER_TOLERANCE = 0.1
 _MOST_INNER_STEPS = 250
@@ -74,12 +74,12 @@ class _Move(NamedTuple):
             q = state["image"] = answer + d
             pairs = [(s, s), (s, d), (d, d), (d, q), (r, d), (r, r), (r, q), (q, q)]
             pairs += [(r * scale, r), (r * scale, q), (q * scale, q)]
-            return np.array([np.vdot(*pair) for pair in pairs]), 0.0
+            return np.array([dot(*pair) for pair in pairs]), 0.0
         if self.request.kind == "start":
             state["scale"] = (1.0 + answer[-1]) ** _PRECONDITIONER_POWER
         trial, loss_gradient = state["trial"], answer[:1]
         gradient = state["trial_gradient"] = loss_gradient + trial
-        squares = [np.vdot(vector, vector) for vector in (trial, gradient, loss_gradient)]
+        squares = [dot(vector, vector) for vector in (trial, gradient, loss_gradient)]
         return np.array([*squares, np.count_nonzero(trial)]), 0.0
 
 
@@ -102,7 +102,7 @@ class TrustRegionNewton(Search):
             return
         squared_weights, squared_gradient, squared_dual, n_nonzero = reading.sums.tolist()
         trial = reading, squared_weights / 2, math.sqrt(squared_gradient), n_nonzero
-        bound = reading.dual_terms - squared_dual / 2
+        bound = reading.totals.dual_terms - squared_dual / 2
         self.outcome.dual_objective = max(self.outcome.dual_objective, bound)
         if self.move.request.kind == "start":
             self._accept(*trial, moved=False)
@@ -133,7 +133,7 @@ class TrustRegionNewton(Search):
     ) -> None:
         outcome = self.outcome
         before = outcome.objective, outcome.gradient_norm, self._radius, self._step_length
-        drop, predicted = outcome.objective - penalty - reading.loss, self._predicted_drop
+        drop, predicted = outcome.objective - penalty - reading.totals.loss, self._predicted_drop
         accepted = drop > _ACCEPTED_SHARE * predicted
         if accepted:
             self._accept(reading, penalty, gradient_norm, n_nonzero, moved=True)

@@ -4,6 +4,9 @@ The two-loop recursion runs on the Gram matrix of the history (Chen, Wang and Zh
 search never touches a vector. An L1 penalty is handled orthant by orthant (Andrew and Gao, 2007),
 which leaves excluded weights at exactly zero. Losses with a kink are smoothed less and less
 (Nesterov, 2005) until the duality gap of the exact objective is small enough.
+
+The initial Hessian estimate is a diagonal plus the outer product of the mean instance. That has the
+effect of scaling and centring the features without changing the objective.
 """
 
 from __future__ import annotations
@@ -13,18 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfspace.training.blocks import Request
-from halfspace.training.losses import KINKED
+from halfspace.training.blocks import Request, Totals
+from halfspace.training.losses import KINKED, typical_curvature
 from halfspace.training.problem import Problem, Step
-from halfspace.training.search import NOISE, Reading, Search, State
+from halfspace.training.search import NOISE, Reading, Search, State, dot
 
 _HISTORY = 10
 _SLOTS = _HISTORY + 1
-_ROWS = 2 * _SLOTS + 1
+_GRADIENT = 2 * _SLOTS
+_ROWS = _GRADIENT + 1
 
 # Features are scaled by a power of their curvature. The full Jacobi power of -1/2 overweights rare
-# features and needs up to twice the passes on sparse text-like data.
-_SCALING_POWER = -0.375
+# features and needs more passes on sparse text-like data.
+_SCALING_POWER = -0.45
 _SUFFICIENT_DROP = 1e-4
 _SMOOTHING_CUT = 0.3
 _SMOOTHING_DOMINANCE = 30.0
@@ -41,6 +45,8 @@ class _Sums(NamedTuple):
     dual_dot_dual: float
     dual_dot_change: float
     change_dot_change: float
+    mean_dot_mean: float
+    diagonal_along_mean: float
 
 
 class _Move(NamedTuple):
@@ -58,7 +64,7 @@ class _Move(NamedTuple):
     advance: bool = False
     """Whether the previous trial becomes the current point."""
     mix: np.ndarray | None = None
-    """A new direction, as coefficients of the basis."""
+    """A new direction, as coefficients of the basis and then, per vector, of the mean instance."""
     blend: float = 0.0
     """How far the dual point moves toward that of the previous trial."""
 
@@ -71,7 +77,8 @@ class _Move(NamedTuple):
             state["gradient"] = self._smooth_gradient(state)
         w = state["w"]
         if self.mix is not None:
-            direction = (self.mix @ state["basis"]).reshape(w.shape) * state["scale"]
+            direction = np.einsum("r,rvi->vi", self.mix[:_ROWS], state["basis"])
+            direction = (direction + np.outer(self.mix[_ROWS:], state["mean"])) * state["scale"]
             if l1:
                 direction *= (w != 0) | (direction * _least_subgradient(w, state["gradient"]) < 0)
             state["direction"] = direction
@@ -84,31 +91,40 @@ class _Move(NamedTuple):
         loss_gradient = state["loss_gradient"] = answer[: len(w)]
         gradient = self._smooth_gradient(state)
         if self.request.kind == "start":
-            state["scale"] = (1.0 + answer[-1]) ** _SCALING_POWER
-            state.update(gradient=gradient, dual=np.zeros_like(w), basis=np.zeros((_ROWS, w.size)))
+            diagonal = 1.0 + typical_curvature(self.request.problem) * answer[-1]
+            scale = diagonal**_SCALING_POWER
+            state.update(scale=scale, mean=answer[-2] * scale, diagonal=diagonal * scale**2)
+            state.update(basis=np.zeros((_ROWS, *w.shape)), gram=np.zeros((_ROWS, _ROWS)))
+            state.update(gradient=gradient, dual=np.zeros_like(w))
         before = _least_subgradient(w, state["gradient"]) if l1 else state["gradient"]
         after = _least_subgradient(trial, gradient) if l1 else gradient
 
-        basis, scale, moved = state["basis"], state["scale"], trial - w
-        basis[self.slot] = (moved / scale).ravel()
-        basis[_SLOTS + self.slot] = ((gradient - state["gradient"]) * scale).ravel()
-        basis[-1] = (after * scale).ravel()
-        free = basis[:, ((trial != 0) | (after != 0)).ravel()] if l1 else basis
+        basis, gram, scale, moved = state["basis"], state["gram"], state["scale"], trial - w
+        new = [self.slot, _SLOTS + self.slot, _GRADIENT]
+        basis[new] = moved / scale, (gradient - state["gradient"]) * scale, after * scale
+        # Under an L1 penalty only the free weights count, and they differ from step to step.
+        free = np.flatnonzero((trial != 0) | (after != 0)) if l1 else slice(None)
+        basis, mean, stale = basis[..., free], state["mean"][free], slice(None) if l1 else new
+        gram[stale] = np.einsum("svi,rvi->sr", basis[stale], basis)
+        gram[:, stale] = gram[stale].T
 
         dual, change = state["dual"], loss_gradient - state["dual"]
         sums = _Sums(
-            np.abs(trial).sum() if l1 else np.vdot(trial, trial) / 2,
-            np.abs(after).sum() if l1 else np.vdot(after, after),
+            np.abs(trial).sum() if l1 else dot(trial, trial) / 2,
+            np.abs(after).sum() if l1 else dot(after, after),
             np.count_nonzero(trial),
-            np.vdot(moved, moved),
-            np.vdot(before, moved),
-            np.vdot(after, moved),
-            np.vdot(trial, loss_gradient),
-            np.vdot(dual, dual),
-            np.vdot(dual, change),
-            np.vdot(change, change),
+            dot(moved, moved),
+            dot(before, moved),
+            dot(after, moved),
+            dot(trial, loss_gradient),
+            dot(dual, dual),
+            dot(dual, change),
+            dot(change, change),
+            np.sum(mean**2),
+            np.sum(mean**2 * state["diagonal"][free]),
         )
-        return np.append(sums, free @ free.T), np.abs(loss_gradient).max(initial=0.0)
+        products = np.hstack([gram, np.einsum("rvi,i->rv", basis, mean)])
+        return np.append(sums, products), np.abs(loss_gradient).max(initial=0.0)
 
     def _smooth_gradient(self, state: State) -> np.ndarray:
         if self.request.problem.l1:
@@ -125,11 +141,11 @@ class QuasiNewton(Search):
         self._slots: list[int] = []
 
     def observe(self, reading: Reading) -> None:
-        move, outcome = self.move, self.outcome
+        move, outcome, totals = self.move, self.outcome, reading.totals
         sums = _Sums(*reading.sums[: len(_Sums._fields)].tolist())
-        gram = reading.sums[len(sums) :].reshape(_ROWS, _ROWS)
+        gram = reading.sums[len(sums) :].reshape(_ROWS, -1)
         request, blend = move.request._replace(kind="gradient"), self._raise_bound(reading, sums)
-        value = sums.penalty + reading.smoothed_loss
+        value = sums.penalty + totals.smoothed_loss
         drop, before = self._value - value, (outcome.objective, outcome.gradient_norm)
 
         accepted = not move.step or self._is_progress(drop, sums)
@@ -139,12 +155,12 @@ class QuasiNewton(Search):
             self._accept(reading, sums.penalty, size, sums.n_nonzero, moved=move.step > 0)
             if move.step:
                 self._slots = [*self._slots, move.slot][-_HISTORY:]
-            self.move = self._from_new_point(request, reading, sums, gram)._replace(blend=blend)
+            self.move = self._from_new_point(request, totals, sums, gram)._replace(blend=blend)
         else:
             self._reject()
             self.move = _Move(request, move.slot, move.step * _cutback(drop, sums), blend=blend)
         if move.step:
-            drops = before[0] - sums.penalty - reading.loss, -sums.slope_before
+            drops = before[0] - sums.penalty - totals.loss, -sums.slope_before
             length = math.sqrt(sums.squared_length)
             outcome.log.append(
                 Step(*before, None, length, *drops, None, accepted, outcome.gradient_norm)
@@ -157,34 +173,40 @@ class QuasiNewton(Search):
         return drop >= -_SUFFICIENT_DROP * sums.slope_before > 0
 
     def _from_new_point(
-        self, request: Request, reading: Reading, sums: _Sums, gram: np.ndarray
+        self, request: Request, totals: Totals, sums: _Sums, gram: np.ndarray
     ) -> _Move:
-        slot, mix = min(set(range(_SLOTS)) - set(self._slots)), self._direction(gram)
+        slot, mix = min(set(range(_SLOTS)) - set(self._slots)), self._direction(totals, sums, gram)
         if self.problem.loss in KINKED:
-            smoothing_gap = reading.loss - reading.dual_terms - sums.weights_dot_loss_gradient
-            expected_drop = -(gram[-1] @ mix) / 2
+            smoothing_gap = totals.loss - totals.dual_terms - sums.weights_dot_loss_gradient
+            expected_drop = -(gram[_GRADIENT] @ mix) / 2
             tolerable = self.problem.stop.allowed_gap(self.outcome) / 2
             if smoothing_gap > max(_SMOOTHING_DOMINANCE * expected_drop, tolerable):
                 sharper = request._replace(smoothing=_SMOOTHING_CUT * request.smoothing)
                 return _Move(sharper, slot, advance=True)
         return _Move(request, slot, step=1.0, advance=True, mix=mix)
 
-    def _direction(self, gram: np.ndarray) -> np.ndarray:
+    def _direction(self, totals: Totals, sums: _Sums, gram: np.ndarray) -> np.ndarray:
         pairs = [
             (s, y)
             for s, y in ((slot, _SLOTS + slot) for slot in self._slots)
             if gram[s, y] > 1e-10 * math.sqrt(gram[s, s] * gram[y, y])
         ]
-        mix, shares = np.zeros(_ROWS), {}
-        mix[-1] = -1.0
+        mix, shares = np.zeros(gram.shape[1]), {}
+        mix[_GRADIENT] = -1.0
         for s, y in reversed(pairs):
             shares[s] = gram[s] @ mix / gram[s, y]
             mix[y] -= shares[s]
+        # The inverse of the initial estimate, by the Sherman-Morrison formula.
+        strength = typical_curvature(self.problem) * sums.mean_dot_mean / totals.cost
+        damping = strength / (sums.diagonal_along_mean + strength * sums.mean_dot_mean or 1.0)
+        along_mean = gram[:, _ROWS:]
+        mix[_ROWS:] = -damping * (mix[:_ROWS] @ along_mean)
         if pairs:
             s, y = pairs[-1]
-            mix *= gram[s, y] / gram[y, y]
-        elif gram[-1, -1] > self._value:
-            mix *= self._value / gram[-1, -1]
+            centred = gram[y, y] - damping * (along_mean[y] @ along_mean[y])
+            mix *= gram[s, y] / max(centred, 1e-12 * gram[y, y])
+        elif (promised_drop := -(gram[_GRADIENT] @ mix)) > self._value:
+            mix *= self._value / promised_drop
         for s, y in pairs:
             mix[s] += shares[s] - gram[y] @ mix / gram[s, y]
         return mix
@@ -195,14 +217,14 @@ class QuasiNewton(Search):
         Under an L1 penalty the slopes are scaled down until they are feasible. Otherwise they are
         averaged with the best dual point so far, which damps their swings from step to step.
         """
-        blend = 0.0
+        blend, totals = 0.0, reading.totals
         if self.problem.l1:
-            bound = reading.dual_terms / max(reading.peak, 1.0)
+            bound = totals.dual_terms / max(reading.peak, 1.0)
         else:
-            rise = reading.dual_terms - self._dual_terms - sums.dual_dot_change
+            rise = totals.dual_terms - self._dual_terms - sums.dual_dot_change
             if rise > 0:
                 blend = rise / max(sums.change_dot_change, rise)
-                self._dual_terms += blend * (reading.dual_terms - self._dual_terms)
+                self._dual_terms += blend * (totals.dual_terms - self._dual_terms)
             growth = blend * (2 * sums.dual_dot_change + blend * sums.change_dot_change)
             bound = self._dual_terms - (sums.dual_dot_dual + growth) / 2
         self.outcome.dual_objective = max(self.outcome.dual_objective, bound)

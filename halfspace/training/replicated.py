@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfspace import settings
-from halfspace.training.blocks import Block, Request
+from halfspace.training.blocks import Block, Request, Totals
 from halfspace.training.problem import Problem
 from halfspace.training.search import Move, Reading, State
 
@@ -91,8 +91,8 @@ class ReplicatedSpace:
         probes = {n: move.apply(self._states[n]) for n, move in moves.items()}
         answers = self._run_pass({n: move.request for n, move in moves.items()}, probes)
         return {
-            n: Reading(*answers[n][0].tolist(), *move.absorb(self._states[n], answers[n][1]))
-            for n, move in moves.items()
+            n: Reading(Totals(*totals.tolist()), *moves[n].absorb(self._states[n], vectors))
+            for n, (totals, vectors) in answers.items()
         }
 
     def weights(self, names: Mapping[int, str]) -> pa.Table:

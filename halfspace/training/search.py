@@ -14,7 +14,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from halfspace.training.blocks import Request
+from halfspace.training.blocks import Request, Totals
 from halfspace.training.problem import Outcome, Problem
 
 State = dict[str, np.ndarray]
@@ -24,13 +24,15 @@ NOISE = 1e-12
 _PATIENCE = 30
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Vector arithmetic between passes uses ``einsum``: waking BLAS threads costs far more."""
+    return float(np.einsum("vi,vi->", left, right))
+
+
 class Reading(NamedTuple):
     """What one pass found out about one problem."""
 
-    smoothed_loss: float
-    loss: float
-    dual_terms: float
-    n_support: float
+    totals: Totals
     sums: np.ndarray
     peak: float
 
@@ -70,7 +72,7 @@ class Search:
         self, reading: Reading, penalty: float, gradient_norm: float, n_nonzero: float, moved: bool
     ) -> None:
         """Record the trial point as the current weights."""
-        outcome, objective = self.outcome, penalty + reading.loss
+        outcome, objective = self.outcome, penalty + reading.totals.loss
         if not math.isfinite(objective + gradient_norm):
             raise FloatingPointError("the objective is not finite; check the scale of the data")
         changed = abs(outcome.objective - objective) > NOISE * objective
@@ -79,7 +81,7 @@ class Search:
         if math.isnan(outcome.start_objective):
             outcome.start_objective, outcome.start_gradient_norm = objective, gradient_norm
         outcome.objective, outcome.gradient_norm = objective, gradient_norm
-        outcome.n_support, outcome.n_nonzero = int(reading.n_support), int(n_nonzero)
+        outcome.n_support, outcome.n_nonzero = int(reading.totals.n_support), int(n_nonzero)
         outcome.steps += int(moved)
         self.best = "trial"
         self._check_end()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfspace import settings
 from halfspace.functions.vectors import list_array
 from halfspace.plans.workspace import LoopState, materialize
-from halfspace.training.blocks import Block
+from halfspace.training.blocks import Block, Totals
 from halfspace.training.problem import Problem
 from halfspace.training.replicated import WEIGHTS_SCHEMA, initial_states, weight_rows
 from halfspace.training.search import Move, Reading
@@ -32,6 +32,7 @@ _TO_SHARDS = "shard BIGINT, key BIGINT, numbers ARRAY<DOUBLE>"
 # The optimizer keeps some thirty vectors, so a shard holds fewer weights than a block has entries.
 _ENTRIES_PER_WEIGHT = 8
 _GROUP_SHIFT = 40
+_N_TOTALS = len(Totals._fields)
 
 
 class ShardedSpace:
@@ -140,8 +141,8 @@ class ShardedSpace:
         owners, _, sums, peaks = (column.to_numpy() for column in merged.columns)
         readings = {}
         for n in np.unique(owners).tolist():
-            own = sums[owners == n]
-            readings[n] = Reading(*own[:4].tolist(), own[4:-1], peaks[owners == n][-1])
+            totals, own, _ = np.split(sums[owners == n], [_N_TOTALS, -1])
+            readings[n] = Reading(Totals(*totals.tolist()), own, peaks[owners == n][-1])
         return readings
 
 
@@ -231,7 +232,8 @@ def _absorb(stored: pa.Table, sent: pa.Table, moves: Mapping[int, Move]) -> pa.T
     [shard] = _contents(stored.to_batches())
     own = {n: move for n, move in moves.items() if n in shard["states"]}
     has_key = sent["key"].is_valid().to_numpy()
-    totals = _as_matrix(sent.filter(~has_key), 4 * len(own)).sum(axis=1).reshape(len(own), 4)
+    by_block = _as_matrix(sent.filter(~has_key), len(own) * _N_TOTALS)
+    totals = by_block.sum(axis=1).reshape(len(own), _N_TOTALS)
 
     sent, ends = sent.filter(has_key), np.cumsum([0, *(m.request.answer_rows for m in own.values())])
     places = np.searchsorted(shard["keys"], sent["key"].to_numpy())
