@@ -1,7 +1,7 @@
 """Each solver's loss and its derivatives, as SQL, for auditing stored models.
 
-The expressions read a model's header columns, its decision values ``z``, and for the vector at
-``class_pos`` its decision value ``score`` and its target ``y`` (+1 or -1, or the response).
+The expressions read a model's header columns, an instance's ``label`` and decision values ``z``,
+and for the vector at ``class_pos`` its ``score`` and its target ``y`` (+1 or -1, or the response).
 """
 
 from halfspace.functions.prediction import sigmoid, softplus
@@ -10,7 +10,12 @@ from halfspace.solvers import solver_is
 _SHORTFALL = "greatest(1 - y * score, 0D)"
 _EXCESS = "greatest(abs(score - y) - tube_p, 0D)"
 _MISS = sigmoid("-y * score")
-_BEST_RIVAL = "array_max(concat(slice(z, 1, class_pos), slice(z, class_pos + 2, nr_class)))"
+
+# For the joint loss: the position of the instance's own class, and of the first best other class.
+_OWN = "CAST(array_position(class_labels, CAST(label AS INT)) - 1 AS INT)"
+_OTHERS = f"concat(slice(z, 1, {_OWN}), array(double('-inf')), slice(z, {_OWN} + 2, nr_class))"
+_RIVAL = f"(array_position({_OTHERS}, array_max({_OTHERS})) - 1)"
+_JOINT_SHORTFALL = f"greatest(1 + array_max({_OTHERS}) - z[{_OWN}], 0D)"
 
 
 def _by_loss(**cases: str) -> str:
@@ -23,7 +28,7 @@ LOSS = _by_loss(
     logistic=softplus("-y * score"),
     squared_hinge=f"pow({_SHORTFALL}, 2)",
     hinge=_SHORTFALL,
-    joint=f"IF(y > 0, greatest(1 + {_BEST_RIVAL} - score, 0D), 0D)",
+    joint=f"IF(y > 0, {_JOINT_SHORTFALL}, 0D)",
     squared_tube=f"pow({_EXCESS}, 2)",
     absolute_tube=_EXCESS,
 )
@@ -32,6 +37,7 @@ SLOPE = _by_loss(
     logistic=f"-y * {_MISS}",
     squared_hinge=f"-2 * y * {_SHORTFALL}",
     hinge=f"-y * sign({_SHORTFALL})",
+    joint=f"IF({_JOINT_SHORTFALL} > 0, IF(y > 0, -1D, CAST(class_pos = {_RIVAL} AS DOUBLE)), 0D)",
     squared_tube=f"2 * sign(score - y) * {_EXCESS}",
     absolute_tube=f"sign(score - y) * sign({_EXCESS})",
 )

@@ -66,7 +66,7 @@ def predict_lines(
     if probabilities and solver.loss != "logistic":
         raise ModelFileError(f"a {solver.name} model gives no probabilities")
 
-    scored = with_predictions(Scorer(model).score_all(parse_lines(lines), LINE_KEY))
+    scored = with_predictions(Scorer(model).score_all(parse_lines(lines)))
     columns, numbers = [*LINE_KEY, "label", "predicted"], F.array("predicted")
     if probabilities:
         scored, numbers = with_probabilities(scored), F.concat(numbers, "probabilities")

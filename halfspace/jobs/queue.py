@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -9,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.operators.evaluation import Quality, measures, moments
 from halfspace.operators.instances import labelled
+from halfspace.operators.splits import assign_folds
 from halfspace.options import OptionError, TrainOptions
 from halfspace.plans.workspace import new_folder
 from halfspace.sources.tables import Route, arrow_schema, arrow_table, local_table, write_routed
@@ -17,14 +20,21 @@ from halfspace.training.fit import Fitted, fit_many
 from halfspace.training.minimize import VECTORS_PER_PASS
 from halfspace.training.problem import StopRule
 from halfspace.training.runs import Run
+from halfspace.training.validation import predict_out_of_fold
 
 _CHECKED = """run_id BIGINT, verdict STRING, solver INT, cost_c DOUBLE, tube_p DOUBLE, bias DOUBLE,
               eps DOUBLE, folds INT, weight_labels ARRAY<INT>, weight_factors ARRAY<DOUBLE>"""
 _SUMMARY = """run_id BIGINT, solver INT, eps DOUBLE, n_rows BIGINT, start_objective DOUBLE,
               objective DOUBLE"""
-_REFUSAL = """CASE WHEN verdict != 'ok' THEN verdict
-                   WHEN folds IS NOT NULL THEN 'cross-validation stores no model'
-                   WHEN array_min(weight_factors) <= 0 THEN 'class factor <= 0' END"""
+_QUALITY = """run_id BIGINT, folds INT, n_rows BIGINT, n_correct BIGINT, accuracy DOUBLE,
+              mse DOUBLE, scc DOUBLE"""
+_BAD_FACTOR = "exists(weight_factors, factor -> factor <= 0)"
+_REFUSAL = f"""CASE WHEN verdict != 'ok' THEN verdict
+                    WHEN folds IS NOT NULL THEN 'cross-validation stores no model'
+                    WHEN {_BAD_FACTOR} THEN 'class factor <= 0' END"""
+
+# The label that a request learns, by whether its solver is for regression.
+_LABELS = {False: "binary_label", True: "response"}
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def run_requests(
     pending = (_as_run(*row) for row in accepted.toLocalIterator())
     summary = local_table(spark, [], _SUMMARY)
     while runs := list(islice(pending, VECTORS_PER_PASS)):
-        for label, regression in (("binary_label", False), ("response", True)):
+        for regression, label in _LABELS.items():
             if alike := [run for run in runs if run.options.regression == regression]:
                 fitted = fit_many(labelled(examples, label), alike)
                 fitted.save(output_path)
@@ -68,6 +78,30 @@ def run_requests(
     return summary
 
 
+def validate_requests(requests: DataFrame, examples: DataFrame) -> DataFrame:
+    """Cross-validate the acceptable requests that have the flag ``-v``; one row of quality each.
+
+    Requests with the same label and number of folds see the same folds and share their passes.
+    """
+    spark = requests.sparkSession
+    asked = check_requests(requests).where(f"folds IS NOT NULL AND NOT {_BAD_FACTOR}")
+    texts = requests.join(asked, "run_id").select("run_id", "option_text")
+    pending = ((run_id, TrainOptions.parse(text)) for run_id, text in texts.toLocalIterator())
+    summary = local_table(spark, [], _QUALITY)
+    while wave := list(islice(pending, VECTORS_PER_PASS)):
+        alike = defaultdict(dict)
+        for run_id, options in wave:
+            alike[options.regression, options.folds][run_id] = options
+        for (regression, folds), runs in alike.items():
+            instances = labelled(examples, _LABELS[regression], keep=["row_id"])
+            folded, n_folds = assign_folds(instances, ["row_id"], folds)
+            predictions = predict_out_of_fold(folded, n_folds, list(runs.values()), (1, -1))
+            quality = measures(moments(predictions, ["candidate"]), ["candidate"], str(regression))
+            run_id = F.lit(list(runs)).cast("array<bigint>")[F.col("candidate")]
+            summary = summary.union(quality.select(run_id, F.lit(n_folds), *Quality._fields))
+    return summary
+
+
 def _describe(text: str | None) -> tuple:
     try:
         options = TrainOptions.parse(text)

@@ -103,7 +103,7 @@ def hessian_products(examples: DataFrame, models: Models, directions: DataFrame)
         models.key, f"class_pos + {N_VECTORS} AS class_pos", "idx", "w"
     )
     stacked = Models(models.headers, models.weights.unionByName(extra), models.key)
-    scored = _labelled(Scorer(stacked, f"2 * {N_VECTORS}").score_all(examples, ["row_id"]))
+    scored = _labelled(Scorer(stacked, f"2 * {N_VECTORS}").score_all(examples))
     terms = _per_vector(scored).where(f"class_pos < {N_VECTORS}")
     sums = _feature_sums(terms, models.key, f"{CURVATURE} * z[class_pos + {N_VECTORS}]")
     return _add_to_weights(along, sums, "product")
@@ -140,7 +140,7 @@ def duality_gaps(examples: DataFrame, models: Models) -> DataFrame:
     The loss slopes at the stored weights are a feasible dual point. By the Fenchel-Young equality
     an example adds ``loss - slope * score`` to the dual value, whatever the loss.
     """
-    models = models.where(f"NOT {_L1} AND NOT {solver_is(loss='joint')}")
+    models = models.where(f"NOT {_L1}")
     terms = compute_once(_per_vector(_scored(examples, models)), loss=f"cost_c * {LOSS}")
     # The logistic slope is never zero, even where it underflows.
     supports = f"factor != 0 OR {solver_is(loss='logistic')}"
@@ -175,7 +175,7 @@ def duality_gaps(examples: DataFrame, models: Models) -> DataFrame:
 
 
 def _scored(examples: DataFrame, models: Models) -> DataFrame:
-    return _labelled(Scorer(models).score_all(examples, ["row_id"]))
+    return _labelled(Scorer(models).score_all(examples))
 
 
 def _labelled(scored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfspace.options import TrainOptions
 from halfspace.plans.joins import join_lookup
-from halfspace.plans.ranking import number_rows, running_total
+from halfspace.plans.ranking import number_rows, running_totals
 from halfspace.plans.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -55,8 +55,9 @@ def describe_classes(rows: DataFrame, label: str, order: str, eps: float = 0.01)
     signs_only = {row[label] for row in classes.take(3)} == {-1, 1}
     appearance = [F.desc(label)] if signs_only else ["first", label]
     classes, _ = number_rows(classes, [label], "sorted_pos")
-    classes, _ = number_rows(classes, appearance, "first_seen_pos")
-    classes, total = running_total(classes, ["first_seen_pos"], "n_rows", "class_start")
+    classes, (_, total) = running_totals(
+        classes, appearance, first_seen_pos="1", class_start="n_rows"
+    )
     return classes.selectExpr(
         label,
         "n_rows",

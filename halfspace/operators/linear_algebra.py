@@ -27,7 +27,9 @@ def sum_entries(entries: DataFrame) -> DataFrame:
 def multiply(entries: DataFrame, vectors: DataFrame, column: str) -> DataFrame:
     """``product`` of each matrix with a vector, and ``diagonal``, for every position it names."""
     factors = vectors.selectExpr("system_id", "i AS j", f"{column} AS factor")
-    terms = join_lookup(sum_entries(entries), factors, ["system_id", "j"], "left", spread_by=["i"])
+    terms = join_lookup(
+        sum_entries(entries), factors, ["system_id", "j"], "left", spread_by=["i"], source=entries
+    )
     both_ends = "stack(2, i, v * coalesce(factor, 0D), IF(i = j, v, 0D), j, 0D, 0D)"
     return (
         terms.selectExpr("system_id", f"{both_ends} AS (i, product, diagonal)")
@@ -49,6 +51,13 @@ def residuals(entries: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
+def add_scaled(first: DataFrame, second: DataFrame, column: str, factor: float) -> DataFrame:
+    """``first + factor * second`` for two tables of vectors."""
+    scaled = second.select(*POSITION, F.col(column) * factor)
+    both = first.select(*POSITION, column).union(scaled)
+    return both.groupBy(*POSITION).agg(F.expr(f"coalesce(sum({column}), 0D) AS {column}"))
+
+
 def compare_vectors(vectors: DataFrame, first: str, second: str) -> DataFrame:
     """Per system the inner product of two columns, the norms of the first, and their distances."""
     pairs = vectors.selectExpr(

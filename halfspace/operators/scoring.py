@@ -34,53 +34,41 @@ class Scorer:
     def __init__(self, models: Models, n_vectors: str = N_VECTORS):
         self.models = models
         self._n_vectors = n_vectors
+        self._dense = None
         spark = models.headers.sparkSession
         shaped = models.headers.withColumn("_vectors", F.expr(n_vectors))
         self._listed = shaped.limit(MOST_LISTED_MODELS + 1).toArrow()
         shapes = self._listed.select(["_vectors", "nr_feature", "bias"]).to_pylist()
-        size = sum(8 * shape["_vectors"] * (shape["nr_feature"] + 1) for shape in shapes)
-        self._dense = None
-        if len(shapes) <= MOST_LISTED_MODELS and size <= settings.broadcast_bytes(spark):
-            positions = pa.array(range(len(shapes)), pa.int32())
-            headers = self._listed.drop_columns("_vectors").append_column("_model", positions)
-            self._headers = F.broadcast(spark.createDataFrame(headers))
-            self._dense = spark.sparkContext.broadcast(self._dense_models(shapes))
-
-    def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Score each row under the model that it names; ``z`` is null if there is no such model.
-
-        Rows with equal ``keys`` must have equal features.
-        """
+        n_slots = sum(shape["_vectors"] * (shape["nr_feature"] + 1) for shape in shapes)
+        if len(shapes) > MOST_LISTED_MODELS or 8 * n_slots > settings.broadcast_bytes(spark):
+            return
+        positions = pa.array(range(len(shapes)), pa.int32())
+        headers = self._listed.drop_columns("_vectors").append_column("_model", positions)
+        self._headers = F.broadcast(spark.createDataFrame(headers))
+        stored = models.weights.join(self._headers.select(models.key, "_model"), models.key)
+        weights = stored.select("_model", "class_pos", "idx", "w").limit(n_slots + 1).toArrow()
+        # Hashed feature codes can be negative, and then have no place in a dense vector.
+        if weights.num_rows <= n_slots and np.all(weights["idx"].to_numpy() > 0):
+            self._dense = spark.sparkContext.broadcast(_dense_models(shapes, weights))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Score each row under the model that it names; ``z`` is null if there is no such model."""
         if self._dense is None:
-            return self._score_by_join(rows, keys)
+            return self._score_by_join(rows)
         named = rows.join(self._headers, self.models.key, "left")
-        return named.withColumn("z", self._own_model_values()).drop("_model")
+        # Through a generator, so that a later filter on z does not score the rows a second time.
+        return named.withColumn("z", F.explode(F.array(self._own_model_values()))).drop("_model")
 
-    def score_all(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def score_all(self, rows: DataFrame) -> DataFrame:
         """Score each row under every model of a short list, giving one row for each."""
         if self._listed.num_rows > MOST_LISTED_MODELS:
             raise ValueError(f"select at most {MOST_LISTED_MODELS} models to score all rows with")
         if self._dense is None:
             names = F.lit(self._listed[self.models.key].to_pylist())
-            return self._score_by_join(rows.withColumn(self.models.key, F.explode(names)), keys)
+            return self._score_by_join(rows.withColumn(self.models.key, F.explode(names)))
         scored = rows.select("*", F.posexplode(self._all_model_values()).alias("_model", "z"))
         return scored.join(self._headers, "_model").drop("_model")
 
-    def _dense_models(self, shapes: list[dict]) -> list[tuple[np.ndarray, np.ndarray]]:
-        key = self.models.key
-        stored = self.models.weights.join(self._headers.select(key, "_model"), key)
-        table = stored.select("_model", "class_pos", "idx", "w").toArrow().sort_by("_model")
-        owners, class_pos, idx, w = (column.to_numpy() for column in table.columns)
-        bounds = np.searchsorted(owners, np.arange(len(shapes) + 1))
-        dense = []
-        for shape, start, end in zip(shapes, bounds, bounds[1:]):
-            weights = np.zeros((shape["_vectors"], shape["nr_feature"] + 2))
-            weights[class_pos[start:end], idx[start:end]] = w[start:end]
-            intercepts = weights[:, -1] * max(shape["bias"], 0.0)
-            weights[:, -1] = 0.0
-            dense.append((weights, intercepts))
-        return dense
-
     def _own_model_values(self) -> Column:
         dense = self._dense
 
@@ -110,32 +98,49 @@ class Scorer:
 
         return F.arrow_udf(decide, ArrayType(ArrayType(DoubleType())))("features")
 
-    def _score_by_join(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        model, rows = self.models.key, materialize(rows)
-        pair = list(dict.fromkeys([*keys, model]))
-        # The bias term moves to index 0, where no feature of an instance can meet it.
+    def _score_by_join(self, rows: DataFrame) -> DataFrame:
+        model = self.models.key
+        # Stored first, so that the row numbers are stable; they also spread copies of one row.
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         weights = self.models.weights_with("nr_feature", "bias").selectExpr(
             model,
             "class_pos",
+            "idx > nr_feature AS is_bias",
             "IF(idx > nr_feature, 0, idx) AS idx",
             "IF(idx > nr_feature, w * bias, w) AS w",
         )
-        constant = f"array({vectors.entry(0, 1)})"
-        entries = rows.dropDuplicates(pair).selectExpr(
-            *pair, f"inline(concat(coalesce(features, array()), {constant}))"
+        padded = f"concat(array({vectors.entry(0, 1)}), coalesce(features, array()))"
+        entries = rows.selectExpr("_row", model, f"posexplode({padded}) AS (k, entry)").selectExpr(
+            "_row", model, "k = 0 AS is_bias", "entry.*"
         )
+        slot = [model, "is_bias", "idx"]
         sums = (
-            join_lookup(entries, materialize(weights), [model, "idx"], spread_by=keys)
-            .groupBy(*pair, "class_pos")
+            join_lookup(entries, materialize(weights), slot, spread_by=["_row"])
+            .groupBy("_row", "class_pos")
             .agg(F.expr("sum(val * w) AS value"))
-            .groupBy(*pair)
+            .groupBy("_row")
             .agg(F.expr("map_from_entries(collect_list(struct(class_pos, value))) AS _sums"))
         )
-        summed = rows.join(sums.hint("merge"), pair, "left")
-        named = join_lookup(summed, self.models.headers, [model], "left", spread_by=keys)
+        summed = rows.join(sums.hint("merge"), "_row", "left")
+        headers = self.models.headers
+        named = join_lookup(summed, headers, [model], "left", spread_by=["_row"], source=rows)
         zeros = f"array_repeat(0D, {self._n_vectors})"
         z = f"transform({zeros}, (zero, k) -> coalesce(try_element_at(_sums, k), zero))"
-        return named.withColumn("z", F.expr(z)).drop("_sums")
+        return named.withColumn("z", F.expr(z)).drop("_row", "_sums")
+
+
+def _dense_models(shapes: list[dict], stored: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per model its weights by vector and index, and the bias term of each vector."""
+    owners, class_pos, idx, w = (column.to_numpy() for column in stored.sort_by("_model").columns)
+    bounds = np.searchsorted(owners, np.arange(len(shapes) + 1))
+    dense = []
+    for shape, start, end in zip(shapes, bounds, bounds[1:]):
+        weights = np.zeros((shape["_vectors"], shape["nr_feature"] + 2))
+        weights[class_pos[start:end], idx[start:end]] = w[start:end]
+        intercepts = weights[:, -1] * max(shape["bias"], 0.0)
+        weights[:, -1] = 0.0
+        dense.append((weights, intercepts))
+    return dense
 
 
 class _Entries(NamedTuple):

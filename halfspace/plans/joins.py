@@ -13,7 +13,7 @@ from halfspace import settings
 from halfspace.plans.workspace import materialize
 from halfspace.sources.tables import local_table
 
-_MOST_SALTED_KEYS = 10_000
+_BUCKETS = 16_384
 _GROUPS_PER_WAVE = 1024
 
 
@@ -30,26 +30,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 class Salting:
-    """Cuts the hot keys of a table into parts of bounded size.
+    """Cuts the hot keys of a table into parts of even size.
 
-    Joining ``split(rows)`` with ``copy(lookup)`` on ``join_keys`` equals the plain join. Only the
-    heaviest keys are listed, which bounds their broadcast; any other key holds at most a
-    ten-thousandth of the rows and is joined in one part.
+    Rows are counted by a fixed number of hash buckets, so the count shuffles next to nothing and
+    its result has a fixed size. The keys of an overfull bucket are salted. Joining ``split(rows)``
+    with ``copy(lookup)`` on ``join_keys`` equals the plain join.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        limit = settings.task_entries(rows.sparkSession)
-        hot = (
-            rows.groupBy(*keys)
-            .agg(F.expr(f"ceil(count(*) / {limit}) AS _parts"))
-            .where("_parts > 1")
-            .orderBy(F.desc("_parts"))
-            .limit(_MOST_SALTED_KEYS)
-            .select(F.struct(*keys).alias("_key"), "_parts")
-        )
-        self._keys = keys
-        self._hot = F.broadcast(materialize(hot))
-        self.join_keys = [*keys, "_salt"]
+        spark = rows.sparkSession
+        # Hashing the text makes equal keys of different integer types meet in one bucket.
+        texts = ", ".join(f"CAST({key} AS STRING)" for key in keys)
+        self._bucket = F.expr(f"pmod(xxhash64({texts}), {_BUCKETS})")
+        counts = dict(rows.groupBy(self._bucket).count().collect())
+        part = max(settings.task_entries(spark) // 16, 4 * sum(counts.values()) // _BUCKETS, 1)
+        hot = [(bucket, -(-count // part)) for bucket, count in counts.items() if count > part]
+        self._hot = local_table(spark, hot, "_bucket BIGINT, _parts BIGINT") if hot else None
+        self.join_keys = [*keys, "_salt"] if hot else list(keys)
 
     def split(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         return self._salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_parts, 1))")
@@ -58,9 +55,30 @@ class Salting:
         return self._salted(lookup, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        same_key = " AND ".join(f"{key} <=> _key.{key}" for key in self._keys)
-        marked = rows.join(self._hot, F.expr(same_key), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_parts")
+        if self._hot is None:
+            return rows
+        marked = rows.withColumn("_bucket", self._bucket).join(
+            F.broadcast(self._hot), "_bucket", "left"
+        )
+        return marked.withColumn("_salt", F.expr(salt)).drop("_bucket", "_parts")
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, spreading the rows of each hot key by a hash of ``spread_by``.
+
+    If ``rows`` are an aggregate, the hot keys are found faster in its ``source``.
+    """
+    salting = Salting(rows if source is None else source, keys)
+    copies = salting.copy(lookup).hint("merge")
+    return salting.split(rows, spread_by).join(copies, salting.join_keys, how).drop("_salt")
 
 
 def join_lookup(
@@ -70,18 +88,16 @@ def join_lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` with a ``lookup`` that has few rows per key.
 
-    The lookup is measured, so pass it materialized if it is costly. A small one is broadcast.
-    Otherwise both sides are shuffled, with the rows of each hot key spread by a hash of
-    ``spread_by``.
+    The lookup is measured, so pass it materialized if it is costly. A small one is broadcast, and
+    a large one goes to ``join_salted``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = Salting(rows, keys)
-    copies = salting.copy(lookup).hint("merge")
-    return salting.split(rows, spread_by).join(copies, salting.join_keys, how).drop("_salt")
+    return join_salted(rows, lookup, keys, how, spread_by=spread_by, source=source)
 
 
 def split_by_size(

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,18 +18,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     The rows are range-sorted and stored. A row's number is then its position in its partition plus
     the size of all earlier partitions.
     """
-    placed, total = _with_partition_starts(rows, order, "count(*)")
-    numbered = placed.withColumn(name, F.expr("_start + _id - _first_id"))
+    placed, (total,) = _with_partition_starts(rows, order, {name: "1"})
+    numbered = placed.withColumn(name, F.expr(f"{name} + _id - _first_id"))
     return numbered.select(*rows.columns, name), total
 
 
-def running_total(
-    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
-) -> tuple[DataFrame, int]:
-    """Add the sum of the integer column ``amount`` over all earlier rows; also returns its total."""
-    placed, total = _with_partition_starts(rows, order, f"sum({amount})")
-    so_far = f"_start + sum({amount}) OVER (PARTITION BY _partition ORDER BY _id) - {amount}"
-    return placed.withColumn(name, F.expr(so_far)).select(*rows.columns, name), total
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], **amounts: str
+) -> tuple[DataFrame, list[int]]:
+    """Add the sums of integer expressions over all earlier rows; also returns their totals."""
+    placed, totals = _with_partition_starts(rows, order, amounts)
+    so_far = (
+        f"{name} + sum({amount}) OVER (PARTITION BY _partition ORDER BY _id) - {amount} AS {name}"
+        for name, amount in amounts.items()
+    )
+    return placed.selectExpr(*rows.columns, *so_far), totals
 
 
 def number_within(
@@ -54,18 +56,19 @@ def number_within(
 
 
 def _with_partition_starts(
-    rows: DataFrame, order: Sequence[Column | str], size: str
-) -> tuple[DataFrame, int]:
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, str]
+) -> tuple[DataFrame, list[int]]:
     stored = materialize(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _id"
         )
     )
-    parts = sorted(stored.groupBy("_partition").agg(F.min("_id"), F.expr(size)).collect())
-    starts = list(accumulate((part[2] for part in parts), initial=0))
-    one_row_per_partition = local_table(
-        rows.sparkSession,
-        [(part[0], part[1], start) for part, start in zip(parts, starts)],
-        "_partition INT, _first_id BIGINT, _start BIGINT",
-    )
-    return stored.join(F.broadcast(one_row_per_partition), "_partition"), starts[-1]
+    sums = (F.expr(f"sum({amount})") for amount in amounts.values())
+    partitions = stored.groupBy("_partition").agg(F.min("_id"), *sums).collect()
+    starts, totals = [], [0] * len(amounts)
+    for partition, first_id, *sizes in sorted(partitions):
+        starts.append((partition, first_id, *totals))
+        totals = [total + size for total, size in zip(totals, sizes)]
+    schema = ", ".join(["_partition INT", *(f"{name} BIGINT" for name in ("_first_id", *amounts))])
+    one_row_per_partition = local_table(rows.sparkSession, starts, schema)
+    return stored.join(F.broadcast(one_row_per_partition), "_partition"), totals

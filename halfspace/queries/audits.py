@@ -56,11 +56,21 @@ objectives AS (
           FROM slots GROUP BY ALL)
     LEFT JOIN terms USING (model_id) GROUP BY ALL)"""
 
+CLASSIFIER_MULTIPLIERS_SQL = """
+    SELECT model_id, class_pos, row_id,
+           CASE WHEN solver IN (0, 7) THEN cost_c / (1 + exp(y * z))
+                WHEN solver = 3 THEN cost_c * sign(miss) ELSE 2 * cost_c * miss END AS a,
+           a * y AS coefficient,
+           CASE WHEN solver IN (0, 7) THEN cost_c * ln(cost_c) - a * ln(greatest(a, 1e-300))
+                                           - (cost_c - a) * ln(greatest(cost_c - a, 1e-300))
+                WHEN solver = 3 THEN a ELSE a - a * a / (4 * cost_c) END AS t
+    FROM targets JOIN chosen USING (model_id)"""
+
 DUALITY_GAPS_SQL = """
 norms AS (
     SELECT model_id, sum(total * total) / 2 AS half_square
-    FROM (SELECT model_id, idx, sum(coefficient * val) AS total
-          FROM duals JOIN seen USING (model_id, row_id) GROUP BY ALL) GROUP BY ALL)
+    FROM (SELECT model_id, class_pos, idx, sum(coefficient * val) AS total
+          FROM duals JOIN seen USING (model_id, class_pos, row_id) GROUP BY ALL) GROUP BY ALL)
 SELECT model_id, penalty + objectives.loss AS primal_value,
        coalesce(sum(t) - half_square, 0) AS dual_value, primal_value - dual_value AS gap,
        count(*) FILTER (coefficient != 0) AS n_support
@@ -161,21 +171,14 @@ WHERE solver IN (5, 6) AND (w != 0 OR idx > nr_feature OR g IS NOT NULL)"""
 def classifier_duality_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bound how far each two-class model is above its minimum on the current examples."""
     examples, models = _examples_and_models(spark, sf_dir)
-    return audit.duality_gaps(examples, models.where("task = 'binary'"))
+    single_vector = models.where(f"task = 'binary' AND NOT {solver_is(loss='joint')}")
+    return audit.duality_gaps(examples, single_vector)
 
 
 CLASSIFIER_DUALITY_GAPS_SQL = f"""
 WITH {SCORED_EXAMPLES_SQL},
 chosen AS (SELECT model_id FROM models WHERE task = 'binary' AND solver IN (0, 1, 2, 3, 7)),
-duals AS (
-    SELECT model_id, row_id,
-           CASE WHEN solver IN (0, 7) THEN cost_c / (1 + exp(y * z))
-                WHEN solver = 3 THEN cost_c * sign(miss) ELSE 2 * cost_c * miss END AS a,
-           a * y AS coefficient,
-           CASE WHEN solver IN (0, 7) THEN cost_c * ln(cost_c) - a * ln(greatest(a, 1e-300))
-                                           - (cost_c - a) * ln(greatest(cost_c - a, 1e-300))
-                WHEN solver = 3 THEN a ELSE a - a * a / (4 * cost_c) END AS t
-    FROM targets JOIN chosen USING (model_id)),
+duals AS ({CLASSIFIER_MULTIPLIERS_SQL}),
 {DUALITY_GAPS_SQL}"""
 
 
@@ -189,7 +192,7 @@ REGRESSION_DUALITY_GAPS_SQL = f"""
 WITH {SCORED_EXAMPLES_SQL},
 chosen AS (SELECT model_id FROM models WHERE task = 'regression'),
 duals AS (
-    SELECT model_id, row_id,
+    SELECT model_id, class_pos, row_id,
            cost_c * sign(y - z) * IF(solver = 13, sign(miss), 2 * miss) AS coefficient,
            y * coefficient - tube_p * abs(coefficient)
                - IF(solver = 13, 0, coefficient * coefficient / (4 * cost_c)) AS t
@@ -197,5 +200,27 @@ duals AS (
 {DUALITY_GAPS_SQL}"""
 
 
+def multiclass_duality_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same bound for one-versus-rest and joint models; every non-zero multiplier counts."""
+    examples, models = _examples_and_models(spark, sf_dir)
+    several_vectors = models.where(f"task = 'multiclass' OR {solver_is(loss='joint')}")
+    return audit.duality_gaps(examples, several_vectors)
+
+
+MULTICLASS_DUALITY_GAPS_SQL = f"""
+WITH {SCORED_EXAMPLES_SQL},
+chosen AS (SELECT model_id FROM shaped WHERE n_vectors > 1 AND solver NOT IN (5, 6)),
+contests AS (
+    SELECT model_id, row_id, cost_c, max(class_pos) FILTER (y = 1) AS own,
+           first(class_pos ORDER BY z DESC, class_pos) FILTER (y = -1) AS best_other
+    FROM terms WHERE solver = 4 GROUP BY ALL HAVING max(loss) > 0),
+duals AS (
+    {CLASSIFIER_MULTIPLIERS_SQL} WHERE solver != 4
+    UNION ALL
+    SELECT model_id, unnest([own, best_other]), row_id, cost_c, unnest([cost_c, -cost_c]), cost_c / 2
+    FROM contests),
+{DUALITY_GAPS_SQL}"""
+
+
 def _examples_and_models(spark: SparkSession, folder: str) -> tuple[DataFrame, Models]:
     return load_table(spark, folder, "examples", spread=True), stored_models(spark, folder)

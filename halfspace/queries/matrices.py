@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfspace.jobs import solve as jobs
 from halfspace.operators import linear_algebra
 from halfspace.operators.systems import SolveOptions, solve
-from halfspace.plans.workspace import new_folder
+from halfspace.plans.workspace import materialize, new_folder
 from halfspace.queries.inputs import TOKENS_SQL, matrix_lines, number_sql
 from halfspace.queries.preparation import CELLS_SQL
 from halfspace.sources.matrix_text import parse_matrices, rows_per_task
@@ -71,6 +71,13 @@ def solver_self_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.check_solver(*_systems(spark, sf_dir), new_folder(spark, "self-check")).solutions
 
 
+def gram_solver_self_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same check on dense, badly conditioned systems: M'M for each matrix file M."""
+    entries = materialize(linear_algebra.dense_gram(parse_matrices(matrix_lines(spark, sf_dir)).rows))
+    vectors = load_table(spark, sf_dir, "system_vectors")
+    return jobs.check_solver(entries, vectors, new_folder(spark, "self-check")).solutions
+
+
 def system_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Multiply each sparse matrix by its trial vector and give the residual."""
     return linear_algebra.residuals(*_systems(spark, sf_dir))

@@ -205,7 +205,7 @@ FROM scored WHERE true_label IS NOT NULL AND solver < 11 GROUP BY model_id, true
 def _scored_requests(spark: SparkSession, folder: str, condition: str = "true") -> DataFrame:
     requests = load_table(spark, folder, "score_requests").where(condition)
     scorer = Scorer(inputs.stored_models(spark, folder))
-    return with_predictions(scorer.score(requests, ["request_id"]))
+    return with_predictions(scorer.score(requests))
 
 
 def _answers(scored: DataFrame, *columns: str) -> DataFrame:

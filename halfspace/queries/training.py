@@ -8,13 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfspace.functions.prediction import sigmoid
 from halfspace.jobs import queue, train
+from halfspace.models import Models
 from halfspace.operators import cells, instances
+from halfspace.operators.catalog import labelled_weights
 from halfspace.operators.evaluation import overall_quality
 from halfspace.operators.scoring import Scorer, with_predictions
-from halfspace.functions.prediction import sigmoid
-from halfspace.models import Models
-from halfspace.operators.catalog import labelled_weights
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import materialize, new_folder
 from halfspace.queries.inputs import SIGNS, example_files, examples_with
@@ -32,6 +32,12 @@ from halfspace.training.validation import cross_validate, select_cost
 logger = logging.getLogger(__name__)
 
 _WEIGHT = ("CAST(idx AS INT)", "w")
+_HELD_OUT = (
+    "row_id",
+    "CAST(label AS INT) AS binary_label",
+    "z[0] AS decision_value",
+    "CAST(predicted AS INT)",
+)
 
 
 def train_from_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,8 +121,7 @@ def support_vectors_dual(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_wide_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logistic regression on the wide feature set, whose weights never leave the cluster."""
-    labels = examples_with(spark, sf_dir, "binary_label").select("row_id", "label")
-    wide = materialize(cells.assemble(load_table(spark, sf_dir, "feature_cells"), labels))
+    wide = materialize(_wide_instances(spark, sf_dir))
     stored = fit(wide, "-s 0", classes=SIGNS, sharded=True).save()
     return stored.weights.selectExpr("idx AS feature_id", "w")
 
@@ -124,8 +129,7 @@ def train_wide_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_dense_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A one-versus-rest squared-hinge classifier on dense embeddings."""
     vectors = instances.from_arrays(load_table(spark, sf_dir, "embeddings"), "embedding")
-    labelled = instances.labelled(vectors, "label", keep=["vec_id"])
-    stored = train.train_and_store(labelled, ["vec_id"], "-s 2 -B 1")
+    stored = train.train_and_store(instances.labelled(vectors, "label"), "-s 2 -B 1")
     return _by_class(stored.model, "class_label AS label")
 
 
@@ -140,7 +144,7 @@ def train_score_flat_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = Run(TrainOptions(solver=0, bias=1.0), classes=SIGNS, min_features=len(columns))
     model = fit_many(rows, [run]).save()
 
-    scored = with_predictions(Scorer(model).score_all(rows, [*keys, "features"]))
+    scored = with_predictions(Scorer(model).score_all(rows))
     predictions = scored.selectExpr(*keys, "label", "predicted", f"{sigmoid('z[0]')} AS probability")
     quality = overall_quality(write_table(predictions, new_folder(spark, "predictions")))
     logger.info("%s", quality.describe(regression=False))
@@ -190,12 +194,14 @@ def train_test_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the leading 200 of every 270 instances and predict the rest."""
     examples = examples_with(spark, sf_dir, "binary_label")
     tested = train.train_and_test(examples, ["row_id"], Fraction(200, 270), "-s 2 -c 4 -e 1e-4", SIGNS)
-    return tested.predictions.selectExpr(
-        "row_id",
-        "CAST(label AS INT) AS binary_label",
-        "z[0] AS decision_value",
-        "CAST(predicted AS INT)",
-    )
+    return tested.predictions.selectExpr(*_HELD_OUT)
+
+
+def train_test_wide_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on the feature columns of the leading three quarters and predict the last quarter."""
+    wide = materialize(_wide_instances(spark, sf_dir))
+    tested = train.train_and_test(wide, ["row_id"], Fraction(3, 4), "-s 0 -e 0.001", SIGNS)
+    return tested.predictions.selectExpr(*_HELD_OUT)
 
 
 def cross_validate_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -217,7 +223,7 @@ def select_cost_by_cross_validation(spark: SparkSession, sf_dir: str) -> DataFra
     examples = examples_with(spark, sf_dir, "binary_label")
     folded = examples.withColumn("fold", F.expr("CAST(pmod(row_id, 5) AS INT)"))
     costs = (0.0625, 0.25, 1.0, 4.0, 16.0)
-    selection = select_cost(folded, ["row_id"], "-s 0 -v 5 -e 0.001", costs, SIGNS)
+    selection = select_cost(folded, "-s 0 -v 5 -e 0.001", costs, SIGNS)
     store = ModelStore(spark, new_folder(spark, "models"))
     store.save(selection.final.models, report=selection.final.report(), folds=selection.by_fold)
     return selection.by_cost
@@ -230,8 +236,21 @@ def check_train_options(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_train_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store a model for every acceptable option string of the queue."""
-    requests, examples = (load_table(spark, sf_dir, name) for name in ("train_requests", "examples"))
-    return queue.run_requests(requests, examples, new_folder(spark, "models"))
+    return queue.run_requests(*_queue_and_examples(spark, sf_dir), new_folder(spark, "models"))
+
+
+def cross_validate_train_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The out-of-fold quality of every option string of the queue that asks for folds."""
+    return queue.validate_requests(*_queue_and_examples(spark, sf_dir))
+
+
+def _queue_and_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, folder, "train_requests"), load_table(spark, folder, "examples")
+
+
+def _wide_instances(spark: SparkSession, folder: str) -> DataFrame:
+    labels = examples_with(spark, folder, "binary_label").select("row_id", "label")
+    return cells.assemble(load_table(spark, folder, "feature_cells"), labels)
 
 
 def _train_vector(spark: SparkSession, folder: str, label: str, options: str) -> DataFrame:

@@ -70,7 +70,7 @@ class GridCases:
             "line_no",
             "line_text",
         )
-        return cls(materialize(lines.where(F.col("file_kind").isin(*_SECTIONS))))
+        return cls(materialize(lines).where(F.col("file_kind").isin(*_SECTIONS)))
 
     def buses(self) -> DataFrame:
         """Bus records; ``bus_pos`` numbers each case's distinct buses from 1."""

@@ -18,6 +18,9 @@ from halfspace.sources.text_files import write_text_files
 FILE_NAME = "concat(system_id, '.txt')"
 _SYSTEM_ID = r"try_cast(regexp_extract(file_name, r'\A(0|-?[1-9][0-9]*)\.txt\z', 1) AS BIGINT)"
 
+# A matrix row grows with its matrix, so against the limits it counts as this many lines of text.
+_LINES_PER_ROW = 64
+
 
 class MatrixFiles(NamedTuple):
     rows: DataFrame
@@ -31,8 +34,7 @@ class MatrixFiles(NamedTuple):
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """A matrix line grows with the matrix, so a task takes far fewer of them than of other text."""
-    return max(settings.chunk_lines(spark) // 256, 1)
+    return max(settings.chunk_lines(spark) // _LINES_PER_ROW, 1)
 
 
 def parse_matrices(lines: DataFrame) -> MatrixFiles:
@@ -77,4 +79,5 @@ def write_matrices(entries: DataFrame, folder: str) -> None:
         F.col("i").alias("line_no"),
         format_numbers("numbers", "%f ").alias("line_text"),
     )
-    write_text_files(lines, folder, rows_per_task(entries.sparkSession))
+    part_lines = max(settings.file_lines(entries.sparkSession) // _LINES_PER_ROW, 1)
+    write_text_files(lines, folder, part_lines)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfspace import settings
 from halfspace.functions.vectors import FEATURES_TYPE
 from halfspace.sources import filesystem
 
@@ -35,7 +36,7 @@ SCHEMAS = {
     "train_requests": "run_id BIGINT, option_text STRING",
 }
 
-_SPREAD_BELOW_BYTES = 256 << 20
+_SINGLE_SPLIT_BYTES = 4 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,11 +52,20 @@ def load_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     path = table_path(folder, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
-    if spread and filesystem.total_bytes(spark, path) < _SPREAD_BELOW_BYTES:
+    if spread and _leaves_cores_idle(table, filesystem.total_bytes(spark, path)):
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 
+def _leaves_cores_idle(scan: DataFrame, n_bytes: int) -> bool:
+    if n_bytes >= settings.spread_bytes(scan.sparkSession):
+        return False
+    if n_bytes <= _SINGLE_SPLIT_BYTES:
+        return True
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return 2 * busy < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -12,6 +12,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ LINES_SCHEMA = "file_name STRING, line_no BIGINT, line_text STRING"
 _PART_SUFFIX = r"/first_line=([0-9]+)/[^/]+\z"
 _PLAIN_SEGMENT = re.compile(r"(?!file_name=|first_line=)[^_.:/][^:/]*")
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
+_LINES_DEALT_TOGETHER = 32
+_CONCURRENT_RENAMES = 8
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,9 +46,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, named by their relative paths.
 
-    Only a line feed ends a line. One scan counts the lines of each split; the returned plan adds
-    those counts up and shuffles no text.
+    Only a line feed ends a line. The lines of each split are counted first, and a line's number is
+    its place in its split plus the counts before it. Large inputs are scanned twice for this and
+    never shuffled; small ones are read once and dealt out to all cores.
     """
+    cores = spark.sparkContext.defaultParallelism
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "value",
         "_metadata.file_path AS uri",
@@ -52,33 +58,43 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_size AS file_size",
         "monotonically_increasing_id() AS id",
     )
+    if filesystem.total_bytes(spark, path) < settings.spread_bytes(spark):
+        scan = materialize(scan.repartition(cores, F.expr(f"id DIV {_LINES_DEALT_TOGETHER}")))
+    elif spark.conf.get(_SPLIT_COUNT, None) is None:
+        # By default splits follow the number of executors, which may change between the scans.
+        spark.conf.set(_SPLIT_COUNT, str(cores))
     splits = materialize(_describe_splits(scan, filesystem.qualify(spark, path)))
-    return join_lookup(scan, splits, ["uri", "split"], spread_by=["id"]).selectExpr(
+    return join_lookup(scan, splits, ["uri", "split"], "left", spread_by=["id"]).selectExpr(
         "file_name",
-        "first_line + id - first_id AS line_no",
+        """IF(id - first_id BETWEEN 0 AND n_lines - 1, first_line + id - first_id,
+              raise_error(concat('the splits of ', uri, ' changed while it was read'))) AS line_no""",
         "IF(lost_mark AND id = first_id, concat('\N{BYTE ORDER MARK}', value), value) AS line_text",
     )
 
 
-def write_text_files(lines: DataFrame, folder: str, chunk: int | None = None) -> None:
+def write_text_files(lines: DataFrame, folder: str, part_lines: int | None = None) -> None:
     """Write each file as ``<folder>/<file_name>``, in line order, replacing one of that name."""
     spark = lines.sparkSession
     with filesystem.scratch_folder(spark, folder) as scratch:
-        _write_parts(lines, f"{scratch}/files", chunk)
-        for stored in filesystem.children(spark, f"{scratch}/files"):
+        _write_parts(lines, f"{scratch}/files", part_lines or settings.file_lines(spark))
+
+        def publish(stored: str) -> None:
             source, name = f"{scratch}/files/{stored}", unquote(stored.removeprefix("file_name="))
             if _is_plain(name):
                 _publish(spark, _as_plain_file(spark, source), folder, name)
             else:
                 _publish(spark, source, folder, stored)
 
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(publish, filesystem.children(spark, f"{scratch}/files")))
+
 
 def write_text_file(lines: DataFrame, path: str) -> None:
     """Write the lines of a single file to ``path``, whatever their ``file_name``."""
     spark = lines.sparkSession
     folder, _, name = filesystem.qualify(spark, path).rpartition("/")
     with filesystem.scratch_folder(spark, folder) as scratch:
-        _write_parts(lines, f"{scratch}/files", None)
+        _write_parts(lines, f"{scratch}/files", settings.file_lines(spark))
         [stored] = filesystem.children(spark, f"{scratch}/files")
         _publish(spark, _as_plain_file(spark, f"{scratch}/files/{stored}"), folder, name)
 
@@ -91,13 +107,14 @@ def write_empty_files(spark: SparkSession, names: Iterable[str], folder: str) ->
             _publish(spark, f"{scratch}/empty", folder, name)
 
 
-def restore_archive(lines: DataFrame, chunk: int | None = None) -> str:
+def restore_archive(lines: DataFrame, part_lines: int | None = None) -> str:
     """Unpack an archive of lines into a new folder of text files and return its path.
 
     Repeated rows are written once, and every line keeps its number, also after a gap.
     """
     folder = new_folder(lines.sparkSession, "restored")
-    _write_parts(lines.select(*LINE_KEY, "line_text").distinct(), folder, chunk)
+    once = lines.select(*LINE_KEY, "line_text").distinct()
+    _write_parts(once, folder, part_lines or settings.chunk_lines(lines.sparkSession))
     return folder
 
 
@@ -123,6 +140,7 @@ def _describe_splits(scan: DataFrame, root: str) -> DataFrame:
         "uri",
         "split",
         "first_id",
+        "n_lines",
         f"""CASE WHEN part_start = '' OR NOT startswith(name, 'file_name=') THEN name
                  WHEN name = 'file_name=__HIVE_DEFAULT_PARTITION__' THEN ''
                  ELSE {_unescape("substring(name, length('file_name=') + 1)")}
@@ -142,12 +160,11 @@ def _unescape(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _write_parts(lines: DataFrame, folder: str, chunk: int | None) -> None:
+def _write_parts(lines: DataFrame, folder: str, part_lines: int) -> None:
     spark = lines.sparkSession
-    chunk = chunk or settings.chunk_lines(spark)
     in_chunk = "OVER (PARTITION BY file_name, chunk ORDER BY line_no)"
     (
-        lines.withColumn("chunk", F.expr(f"(line_no - 1) DIV {chunk}"))
+        lines.withColumn("chunk", F.expr(f"(line_no - 1) DIV {part_lines}"))
         .repartition(settings.shuffle_partitions(spark), "file_name", "chunk")
         .withColumn("follows", F.expr(f"lag(line_no) {in_chunk} <=> line_no - 1"))
         .withColumn("first_line", F.expr(f"max(IF(follows, NULL, line_no)) {in_chunk}"))

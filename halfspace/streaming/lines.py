@@ -55,7 +55,7 @@ class TextAccuracy(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         accepted, quarantine = line_routes(batch.columns)
         route = accepted._replace(name="predictions", columns=[*LINE_KEY, "label", "predicted"])
-        scored = with_predictions(self._scorer.score_all(parse_lines(batch), LINE_KEY))
+        scored = with_predictions(self._scorer.score_all(parse_lines(batch)))
         predictions, _ = self.append(scored, [route, quarantine], batch_id)
         self._quality.upsert(moments(predictions, ["file_name"]), batch_id)
 

@@ -28,7 +28,7 @@ def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame
         return job.result()
     n_files = len(filesystem.children(spark, f"{folder}/held/{deliveries[0]}"))
     state_partitions = max(
-        min(2 * n_files, spark.sparkContext.defaultParallelism),
+        min(4 * n_files, spark.sparkContext.defaultParallelism),
         filesystem.total_bytes(spark, folder) // _BYTES_PER_STATE_PARTITION,
     )
     for run in filter(None, (deliveries[:-1], deliveries[-1:])):

@@ -31,7 +31,7 @@ class RequestServing(StreamJob):
             Route("predictions", "z IS NOT NULL", ["request_id", "model_id", "sent_at", "predicted"]),
             Route("quarantine", "z IS NULL", batch.columns),
         ]
-        self.append(with_predictions(self._scorer.score(batch, self.keys)), routes, batch_id)
+        self.append(with_predictions(self._scorer.score(batch)), routes, batch_id)
 
     def result(self) -> DataFrame:
         path = f"{self.folder}/predictions"
@@ -54,7 +54,7 @@ class DailyMetrics(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self._scorer.score(batch.where("true_label IS NOT NULL"), self.keys)
+        scored = self._scorer.score(batch.where("true_label IS NOT NULL"))
         predictions = with_predictions(scored.where("solver IS NOT NULL")).selectExpr(
             "model_id",
             f"{IS_REGRESSION} AS regression",

@@ -40,7 +40,7 @@ def solve_dual(
     run = Run(TrainOptions(solver=1, cost_c=cost_c, eps=eps), classes=(1, -1), stop=stop)
     fitted = fit_many(instances, [run])
 
-    scored = Scorer(fitted.models).score_all(instances, keys)
+    scored = Scorer(fitted.models).score_all(instances)
     alpha = F.expr(f"2 * {cost_c}D * greatest(1 - label * z[0], 0D) AS alpha")
     weighted = materialize(scored.select(*keys, "model_name", "label", "features", alpha))
     weights = (

@@ -31,6 +31,7 @@ _TO_SHARDS = "shard BIGINT, key BIGINT, numbers ARRAY<DOUBLE>"
 
 # The optimizer keeps some thirty vectors, so a shard holds fewer weights than a block has entries.
 _ENTRIES_PER_WEIGHT = 8
+_LIGHTEST_SHARD = 200_000
 _GROUP_SHIFT = 40
 _N_TOTALS = len(Totals._fields)
 
@@ -158,7 +159,11 @@ def _plan_shards(blocks: DataFrame, vectors: Mapping[int, int]) -> tuple[dict[in
         )
         .collect()
     )
-    n_shards = {row.group: max(-(-row.load * vectors[row.group] // limit), 2) for row in groups}
+    cores = blocks.sparkSession.sparkContext.defaultParallelism // len(groups)
+    n_shards = {}
+    for row in groups:
+        load = row.load * vectors[row.group]
+        n_shards[row.group] = max(-(-load // limit), min(cores, load // _LIGHTEST_SHARD + 2))
     return n_shards, sum(row.n_blocks for row in groups)
 
 

@@ -13,7 +13,13 @@ from tests.odd_tables import write_odd_tables
 HAND_MADE = "hand-made"
 
 # Limits so low that a few hundred rows take every plan meant for data beyond one machine.
-LOW_LIMITS = {settings.BROADCAST_BYTES: 0, settings.TASK_ENTRIES: 400, settings.CHUNK_LINES: 7}
+LOW_LIMITS = {
+    settings.BROADCAST_BYTES: 0,
+    settings.TASK_ENTRIES: 160,
+    settings.CHUNK_LINES: 7,
+    settings.FILE_LINES: 20,
+    settings.SPREAD_BYTES: 0,
+}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

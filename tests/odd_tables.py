@@ -178,6 +178,8 @@ _OPTION_TEXTS = [
     "-s 13 -B 3 -e 0.02",
     "-w1 0",
     "-v 3",
+    "-v 2 -s 11",
+    "-v 2 -s 11 -B 1",
     "-s 8",
     "-c",
 ]

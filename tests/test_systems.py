@@ -93,6 +93,16 @@ def test_self_check_recovers_the_known_vector(spark, tables):
         assert set(errors) == {np.abs(system.x - solution).max()}
 
 
+def test_self_check_on_gram_matrices(spark, tables):
+    systems = systems_of(tables, dense=True)
+    found = by_system(matrices.gram_solver_self_check(spark, tables).collect())
+    assert set(found) == {key for key, system in systems.items() if system.a.any(axis=0).all()}
+    for system_id, rows in found.items():
+        system = systems[system_id]
+        system.a = system.a.T @ system.a
+        system.assert_solves([row.found for row in rows], system.a @ system.x)
+
+
 @pytest.mark.parametrize(
     "options", [SolveOptions(max_steps=12), SolveOptions(max_steps=2, positive_curvature=True)]
 )

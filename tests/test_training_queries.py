@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from halfspace.queries import training
+from halfspace.queries.inputs import examples_with
+from halfspace.training.validation import cross_validate
 from tests.brute_force import Data, Objective, read_rows, signs
 
 TABLES = ["hand-made"]
@@ -103,14 +105,7 @@ def test_multipliers_solve_the_dual(spark, tables):
 
 
 def test_wide_features_keep_their_own_weights(spark, tables):
-    cells = defaultdict(Counter)
-    for row in read_rows(tables, "feature_cells"):
-        cells[row["row_id"]][row["feature_id"]] += row["val"] or 0.0
-    labelled = Data.from_examples(tables, "binary_label")
-    data = Data(
-        (row_id, label, [cell for cell in cells[row_id].items() if cell[1]])
-        for row_id, label in zip(labelled.ids, labelled.labels)
-    )
+    data = _wide_data(tables)
     w = data.vector(training.train_wide_logistic(spark, tables).collect(), "feature_id")
     Objective(data, data.labels, 0).assert_stationary(w, 0.01)
 
@@ -194,6 +189,15 @@ def test_held_out_predictions_match_the_exact_minimizer(spark, tables):
     assert different <= max(0.005 * len(rows), 1)
 
 
+def test_held_out_wide_instances_are_scored_by_their_feature_codes(spark, tables):
+    data = _wide_data(tables)
+    cut = 3 * len(data.ids) // 4
+    exact = Objective(data, data.labels, 0, np.arange(len(data.ids)) < cut).minimizer()
+    rows = sorted(training.train_test_wide_holdout(spark, tables).collect())
+    assert [row[:2] for row in rows] == list(zip(data.ids, data.labels))[cut:]
+    assert [row.decision_value for row in rows] == pytest.approx(data.times(exact)[cut:], abs=0.05)
+
+
 def test_cross_validated_classes_match_the_exact_minimizers(spark, tables):
     data = Data.from_lines(tables)
     rows = sorted(training.cross_validate_text_files(spark, tables).collect())
@@ -260,6 +264,28 @@ def test_queued_runs_reach_their_tolerance(spark, tables):
         assert -1e-6 * start <= run.objective - minimum <= run.eps * (start - minimum) + 1e-9
 
 
+def test_queued_cross_validations_agree_with_single_ones(spark, tables):
+    texts = {row["run_id"]: row["option_text"] for row in read_rows(tables, "train_requests")}
+    asked = training.check_train_options(spark, tables).where("folds > 0").collect()
+    rows = training.cross_validate_train_requests(spark, tables).collect()
+    assert sorted(row[:2] for row in rows) == sorted((row.run_id, row.folds) for row in asked)
+    for row in rows:
+        examples = examples_with(spark, tables, "binary_label" if row.accuracy else "response")
+        alone = cross_validate(examples, ["row_id"], texts[row.run_id]).quality
+        assert (row.n_rows, row.mse) == (alone.n_rows, pytest.approx(alone.mse, abs=0.1))
+
+
+def _wide_data(folder: str) -> Data:
+    cells = defaultdict(Counter)
+    for row in read_rows(folder, "feature_cells"):
+        cells[row["row_id"]][row["feature_id"]] += row["val"] or 0.0
+    labelled = Data.from_examples(folder, "binary_label")
+    return Data(
+        (row_id, label, [cell for cell in cells[row_id].items() if cell[1]])
+        for row_id, label in zip(labelled.ids, labelled.labels)
+    )
+
+
 def _vectors_by(weights, *columns: str) -> dict:
     vectors = defaultdict(list)
     for row in weights.collect():
