@@ -129,7 +129,8 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _solve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Solve dense matrix files for a Parquet table (system_id, i, b) of right-hand sides."""
-    solve.solve_files(spark, args.matrices, args.vectors, args.output, args.tolerance, args.max_steps)
+    limits = args.tolerance, args.max_steps
+    solve.solve_files(spark, args.matrices, args.vectors, args.output, *limits)
 
 
 def _gram(spark: SparkSession, args: argparse.Namespace) -> None:

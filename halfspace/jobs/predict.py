@@ -17,7 +17,7 @@ from halfspace.plans.workspace import new_folder
 from halfspace.solvers import SOLVERS
 from halfspace.sources.model_text import ModelFileError, read_model
 from halfspace.sources.sparse_text import line_routes, parse_lines
-from halfspace.sources.tables import write_routed
+from halfspace.sources.tables import write_routed, write_table
 from halfspace.sources.text_files import LINE_KEY, read_lines, write_empty_files, write_text_files
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,9 @@ def predict_files(
     """Validate the model file, then run ``predict_lines`` on the files at ``test_path``."""
     model = read_model(spark, model_path)
     lines = read_lines(spark, test_path)
-    return predict_lines(lines, model, output_path, probabilities=probabilities, work_path=work_path)
+    return predict_lines(
+        lines, model, output_path, probabilities=probabilities, work_path=work_path
+    )
 
 
 def predict_lines(
@@ -57,8 +59,8 @@ def predict_lines(
     """Write for each input file a file of the same name with one prediction per well-formed line.
 
     With ``probabilities``, a file starts with ``labels`` and the class labels, and each prediction
-    is followed by the probabilities in that order. The tables ``predictions`` and ``quarantine``
-    are written below ``work_path``.
+    is followed by the probabilities in that order. The tables ``predictions``, ``quarantine`` and
+    ``quality`` are written below ``work_path``.
     """
     spark = lines.sparkSession
     [header] = model.headers.take(2)
@@ -73,7 +75,8 @@ def predict_lines(
         columns.append("probabilities")
     accepted, rejected = line_routes(lines.columns)
     routes = [accepted._replace(name="predictions", columns=columns), rejected]
-    predictions, quarantine = write_routed(scored, routes, work_path or new_folder(spark, "predict"))
+    work_path = work_path or new_folder(spark, "predict")
+    predictions, quarantine = write_routed(scored, routes, work_path)
 
     output = number_within(predictions, ["file_name"], "line_no", "position").select(
         "file_name",
@@ -90,5 +93,6 @@ def predict_lines(
     write_text_files(output, output_path)
 
     quality = overall_quality(predictions)
+    write_table(quality.as_table(spark), f"{work_path}/quality")
     logger.info("%s", quality.describe(solver.regression))
     return Predicted(predictions, quarantine, header.class_labels, quality)

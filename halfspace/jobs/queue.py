@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.operators.evaluation import Quality, measures, moments
+from halfspace.operators.evaluation import QUALITY_SCHEMA, Quality, measures, moments
 from halfspace.operators.instances import labelled
 from halfspace.operators.splits import assign_folds
 from halfspace.options import OptionError, TrainOptions
@@ -26,8 +26,7 @@ _CHECKED = """run_id BIGINT, verdict STRING, solver INT, cost_c DOUBLE, tube_p D
               eps DOUBLE, folds INT, weight_labels ARRAY<INT>, weight_factors ARRAY<DOUBLE>"""
 _SUMMARY = """run_id BIGINT, solver INT, eps DOUBLE, n_rows BIGINT, start_objective DOUBLE,
               objective DOUBLE"""
-_QUALITY = """run_id BIGINT, folds INT, n_rows BIGINT, n_correct BIGINT, accuracy DOUBLE,
-              mse DOUBLE, scc DOUBLE"""
+_QUALITY = f"run_id BIGINT, folds INT, {QUALITY_SCHEMA}"
 _BAD_FACTOR = "exists(weight_factors, factor -> factor <= 0)"
 _REFUSAL = f"""CASE WHEN verdict != 'ok' THEN verdict
                     WHEN folds IS NOT NULL THEN 'cross-validation stores no model'
@@ -59,13 +58,14 @@ def run_requests(
     over zero weights. Refused requests are listed in ``<work_path>/refused`` with their error.
     """
     spark = requests.sparkSession
-    judged = requests.join(check_requests(requests), "run_id").withColumn("error", F.expr(_REFUSAL))
+    checked = requests.join(check_requests(requests), "run_id")
+    checked = checked.withColumn("error", F.expr(_REFUSAL))
     routes = [
         Route("accepted", "error IS NULL", ["run_id", "option_text"]),
         Route("refused", "error IS NOT NULL", ["run_id", "option_text", "error"]),
     ]
     work_path = work_path or new_folder(spark, "queue")
-    accepted, _ = write_routed(judged, routes, work_path)
+    accepted, _ = write_routed(checked, routes, work_path)
 
     pending = (_as_run(*row) for row in accepted.toLocalIterator())
     summary = local_table(spark, [], _SUMMARY)

@@ -80,7 +80,8 @@ def check_solver(
     }
     report = write_tables(tables, output_path)["report"]
     values = compared.select(*POSITION, "known", "found")
-    return Solved(join_lookup(values, report.drop("n_steps"), ["system_id"], spread_by=["i"]), report)
+    errors = report.select("system_id", "max_abs_error")
+    return Solved(join_lookup(values, errors, ["system_id"], spread_by=["i"]), report)
 
 
 def write_gram_files(lines: DataFrame, output_path: str) -> DataFrame:

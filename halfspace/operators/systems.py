@@ -63,7 +63,7 @@ def solve(entries: DataFrame, right_sides: DataFrame, options: SolveOptions) ->
         .applyInArrow(lambda system: _solve_in_task(system, options), _RESULT)
     )
     return reduce(
-        DataFrame.unionByName, (_solve_by_joins(wave, options) for _, wave in large), solved_in_tasks
+        DataFrame.union, (_solve_by_joins(wave, options) for _, wave in large), solved_in_tasks
     )
 
 

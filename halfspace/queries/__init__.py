@@ -1 +1 @@
-"""Named analyses over a folder of tables; each takes ``(spark, sf_dir)`` and returns a DataFrame."""
+"""Named analyses over a folder of tables; each maps ``(spark, sf_dir)`` to a DataFrame."""

@@ -152,7 +152,8 @@ WHERE solver IN (0, 1, 2, 7, 11, 12)"""
 def l1_optimality_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which weights of the sparse models should move; their sum and maximum go into a report."""
     folder = new_folder(spark, "l1-violations")
-    slots = write_table(audit.l1_violations(*_examples_and_models(spark, sf_dir)), f"{folder}/slots")
+    violations = audit.l1_violations(*_examples_and_models(spark, sf_dir))
+    slots = write_table(violations, f"{folder}/slots")
     report = slots.groupBy("model_id", "class_pos").agg(
         F.sum("violation").alias("violation_sum"), F.max("violation").alias("violation_max")
     )
@@ -217,7 +218,8 @@ contests AS (
 duals AS (
     {CLASSIFIER_MULTIPLIERS_SQL} WHERE solver != 4
     UNION ALL
-    SELECT model_id, unnest([own, best_other]), row_id, cost_c, unnest([cost_c, -cost_c]), cost_c / 2
+    SELECT model_id, unnest([own, best_other]), row_id, cost_c, unnest([cost_c, -cost_c]),
+           cost_c / 2
     FROM contests),
 {DUALITY_GAPS_SQL}"""
 

@@ -47,7 +47,8 @@ located AS (
 def load_grid_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all case files into tables and report the size of each case."""
     archive = load_table(spark, sf_dir, "grid_lines")
-    files = restore_archive(archive.withColumn("file_name", F.concat_ws(".", "case_id", "file_kind")))
+    name = F.concat_ws(".", "case_id", "file_kind")
+    files = restore_archive(archive.withColumn("file_name", name))
     cases = load_cases(spark, files, new_folder(spark, "grid"))["cases"]
     return cases.withColumn("case_id", F.col("case_id").cast("bigint"))
 
@@ -55,7 +56,8 @@ def load_grid_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
 LOAD_GRID_CASES_SQL = rf"""
 WITH {GRID_RECORDS_SQL},
 cases AS (
-    SELECT case_id, max({number_sql("item")}) FILTER (file_kind = 'sys' AND line_no = 1) AS base_power
+    SELECT case_id,
+           max({number_sql("item")}) FILTER (file_kind = 'sys' AND line_no = 1) AS base_power
     FROM (SELECT *, regexp_extract_all(line_text, '[^ \t\r,]+')[2] AS item FROM lines)
     GROUP BY case_id)
 SELECT case_id, base_power, count(*) FILTER (section_name = 'bus') AS n_buses,
@@ -125,8 +127,9 @@ SELECT case_id, row_number() OVER (PARTITION BY case_id ORDER BY line_no) AS mea
        section_name, list_position(buses, ints[1]) AS bus_pos,
        IF(shift = 2, list_position(buses, ints[2]), NULL) AS to_pos, nums[2 + shift] AS snm,
        nums[3 + shift] AS fs, nums[6 + shift] AS reading, nums[7 + shift] AS deviation
-FROM (SELECT *, IF(section_name LIKE '%flow', 2, 0) AS shift FROM located WHERE file_kind = 'ses')"""
+FROM (SELECT *, IF(section_name LIKE '%flow', 2, 0) AS shift
+      FROM located WHERE file_kind = 'ses')"""
 
 
 def _cases(spark: SparkSession, folder: str) -> GridCases:
-    return GridCases(load_table(spark, folder, "grid_lines").distinct())
+    return GridCases(load_table(spark, folder, "grid_lines"), repeated=True)

@@ -24,6 +24,11 @@ def example_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, table_path(folder, "example_lines"))
 
 
+def repeated_example_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived lines with their copies, for operators that drop those at less cost."""
+    return load_table(spark, folder, "example_lines", spread=True).drop("written_at")
+
+
 def example_files(spark: SparkSession, folder: str) -> str:
     """The path of a new folder with the archived example lines as text files."""
     return restore_archive(load_table(spark, folder, "example_lines"))
@@ -53,7 +58,8 @@ def integer_sql(token: str) -> str:
 
 
 def number_sql(token: str) -> str:
-    pattern, value = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", f"try_cast({token} AS DOUBLE)"
+    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    value = f"try_cast({token} AS DOUBLE)"
     return f"IF(regexp_full_match({token}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 

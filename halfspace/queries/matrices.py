@@ -73,7 +73,8 @@ def solver_self_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gram_solver_self_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same check on dense, badly conditioned systems: M'M for each matrix file M."""
-    entries = materialize(linear_algebra.dense_gram(parse_matrices(matrix_lines(spark, sf_dir)).rows))
+    files = parse_matrices(matrix_lines(spark, sf_dir))
+    entries = materialize(linear_algebra.dense_gram(files.rows))
     vectors = load_table(spark, sf_dir, "system_vectors")
     return jobs.check_solver(entries, vectors, new_folder(spark, "self-check")).solutions
 

@@ -116,7 +116,7 @@ def import_models_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         .join(imported.headers.selectExpr("model_name", "true AS new"), "model_name", "left")
         .selectExpr(
             "model_name",
-            "CASE WHEN old AND new THEN 'replaced' WHEN old THEN 'kept' ELSE 'added' END AS outcome",
+            "IF(old, IF(new, 'replaced', 'kept'), 'added') AS outcome",
             "solver",
             "nr_class",
             "CAST(nr_feature AS INT)",

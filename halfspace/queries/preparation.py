@@ -12,7 +12,8 @@ from halfspace.sources.tables import load_table, write_table
 CLASS_WEIGHTING = "-c 10 -w1 2 -w2 5 -w3 2 -w9 3"
 
 CELLS_SQL = """
-cells AS (SELECT feature_id, row_id, coalesce(sum(val), 0) AS val FROM feature_cells GROUP BY ALL)"""
+cells AS (
+    SELECT feature_id, row_id, coalesce(sum(val), 0) AS val FROM feature_cells GROUP BY ALL)"""
 
 ENTRIES_SQL = "entries AS (SELECT row_id, unnest(features, recursive := true) FROM examples)"
 
@@ -32,7 +33,7 @@ DENSE_TO_SPARSE_SQL = """
 SELECT vec_id, label, indices, list_transform(indices, lambda i: embedding[i]::DOUBLE) AS vals,
        coalesce(indices[-1], 0) AS max_idx
 FROM (SELECT *, list_filter(range(1, coalesce(len(embedding), 0) + 1),
-                            lambda i: embedding[i] != 0 AND isfinite(embedding[i]))::INT[] AS indices
+                 lambda i: embedding[i] != 0 AND isfinite(embedding[i]))::INT[] AS indices
       FROM embeddings)"""
 
 

@@ -1,4 +1,4 @@
-"""Predicting requests and text files with stored models, and judging the predictions."""
+"""Predicting requests and text files with stored models, and evaluating the predictions."""
 
 from __future__ import annotations
 
@@ -105,7 +105,8 @@ FROM scored"""
 
 def align_requests_to_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each request's feature dictionary into the sorted vector that its model expects."""
-    requests, models = load_table(spark, sf_dir, "score_requests"), inputs.stored_models(spark, sf_dir)
+    requests = load_table(spark, sf_dir, "score_requests")
+    models = inputs.stored_models(spark, sf_dir)
     aligned = align_features(requests, models, ["request_id"])
     return aligned.selectExpr(
         "request_id", "model_id", "features.idx AS indices", "features.val AS vals", "n_unseen"
@@ -172,7 +173,7 @@ FROM scored WHERE solver IN (0, 6, 7)"""
 
 def evaluate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy, mean squared error and squared correlation of each model on its requests."""
-    totals = evaluation.moments(_judged_requests(spark, sf_dir), ["model_id", "regression"])
+    totals = evaluation.moments(_labelled_answers(spark, sf_dir), ["model_id", "regression"])
     return evaluation.measures(totals, ["model_id"], "regression")
 
 
@@ -183,7 +184,7 @@ SELECT model_id, {QUALITY_SQL} FROM scored WHERE true_label IS NOT NULL GROUP BY
 
 def accuracy_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each classifier's results by true and predicted class."""
-    classified = _judged_requests(spark, sf_dir).where("NOT regression")
+    classified = _labelled_answers(spark, sf_dir).where("NOT regression")
     return evaluation.confusion(classified, ["model_id"]).selectExpr(
         "model_id",
         "label AS true_label",
@@ -213,6 +214,6 @@ def _answers(scored: DataFrame, *columns: str) -> DataFrame:
     return scored.selectExpr("request_id", "model_id", *columns).distinct()
 
 
-def _judged_requests(spark: SparkSession, folder: str) -> DataFrame:
+def _labelled_answers(spark: SparkSession, folder: str) -> DataFrame:
     scored = _scored_requests(spark, folder, "true_label IS NOT NULL").where("solver IS NOT NULL")
     return _answers(scored, f"{IS_REGRESSION} AS regression", "true_label AS label", "predicted")

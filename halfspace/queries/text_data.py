@@ -92,7 +92,7 @@ FROM (SELECT *, (min(lowest) OVER (PARTITION BY file_name) = 0)::INT AS index_sh
 
 def reject_malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a quarantine table with the first fault of every malformed line."""
-    rejected = sparse_text.malformed_lines(inputs.example_lines(spark, sf_dir))
+    rejected = sparse_text.malformed_lines(inputs.repeated_example_lines(spark, sf_dir))
     return write_table(rejected, new_folder(spark, "quarantine"))
 
 
@@ -104,7 +104,7 @@ FROM parsed WHERE fault IS NOT NULL"""
 
 def text_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each file before training: its size, its width and its first bad line."""
-    return sparse_text.summarize_files(inputs.example_lines(spark, sf_dir))
+    return sparse_text.summarize_files(inputs.repeated_example_lines(spark, sf_dir))
 
 
 TEXT_FILE_REPORT_SQL = f"""
@@ -132,5 +132,4 @@ FROM (SELECT *, row_number() OVER (ORDER BY file_name, line_no) - 1 AS r,
 def write_examples_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the examples that have a response as sparse text, in ``row_id`` order."""
     instances = inputs.examples_with(spark, sf_dir, "response")
-    sparse_text.write_instances(instances, new_folder(spark, "text"), ["row_id"])
-    return sparse_text.format_lines(instances).select("row_id", "line_text")
+    return sparse_text.write_instances(instances, new_folder(spark, "text"), ["row_id"])

@@ -21,6 +21,7 @@ from halfspace.queries.inputs import SIGNS, example_files, examples_with
 from halfspace.queries.preparation import CLASS_WEIGHTING
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import load_table, table_path, write_table
+from halfspace.sources.text_files import LINE_KEY
 from halfspace.training.fit import fit, fit_many
 from halfspace.training.groups import fit_per_group
 from halfspace.training.multipliers import solve_dual
@@ -145,7 +146,8 @@ def train_score_flat_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_many(rows, [run]).save()
 
     scored = with_predictions(Scorer(model).score_all(rows))
-    predictions = scored.selectExpr(*keys, "label", "predicted", f"{sigmoid('z[0]')} AS probability")
+    probability = f"{sigmoid('z[0]')} AS probability"
+    predictions = scored.selectExpr(*keys, "label", "predicted", probability)
     quality = overall_quality(write_table(predictions, new_folder(spark, "predictions")))
     logger.info("%s", quality.describe(regression=False))
     return model.dense_weights().select(
@@ -183,7 +185,7 @@ def newton_training_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def l1_sparsity_path(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sparse logistic models for four costs, which show features entering as the penalty weakens."""
+    """Sparse logistic models for four costs; features enter as the penalty weakens."""
     costs = (0.03125, 0.125, 0.5, 2.0)
     runs = [Run(TrainOptions(solver=6, cost_c=cost), str(cost), SIGNS) for cost in costs]
     stored = fit_many(examples_with(spark, sf_dir, "binary_label"), runs).save()
@@ -193,7 +195,8 @@ def l1_sparsity_path(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_test_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the leading 200 of every 270 instances and predict the rest."""
     examples = examples_with(spark, sf_dir, "binary_label")
-    tested = train.train_and_test(examples, ["row_id"], Fraction(200, 270), "-s 2 -c 4 -e 1e-4", SIGNS)
+    options = "-s 2 -c 4 -e 0.0003"
+    tested = train.train_and_test(examples, ["row_id"], Fraction(200, 270), options, SIGNS)
     return tested.predictions.selectExpr(*_HELD_OUT)
 
 
@@ -208,14 +211,14 @@ def cross_validate_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-fold out-of-fold predictions of a squared-hinge classifier for every text line."""
     path = table_path(sf_dir, "example_lines")
     validation = train.cross_validate_files(spark, "-s 2 -v 5 -e 0.001", path)
-    return validation.predictions.withColumnRenamed("label", "true_label")
+    return validation.predictions.selectExpr(*LINE_KEY, "fold", "label AS true_label", "predicted")
 
 
 def cross_validate_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-fold out-of-fold predictions of support vector regression."""
     examples = examples_with(spark, sf_dir, "response")
     validation = cross_validate(examples, ["row_id"], "-s 11 -v 5 -e 0.0005")
-    return validation.predictions.withColumnRenamed("label", "response")
+    return validation.predictions.selectExpr("row_id", "fold", "label AS response", "predicted")
 
 
 def select_cost_by_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -224,8 +227,7 @@ def select_cost_by_cross_validation(spark: SparkSession, sf_dir: str) -> DataFra
     folded = examples.withColumn("fold", F.expr("CAST(pmod(row_id, 5) AS INT)"))
     costs = (0.0625, 0.25, 1.0, 4.0, 16.0)
     selection = select_cost(folded, "-s 0 -v 5 -e 0.001", costs, SIGNS)
-    store = ModelStore(spark, new_folder(spark, "models"))
-    store.save(selection.final.models, report=selection.final.report(), folds=selection.by_fold)
+    selection.final.save(accuracy_by_fold=selection.by_fold)
     return selection.by_cost
 
 

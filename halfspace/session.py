@@ -19,4 +19,5 @@ _DEFAULTS = {
 
 def build_session(name: str = "halfspace", conf: Mapping[str, str] | None = None) -> SparkSession:
     """The master and the resources are left to ``spark-submit`` unless ``conf`` names them."""
-    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})})
+    return builder.getOrCreate()

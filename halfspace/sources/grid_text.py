@@ -52,14 +52,16 @@ _SECTION_NAMES = _by_kind({kind: f"array{names}" for kind, names in _SECTIONS.it
 
 
 class GridCases:
-    """Typed tables over distinct lines ``(case_id, file_kind, line_no, line_text)``.
+    """Typed tables over lines ``(case_id, file_kind, line_no, line_text)``.
 
     The few lines that end a section are found first. Every other line then learns its section by
-    comparing line numbers, so no file is ever scanned in order.
+    comparing line numbers, so no file is ever scanned in order. If lines may be ``repeated``, only
+    those of the requested section are shuffled to drop the copies.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, repeated: bool = False):
         self._lines = lines
+        self._repeated = repeated
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> GridCases:
@@ -83,7 +85,7 @@ class GridCases:
         return self._locate(self._typed("branch"), from_bus="from_pos", to_bus="to_pos")
 
     def measurements(self) -> DataFrame:
-        """The records of all five sections, numbered within their case; a flow starts at ``bus``."""
+        """The records of all five sections, numbered in their case; a flow starts at ``bus``."""
         flow, point = _field_values("flow"), _field_values("point")
         typed = self._records.where("file_kind = 'ses'").selectExpr(
             "case_id",
@@ -144,6 +146,8 @@ class GridCases:
         in_file = "row_number() OVER (PARTITION BY case_id, file_kind ORDER BY line_no)"
         ends = (
             self._lines.where(f"{_PAST_HEADER} AND {starts_with_zero}")
+            .select(*_FILE, "line_no")
+            .distinct()
             .withColumn("rank", F.expr(in_file))
             .where(f"rank <= {2 * most}")
             .groupBy(*_FILE)
@@ -155,7 +159,8 @@ class GridCases:
                                OR file_kind = 'ses' AND array_contains(ends, line_no - 1), false)"""
         is_record = f"{_PAST_HEADER} AND {lex.has_tokens('line_text')} AND NOT {is_frame}"
         section = f"IF({is_record}, get({_SECTION_NAMES}, {passed}), NULL)"
-        return compute_once(lines, section_name=section)
+        placed = compute_once(lines, section_name=section)
+        return placed.distinct() if self._repeated else placed
 
     @cached_property
     def _records(self) -> DataFrame:

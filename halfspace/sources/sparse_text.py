@@ -14,14 +14,15 @@ Three dialects can be read:
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.functions import tokens as lex
 from halfspace.functions.formatting import format_instance
-from halfspace.functions.vectors import drop_zeros, entry
+from halfspace.functions.vectors import entry
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.projection import compute_once
 from halfspace.plans.workspace import materialize, new_folder
@@ -31,14 +32,6 @@ logger = logging.getLogger(__name__)
 
 DIALECTS = ("strict", "lenient", "auto_base")
 
-# Aggregates that size up a group of parsed lines.
-LINE_COUNTS = (
-    "count(label) AS n_instances",
-    "count(reason) AS n_bad",
-    "coalesce(sum(array_size(features.idx)), 0) AS n_entries",
-    "coalesce(max(array_max(features.idx)), 0) AS max_idx",
-)
-
 _LINE = f"{lex.BLANK}*+{lex.NUMBER}(?:{lex.BLANK}++{lex.INTEGER}:{lex.NUMBER})*+{lex.BLANK}*+"
 
 
@@ -75,17 +68,17 @@ def parse_lines(lines: DataFrame, dialect: str = "strict") -> DataFrame:
     ]
     if ordered:
         checks.append("idx = sort_array(array_distinct(idx))")
-    judged = compute_once(split, accepted=f"coalesce({' AND '.join(checks)}, false)")
-    judged = compute_once(judged, words=f"IF(accepted, NULL, {lex.tokens('line_text')})")
-    judged = compute_once(judged, fault=_first_fault(ordered, lowest))
+    checked = compute_once(split, accepted=f"coalesce({' AND '.join(checks)}, false)")
+    checked = compute_once(checked, words=f"IF(accepted, NULL, {lex.tokens('line_text')})")
+    checked = compute_once(checked, fault=_first_fault(ordered, lowest))
     if ordered:
         features = "arrays_zip(idx, val)"
     else:
         by_index = "sort_array(arrays_zip(idx, transform(idx, (i, k) -> k), val))"
-        judged = compute_once(judged, entries=by_index)
+        checked = compute_once(checked, entries=by_index)
         last = "filter(entries, (e, k) -> e.val != 0 AND NOT e.idx <=> get(entries, k + 1).idx)"
         features = f"transform({last}, e -> {entry('e.idx', 'e.val')})"
-    return judged.selectExpr(
+    return checked.selectExpr(
         *lines.columns,
         "IF(accepted, head, NULL) AS label",
         f"IF(accepted, {features}, NULL) AS features",
@@ -116,28 +109,49 @@ def ingest_lines(lines: DataFrame, folder: str | None = None, dialect: str = "st
 
 
 def malformed_lines(lines: DataFrame, dialect: str = "strict") -> DataFrame:
-    """Every rejected line with its first fault."""
+    """Every rejected line, once, with its first fault; only those lines are shuffled."""
     _, quarantine = line_routes(lines.columns)
-    return parse_lines(lines, dialect).where(quarantine.condition).select(*quarantine.columns)
+    rejected = parse_lines(lines, dialect).where(quarantine.condition)
+    return rejected.select(*quarantine.columns).distinct()
+
+
+def line_sizes(parsed: DataFrame, *keep: str) -> DataFrame:
+    """What each parsed line adds to the size of a data set."""
+    return parsed.selectExpr(
+        *keep,
+        "IF(reason IS NULL, 1L, 0L) AS n_instances",
+        "IF(reason IS NULL, 0L, 1L) AS n_bad",
+        "coalesce(array_size(features.idx), 0L) AS n_entries",
+        "coalesce(array_max(features.idx), 0) AS max_idx",
+    )
 
 
-def summarize_files(lines: DataFrame) -> DataFrame:
-    """Per file its size, its width and the line at which a strict reader would stop."""
-    first_bad = "min(IF(reason IS NULL, NULL, line_no)) AS first_bad_line"
-    totals = map(F.expr, ["count(*) AS n_lines", *LINE_COUNTS[:2], first_bad, *LINE_COUNTS[2:]])
-    return parse_lines(lines).groupBy("file_name").agg(*totals)
+def add_sizes(sizes: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_instances", "n_bad", "n_entries"))
+    return sizes.groupBy(*keys).agg(*sums, F.max("max_idx").alias("max_idx"), *further)
+
 
+def summarize_files(lines: DataFrame) -> DataFrame:
+    """Per file its size, its width and the line at which a strict reader would stop.
 
-def format_lines(instances: DataFrame) -> DataFrame:
-    """Add ``line_text``, the instance as sparse text without its zeros."""
-    return instances.withColumn(
-        "line_text", format_instance("label", F.expr(drop_zeros("features")))
+    Repeated rows are dropped after parsing, so no text is shuffled.
+    """
+    sizes = line_sizes(parse_lines(lines), "file_name", "line_no").distinct()
+    first_bad = F.expr("min(IF(n_bad > 0, line_no, NULL)) AS first_bad_line")
+    return add_sizes(sizes, ["file_name"], F.count("*").alias("n_lines"), first_bad).select(
+        "file_name", "n_lines", "n_instances", "n_bad", "first_bad_line", "n_entries", "max_idx"
     )
 
 
-def write_instances(instances: DataFrame, folder: str, order: list[str]) -> None:
-    """Write a new folder of text files that, read in name order, follow ``order``."""
-    format_lines(instances.orderBy(*order)).select("line_text").write.text(folder)
+def write_instances(instances: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
+    """Write a new folder of text files that, read in name order, follow ``order``.
+
+    Zeros are left out. Returns the ``order`` columns with each ``line_text``.
+    """
+    text = format_instance("label", "features").alias("line_text")
+    lines = materialize(instances.orderBy(*order).select(*order, text))
+    lines.select("line_text").write.text(folder)
+    return lines
 
 
 def _first_fault(ordered: bool, lowest: int) -> str:

@@ -76,7 +76,8 @@ def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A small table that lives in the plan, so that reading it starts no Python workers."""
-    return spark.createDataFrame(arrow_table(rows, arrow_schema(ddl)))
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(schema)), schema)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

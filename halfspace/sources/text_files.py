@@ -67,7 +67,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return join_lookup(scan, splits, ["uri", "split"], "left", spread_by=["id"]).selectExpr(
         "file_name",
         """IF(id - first_id BETWEEN 0 AND n_lines - 1, first_line + id - first_id,
-              raise_error(concat('the splits of ', uri, ' changed while it was read'))) AS line_no""",
+              raise_error(concat(uri, ': the splits changed while it was read'))) AS line_no""",
         "IF(lost_mark AND id = first_id, concat('\N{BYTE ORDER MARK}', value), value) AS line_text",
     )
 

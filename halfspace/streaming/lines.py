@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfspace.models import Models
 from halfspace.operators.evaluation import MOMENTS_SCHEMA, measures, merge_moments, moments
 from halfspace.operators.scoring import Scorer, with_predictions
-from halfspace.sources.sparse_text import LINE_COUNTS, line_routes, parse_lines
+from halfspace.sources.sparse_text import add_sizes, line_routes, line_sizes, parse_lines
 from halfspace.sources.text_files import LINE_KEY
 from halfspace.streaming.base import StreamJob
 from halfspace.streaming.totals import RunningTotals
@@ -25,15 +22,14 @@ class LineIngest(StreamJob):
         super().__init__(spark, folder)
         schema = "written_day DATE, n_instances BIGINT, n_bad BIGINT, n_entries BIGINT, max_idx INT"
         self._sizes = RunningTotals(
-            spark, f"{folder}/daily_sizes", schema, ["written_day"], _add_sizes
+            spark, f"{folder}/daily_sizes", schema, ["written_day"], add_sizes
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         good, bad = self.append(parse_lines(batch), line_routes(batch.columns), batch_id)
-        days = good.unionByName(bad, allowMissingColumns=True).groupBy(
-            F.expr("CAST(written_at AS DATE) AS written_day")
-        )
-        self._sizes.upsert(days.agg(*map(F.expr, LINE_COUNTS)), batch_id)
+        parsed = good.unionByName(bad, allowMissingColumns=True)
+        sizes = line_sizes(parsed, "CAST(written_at AS DATE) AS written_day")
+        self._sizes.upsert(add_sizes(sizes, ["written_day"]), batch_id)
 
     def result(self) -> DataFrame:
         return self._sizes.read()
@@ -61,8 +57,3 @@ class TextAccuracy(StreamJob):
 
     def result(self) -> DataFrame:
         return measures(self._quality.read(), ["file_name"])
-
-
-def _add_sizes(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_instances", "n_bad", "n_entries"))
-    return parts.groupBy(*keys).agg(*sums, F.max("max_idx").alias("max_idx"))

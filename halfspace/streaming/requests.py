@@ -28,7 +28,7 @@ class RequestServing(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         routes = [
-            Route("predictions", "z IS NOT NULL", ["request_id", "model_id", "sent_at", "predicted"]),
+            Route("predictions", "z IS NOT NULL", [*self.keys, "model_id", "sent_at", "predicted"]),
             Route("quarantine", "z IS NULL", batch.columns),
         ]
         self.append(with_predictions(self._scorer.score(batch)), routes, batch_id)

@@ -145,7 +145,8 @@ class _ByStretches:
 
         _, factor = _whiten(self._probes, probes)
         curvatures, directions = _whiten(factor, factor)
-        for curvature, direction, along in zip(curvatures, directions, _products(directions, mismatch)):
+        components = _products(directions, mismatch)
+        for curvature, direction, along in zip(curvatures, directions, components):
             damped = np.linalg.solve(np.eye(n_nodes) + curvature * elapsed, along)
             mismatch += np.outer(damped - along, direction)
         return mismatch

@@ -26,6 +26,8 @@ _SCHEMA = ", ".join(
     ["group INT", "constant BOOLEAN", "keys ARRAY<BIGINT>", *(f"{b} BINARY" for b in _BUFFERS)]
 )
 _FEWEST_TASK_ENTRIES = 200_000
+_TASKS_PER_CORE = 4
+_MOST_BLOCKS_PER_TASK = 32
 
 
 class Request(NamedTuple):
@@ -88,7 +90,8 @@ class Block(NamedTuple):
             if np.all(columns.reshape(len(lengths), len(keys)) == np.arange(len(keys))):
                 columns = columns[:0]
         labels, folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
-        return cls(rows["group"][0].as_py(), constant, keys, columns, values, lengths, labels, folds)
+        group = rows["group"][0].as_py()
+        return cls(group, constant, keys, columns, values, lengths, labels, folds)
 
     @classmethod
     def from_arrow(cls, stored: pa.RecordBatch | pa.Table) -> Iterator[Block]:
@@ -133,7 +136,8 @@ class Block(NamedTuple):
         answer = self._column_sums(self.values, factors * costs) * gain
         if request.kind == "start":
             squares = self._column_sums(self.values**2, costs[None]) * gain**2
-            answer = np.vstack([answer, self._column_sums(self.values, costs[None]) * gain, squares])
+            sums = self._column_sums(self.values, costs[None]) * gain
+            answer = np.vstack([answer, sums, squares])
         return np.array(totals), answer
 
     def _row_sums(self, vectors: np.ndarray) -> np.ndarray:
@@ -156,8 +160,9 @@ class Block(NamedTuple):
 def pack(rows: DataFrame, n_entries: int, constant: bool, n_groups: int = 1) -> DataFrame:
     """Turn rows ``(group, fold, label, features)`` into blocks of bounded size.
 
-    A large table of one group is packed where it is read, without a shuffle. A small one is first
-    dealt out to as many cores as it can keep busy.
+    A large table of one group is packed where it is read, without a shuffle, and into few
+    partitions, since each answers every pass with whole vectors. A small one is first dealt out to
+    as many cores as it can keep busy.
     """
     spark = rows.sparkSession
     limit, cores = settings.task_entries(spark), spark.sparkContext.defaultParallelism
@@ -167,6 +172,8 @@ def pack(rows: DataFrame, n_entries: int, constant: bool, n_groups: int = 1) ->
         rows = scattered.repartitionByRange(n_tasks, "group", "place").sortWithinPartitions("group")
     elif n_tasks <= cores:
         rows = rows.repartition(n_tasks)
+    else:
+        rows = rows.coalesce(max(_TASKS_PER_CORE * cores, n_tasks // _MOST_BLOCKS_PER_TASK))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0

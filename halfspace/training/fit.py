@@ -102,10 +102,10 @@ class Fitted:
         )
         return local_table(self._spark, rows, _LOG_SCHEMA)
 
-    def save(self, folder: str | None = None) -> Models:
+    def save(self, folder: str | None = None, **extra_tables: DataFrame) -> Models:
         """Store headers, weights, report and log; returns the models as read back."""
         store = ModelStore(self._spark, folder or new_folder(self._spark, "models"))
-        stored = store.save(self.models, report=self.report(), log=self.log())
+        stored = store.save(self.models, report=self.report(), log=self.log(), **extra_tables)
         logger.info("saved %d model(s) in %s", len(self.blueprints), store.folder)
         return stored
 

@@ -49,7 +49,10 @@ def solve_dual(
         .agg(F.expr("sum(factor * val) AS w"))
     )
     report = fitted.report().selectExpr(
-        "model_name", "status", "objective - pow(gradient_norm, 2) / 2 AS dual_objective", "n_support"
+        "model_name",
+        "status",
+        "objective - pow(gradient_norm, 2) / 2 AS dual_objective",
+        "n_support",
     )
     return DualSolution(
         weighted.selectExpr(*keys, "alpha", "alpha > 0 AS is_support"),

@@ -108,7 +108,7 @@ class TrustRegionNewton(Search):
             self._accept(*trial, moved=False)
             self._radius = self.outcome.gradient_norm
         else:
-            self._judge(*trial)
+            self._assess(*trial)
         self._inner_steps, self._predicted_drop = 0, 0.0
         self.move = _Move(Request(self.problem, "product"), advance=self.best == "trial")
 
@@ -128,7 +128,7 @@ class TrustRegionNewton(Search):
         scaled_left = sums.scaled_rr - length * (2 * sums.scaled_rq - length * sums.scaled_qq)
         return _Move(self.move.request, length=length, carry=scaled_left / sums.scaled_rr)
 
-    def _judge(
+    def _assess(
         self, reading: Reading, penalty: float, gradient_norm: float, n_nonzero: float
     ) -> None:
         outcome = self.outcome

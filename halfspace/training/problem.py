@@ -42,12 +42,14 @@ class Outcome:
     n_nonzero: int = 0
     log: list[Step] = field(default_factory=list)
 
+    @property
+    def gap(self) -> float:
+        """The most by which the objective can exceed the minimum, up to floating-point error."""
+        return self.objective * (1 - 1e-13) - self.dual_objective
 
-class StopRule(NamedTuple):
-    """Conditions that end training; every one that is set must hold.
 
-    The gap is the distance from the objective down to the dual objective.
-    """
+class StopRule(NamedTuple):
+    """Conditions that end training; every one that is set must hold."""
 
     gradient_ratio: float | None = None
     """Largest gradient, relative to the gradient at zero weights."""
@@ -58,16 +60,14 @@ class StopRule(NamedTuple):
     remaining_share: float | None = None
     """Largest gap, relative to all that can be gained from zero weights."""
 
-    def allowed_gap(self, outcome: Outcome) -> float:
-        gain = outcome.start_objective - outcome.dual_objective
-        return _tightest((self.gap_ratio, outcome.dual_objective), (self.remaining_share, gain))
-
     def is_met(self, outcome: Outcome) -> bool:
-        allowed_gradient = _tightest(
-            (self.gradient_ratio, outcome.start_gradient_norm), (self.gradient_norm, 1.0)
+        limits = (
+            (self.gradient_ratio, outcome.gradient_norm, outcome.start_gradient_norm),
+            (self.gradient_norm, outcome.gradient_norm, 1.0),
+            (self.gap_ratio, outcome.gap, outcome.dual_objective),
+            (self.remaining_share, outcome.gap, outcome.start_objective - outcome.dual_objective),
         )
-        gap = outcome.objective * (1 - 1e-13) - outcome.dual_objective
-        return outcome.gradient_norm <= allowed_gradient and gap <= self.allowed_gap(outcome)
+        return all(value <= share * unit for share, value, unit in limits if share is not None)
 
 
 class Problem(NamedTuple):
@@ -96,7 +96,3 @@ class Problem(NamedTuple):
     @property
     def n_vectors(self) -> int:
         return max(len(self.classes), 1)
-
-
-def _tightest(*limits: tuple[float | None, float]) -> float:
-    return min((share * unit for share, unit in limits if share is not None), default=math.inf)

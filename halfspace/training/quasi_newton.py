@@ -31,7 +31,7 @@ _ROWS = _GRADIENT + 1
 _SCALING_POWER = -0.45
 _SUFFICIENT_DROP = 1e-4
 _SMOOTHING_CUT = 0.3
-_SMOOTHING_DOMINANCE = 30.0
+_STEP_RECOVERY = 5.0
 
 
 class _Sums(NamedTuple):
@@ -175,15 +175,14 @@ class QuasiNewton(Search):
     def _from_new_point(
         self, request: Request, totals: Totals, sums: _Sums, gram: np.ndarray
     ) -> _Move:
-        slot, mix = min(set(range(_SLOTS)) - set(self._slots)), self._direction(totals, sums, gram)
-        if self.problem.loss in KINKED:
-            smoothing_gap = totals.loss - totals.dual_terms - sums.weights_dot_loss_gradient
-            expected_drop = -(gram[_GRADIENT] @ mix) / 2
-            tolerable = self.problem.stop.allowed_gap(self.outcome) / 2
-            if smoothing_gap > max(_SMOOTHING_DOMINANCE * expected_drop, tolerable):
-                sharper = request._replace(smoothing=_SMOOTHING_CUT * request.smoothing)
-                return _Move(sharper, slot, advance=True)
-        return _Move(request, slot, step=1.0, advance=True, mix=mix)
+        """Sharpen the loss if smoothing causes most of the duality gap; otherwise step on."""
+        slot = min(set(range(_SLOTS)) - set(self._slots))
+        smoothing_gap = totals.loss - totals.dual_terms - sums.weights_dot_loss_gradient
+        if self.problem.loss in KINKED and smoothing_gap > self.outcome.gap / 2 > 0:
+            sharper = request._replace(smoothing=_SMOOTHING_CUT * request.smoothing)
+            return _Move(sharper, slot, advance=True)
+        step = min(_STEP_RECOVERY * (self.move.step or 1.0), 1.0)
+        return _Move(request, slot, step, advance=True, mix=self._direction(totals, sums, gram))
 
     def _direction(self, totals: Totals, sums: _Sums, gram: np.ndarray) -> np.ndarray:
         pairs = [

@@ -51,7 +51,8 @@ def fit_resumable(
         progress = Progress(saved.weights, report)
 
     def save(current: Fitted) -> None:
-        store.save(current.models, report=current.report().withColumn("signature", F.lit(signature)))
+        signed = current.report().withColumn("signature", F.lit(signature))
+        store.save(current.models, report=signed)
 
     fitted = fit_many(instances, [run], method=_fewest_updates, resume=progress, on_update=save)
     interrupted = any(outcome.status == "step_limit" for outcome in fitted.outcomes)

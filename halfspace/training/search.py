@@ -65,7 +65,7 @@ class Search:
         self._lowest_gradient = math.inf
 
     def observe(self, reading: Reading) -> None:
-        """Judge the last move, and set the next one or end the search."""
+        """Assess the last move, and set the next one or end the search."""
         raise NotImplementedError
 
     def _accept(

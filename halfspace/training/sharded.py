@@ -148,14 +148,14 @@ class ShardedSpace:
 
 
 def _plan_shards(blocks: DataFrame, vectors: Mapping[int, int]) -> tuple[dict[int, int], int]:
-    """Enough shards per group to bound their weights and their traffic; and the number of blocks."""
+    """Enough shards per group to bound their weights and traffic; and the number of blocks."""
     limit = settings.task_entries(blocks.sparkSession)
     groups = (
         blocks.selectExpr("group", "posexplode_outer(keys) AS (position, key)")
         .groupBy("group")
         .agg(
             F.expr("count_if(coalesce(position, 0) = 0) AS n_blocks"),
-            F.expr(f"greatest(count(*), {_ENTRIES_PER_WEIGHT} * approx_count_distinct(key)) AS load"),
+            F.expr(f"greatest(count(*), {_ENTRIES_PER_WEIGHT} * approx_count_distinct(key)) load"),
         )
         .collect()
     )
@@ -240,7 +240,8 @@ def _absorb(stored: pa.Table, sent: pa.Table, moves: Mapping[int, Move]) -> pa.T
     by_block = _as_matrix(sent.filter(~has_key), len(own) * _N_TOTALS)
     totals = by_block.sum(axis=1).reshape(len(own), _N_TOTALS)
 
-    sent, ends = sent.filter(has_key), np.cumsum([0, *(m.request.answer_rows for m in own.values())])
+    sent = sent.filter(has_key)
+    ends = np.cumsum([0, *(move.request.answer_rows for move in own.values())])
     places = np.searchsorted(shard["keys"], sent["key"].to_numpy())
     answers = np.zeros((ends[-1], len(shard["keys"])))
     for answer, parts in zip(answers, _as_matrix(sent, ends[-1])):

@@ -52,7 +52,9 @@ class Data:
     def from_examples(cls, folder: str, label: str, bias: float = -1.0, **equal: object) -> Data:
         rows = sorted(read_rows(folder, "examples"), key=lambda row: row["row_id"])
         used = (r for r in rows if r[label] is not None and equal.items() <= r.items())
-        entries = ((r["row_id"], r[label], [tuple(f.values()) for f in r["features"]]) for r in used)
+        entries = (
+            (r["row_id"], r[label], [(f["idx"], f["val"]) for f in r["features"]]) for r in used
+        )
         return cls(entries, bias)
 
     @classmethod
@@ -179,7 +181,8 @@ class Objective:
         """Moves each instance's dual mass from its least to its most violated class."""
         rows, order = self.data.sparse_rows(), np.random.default_rng(0)
         own = np.arange(self.y.max() + 1) == self.y[:, None]
-        w, mass, dual = np.zeros((own.shape[1], len(self.data.keys))), own * self.costs[:, None], 0.0
+        w = np.zeros((own.shape[1], len(self.data.keys)))
+        mass, dual = own * self.costs[:, None], 0.0
         while self.value(w) > dual * 1.0002:
             for n in order.permutation(len(own)):
                 columns, x = rows[n]

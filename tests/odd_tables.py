@@ -212,7 +212,8 @@ def _example_lines(examples: list[tuple]) -> list[tuple]:
     names = ("b/part é.txt", "B.txt", "_hidden:50%+.txt")
     lines = [("a.txt", line_no, text) for line_no, text in enumerate(ODD_LINES, 1)]
     for n, (*_, response, features) in enumerate(examples[:90]):
-        text = " ".join([str(np.sign(round(response or 0) - 1)), *(f"{i}:{v}" for i, v in features)])
+        label = np.sign(round(response or 0) - 1)
+        text = " ".join([str(label), *(f"{idx}:{val}" for idx, val in features)])
         lines.append((names[n % 3], 1 + n // 3 + 5 * (n > 50), text))
     lines += [("B.txt", 90, ODD_LINES[0]), ("all bad.txt", 4, "x"), ("zero.txt", 1, "1 0:0 x")]
     lines.append(("zero.txt", 2, "1 " + " ".join(f"{i}:0.0001" for i in range(1, 1500))))
@@ -290,7 +291,7 @@ def _embeddings(random: np.random.Generator) -> list[tuple]:
 
 def _line_items(random: np.random.Generator) -> list[tuple]:
     rows = [
-        (n // 3, n % 2, float(n % 50), 900.0 * n, n % 4 / 40, 0.0, "R" if random.random() < n / 90 else "A")
+        (n // 3, n % 2, n % 50, 900 * n, n % 4 / 40, 0, "R" if random.random() < n / 90 else "A")
         for n in range(90)
     ]
     odd = [(1, 1, 1.0, 1.0, 0.1, 0.0, "r"), (1, 1, 1.0, 1.0, 0.1, 0.0, None)]

@@ -29,7 +29,8 @@ def binary(spark, odd_tables):
 
 
 def test_sharded_weights_take_the_same_steps_as_broadcast_ones(spark, odd_tables):
-    rows = examples_with(spark, odd_tables, "class_label").selectExpr("*", "pmod(row_id, 2) AS fold")
+    rows = examples_with(spark, odd_tables, "class_label")
+    rows = rows.selectExpr("*", "pmod(row_id, 2) AS fold")
     runs = [
         Run(TrainOptions.parse(text), text, held_out=fold, max_steps=steps)
         for text, fold, steps in (("-s 6 -B 2", -1, 4), ("-s 4 -w3 2", 1, 4), ("-s 3 -B 1", 0, 2))
@@ -78,7 +79,8 @@ def test_large_groups_are_trained_like_small_ones(spark, odd_tables):
 def test_groups_can_be_sharded_too(spark, binary):
     in_tasks = fit_per_group(binary, "origin", "-e 0.5", (1, -1)).models.weights
     with settings.overridden(spark, {settings.BROADCAST_BYTES: 0, settings.TASK_ENTRIES: 60}):
-        assert_same_rows(fit_per_group(binary, "origin", "-e 0.5", (1, -1)).models.weights, in_tasks)
+        sharded = fit_per_group(binary, "origin", "-e 0.5", (1, -1)).models.weights
+    assert_same_rows(sharded, in_tasks)
 
 
 def test_minus_one_seen_first_still_makes_one_the_positive_class(binary):
@@ -97,7 +99,7 @@ def test_factors_must_be_positive(binary):
         fit(binary, "-w1 -1")
 
 
-def test_progress_is_resumed_only_with_the_same_options_and_data(spark, odd_tables, binary, tmp_path):
+def test_progress_needs_the_same_options_and_data(spark, odd_tables, binary, tmp_path):
     paths, options = (str(tmp_path / "progress"), str(tmp_path / "model")), "-B 1 -e 0.001"
     assert fit_resumable(binary, options, *paths, max_updates=1) == (None, None)
     assert not (tmp_path / "model").exists()

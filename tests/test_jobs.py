@@ -28,7 +28,7 @@ def test_train_then_predict(spark, run, tmp_path, caplog):
     (tmp_path / "model").write_text("an older file")
     assert run("train -s 0 -c 4 -B 1 -w-1 1 @data @model --work @work") == 0
     model = (tmp_path / "model").read_text().splitlines()
-    assert model[:6] == ["solver_type L2R_LR", "nr_class 2", "label 1 -1", "nr_feature 3", "bias 1", "w"]
+    assert model[:6] == "solver_type L2R_LR|nr_class 2|label 1 -1|nr_feature 3|bias 1|w".split("|")
     quarantine = spark.read.parquet(str(tmp_path / "work" / "quarantine"))
     faults = sorted(quarantine.select("file_name", "line_no", "reason").collect())
     assert faults == [("first", 3, "bad_label"), ("useless", 1, "bad_label")]

@@ -32,7 +32,8 @@ def models_of(spark, weights: dict[str, list[tuple]], labels=(1, -1), width=3, b
 
 
 def instances_of(spark, *features: list[tuple]):
-    return local_table(spark, enumerate(features), "n INT, features ARRAY<STRUCT<idx: INT, val: DOUBLE>>")
+    schema = "n INT, features ARRAY<STRUCT<idx: INT, val: DOUBLE>>"
+    return local_table(spark, enumerate(features), schema)
 
 
 def test_model_files_spell_every_slot(spark, tables):

@@ -44,7 +44,9 @@ def test_the_first_fault_is_named(text, verdict):
     assert refusal.value.verdict == verdict
 
 
-@pytest.mark.parametrize(("solver", "eps"), [(0, 0.01), (1, 0.1), (5, 0.01), (11, 0.001), (13, 0.1)])
+@pytest.mark.parametrize(
+    ("solver", "eps"), [(0, 0.01), (1, 0.1), (5, 0.01), (11, 0.001), (13, 0.1)]
+)
 def test_default_eps_depends_on_the_solver(solver, eps):
     assert TrainOptions.parse(f"-s {solver}").eps == eps
 

@@ -45,7 +45,7 @@ def test_salting_breaks_up_a_key_with_a_third_of_the_rows(skewed, low_limits):
     assert parts.agg(F.max("count")).first()[0] < 30
 
 
-def test_broadcasts_are_judged_by_bytes_not_rows(spark):
+def test_broadcasts_are_limited_by_bytes_not_rows(spark):
     with settings.overridden(spark, {settings.BROADCAST_BYTES: 10_000}):
         assert fits_broadcast(spark.range(100))
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 9000) AS text"))

@@ -26,7 +26,8 @@ def random_data(seed: int, regression: bool) -> Data:
     scales = 10.0 ** (random.uniform(-1, 1, width) * random.choice([0, 1]))
     x = (random.normal(size=(n_rows, width)) + random.choice([0, 2])) * scales
     x *= random.random(x.shape) < random.choice([0.2, 1])
-    y = x @ (random.normal(size=width) / scales) + random.normal(size=n_rows) * random.choice([0, 1])
+    y = x @ (random.normal(size=width) / scales)
+    y += random.normal(size=n_rows) * random.choice([0, 1])
     labels = y * random.choice([0.01, 1, 100]) if regression else np.where(y > 0, 1, -1)
     rows = ([(j + 1, v) for j, v in enumerate(row) if v or not j] for row in x)
     return Data(zip(range(n_rows), labels, rows))

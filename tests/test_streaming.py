@@ -29,7 +29,8 @@ class FailsAfterTotals(LineIngest):
 
 
 def test_restarts_neither_lose_nor_repeat_rows(spark, odd_tables, tmp_path):
-    lines, inbox, folder = load_table(spark, odd_tables, "example_lines"), tmp_path / "in", tmp_path / "job"
+    lines = load_table(spark, odd_tables, "example_lines")
+    inbox, folder = tmp_path / "in", tmp_path / "job"
 
     def catch_up(kind: type[LineIngest]) -> LineIngest:
         job = kind(spark, str(folder))

@@ -128,6 +128,7 @@ def test_dense_product_in_slabs_is_exactly_symmetric(spark):
     matrix = np.random.default_rng(1).normal(size=(14, 14))
     rows = [(1, i, row.tolist()) for i, row in enumerate(matrix, 1)]
     table = local_table(spark, rows, "system_id BIGINT, i BIGINT, numbers ARRAY<DOUBLE>")
-    product = np.array([row.v for row in sorted(dense_gram(table, tile=3).collect())]).reshape(14, 14)
+    entries = sorted(dense_gram(table, tile=3).collect())
+    product = np.array([row.v for row in entries]).reshape(matrix.shape)
     assert product == pytest.approx(matrix.T @ matrix)
     assert np.array_equal(product, product.T)

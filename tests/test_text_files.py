@@ -68,7 +68,8 @@ def test_names_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     write_text_files(lines, str(tmp_path / "out"))
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert (tmp_path / "out" / "a" / "b").read_text() == "a/b\nx\n"
-    assert sorted(read_text_files(spark, str(tmp_path / "out")).collect()) == sorted(lines.collect())
+    found = read_text_files(spark, str(tmp_path / "out"))
+    assert sorted(found.collect()) == sorted(lines.collect())
 
 
 def test_files_are_replaced_whether_plain_or_in_parts(spark, tmp_path):
@@ -97,7 +98,7 @@ def test_lines_stay_in_order_when_the_writer_spills(spark, tmp_path):
     assert (tmp_path / "f").read_text().split() == [str(n) for n in range(1, 5001)]
 
 
-def test_randomly_damaged_lines_are_judged_like_the_plain_parser_does(spark):
+def test_randomly_damaged_lines_are_read_like_the_plain_parser_does(spark):
     chance, texts = random.Random(3), []
     for _ in range(4000):
         text = list(chance.choice(["+1 1:.5 20:1e3", "-2.5\t7:0 2147483647:1e308 ", " 1 +3:4."]))
@@ -113,7 +114,8 @@ def test_randomly_damaged_lines_are_judged_like_the_plain_parser_does(spark):
 def test_exported_lines_have_six_significant_digits(spark, tables):
     expected = {
         row["row_id"]: " ".join(
-            [f"{row['response'] + 0:g}", *(f"{f['idx']}:{f['val']:g}" for f in row["features"] if f["val"])]
+            [f"{row['response'] + 0:g}"]
+            + [f"{f['idx']}:{f['val']:g}" for f in row["features"] if f["val"]]
         )
         for row in read_rows(tables, "examples")
         if row["response"] is not None

@@ -134,7 +134,8 @@ def test_flat_table_is_trained_and_scored(spark, tables):
     w = data.vector(rows)
     Objective(data, y, 0).assert_stationary(w, 0.01)
     [(n_rows, accuracy)] = {row[2:] for row in rows}
-    assert (n_rows, accuracy) == (len(y), pytest.approx(100 * np.mean(signs(data.times(w) > 0) == y)))
+    assert n_rows == len(y)
+    assert accuracy == pytest.approx(100 * np.mean(signs(data.times(w) > 0) == y))
 
 
 def test_each_origin_is_trained_on_its_own_rows(spark, tables):
@@ -148,7 +149,8 @@ def test_each_origin_is_trained_on_its_own_rows(spark, tables):
 
 def test_resumed_training_improves_on_what_was_saved(spark, tables):
     data = Data.from_examples(tables, "binary_label")
-    rows, objective = training.train_resume_after_stop(spark, tables).collect(), Objective(data, data.labels, 0)
+    rows = training.train_resume_after_stop(spark, tables).collect()
+    objective = Objective(data, data.labels, 0)
     saved, final = data.vector(rows, value="w_at_stop"), data.vector(rows)
     objective.assert_stationary(final, 0.0001)
     assert objective.value(final) < objective.value(saved) < objective.value(0 * saved)
@@ -165,7 +167,8 @@ def test_newton_log_is_consistent(spark, tables):
         assert step.accepted == (step.actual_drop > 0.0001 * step.predicted_drop)
     for step, following in zip(log, log[1:]):
         assert following.gradient_norm == step.gradient_norm_after
-        assert following.objective == pytest.approx(step.objective - step.accepted * step.actual_drop)
+        drop = step.actual_drop if step.accepted else 0
+        assert following.objective == pytest.approx(step.objective - drop)
     goal = 0.01 * min(Counter(data.labels).values()) / n_rows * first_norm
     assert log[-1].gradient_norm_after <= goal < log[-1].gradient_norm
 
@@ -208,7 +211,8 @@ def test_cross_validated_classes_match_the_exact_minimizers(spark, tables):
         exact = [Objective(data, signs(classes == c), 2, folds != fold).minimizer() for c in known]
         expected = known[np.argmax([data.times(w) for w in exact], axis=0)]
         untied = np.any([data.times(w) != 0 for w in exact], axis=0)
-        different += np.sum((expected != [row.predicted for row in rows]) & untied & (folds == fold))
+        wrong = expected != [row.predicted for row in rows]
+        different += np.sum(wrong & untied & (folds == fold))
     assert different <= max(0.005 * len(rows), 1)
 
 
@@ -218,7 +222,8 @@ def test_cross_validated_responses_match_the_exact_minimizers(spark, tables):
     assert [(row.row_id, row.response) for row in rows] == list(zip(data.ids, data.labels))
     folds = _balanced_folds(rows)
     expected = sum(
-        (folds == fold) * data.times(Objective(data, data.labels, 11, folds != fold, 0.1).minimizer())
+        data.times(Objective(data, data.labels, 11, folds != fold, 0.1).minimizer())
+        * (folds == fold)
         for fold in range(5)
     )
     error = np.linalg.norm(expected - [row.predicted for row in rows])
@@ -251,7 +256,8 @@ def test_queued_runs_reach_their_tolerance(spark, tables):
     for run in runs:
         request = requests[run.run_id]
         regression = request.solver > 10
-        data = Data.from_examples(tables, "response" if regression else "binary_label", request.bias)
+        column = "response" if regression else "binary_label"
+        data = Data.from_examples(tables, column, request.bias)
         costs = np.full(len(data.ids), request.cost_c)
         for label, factor in zip(request.weight_labels, request.weight_factors):
             costs[data.labels == label] *= 1 if regression else factor
