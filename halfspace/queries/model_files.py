@@ -95,7 +95,7 @@ FROM file_weights JOIN files USING (file_name)"""
 
 def check_model_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate every file of the model archive."""
-    return check_files(load_table(spark, sf_dir, "model_lines"))
+    return check_files(load_table(spark, sf_dir, "model_lines", spread=True))
 
 
 CHECK_MODEL_FILES_SQL = f"""
@@ -109,7 +109,7 @@ def import_models_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the model archive into a copy of the stored models, and describe the result."""
     store = ModelStore(spark, new_folder(spark, "models"))
     before = store.save(stored_models(spark, sf_dir).keyed_by("model_name"))
-    imported = exchange.import_files(load_table(spark, sf_dir, "model_lines"), store)
+    imported = exchange.import_files(load_table(spark, sf_dir, "model_lines", spread=True), store)
     return (
         catalog.weight_norms(store.load())
         .join(before.headers.selectExpr("model_name", "true AS old"), "model_name", "left")

@@ -6,6 +6,7 @@ back is already summed by feature.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,10 +22,8 @@ from halfspace.training.problem import Problem
 
 BIAS_KEY = 2**63 - 1
 
-_BUFFERS = {"columns": "<i4", "values": "<f8", "lengths": "<i4", "labels": "<f8", "folds": "<i4"}
-_SCHEMA = ", ".join(
-    ["group INT", "constant BOOLEAN", "keys ARRAY<BIGINT>", *(f"{b} BINARY" for b in _BUFFERS)]
-)
+_SCHEMA = "group INT, constant BOOLEAN, keys ARRAY<BIGINT>, arrays BINARY"
+_MOST_CODED_VALUES = 1 << 16
 _FEWEST_TASK_ENTRIES = 200_000
 _TASKS_PER_CORE = 4
 _MOST_BLOCKS_PER_TASK = 32
@@ -96,24 +95,18 @@ class Block(NamedTuple):
     @classmethod
     def from_arrow(cls, stored: pa.RecordBatch | pa.Table) -> Iterator[Block]:
         for row in range(stored.num_rows):
-            arrays = {
-                name: np.frombuffer(stored[name][row].as_buffer(), dtype)
-                for name, dtype in _BUFFERS.items()
-            }
-            arrays["columns"] = arrays["columns"].astype(np.intp)
-            keys = stored["keys"][row].values.to_numpy()
-            yield cls(stored["group"][row].as_py(), stored["constant"][row].as_py(), keys, **arrays)
+            group, constant, keys = (stored[name][row] for name in ("group", "constant", "keys"))
+            arrays = (_widen(*narrow) for narrow in pickle.loads(stored["arrays"][row].as_buffer()))
+            yield cls(group.as_py(), constant.as_py(), keys.values.to_numpy(), *arrays)
 
     def to_arrow(self) -> pa.RecordBatch:
-        buffers = {
-            name: [getattr(self, name).astype(dtype).tobytes()] for name, dtype in _BUFFERS.items()
-        }
+        arrays = self.columns, self.values, self.lengths, self.labels, self.folds
         return pa.record_batch(
             {
                 "group": pa.array([self.group], pa.int32()),
                 "constant": [self.constant],
                 "keys": pa.array([self.keys], pa.list_(pa.int64())),
-                **buffers,
+                "arrays": [pickle.dumps(list(map(_narrow, arrays)), pickle.HIGHEST_PROTOCOL)],
             }
         )
 
@@ -168,7 +161,7 @@ def pack(rows: DataFrame, n_entries: int, constant: bool, n_groups: int = 1) ->
     limit, cores = settings.task_entries(spark), spark.sparkContext.defaultParallelism
     n_tasks = max(-(-n_entries // limit), min(cores, n_entries // _FEWEST_TASK_ENTRIES + 2))
     if n_groups > 1:
-        scattered = rows.selectExpr("*", "xxhash64(label, features) AS place")
+        scattered = rows.selectExpr("*", "xxhash64(features, spark_partition_id()) AS place")
         rows = scattered.repartitionByRange(n_tasks, "group", "place").sortWithinPartitions("group")
     elif n_tasks <= cores:
         rows = rows.repartition(n_tasks)
@@ -194,6 +187,28 @@ def _runs_of_one_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
 
 
+def _narrow(array: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """The array in as few bytes as hold it exactly, and the table of its values if it is coded.
+
+    Handing a block to Python takes longer than the arithmetic on it, so bytes set a pass's speed.
+    """
+    if array.dtype.kind != "f":
+        extremes = array.min(initial=0), array.max(initial=0)
+        return array.astype(np.result_type(*map(np.min_scalar_type, extremes))), None
+    coded = pa.array(array).dictionary_encode()
+    if len(coded.dictionary) <= _MOST_CODED_VALUES:
+        return _narrow(coded.indices.to_numpy())[0], coded.dictionary.to_numpy()
+    with np.errstate(over="ignore"):
+        single = array.astype(np.float32)
+    return (single if np.array_equal(single, array) else array), None
+
+
+def _widen(array: np.ndarray, table: np.ndarray | None) -> np.ndarray:
+    if table is not None:
+        return table.take(array)
+    return array.astype(float if array.dtype.kind == "f" else np.intp, copy=False)
+
+
 def _encode(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Like ``np.unique`` with its inverse, but it sorts only the distinct values."""
     encoded = pa.array(indices).dictionary_encode()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,6 +78,18 @@ def test_newton_steps_respect_their_trust_region(solver, seed, cost):
         assert step.accepted or following.objective == step.objective
 
 
+@pytest.mark.parametrize("precision", [np.float16, np.float32, np.float64])
+def test_stored_blocks_lose_nothing(precision):
+    random, n = np.random.default_rng(0), 70_000
+    values = random.normal(size=n).astype(precision).astype(float)
+    entries = pa.StructArray.from_arrays([random.permutation(n) << 40, values], ["idx", "val"])
+    features = pa.ListArray.from_arrays([0, 0, 1, n], entries)
+    rows = {"group": [3] * 3, "fold": [-2, 0, 200], "label": [0.1, 9e99, 1], "features": features}
+    block = Block.of(pa.table(rows), constant=True)
+    [restored] = Block.from_arrow(block.to_arrow())
+    assert all(map(np.array_equal, restored, block))
+
+
 @pytest.mark.parametrize("method", [QuasiNewton, TrustRegionNewton])
 def test_an_unreachable_tolerance_ends_as_stalled(method):
     run = Run(TrainOptions(eps=1e-300), classes=(1, -1))
