@@ -217,7 +217,7 @@ def cross_validate_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_validate_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five-fold out-of-fold predictions of support vector regression."""
     examples = examples_with(spark, sf_dir, "response")
-    validation = cross_validate(examples, ["row_id"], "-s 11 -v 5 -e 0.0005")
+    validation = cross_validate(examples, ["row_id"], "-s 11 -v 5 -e 0.0002")
     return validation.predictions.selectExpr("row_id", "fold", "label AS response", "predicted")
 
 

@@ -167,12 +167,16 @@ def fit_many(
         constant=any(run.options.bias >= 0 for run in runs),
         n_groups=len(strata),
     )
+
+    def publish(current: DataFrame) -> None:
+        on_update(Fitted(blueprints, parts, current))
+
     weights = minimize(
         blocks,
         [part.search for part in parts],
         sharded=sharded,
-        start=resume and _restore(parts, resume),
-        on_update=on_update and (lambda current: on_update(Fitted(blueprints, parts, current))),
+        start=_restore(parts, resume) if resume else None,
+        on_update=publish if on_update else None,
     )
     for part in parts:
         _announce(part)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +32,25 @@ def minimize(
     and sharded if not; ``sharded`` skips the attempt. ``start`` holds weights to begin from, and
     ``on_update`` is given the weights of all problems whenever some have changed.
     """
-    finished: list[DataFrame] = []
+    waves = list(_waves(searches))
+    weights = [None if start is None else start.where(F.col("problem").isin(*w)) for w in waves]
+
+    def combined() -> DataFrame:
+        return reduce(DataFrame.union, (part for part in weights if part is not None))
+
+    def report(position: int, current: Callable[[], DataFrame]) -> None:
+        if on_update is not None:
+            weights[position] = current()
+            on_update(combined())
+
     try:
         if not sharded:
             blocks.persist()
-        for wave in _waves(searches):
-            waiting = [] if start is None else [start.where(f"problem > {max(wave)}")]
-
-            def report(current: DataFrame, others: list = finished + waiting) -> None:
-                on_update(reduce(DataFrame.union, others, current))
-
-            given = None if start is None else start.where(F.col("problem").isin(*wave))
-            finished.append(_run_wave(blocks, wave, sharded, given, on_update and report))
+        for n, wave in enumerate(waves):
+            weights[n] = _run_wave(blocks, wave, sharded, weights[n], partial(report, n))
     finally:
         blocks.unpersist()
-    return reduce(DataFrame.union, finished)
+    return combined()
 
 
 def _waves(searches: Sequence[Search]) -> Iterator[dict[int, Search]]:
@@ -66,7 +70,7 @@ def _run_wave(
     searches: Mapping[int, Search],
     sharded: bool,
     start: DataFrame | None,
-    on_update: Callable[[DataFrame], None] | None,
+    report: Callable[[Callable[[], DataFrame]], None],
 ) -> DataFrame:
     problems, vectors = {n: search.problem for n, search in searches.items()}, Counter()
     for problem in problems.values():
@@ -85,5 +89,5 @@ def _run_wave(
             weights = space.weights({n: search.best for n, search in searches.items()})
             return weights if keys is None else blocks.sparkSession.createDataFrame(weights)
 
-        descend(space, searches, on_update and (lambda: on_update(current())))
+        descend(space, searches, partial(report, current))
         return current()

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from halfspace.operators import classes, instances, splits
+from halfspace.operators import cells, classes, instances, splits
 from halfspace.operators.linear_algebra import add_scaled
 from halfspace.options import TrainOptions
 from halfspace.queries import audits, preparation
@@ -45,6 +45,18 @@ def test_feature_counts_without_a_broadcast(spark, odd_tables, low_limits):
     _check_feature_counts(spark, odd_tables)
 
 
+def test_feature_counts_ignore_order_and_repetition(spark):
+    rows = spark.range(2).selectExpr("id AS row_id", "id AS site")
+
+    def estimates(ids):
+        parts = ids.selectExpr("id AS feature_id", "id % 2 AS row_id", "1D AS val")
+        counts = cells.estimate_feature_counts(parts, rows, "site")
+        return sorted(counts.drop("n_entries").collect())
+
+    backward = spark.range(19_999, -1, -1, numPartitions=5)
+    assert estimates(spark.range(20_000, numPartitions=1)) == estimates(backward.union(backward))
+
+
 def test_margin_quantiles_have_the_right_ranks(spark, tables):
     margins = defaultdict(list)
     exact = f"WITH {audits.SCORED_EXAMPLES_SQL} SELECT model_id, y * z AS m FROM targets"
