@@ -25,35 +25,39 @@ MOST_LISTED_MODELS = 10_000
 class Scorer:
     """Scores instances under stored models; build it once and use it for many tables or batches.
 
-    If the headers show that all weights fit the broadcast limit, scoring is a single map over the
-    rows and nothing is shuffled. Otherwise the entries of the rows are joined with the weight
-    table. Either way features beyond a model's width are ignored, null features count as none, and
-    the result has the model's header columns and ``z``, one decision value per vector.
+    If the weights are found to fit the broadcast limit, scoring is a single map over the rows and
+    nothing is shuffled. Otherwise the entries of the rows are joined with the weight table. Either
+    way features beyond a model's width are ignored, null features count as none, and the result
+    has the model's header columns and ``z``, one decision value per vector.
     """
 
     def __init__(self, models: Models, n_vectors: str = N_VECTORS):
         self.models = models
         self._n_vectors = n_vectors
-        self._dense = None
+        self._packed = None
         spark = models.headers.sparkSession
         shaped = models.headers.withColumn("_vectors", F.expr(n_vectors))
         self._listed = shaped.limit(MOST_LISTED_MODELS + 1).toArrow()
-        shapes = self._listed.select(["_vectors", "nr_feature", "bias"]).to_pylist()
-        n_slots = sum(shape["_vectors"] * (shape["nr_feature"] + 1) for shape in shapes)
-        if len(shapes) > MOST_LISTED_MODELS or 8 * n_slots > settings.broadcast_bytes(spark):
+        if self._listed.num_rows > MOST_LISTED_MODELS:
             return
-        positions = pa.array(range(len(shapes)), pa.int32())
+        positions = pa.array(range(self._listed.num_rows), pa.int32())
         headers = self._listed.drop_columns("_vectors").append_column("_model", positions)
+        room = (settings.broadcast_bytes(spark) - headers.nbytes) // 8
+        if room <= 0:
+            return
         self._headers = F.broadcast(spark.createDataFrame(headers))
         stored = models.weights.join(self._headers.select(models.key, "_model"), models.key)
-        weights = stored.select("_model", "class_pos", "idx", "w").limit(n_slots + 1).toArrow()
-        # Hashed feature codes can be negative, and then have no place in a dense vector.
-        if weights.num_rows <= n_slots and np.all(weights["idx"].to_numpy() > 0):
-            self._dense = spark.sparkContext.broadcast(_dense_models(shapes, weights))
+        nonzero = stored.where("w != 0").select("_model", "class_pos", "idx", "w")
+        shapes = zip(self._listed["_vectors"].to_pylist(), self._listed["nr_feature"].to_pylist())
+        if sum(count * width for count, width in shapes) > room and nonzero.count() > room:
+            return
+        packed = _pack_models(self._listed, nonzero.limit(room + 1).toArrow(), room)
+        if packed is not None:
+            self._packed = spark.sparkContext.broadcast(packed)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score each row under the model that it names; ``z`` is null if there is no such model."""
-        if self._dense is None:
+        if self._packed is None:
             return self._score_by_join(rows)
         named = rows.join(self._headers, self.models.key, "left")
         # Through a generator, so that a later filter on z does not score the rows a second time.
@@ -63,14 +67,14 @@ class Scorer:
         """Score each row under every model of a short list, giving one row for each."""
         if self._listed.num_rows > MOST_LISTED_MODELS:
             raise ValueError(f"select at most {MOST_LISTED_MODELS} models to score all rows with")
-        if self._dense is None:
+        if self._packed is None:
             names = F.lit(self._listed[self.models.key].to_pylist())
             return self._score_by_join(rows.withColumn(self.models.key, F.explode(names)))
         scored = rows.select("*", F.posexplode(self._all_model_values()).alias("_model", "z"))
         return scored.join(self._headers, "_model").drop("_model")
 
     def _own_model_values(self) -> Column:
-        dense = self._dense
+        packed = self._packed
 
         def decide(owners: pa.Array, features: pa.Array) -> pa.Array:
             owners = owners.fill_null(-1).to_numpy()
@@ -79,18 +83,18 @@ class Scorer:
             pieces = [pa.nulls(np.sum(owners < 0), pa.list_(pa.float64()))]
             for model, rows in zip(models, np.split(order, starts[1:])):
                 if model >= 0:
-                    z = _Entries.of(features.take(rows)).decision_values(*dense.value[model])
+                    z = _Entries.of(features.take(rows)).decision_values(*packed.value[model])
                     pieces.append(vectors.list_array(z.ravel(), np.full(len(z), z.shape[1])))
             return pa.concat_arrays(pieces).take(np.argsort(order))
 
         return F.arrow_udf(decide, ArrayType(DoubleType()))("_model", "features")
 
     def _all_model_values(self) -> Column:
-        dense = self._dense
+        packed = self._packed
 
         def decide(features: pa.Array) -> pa.Array:
             entries, n_rows = _Entries.of(features), len(features)
-            scores = [entries.decision_values(*model) for model in dense.value]
+            scores = [entries.decision_values(*model) for model in packed.value]
             flat = np.hstack([np.empty((n_rows, 0)), *scores]).ravel()
             widths = np.array([z.shape[1] for z in scores], dtype=int)
             per_model = vectors.list_array(flat, np.tile(widths, n_rows))
@@ -129,18 +133,30 @@ class Scorer:
         return named.withColumn("z", F.expr(z)).drop("_row", "_sums")
 
 
-def _dense_models(shapes: list[dict], stored: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per model its weights by vector and index, and the bias term of each vector."""
+def _pack_models(headers: pa.Table, stored: pa.Table, room: int) -> list[list] | None:
+    """The arguments of ``decision_values`` per model, or None if they exceed ``room`` numbers."""
     owners, class_pos, idx, w = (column.to_numpy() for column in stored.sort_by("_model").columns)
-    bounds = np.searchsorted(owners, np.arange(len(shapes) + 1))
-    dense = []
-    for shape, start, end in zip(shapes, bounds, bounds[1:]):
-        weights = np.zeros((shape["_vectors"], shape["nr_feature"] + 2))
-        weights[class_pos[start:end], idx[start:end]] = w[start:end]
-        intercepts = weights[:, -1] * max(shape["bias"], 0.0)
-        weights[:, -1] = 0.0
-        dense.append((weights, intercepts))
-    return dense
+    bounds = np.searchsorted(owners, np.arange(headers.num_rows + 1))
+    packed = []
+    for header, own in zip(headers.to_pylist(), map(slice, bounds, bounds[1:])):
+        keys, places = np.unique(idx[own], return_inverse=True)
+        room -= (header["_vectors"] + 1) * (len(keys) + 1)
+        if room < 0:
+            return None
+        weights = np.zeros((header["_vectors"], len(keys) + 1))
+        weights[class_pos[own], places] = w[own]
+        keys = keys[keys <= header["nr_feature"]]
+        intercepts = weights[:, len(keys)] * max(header["bias"], 0.0)
+        weights[:, len(keys)] = 0.0
+        packed.append([keys, None, weights, intercepts])
+    # What room is left goes to direct lookup tables, which are faster than searching the keys.
+    for model in packed:
+        keys = model[0]
+        if len(keys) and 0 < keys[0] and keys[-1] < room:
+            model[1] = np.full(keys[-1] + 2, len(keys))
+            model[1][keys] = np.arange(len(keys))
+            room -= len(model[1])
+    return packed
 
 
 class _Entries(NamedTuple):
@@ -156,13 +172,20 @@ class _Entries(NamedTuple):
         lengths, indices, values = vectors.unpack(features)
         return cls(len(lengths), np.repeat(np.arange(len(lengths)), lengths), indices, values)
 
-    def decision_values(self, weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
-        """Indices beyond the model are clipped to its last column, which is zero."""
+    def decision_values(
+        self, keys: np.ndarray, table: np.ndarray | None, weights: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """``weights`` has a column per key, and then a zero column for all other indices."""
+        if table is not None:
+            places = table.take(self.indices, mode="clip")
+        else:
+            places = np.searchsorted(keys, self.indices)
+            if len(keys):
+                places[keys.take(places, mode="clip") != self.indices] = len(keys)
         z = np.empty((self.n_rows, len(weights)))
         for position, vector in enumerate(weights):
-            products = self.values * vector.take(self.indices, mode="clip")
-            z[:, position] = np.bincount(self.rows, products, self.n_rows)
-        return z + intercepts
+            z[:, position] = np.bincount(self.rows, self.values * vector[places], self.n_rows)
+        return z + offsets
 
 
 def with_predictions(scored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfspace import settings
 from halfspace.jobs import exchange
 from halfspace.models import Models
 from halfspace.operators.catalog import differing_models
@@ -91,7 +92,11 @@ def test_probabilities_survive_extreme_decision_values(spark):
     assert [row.probabilities for row in rows] == [[0.5, 0.5, 0.0], pytest.approx([1 / 3] * 3)]
 
 
-def test_hashed_codes_below_one_are_scored_apart_from_the_bias(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 10_000])
+def test_hashed_codes_below_one_are_scored_apart_from_the_bias(spark, broadcast_bytes):
     model = models_of(spark, {"m": [(0, -2, 1.0), (0, 0, 10.0), (0, 4, 100.0)]}, bias=2.0)
     rows = instances_of(spark, [(-2, 3.0), (0, 1.0), (3, 1.0), (4, 1.0)], [])
-    assert [row.z for row in Scorer(model).score_all(rows).orderBy("n").collect()] == [[213], [200]]
+    with settings.overridden(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        scored = Scorer(model).score_all(rows)
+        assert Scorer(model.where("false")).score_all(rows).isEmpty()
+    assert [row.z for row in scored.orderBy("n").collect()] == [[213], [200]]
