@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from halfspace.jobs import exchange, grid, predict, solve, split, train
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str]) -> int:
         if args.command == "train" and not args.model and not args.options.folds:
             parser.error("train needs a model path unless it cross-validates")
         args.run(build_session(f"halfspace {args.command}"), args)
-    except (OptionError, ModelFileError) as error:
+    except (OptionError, ModelFileError, AnalysisException, OSError) as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
     return 0

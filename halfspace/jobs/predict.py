@@ -16,7 +16,7 @@ from halfspace.plans.ranking import number_within
 from halfspace.plans.workspace import new_folder
 from halfspace.solvers import SOLVERS
 from halfspace.sources.model_text import ModelFileError, read_model
-from halfspace.sources.sparse_text import line_routes, parse_lines
+from halfspace.sources.sparse_text import line_routes, parse_lines, warn_of_rejects
 from halfspace.sources.tables import write_routed, write_table
 from halfspace.sources.text_files import LINE_KEY, read_lines, write_empty_files, write_text_files
 
@@ -77,6 +77,7 @@ def predict_lines(
     routes = [accepted._replace(name="predictions", columns=columns), rejected]
     work_path = work_path or new_folder(spark, "predict")
     predictions, quarantine = write_routed(scored, routes, work_path)
+    warn_of_rejects(quarantine, work_path)
 
     output = number_within(predictions, ["file_name"], "line_no", "position").select(
         "file_name",

@@ -34,9 +34,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of everything at or below the paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -54,6 +56,15 @@ def create_file(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def detach_checksum(spark: SparkSession, path: str) -> str:
+    """Part a local file from its hidden checksum, which would make an edited file unreadable."""
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() != "file":
+        return path
+    system.getRawFileSystem().rename(location, location.suffix(".plain"))
+    return f"{path}.plain"
+
+
 def move(spark: SparkSession, source: str, target: str, *, replace_file: bool = False) -> None:
     """Publish a finished file or folder under its final name, in one rename."""
     system, destination = _locate(spark, target)

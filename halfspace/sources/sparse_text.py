@@ -104,10 +104,15 @@ def ingest_lines(lines: DataFrame, folder: str | None = None, dialect: str = "st
         parsed = _count_from_one(materialize(parsed))
         routes[0] = routes[0]._replace(columns=[*routes[0].columns, "index_shift"])
     tables = Ingested(*write_routed(parsed, routes, folder))
-    logger.info("rejected lines are listed in %s/quarantine", folder)
+    warn_of_rejects(tables.quarantine, folder)
     return tables
 
 
+def warn_of_rejects(quarantine: DataFrame, folder: str) -> None:
+    if n_rejected := quarantine.count():
+        logger.warning("%d lines were rejected; see %s/quarantine", n_rejected, folder)
+
+
 def malformed_lines(lines: DataFrame, dialect: str = "strict") -> DataFrame:
     """Every rejected line, once, with its first fault; only those lines are shuffled."""
     _, quarantine = line_routes(lines.columns)

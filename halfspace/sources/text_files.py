@@ -31,6 +31,7 @@ LINES_SCHEMA = "file_name STRING, line_no BIGINT, line_text STRING"
 _PART_SUFFIX = r"/first_line=([0-9]+)/[^/]+\z"
 _PLAIN_SEGMENT = re.compile(r"(?!file_name=|first_line=)[^_.:/][^:/]*")
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_FROM_FIRST_WILDCARD = r"/[^/]*[*?\[{].*"
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 _LINES_DEALT_TOGETHER = 32
 _CONCURRENT_RENAMES = 8
@@ -44,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, or of all files below a folder, named by their relative paths.
+    """The lines of a file, a folder or a glob pattern; files are named by their relative paths.
 
     Only a line feed ends a line. The lines of each split are counted first, and a line's number is
     its place in its split plus the counts before it. Large inputs are scanned twice for this and
@@ -119,7 +120,7 @@ def restore_archive(lines: DataFrame, part_lines: int | None = None) -> str:
 
 
 def _describe_splits(scan: DataFrame, root: str) -> DataFrame:
-    root = re.sub(_SCHEME_AND_HOST, "", root)
+    root = re.sub(_FROM_FIRST_WILDCARD, "", re.sub(_SCHEME_AND_HOST, "", root))
     splits = scan.groupBy("uri", "split", "file_size").agg(
         F.expr("count(*) AS n_lines"),
         F.expr("min(id) AS first_id"),
@@ -183,7 +184,7 @@ def _as_plain_file(spark: SparkSession, parts: str) -> str:
     if filesystem.children(spark, parts) != [whole]:
         return parts
     [name] = filesystem.children(spark, f"{parts}/{whole}")
-    return f"{parts}/{whole}/{name}"
+    return filesystem.detach_checksum(spark, f"{parts}/{whole}/{name}")
 
 
 def _publish(spark: SparkSession, source: str, folder: str, name: str) -> None:

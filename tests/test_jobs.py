@@ -50,6 +50,7 @@ def test_unusable_options_and_models_stop_a_command_early(run, tmp_path):
     (tmp_path / "cut").write_text(header)
     (tmp_path / "tube").write_text(header + "1\n")
     assert run("train -c 0 @missing @out") == 1
+    assert run("train @missing @out") == 1
     assert run("predict @data @missing @out") == 1
     assert run("predict @data @cut @out") == 1
     assert run("predict -b 1 @data @tube @out") == 1
@@ -64,6 +65,20 @@ def test_regression_through_the_model_store(run, tmp_path, capsys):
     assert "label" not in (tmp_path / "files" / "model").read_text()
 
 
+def test_ingest_takes_a_pattern_and_keeps_earlier_tables(spark, run, tmp_path):
+    assert run("ingest @data/{first,more} @tables --dialect lenient") == 0
+    assert run("ingest @data/first @tables") == 1
+    sizes = spark.read.parquet(str(tmp_path / "tables" / "instances")).groupBy("file_name").count()
+    assert dict(sizes.collect()) == {"first": 4, "more/second": 2}
+
+
+def test_lines_without_features_still_give_a_sound_model(run, tmp_path):
+    (tmp_path / "bare").write_text("7\n7\n2\n")
+    assert run("train -B 1 @bare @model") == 0
+    assert run("predict @bare @model @out") == 0
+    assert (tmp_path / "out" / "bare").read_text() == "7\n" * 3
+
+
 def test_shards_hold_all_lines_in_order(run, tmp_path):
     assert run("split @data @shards --shards 10") == 0
     shards = [(tmp_path / "shards" / f"{n:02d}").read_text() for n in range(10)]

@@ -48,6 +48,7 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, odd_tables, tmp_path):
     assert_same_rows(catch_up(LineIngest).result(), run_sql(STREAM_INGEST_LINES_SQL, odd_tables))
     good, bad = (spark.read.parquet(str(folder / name)) for name in ("instances", "quarantine"))
     key = ["file_name", "line_no"]
+    assert any((folder / "checkpoint" / "state").rglob("*.changelog"))
     assert_same_rows(good.select(key).union(bad.select(key)), lines.select(key).distinct())
 
 

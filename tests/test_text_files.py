@@ -82,6 +82,12 @@ def test_files_are_replaced_whether_plain_or_in_parts(spark, tmp_path):
             assert sorted(found.collect()) == sorted(lines.collect())
 
 
+def test_a_written_file_can_be_edited_and_read_again(spark, tmp_path):
+    write_text_files(lines_of(spark, {"f": ["old"]}), str(tmp_path))
+    (tmp_path / "f").write_text("new")
+    assert read_text_files(spark, str(tmp_path)).collect() == [("f", 1, "new")]
+
+
 def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "f").mkdir()
     (tmp_path / "f" / "precious").write_text("keep")
