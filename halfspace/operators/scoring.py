@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from halfspace import settings
 from halfspace.functions import vectors
+from halfspace.functions.dot_products import pack_models, under_all_models, under_own_model
 from halfspace.functions.prediction import CLASS_ODDS, N_VECTORS, PREDICTION
 from halfspace.models import Models
 from halfspace.plans.joins import join_lookup
@@ -28,40 +27,25 @@ class Scorer:
     If the weights are found to fit the broadcast limit, scoring is a single map over the rows and
     nothing is shuffled. Otherwise the entries of the rows are joined with the weight table. Either
     way features beyond a model's width are ignored, null features count as none, and the result
-    has the model's header columns and ``z``, one decision value per vector.
+    has the model's header columns and ``z``, one decision value per vector. ``n_vectors`` is the
+    expression that counts the vectors of a model.
     """
 
     def __init__(self, models: Models, n_vectors: str = N_VECTORS):
         self.models = models
         self._n_vectors = n_vectors
-        self._packed = None
-        spark = models.headers.sparkSession
         shaped = models.headers.withColumn("_vectors", F.expr(n_vectors))
         self._listed = shaped.limit(MOST_LISTED_MODELS + 1).toArrow()
-        if self._listed.num_rows > MOST_LISTED_MODELS:
-            return
-        positions = pa.array(range(self._listed.num_rows), pa.int32())
-        headers = self._listed.drop_columns("_vectors").append_column("_model", positions)
-        room = (settings.broadcast_bytes(spark) - headers.nbytes) // 8
-        if room <= 0:
-            return
-        self._headers = F.broadcast(spark.createDataFrame(headers))
-        stored = models.weights.join(self._headers.select(models.key, "_model"), models.key)
-        nonzero = stored.where("w != 0").select("_model", "class_pos", "idx", "w")
-        shapes = zip(self._listed["_vectors"].to_pylist(), self._listed["nr_feature"].to_pylist())
-        if sum(count * width for count, width in shapes) > room and nonzero.count() > room:
-            return
-        packed = _pack_models(self._listed, nonzero.limit(room + 1).toArrow(), room)
-        if packed is not None:
-            self._packed = spark.sparkContext.broadcast(packed)
+        self._headers, self._packed = self._broadcast() or (None, None)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Score each row under the model that it names; ``z`` is null if there is no such model."""
         if self._packed is None:
             return self._score_by_join(rows)
         named = rows.join(self._headers, self.models.key, "left")
+        z = under_own_model(self._packed, "_model", "features")
         # Through a generator, so that a later filter on z does not score the rows a second time.
-        return named.withColumn("z", F.explode(F.array(self._own_model_values()))).drop("_model")
+        return named.withColumn("z", F.explode(F.array(z))).drop("_model")
 
     def score_all(self, rows: DataFrame) -> DataFrame:
         """Score each row under every model of a short list, giving one row for each."""
@@ -70,37 +54,26 @@ class Scorer:
         if self._packed is None:
             names = F.lit(self._listed[self.models.key].to_pylist())
             return self._score_by_join(rows.withColumn(self.models.key, F.explode(names)))
-        scored = rows.select("*", F.posexplode(self._all_model_values()).alias("_model", "z"))
+        per_model = F.posexplode(under_all_models(self._packed, "features"))
+        scored = rows.select("*", per_model.alias("_model", "z"))
         return scored.join(self._headers, "_model").drop("_model")
 
-    def _own_model_values(self) -> Column:
-        packed = self._packed
-
-        def decide(owners: pa.Array, features: pa.Array) -> pa.Array:
-            owners = owners.fill_null(-1).to_numpy()
-            order = np.argsort(owners, kind="stable")
-            models, starts = np.unique(owners[order], return_index=True)
-            pieces = [pa.nulls(np.sum(owners < 0), pa.list_(pa.float64()))]
-            for model, rows in zip(models, np.split(order, starts[1:])):
-                if model >= 0:
-                    z = _Entries.of(features.take(rows)).decision_values(*packed.value[model])
-                    pieces.append(vectors.list_array(z.ravel(), np.full(len(z), z.shape[1])))
-            return pa.concat_arrays(pieces).take(np.argsort(order))
-
-        return F.arrow_udf(decide, ArrayType(DoubleType()))("_model", "features")
-
-    def _all_model_values(self) -> Column:
-        packed = self._packed
-
-        def decide(features: pa.Array) -> pa.Array:
-            entries, n_rows = _Entries.of(features), len(features)
-            scores = [entries.decision_values(*model) for model in packed.value]
-            flat = np.hstack([np.empty((n_rows, 0)), *scores]).ravel()
-            widths = np.array([z.shape[1] for z in scores], dtype=int)
-            per_model = vectors.list_array(flat, np.tile(widths, n_rows))
-            return vectors.list_array(per_model, np.full(n_rows, len(scores)))
-
-        return F.arrow_udf(decide, ArrayType(ArrayType(DoubleType())))("features")
+    def _broadcast(self) -> tuple[DataFrame, Broadcast] | None:
+        """The numbered headers and the packed weights, if together they fit the limit."""
+        spark, key, listed = self.models.headers.sparkSession, self.models.key, self._listed
+        room = (settings.broadcast_bytes(spark) - listed.nbytes) // 8
+        if listed.num_rows > MOST_LISTED_MODELS or room <= 0:
+            return None
+        positions = pa.array(range(listed.num_rows), pa.int32())
+        numbered = listed.drop_columns("_vectors").append_column("_model", positions)
+        headers = F.broadcast(spark.createDataFrame(numbered))
+        stored = self.models.weights.where("w != 0").join(headers.select(key, "_model"), key)
+        shapes = [(row["_vectors"], row["nr_feature"], row["bias"]) for row in listed.to_pylist()]
+        if sum(count * width for count, width, _ in shapes) > room and stored.count() > room:
+            return None
+        weights = stored.select("_model", "class_pos", "idx", "w").limit(room + 1).toArrow()
+        packed = pack_models(shapes, weights, room)
+        return None if packed is None else (headers, spark.sparkContext.broadcast(packed))
 
     def _score_by_join(self, rows: DataFrame) -> DataFrame:
         model = self.models.key
@@ -133,61 +106,6 @@ class Scorer:
         return named.withColumn("z", F.expr(z)).drop("_row", "_sums")
 
 
-def _pack_models(headers: pa.Table, stored: pa.Table, room: int) -> list[list] | None:
-    """The arguments of ``decision_values`` per model, or None if they exceed ``room`` numbers."""
-    owners, class_pos, idx, w = (column.to_numpy() for column in stored.sort_by("_model").columns)
-    bounds = np.searchsorted(owners, np.arange(headers.num_rows + 1))
-    packed = []
-    for header, own in zip(headers.to_pylist(), map(slice, bounds, bounds[1:])):
-        keys, places = np.unique(idx[own], return_inverse=True)
-        room -= (header["_vectors"] + 1) * (len(keys) + 1)
-        if room < 0:
-            return None
-        weights = np.zeros((header["_vectors"], len(keys) + 1))
-        weights[class_pos[own], places] = w[own]
-        keys = keys[keys <= header["nr_feature"]]
-        intercepts = weights[:, len(keys)] * max(header["bias"], 0.0)
-        weights[:, len(keys)] = 0.0
-        packed.append([keys, None, weights, intercepts])
-    # What room is left goes to direct lookup tables, which are faster than searching the keys.
-    for model in packed:
-        keys = model[0]
-        if len(keys) and 0 < keys[0] and keys[-1] < room:
-            model[1] = np.full(keys[-1] + 2, len(keys))
-            model[1][keys] = np.arange(len(keys))
-            room -= len(model[1])
-    return packed
-
-
-class _Entries(NamedTuple):
-    """The entries of an Arrow batch of instances."""
-
-    n_rows: int
-    rows: np.ndarray
-    indices: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, features: pa.Array) -> _Entries:
-        lengths, indices, values = vectors.unpack(features)
-        return cls(len(lengths), np.repeat(np.arange(len(lengths)), lengths), indices, values)
-
-    def decision_values(
-        self, keys: np.ndarray, table: np.ndarray | None, weights: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """``weights`` has a column per key, and then a zero column for all other indices."""
-        if table is not None:
-            places = table.take(self.indices, mode="clip")
-        else:
-            places = np.searchsorted(keys, self.indices)
-            if len(keys):
-                places[keys.take(places, mode="clip") != self.indices] = len(keys)
-        z = np.empty((self.n_rows, len(weights)))
-        for position, vector in enumerate(weights):
-            z[:, position] = np.bincount(self.rows, self.values * vector[places], self.n_rows)
-        return z + offsets
-
-
 def with_predictions(scored: DataFrame) -> DataFrame:
     """Add ``predicted``: a label for classifiers, the decision value for regression."""
     return scored.withColumn("predicted", F.expr(PREDICTION))
