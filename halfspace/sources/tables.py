@@ -53,7 +53,9 @@ def load_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
     if spread and _leaves_cores_idle(table, filesystem.total_bytes(spark, path)):
-        return table.repartition(spark.sparkContext.defaultParallelism)
+        # By row number, because dealing rows out in turn would first sort them.
+        dealt = table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+        return dealt.select(*table.columns)
     return table
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -61,6 +61,20 @@ def tables(request: pytest.FixtureRequest, odd_tables: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
+@pytest.fixture
+def lose_executors(spark: SparkSession) -> Callable[..., None]:
+    """Makes Spark forget every shuffle output and cached block, as losing all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def lose(*_: object) -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+
+    return lose
+
+
 @pytest.fixture
 def low_limits(spark: SparkSession) -> Iterator[None]:
     with settings.overridden(spark, LOW_LIMITS):

@@ -57,9 +57,11 @@ def test_waves_and_tree_sums_do_not_change_the_models(spark, odd_tables, monkeyp
         assert_same_rows(fit_many(rows.repartition(12), runs).models.weights, together)
 
 
-def test_losing_the_cached_blocks_midway_changes_nothing(spark, binary):
-    disturbed = fit(binary, "-s 0", on_update=lambda _: spark.catalog.clearCache())
-    assert_same_rows(disturbed.models.weights, fit(binary, "-s 0").models.weights)
+@pytest.mark.parametrize("sharded", [False, True])
+def test_losing_executors_after_every_step_changes_nothing(binary, lose_executors, sharded):
+    runs = [Run(TrainOptions(), max_steps=3)]
+    disturbed = fit_many(binary, runs, sharded=sharded, on_update=lose_executors)
+    assert_same_rows(disturbed.models.weights, fit_many(binary, runs).models.weights)
 
 
 def test_dual_solver_codes_share_the_primal_minimum_and_copies_act_like_cost(binary):

@@ -51,11 +51,12 @@ def test_broadcasts_are_limited_by_bytes_not_rows(spark):
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 9000) AS text"))
 
 
-def test_numbers_run_on_across_partitions(spark, skewed):
+def test_numbers_run_on_across_partitions_and_outlive_executors(spark, skewed, lose_executors):
     ordered = [row.id for row in skewed.orderBy("key", "id").collect()]
     with settings.overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered, total = number_rows(skewed, ["key", "id"], "n")
         summed, _ = running_totals(skewed, ["key", "id"], before="id")
+    lose_executors()
     assert total == len(ordered)
     assert sorted(numbered.select("n", "id").collect()) == list(enumerate(ordered))
     expected = dict(zip(ordered, accumulate(ordered, initial=0)))
