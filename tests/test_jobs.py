@@ -57,12 +57,21 @@ def test_unusable_options_and_models_stop_a_command_early(run, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_regression_through_the_model_store(run, tmp_path, capsys):
+def test_regression_through_the_model_store(spark, run, tmp_path, capsys):
     assert run("train -s 11 -v 2 -q @data") == 0
     assert "mean squared error" in capsys.readouterr().out
     assert run("train -s 12 @data @store --tables") == 0
     assert run("export-models @store @files") == 0
     assert "label" not in (tmp_path / "files" / "model").read_text()
+    assert run("import-models @files @copy") == 0
+    assert ModelStore(spark, str(tmp_path / "copy")).load().headers.first().solver == 12
+
+
+def test_gradient_ascent_writes_its_weights(spark, run, tmp_path):
+    assert run("ascend @data @weights") == 0
+    weights = dict(spark.read.parquet(str(tmp_path / "weights")).collect())
+    assert sorted(weights) == [0, 1, 2, 3]
+    assert weights[1] > 0 > weights[3]
 
 
 def test_ingest_takes_a_pattern_and_keeps_earlier_tables(spark, run, tmp_path):
