@@ -46,8 +46,8 @@ def with_components(rows: DataFrame, id_column: str, stars: DataFrame) -> DataFr
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
-    edges = links.toDF("a", "b").where("a != b")
-    return checkpoint(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    return checkpoint(edges.where("parent < node").distinct())
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

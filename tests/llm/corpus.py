@@ -16,7 +16,7 @@ from halfspace.sources.tables import local_table
 CLASHING = """row start length path spans score rate copies digest leader parent serial hub host
               turns paths layout rule label norm vector _salt _bucket""".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é 😀 \x00 \u2003x", "a " * 3000, "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é 😀 \x00 \u2003", "a " * 3000, "x" * 70000]
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

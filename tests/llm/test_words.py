@@ -11,7 +11,8 @@ from halfspace.llm.arrays import text_chunks
 from halfspace.llm.words import Words
 
 _PARTS = ["a", "b", "é", "\x00", "abcdefgh", " ", " ", "\t", "\r", "\x0b", "\x1c", "\u00a0"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(_PARTS), max_size=40).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(_PARTS), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 def split(text):
