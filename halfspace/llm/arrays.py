@@ -39,15 +39,19 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their column ``text`` holds at most ``n_bytes``, or a single text."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], n_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a string or binary column holds at most ``n_bytes``, or one value."""
     for batch in batches:
-        bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        bounds = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         begin = 0
         while begin < len(batch):
             end = max(int(bounds.searchsorted(bounds[begin] + n_bytes, "right")) - 1, begin + 1)
             yield batch.slice(begin, end - begin)
             begin = end
+        # Arrow's allocator would otherwise keep a worker at its peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

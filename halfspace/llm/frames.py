@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from halfspace import settings
 from halfspace.plans.workspace import materialize
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": 3_900_000,
+}
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` on shared storage and let Spark free the shuffle files that led to them.
+    """Run one phase of a job and store its ``rows`` on shared storage.
 
-    Nothing can need those files again, so a job of many phases holds only one phase's on disk.
+    Nothing can need the phase's shuffle files again, so Spark frees them at once. Its texts reach
+    Python in small batches, because both sides hold several copies of a batch outside the heap.
     """
-    with settings.overridden(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
-        # The setting is read when a DataFrame is created.
+    with settings.overridden(rows.sparkSession, _PHASE_SETTINGS):
+        # The first setting is read when a DataFrame is created.
         return materialize(rows.select("*"))
 
 

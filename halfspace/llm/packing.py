@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.llm.arrays import bounds_of, pack_bytes, ranges, unpack_bytes
+from halfspace.llm.arrays import bounds_of, pack_bytes, ranges, text_chunks, unpack_bytes
 from halfspace.llm.frames import checkpoint, id_and_text
 from halfspace.llm.linear_grouping import Run, pack_histogram
 from halfspace.llm.tokenization import Vocabulary
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.ranking import running_totals
 
+_CHUNK_BYTES = 1 << 20
 _PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT"
 
 
@@ -59,7 +60,7 @@ def pack_documents(
     slots = _Slots(pack_histogram(histogram, small_share, n_groups))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_chunks(batches, _CHUNK_BYTES, "ids"):
             data, bounds = unpack_bytes(batch["ids"])
             ids = pack_bytes(data.view(stored).astype("<u4"), bounds // stored.itemsize)
             sequence_id, offset = slots.find(batch["first"].to_numpy() + batch["nth"].to_numpy())

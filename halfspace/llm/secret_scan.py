@@ -144,13 +144,13 @@ def redact_secrets(
     """
 
     @F.arrow_udf("STRING")
-    def redact(texts: pa.Array) -> pa.Array:
-        found = list(scanner.scan_batch(texts))
-        edited = [_masked(text.as_py(), spans, mask) for text, spans in zip(texts, found) if spans]
-        changed = pa.array([bool(spans) for spans in found], pa.bool_())
-        return pc.replace_with_mask(texts, changed, pa.array(edited, texts.type))
+    def changed(texts: pa.Array) -> pa.Array:
+        scanned = zip(texts, scanner.scan_batch(texts))
+        edited = [_masked(text.as_py(), spans, mask) if spans else None for text, spans in scanned]
+        return pa.array(edited, pa.string())
 
-    return docs.withColumn(text_column, redact(F.col(text_column).cast("string")))
+    text = F.col(text_column).cast("string")
+    return docs.withColumn(text_column, F.coalesce(changed(text), text))
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

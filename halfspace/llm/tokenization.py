@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from halfspace.llm.arrays import bounds_of, pack_bytes, pack_lists, text_chunks, unpack_bytes
 
-_CHUNK_BYTES = 8 << 20
-_MOST_REMEMBERED = 1_000_000
+_CHUNK_BYTES = 4 << 20
+_MOST_REMEMBERED = 500_000
 _SEGMENTS_PER_CALL = 4096
 
 
