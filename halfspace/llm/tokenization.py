@@ -5,18 +5,28 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from halfspace.llm.arrays import bounds_of, pack_bytes, pack_lists, text_chunks, unpack_bytes
 
 _CHUNK_BYTES = 4 << 20
-_MOST_REMEMBERED = 500_000
-_SEGMENTS_PER_CALL = 4096
+_MOST_REMEMBERED = 250_000
+_WORDS_PER_CALL = 4096
+
+# Plain words hold no special token, no run of white space, and only characters whose classes have
+# long been fixed in Unicode. For them the byte-level pattern comes down to the one below, in which
+# a NUL stands between words.
+_NOT_PLAIN = r"[^\t\n\r -;=-~\x{a1}-\x{24f}\x{400}-\x{4ff}]|\s\s"
+_PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|[\s\x00]"
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -39,7 +49,8 @@ class Vocabulary:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self.n_ids = max(self._tokenizer().get_vocab().values()) + 1
-        self._splits_at_words = _splits_at_words(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._ranks = _merge_ranks(definition["model"]) if _splits_at_words(definition) else None
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
@@ -49,14 +60,14 @@ class Vocabulary:
         No special tokens are added, nothing is cut off, and a null text is empty. If tokens never
         span words, each distinct word is encoded only once, which is several times faster.
         """
-        tokenizer = self._tokenizer()
-        memory = _WordMemory(tokenizer)
+        tokenizer = cache(self._tokenizer)
+        memory = self._ranks and _WordMemory(tokenizer, self._ranks)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            if self._splits_at_words:
+            if memory:
                 yield chunk, *memory.encode(chunk["text"])
             else:
                 texts = chunk["text"].fill_null("").to_pylist()
-                ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+                ids = (tokenizer().encode(text, add_special_tokens=False).ids for text in texts)
                 lists = pa.array(ids, pa.list_(pa.uint32()), size=len(texts))
                 yield chunk, lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
 
@@ -69,13 +80,15 @@ class Vocabulary:
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, whose pattern breaks wherever ``_word_cuts`` does."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(model.get(option) for option in options)
         and all(
             re.fullmatch(r"<[^\s.,]*", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -84,6 +97,18 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, provided that ids are given out in the order of the merges."""
+    # Byte-level vocabularies spell visible bytes as themselves and the others from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    spellings = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+    merged, ids = ["".join(pair).replace(" ", "") for pair in model["merges"]], model["vocab"]
+    if not set(spellings) <= ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    to_bytes = dict(enumerate(hidden, 256))
+    return {token.translate(to_bytes).encode("latin-1"): ids[token] for token in spellings + merged}
+
+
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space that leads a word, and before the mark that ends one."""
     cuts = np.zeros(len(data) + 1, bool)
@@ -100,8 +125,11 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class _WordMemory:
     """The ids of the words that a task has met; the earliest, and so the commonest, are kept."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Callable[[], Tokenizer], ranks: dict[bytes, int]):
+        self._tokenizer, self._separator = tokenizer, ranks[b"\0"]
+        self._merger = tiktoken.Encoding(
+            "plain-words", pat_str=_PLAIN_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -112,14 +140,28 @@ class _WordMemory:
         numbered = pa.concat_arrays([known, pack_bytes(data, cuts)]).dictionary_encode()
         self._words = numbered.dictionary
         learnt = self._learn(self._words[len(known) :].view(pa.string()))
-        self._ids = pa.concat_arrays([self._ids[: len(known)], *learnt])
+        self._ids = pa.concat_arrays([self._ids[: len(known)], learnt])
         lists = self._ids.take(numbered.indices[len(known) :])
         bounds = lists.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
         return lists.values.to_numpy(), bounds.astype(np.int64)
 
-    def _learn(self, words: pa.Array) -> Iterator[pa.Array]:
-        for begin in range(0, len(words), _SEGMENTS_PER_CALL):
-            some = words[begin : begin + _SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, words: pa.Array) -> pa.Array:
+        unusual = pc.match_substring_regex(words, _NOT_PLAIN).to_numpy(zero_copy_only=False)
+        lists = [self._plain_ids(words.filter(~unusual)), *self._general_ids(words.filter(unusual))]
+        places = np.where(unusual, len(lists[0]) + unusual.cumsum(), (~unusual).cumsum()) - 1
+        return pa.concat_arrays(lists).take(places)
+
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        """The same merges, made by tiktoken, which is far faster as it keeps no offsets."""
+        data, bounds = unpack_bytes(words)
+        joined = np.insert(data, bounds[1:], 0).tobytes().decode()
+        ids = np.array(self._merger.encode_ordinary(joined), np.uint32)
+        counts = np.diff(np.flatnonzero(ids == self._separator), prepend=-1) - 1
+        return pack_lists(ids[ids != self._separator], bounds_of(counts))
+
+    def _general_ids(self, words: pa.Array) -> Iterator[pa.Array]:
+        for begin in range(0, len(words), _WORDS_PER_CALL):
+            some = words[begin : begin + _WORDS_PER_CALL].to_pylist()
+            encoded = self._tokenizer().encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
             yield pack_lists(np.array(encoded.ids, np.uint32), bounds_of(counts))

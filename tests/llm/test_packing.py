@@ -50,7 +50,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     draw = random.Random(5)
     parts = [*"  \n\n\t.,'<é😀7\u00a0\u2003\u3000\x85\x1c", "the", "'s", "'ll", "<|endoftext|>", "語"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4000)]
-    texts += corpus.ODD_TEXTS
+    texts += corpus.ODD_TEXTS + [f"a{c}b {c}1{c}. {c}{c}'s" for c in map(chr, range(0x520))]
     encoded = Vocabulary(vocabulary_file(name)).encode([pa.record_batch({"text": texts})])
     found = [ids[a:b].tolist() for _, ids, bounds in encoded for a, b in pairwise(bounds)]
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
