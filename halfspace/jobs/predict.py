@@ -18,7 +18,7 @@ from halfspace.solvers import SOLVERS
 from halfspace.sources.model_text import ModelFileError, read_model
 from halfspace.sources.sparse_text import line_routes, parse_lines, warn_of_rejects
 from halfspace.sources.tables import write_routed, write_table
-from halfspace.sources.text_files import LINE_KEY, read_lines, write_empty_files, write_text_files
+from halfspace.sources.text_files import LINE_KEY, file_names, read_lines, write_text_files
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +42,9 @@ def predict_files(
 ) -> Predicted:
     """Validate the model file, then run ``predict_lines`` on the files at ``test_path``."""
     model = read_model(spark, model_path)
-    lines = read_lines(spark, test_path)
+    lines, names = read_lines(spark, test_path), file_names(spark, test_path)
     return predict_lines(
-        lines, model, output_path, probabilities=probabilities, work_path=work_path
+        lines, model, output_path, probabilities=probabilities, work_path=work_path, names=names
     )
 
 
@@ -55,12 +55,13 @@ def predict_lines(
     *,
     probabilities: bool = False,
     work_path: str | None = None,
+    names: DataFrame | None = None,
 ) -> Predicted:
     """Write for each input file a file of the same name with one prediction per well-formed line.
 
     With ``probabilities``, a file starts with ``labels`` and the class labels, and each prediction
     is followed by the probabilities in that order. The tables ``predictions``, ``quarantine`` and
-    ``quality`` are written below ``work_path``.
+    ``quality`` are written below ``work_path``. ``names`` lists the files, if some have no lines.
     """
     spark = lines.sparkSession
     [header] = model.headers.take(2)
@@ -84,14 +85,12 @@ def predict_lines(
         F.expr(f"position + {int(probabilities)} AS line_no"),
         F.rtrim(format_numbers(numbers, "%g ")).alias("line_text"),
     )
-    good_files, bad_files = (t.select("file_name").distinct() for t in (predictions, quarantine))
+    if names is None:
+        names = predictions.select("file_name").union(quarantine.select("file_name")).distinct()
     if probabilities:
         title = F.lit(" ".join(["labels", *map(str, header.class_labels)]))
-        output = output.union(good_files.union(bad_files).distinct().select("*", F.lit(1), title))
-    else:
-        all_bad = bad_files.join(good_files, "file_name", "left_anti")
-        write_empty_files(spark, (row[0] for row in all_bad.toLocalIterator()), output_path)
-    write_text_files(output, output_path)
+        output = output.union(names.select("*", F.lit(1), title))
+    write_text_files(output, output_path, names=names)
 
     quality = overall_quality(predictions)
     write_table(quality.as_table(spark), f"{work_path}/quality")

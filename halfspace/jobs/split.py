@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.operators.splits import assign_shards
-from halfspace.sources.text_files import LINE_KEY, read_lines, write_empty_files, write_text_files
+from halfspace.sources.text_files import LINE_KEY, read_lines, write_text_files
 
 
 def split_files(spark: SparkSession, input_path: str, n_shards: int, output_path: str) -> DataFrame:
@@ -15,12 +15,8 @@ def split_files(spark: SparkSession, input_path: str, n_shards: int, output_path
     """
     lines = read_lines(spark, input_path).fillna({"line_text": ""})
     placed, digits = assign_shards(lines, LINE_KEY, n_shards), len(str(n_shards))
-    shards = placed.selectExpr(
-        f"lpad(CAST(shard AS STRING), {digits}, '0') AS file_name",
-        "shard_line_no AS line_no",
-        "line_text",
-    )
-    write_text_files(shards, output_path)
-    [(n_used,)] = placed.selectExpr("coalesce(max(shard) + 1, 0)").collect()
-    write_empty_files(spark, (f"{n:0{digits}d}" for n in range(n_used, n_shards)), output_path)
+    name = f"lpad(CAST(shard AS STRING), {digits}, '0') AS file_name"
+    shards = placed.selectExpr(name, "shard_line_no AS line_no", "line_text")
+    names = spark.range(n_shards).toDF("shard").selectExpr(name)
+    write_text_files(shards, output_path, names=names)
     return placed.select(*LINE_KEY, "shard", "shard_line_no", "line_text")

@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.halfspace.broadcastBytes"
 TASK_ENTRIES = "spark.halfspace.taskEntries"
 CHUNK_LINES = "spark.halfspace.chunkLines"
-FILE_LINES = "spark.halfspace.fileLines"
 SPREAD_BYTES = "spark.halfspace.spreadBytes"
 
 
@@ -29,15 +28,10 @@ def task_entries(spark: SparkSession) -> int:
 
 
 def chunk_lines(spark: SparkSession) -> int:
-    """Most lines of one text file that are numbered or unpacked together."""
+    """Most lines of one text file that are numbered, unpacked or written together."""
     return int(spark.conf.get(CHUNK_LINES, "16384"))
 
 
-def file_lines(spark: SparkSession) -> int:
-    """Most lines in an output file; a longer one becomes a folder of parts of this length."""
-    return int(spark.conf.get(FILE_LINES, "500000"))
-
-
 def spread_bytes(spark: SparkSession) -> int:
     """Size below which an input may be shuffled merely to keep all cores busy."""
     return int(spark.conf.get(SPREAD_BYTES, str(1 << 30)))

@@ -1,11 +1,14 @@
-"""The few file operations that DataFrame writers lack, on any file system that Spark can reach."""
+"""The few file operations that DataFrame writers lack."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +37,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def in_arrow(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified path; unlike Hadoop's, tasks can use them."""
+    origin, path = re.fullmatch(r"([^/]*:(?://[^/]*)?)(.*)", uri, re.DOTALL).groups()
+    if origin.startswith("file:"):
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", origin) + quote(path))
+
+
+def files_below(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The qualified path and size of each file at or below the matches of a glob pattern."""
+    hadoop, location = _locate(spark, pattern)
+    for match in hadoop.globStatus(location) or ():
+        uri = match.getPath().toString()
+        system, path = in_arrow(uri)
+        wanted = FileSelector(path, recursive=True) if match.isDirectory() else [path]
+        found = system.get_file_info(wanted)
+        yield from ((uri + file.path[len(path) :], file.size) for file in found if file.is_file)
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     """The size of everything at or below the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -50,12 +72,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def create_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if the path is taken."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
-
-
 def detach_checksum(spark: SparkSession, path: str) -> str:
     """Part a local file from its hidden checksum, which would make an edited file unreadable."""
     system, location = _locate(spark, path)

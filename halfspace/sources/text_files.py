@@ -1,20 +1,24 @@
 """Text files as tables of ``(file_name, line_no, line_text)``, and back.
 
-No file passes through a single task. Reading numbers the lines of each split on their own. A file
-that is too long for one writer becomes a folder of that name with one part per range of lines,
-``<name>/first_line=<n>/part-...``, which the reader joins up again. Names that are not plain
-relative paths are stored escaped, as ``file_name=<escaped name>``.
+Reading numbers the lines of each split on their own. Writing sorts and formats ranges of lines in
+parallel, and one task per file then copies its parts, in order, into a single file. A name that is
+no safe relative path is stored escaped, as ``file_name=<escaped name>``.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
 import logging
 import re
+import shutil
 import uuid
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +26,39 @@ from halfspace import settings
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.workspace import materialize, new_folder
 from halfspace.sources import filesystem
+from halfspace.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
 LINE_KEY = ("file_name", "line_no")
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line_text STRING"
 
-_PART_SUFFIX = r"/first_line=([0-9]+)/[^/]+\z"
-_PLAIN_SEGMENT = re.compile(r"(?!file_name=|first_line=)[^_.:/][^:/]*")
+_PART_SUFFIX = r"/first_line=([0-9]+)/[^/]+$"
+_ESCAPED = "file_name="
+_EMPTY_NAME = f"{_ESCAPED}__HIVE_DEFAULT_PARTITION__"
+# What Spark's writers leave beside their output.
+_BOOKKEEPING = re.compile(r"(\A|/)(_SUCCESS|_(started|committed)_[^/]*|\.[^/]*\.crc)\Z")
+_IN_HIDDEN_FOLDER = re.compile(r"(\A|/)[_.][^/]*/")
+_UNSAFE = re.compile(r"\0|(\A|/)(\.{0,2}(/|\Z)|file_name=|first_line=)")
+# Stands in for a missing line inside a part of an unpacked archive; no UTF-8 text has this byte.
+_GAP = "X'FF'"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _FROM_FIRST_WILDCARD = r"/[^/]*[*?\[{].*"
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 _LINES_DEALT_TOGETHER = 32
-_CONCURRENT_RENAMES = 8
+_LONGEST_NAME = 255
+_BUFFER_BYTES = 1 << 22
+
+
+class _Listed(NamedTuple):
+    name: str
+    uri: str
+    n_bytes: int
+
+    @property
+    def suits_spark(self) -> bool:
+        """Spark's reader skips names that look hidden, and Hadoop's checksums choke on colons."""
+        return not re.search(r"\A[_.]|:", self.uri.rpartition("/")[2])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,27 +68,126 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text_files(spark, path)
 
 
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of all that ``read_lines`` reads, including the files without lines."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(LINES_SCHEMA).parquet(path).select("file_name").distinct()
+    return local_table(spark, {(file.name,) for file in _list(spark, path)}, "file_name STRING")
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, a folder or a glob pattern; files are named by their relative paths.
 
-    Only a line feed ends a line. The lines of each split are counted first, and a line's number is
-    its place in its split plus the counts before it. Large inputs are scanned twice for this and
-    never shuffled; small ones are read once and dealt out to all cores.
+    Only a line feed ends a line. Every file is read, except for Spark's bookkeeping and, with a
+    warning, the contents of subfolders whose name starts with ``_`` or ``.``.
+    """
+    files = _list(spark, path)
+    unusual = [file for file in files if not file.suits_spark]
+    if files and unusual == files:
+        return _read_in_tasks(spark, unusual)
+    lines = _read_splits(spark, path, sum(file.n_bytes for file in files))
+    return lines.union(_read_in_tasks(spark, unusual)) if unusual else lines
+
+
+def write_text_files(
+    lines: DataFrame, folder: str, part_lines: int | None = None, *, names: DataFrame | None = None
+) -> None:
+    """Write each file as ``<folder>/<file_name>``, in line order, replacing one of that name.
+
+    The files in the column of ``names`` are written even if they have no lines.
+    """
+    _write_files(lines, folder, part_lines, names, _stored_name)
+
+
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Write the lines of a single file to ``path``, whatever their ``file_name``."""
+    folder, _, name = filesystem.qualify(lines.sparkSession, path).rpartition("/")
+    names = local_table(lines.sparkSession, [(name,)], "file_name STRING")
+    _write_files(lines.withColumn("file_name", F.lit(name)), folder, None, names, str)
+
+
+def restore_archive(lines: DataFrame, part_lines: int | None = None) -> str:
+    """Unpack an archive of lines into a new folder for ``read_text_files``; returns its path.
+
+    Each range of ``part_lines`` line numbers becomes one text file, however many gaps it has.
+    Repeated rows are written once, and every line keeps its number.
+    """
+    spark = lines.sparkSession
+    folder, part_lines = new_folder(spark, "restored"), part_lines or settings.chunk_lines(spark)
+    in_chunk = "OVER (PARTITION BY file_name, chunk ORDER BY line_no)"
+    gaps = f"unhex(repeat(hex({_GAP}) || '0A', CAST(step - 1 AS INT)))"
+    value = f"CAST({gaps} || CAST(coalesce(line_text, '') AS BINARY) AS STRING) AS value"
+    (
+        lines.select(*LINE_KEY, "line_text", F.expr(f"(line_no - 1) DIV {part_lines} AS chunk"))
+        .repartition(settings.shuffle_partitions(spark), "file_name", "chunk")
+        .withColumn("step", F.expr(f"coalesce(line_no - lag(line_no) {in_chunk}, 1)"))
+        .withColumn("first_line", F.expr(f"lpad(string(min(line_no) {in_chunk}), 19, '0')"))
+        .where("step > 0")
+        .sortWithinPartitions("file_name", "first_line", "line_no")
+        .selectExpr("file_name", "first_line", value)
+        .write.partitionBy("file_name", "first_line")
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
+    )
+    return folder
+
+
+def _list(spark: SparkSession, path: str) -> list[_Listed]:
+    root, files, skipped = re.sub(_FROM_FIRST_WILDCARD, "", filesystem.qualify(spark, path)), [], []
+    for uri, n_bytes in filesystem.files_below(spark, path):
+        name = re.sub(_PART_SUFFIX, "", uri[len(root) :])[1:] or root.rpartition("/")[2]
+        if _BOOKKEEPING.search(uri):
+            continue
+        if _IN_HIDDEN_FOLDER.search(name):
+            skipped.append(name)
+            continue
+        if name.startswith(_ESCAPED):
+            name = "" if name == _EMPTY_NAME else unquote(name.removeprefix(_ESCAPED))
+        files.append(_Listed(name, uri, n_bytes))
+    if skipped:
+        logger.warning("%d file(s) in hidden folders are not read: %s", len(skipped), skipped[:10])
+    return files
+
+
+def _read_in_tasks(spark: SparkSession, files: list[_Listed]) -> DataFrame:
+    """Stream each file through one task, a buffer at a time."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (_Listed(**row) for batch in batches for row in batch.to_pylist()):
+            (system, path), first = filesystem.in_arrow(file.uri), 1
+            with io.BufferedReader(system.open_input_stream(path)) as stream:
+                while lines := stream.readlines(_BUFFER_BYTES):
+                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                    columns = [[file.name] * len(texts), range(first, first + len(texts)), texts]
+                    yield pa.record_batch(list(map(pa.array, columns)), [*LINE_KEY, "line_text"])
+                    first += len(texts)
+
+    listed = local_table(spark, files, "name STRING, uri STRING, n_bytes BIGINT")
+    return listed.mapInArrow(read, LINES_SCHEMA)
+
+
+def _read_splits(spark: SparkSession, path: str, n_bytes: int) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the splits before it.
+
+    Large inputs are scanned twice for this and never shuffled; small ones are read once and dealt
+    out to all cores.
     """
     cores = spark.sparkContext.defaultParallelism
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    scan = scan.where("NOT contains(_metadata.file_name, ':')").selectExpr(
         "value",
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "_metadata.file_size AS file_size",
         "monotonically_increasing_id() AS id",
     )
-    if filesystem.total_bytes(spark, path) < settings.spread_bytes(spark):
+    if n_bytes < settings.spread_bytes(spark):
         scan = materialize(scan.repartition(cores, F.expr(f"id DIV {_LINES_DEALT_TOGETHER}")))
     elif spark.conf.get(_SPLIT_COUNT, None) is None:
         # By default splits follow the number of executors, which may change between the scans.
         spark.conf.set(_SPLIT_COUNT, str(cores))
     splits = materialize(_describe_splits(scan, filesystem.qualify(spark, path)))
+    scan = scan.where(f"NOT (CAST(value AS BINARY) = {_GAP} AND uri RLIKE r'{_PART_SUFFIX}')")
     return join_lookup(scan, splits, ["uri", "split"], "left", spread_by=["id"]).selectExpr(
         "file_name",
         """IF(id - first_id BETWEEN 0 AND n_lines - 1, first_line + id - first_id,
@@ -73,52 +196,6 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_text_files(lines: DataFrame, folder: str, part_lines: int | None = None) -> None:
-    """Write each file as ``<folder>/<file_name>``, in line order, replacing one of that name."""
-    spark = lines.sparkSession
-    with filesystem.scratch_folder(spark, folder) as scratch:
-        _write_parts(lines, f"{scratch}/files", part_lines or settings.file_lines(spark))
-
-        def publish(stored: str) -> None:
-            source, name = f"{scratch}/files/{stored}", unquote(stored.removeprefix("file_name="))
-            if _is_plain(name):
-                _publish(spark, _as_plain_file(spark, source), folder, name)
-            else:
-                _publish(spark, source, folder, stored)
-
-        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-            list(pool.map(publish, filesystem.children(spark, f"{scratch}/files")))
-
-
-def write_text_file(lines: DataFrame, path: str) -> None:
-    """Write the lines of a single file to ``path``, whatever their ``file_name``."""
-    spark = lines.sparkSession
-    folder, _, name = filesystem.qualify(spark, path).rpartition("/")
-    with filesystem.scratch_folder(spark, folder) as scratch:
-        _write_parts(lines, f"{scratch}/files", settings.file_lines(spark))
-        [stored] = filesystem.children(spark, f"{scratch}/files")
-        _publish(spark, _as_plain_file(spark, f"{scratch}/files/{stored}"), folder, name)
-
-
-def write_empty_files(spark: SparkSession, names: Iterable[str], folder: str) -> None:
-    """Write the files that have no lines, and so no rows; only plain names can be written."""
-    with filesystem.scratch_folder(spark, folder) as scratch:
-        for name in filter(_is_plain, names):
-            filesystem.create_file(spark, f"{scratch}/empty")
-            _publish(spark, f"{scratch}/empty", folder, name)
-
-
-def restore_archive(lines: DataFrame, part_lines: int | None = None) -> str:
-    """Unpack an archive of lines into a new folder of text files and return its path.
-
-    Repeated rows are written once, and every line keeps its number, also after a gap.
-    """
-    folder = new_folder(lines.sparkSession, "restored")
-    once = lines.select(*LINE_KEY, "line_text").distinct()
-    _write_parts(once, folder, part_lines or settings.chunk_lines(lines.sparkSession))
-    return folder
-
-
 def _describe_splits(scan: DataFrame, root: str) -> DataFrame:
     root = re.sub(_FROM_FIRST_WILDCARD, "", re.sub(_SCHEME_AND_HOST, "", root))
     splits = scan.groupBy("uri", "split", "file_size").agg(
@@ -142,9 +219,9 @@ def _describe_splits(scan: DataFrame, root: str) -> DataFrame:
         "split",
         "first_id",
         "n_lines",
-        f"""CASE WHEN part_start = '' OR NOT startswith(name, 'file_name=') THEN name
-                 WHEN name = 'file_name=__HIVE_DEFAULT_PARTITION__' THEN ''
-                 ELSE {_unescape("substring(name, length('file_name=') + 1)")}
+        f"""CASE WHEN NOT startswith(name, '{_ESCAPED}') THEN name
+                 WHEN name = '{_EMPTY_NAME}' THEN ''
+                 ELSE coalesce({_unescape(f"substring(name, {len(_ESCAPED) + 1})")}, name)
             END AS file_name""",
         """coalesce(try_cast(part_start AS BIGINT), 1)
            + sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - n_lines AS first_line""",
@@ -153,50 +230,65 @@ def _describe_splits(scan: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _is_plain(name: str) -> bool:
-    return all(_PLAIN_SEGMENT.fullmatch(segment) for segment in name.split("/"))
-
-
 def _unescape(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
-
-
-def _write_parts(lines: DataFrame, folder: str, part_lines: int) -> None:
+    return f"try_url_decode(replace({text}, '+', '%2B'))"
+
+
+def _stored_name(name: str) -> str:
+    """Escape a name that would leave the folder, be refused there, or not be found again."""
+    fits = all(len(segment.encode()) <= _LONGEST_NAME for segment in name.split("/"))
+    if fits and not any(fault.search(name) for fault in (_UNSAFE, _IN_HIDDEN_FOLDER, _BOOKKEEPING)):
+        return name
+    escaped = _ESCAPED + quote(name, safe="")
+    if len(escaped) > _LONGEST_NAME:
+        return _ESCAPED + hashlib.sha256(name.encode()).hexdigest()
+    return escaped
+
+
+def _write_files(
+    lines: DataFrame,
+    folder: str,
+    part_lines: int | None,
+    names: DataFrame | None,
+    stored_name: Callable[[str], str],
+) -> None:
+    """Every attempt of a task writes under a new name and publishes by one rename."""
     spark = lines.sparkSession
-    in_chunk = "OVER (PARTITION BY file_name, chunk ORDER BY line_no)"
-    (
-        lines.withColumn("chunk", F.expr(f"(line_no - 1) DIV {part_lines}"))
-        .repartition(settings.shuffle_partitions(spark), "file_name", "chunk")
-        .withColumn("follows", F.expr(f"lag(line_no) {in_chunk} <=> line_no - 1"))
-        .withColumn("first_line", F.expr(f"max(IF(follows, NULL, line_no)) {in_chunk}"))
-        .withColumn("first_line", F.expr("lpad(CAST(first_line AS STRING), 19, '0')"))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .selectExpr("file_name", "first_line", "coalesce(line_text, '') AS value")
-        .write.partitionBy("file_name", "first_line")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
-
-
-def _as_plain_file(spark: SparkSession, parts: str) -> str:
-    """The only part of a file that needed no more than one, else the folder of its parts."""
-    whole = f"first_line={1:019d}"
-    if filesystem.children(spark, parts) != [whole]:
-        return parts
-    [name] = filesystem.children(spark, f"{parts}/{whole}")
-    return filesystem.detach_checksum(spark, f"{parts}/{whole}/{name}")
-
-
-def _publish(spark: SparkSession, source: str, folder: str, name: str) -> None:
-    """Rename over an older version; one in parts cannot be swapped at once and is kept aside."""
-    target = f"{folder}/{name}"
-    in_parts = filesystem.is_folder(spark, target)
-    if in_parts:
-        parts = filesystem.children(spark, target)
-        if not parts or not all(part.startswith("first_line=") for part in parts):
-            raise IsADirectoryError(target)
-    if in_parts or (filesystem.exists(spark, target) and filesystem.is_folder(spark, source)):
-        kept = f"{folder}/_replaced/{uuid.uuid4().hex}/{name}"
-        filesystem.move(spark, target, kept)
-        logger.info("the older %s is kept as %s", target, kept)
-    filesystem.move(spark, source, target, replace_file=True)
+    part_lines = part_lines or settings.chunk_lines(spark)
+    with filesystem.scratch_folder(spark, filesystem.qualify(spark, folder)) as scratch:
+
+        def write_part(rows: pa.Table) -> pa.Table:
+            system, root = filesystem.in_arrow(scratch)
+            texts = rows.sort_by("line_no")["line_text"].to_pylist()
+            with system.open_output_stream(part := f"{root}/{uuid.uuid4().hex}") as output:
+                output.write("".join(f"{text or ''}\n" for text in texts).encode())
+            return rows.select(["file_name", "chunk"])[:1].append_column("part", [[part]])
+
+        def join_parts(parts: pa.Table) -> pa.Table:
+            (system, root), name = filesystem.in_arrow(scratch), parts["file_name"][0].as_py() or ""
+            target = f"{root.rpartition('/')[0]}/{stored_name(name)}"
+            if system.get_file_info(target).type == FileType.Directory:
+                return pa.table({"outcome": ["blocked"], "target": [target]})
+            with system.open_output_stream(whole := f"{root}/{uuid.uuid4().hex}") as output:
+                for part in parts.sort_by("chunk")["part"].drop_null().to_pylist():
+                    with system.open_input_stream(part) as source:
+                        shutil.copyfileobj(source, output, _BUFFER_BYTES)
+            system.create_dir(target.rpartition("/")[0])
+            system.move(whole, target)
+            outcome = "written" if stored_name(name) == name else "escaped"
+            return pa.table({"outcome": [outcome], "target": [target]})
+
+        parts = (
+            lines.select(*LINE_KEY, "line_text", F.expr(f"(line_no - 1) DIV {part_lines} AS chunk"))
+            .groupBy("file_name", "chunk")
+            .applyInArrow(write_part, "file_name STRING, chunk BIGINT, part STRING")
+        )
+        if names is not None:
+            parts = parts.unionByName(names.toDF("file_name").distinct(), allowMissingColumns=True)
+        files = parts.groupBy("file_name").applyInArrow(join_parts, "outcome STRING, target STRING")
+        outcomes = files.groupBy("outcome").agg(F.count("*"), F.min("target")).collect()
+    for outcome, count, example in outcomes:
+        if outcome == "blocked":
+            raise IsADirectoryError(example)
+        if outcome == "escaped":
+            logger.warning("%d file(s) are stored under escaped names, such as %s", count, example)

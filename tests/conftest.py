@@ -17,7 +17,6 @@ LOW_LIMITS = {
     settings.BROADCAST_BYTES: 0,
     settings.TASK_ENTRIES: 160,
     settings.CHUNK_LINES: 7,
-    settings.FILE_LINES: 20,
     settings.SPREAD_BYTES: 0,
 }
 

@@ -10,8 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from halfspace import settings
+from halfspace.jobs.predict import predict_files
+from halfspace.models import Models
 from halfspace.queries import text_data
-from halfspace.sources import sparse_text
+from halfspace.sources import filesystem, sparse_text
+from halfspace.sources.model_text import write_model
 from halfspace.sources.tables import local_table
 from halfspace.sources.text_files import (
     LINES_SCHEMA,
@@ -19,6 +22,7 @@ from halfspace.sources.text_files import (
     restore_archive,
     write_text_files,
 )
+from halfspace.training.runs import HEADER_SCHEMA
 from tests.brute_force import parse_line, read_rows
 
 STRANGE_NAMES = ["", "a", "a/b", "../up", "/root", "_x", ".y", "c:d", "e%41+ é*[1]", "file_name=z"]
@@ -68,18 +72,39 @@ def test_names_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     write_text_files(lines, str(tmp_path / "out"))
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
     assert (tmp_path / "out" / "a" / "b").read_text() == "a/b\nx\n"
+    assert all((tmp_path / "out" / name).is_file() for name in ("_x", ".y", "c:d"))
     found = read_text_files(spark, str(tmp_path / "out"))
     assert sorted(found.collect()) == sorted(lines.collect())
 
 
-def test_files_are_replaced_whether_plain_or_in_parts(spark, tmp_path):
-    with settings.overridden(spark, {settings.FILE_LINES: 20}):
-        for length, in_parts in ((3, False), (2, False), (70, True), (30, True), (1, False)):
-            lines = lines_of(spark, {"f": [f"{length}-{n}" for n in range(length)]})
-            write_text_files(lines, str(tmp_path))
-            assert (tmp_path / "f").is_dir() == in_parts
-            found = read_text_files(spark, str(tmp_path / "f"))
-            assert sorted(found.collect()) == sorted(lines.collect())
+def test_files_of_any_length_are_single_and_replace_each_other(spark, tmp_path):
+    for length in (3, 70, 1):
+        texts = [f"{length}-{n}" for n in range(length)]
+        write_text_files(lines_of(spark, {"f": texts}), str(tmp_path), part_lines=20)
+        assert (tmp_path / "f").read_text().split() == texts
+        assert [path.name for path in tmp_path.iterdir()] == ["f"]
+
+
+def test_a_wide_model_is_one_file_that_predicts_every_input_file(spark, tmp_path):
+    headers = local_table(spark, [("m", 0, 2, [1, -1], 600_000, -1.0, 1.0, 0.1)], HEADER_SCHEMA)
+    weights = spark.sql("SELECT 'm' model_name, 0 class_pos, 600000L idx, 2D w")
+    write_model(Models(headers, weights), str(tmp_path / "model"))
+    assert (tmp_path / "model").read_text().split("w\n")[1].split() == ["0"] * 599_999 + ["2"]
+
+    (tmp_path / "in").mkdir()
+    inputs = {"a": "1 600000:1\n", "_u.txt": "1 600000:-1", "c:d": "1 600000:1\n", "none": ""}
+    for name, text in inputs.items():
+        (tmp_path / "in" / name).write_text(text)
+    predict_files(spark, *(str(tmp_path / name) for name in ("in", "model", "out")))
+    outputs = {path.name: path.read_text() for path in (tmp_path / "out").iterdir()}
+    assert outputs == {"a": "1\n", "_u.txt": "-1\n", "c:d": "1\n", "none": ""}
+
+
+def test_gaps_add_no_files_to_a_restored_archive(spark):
+    rows = [("f", n, f"line {n}" * (n % 2)) for n in range(2, 300) if n % 7 > 1]
+    folder = restore_archive(local_table(spark, rows, LINES_SCHEMA), part_lines=100)
+    assert len(filesystem.children(spark, f"{folder}/file_name=f")) == 3
+    assert sorted(read_text_files(spark, folder).collect()) == rows
 
 
 def test_a_written_file_can_be_edited_and_read_again(spark, tmp_path):
