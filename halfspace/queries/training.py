@@ -98,7 +98,8 @@ def train_absolute_tube_regression(spark: SparkSession, sf_dir: str) -> DataFram
 
 def train_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ridge regression; the reported gradient norm is the residual of its normal equations."""
-    return _train_vector(spark, sf_dir, "response", "-s 11 -p 0 -B 1 -e 1e-6")
+    options = "-s 11 -p 0 -B 1 -e 1e-6"
+    return _train_vector(spark, sf_dir, "response", options, method=TrustRegionNewton)
 
 
 def train_joint_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -255,8 +256,10 @@ def _wide_instances(spark: SparkSession, folder: str) -> DataFrame:
     return cells.assemble(load_table(spark, folder, "feature_cells"), labels)
 
 
-def _train_vector(spark: SparkSession, folder: str, label: str, options: str) -> DataFrame:
-    stored = fit(examples_with(spark, folder, label), options, classes=SIGNS).save()
+def _train_vector(
+    spark: SparkSession, folder: str, label: str, options: str, **how: object
+) -> DataFrame:
+    stored = fit(examples_with(spark, folder, label), options, classes=SIGNS, **how).save()
     return stored.weights.selectExpr(*_WEIGHT)
 
 

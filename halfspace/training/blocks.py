@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from halfspace import settings
 from halfspace.functions.vectors import unpack
-from halfspace.training.losses import loss_terms
+from halfspace.training.losses import KINKED, loss_terms
 from halfspace.training.problem import Problem
 
 BIAS_KEY = 2**63 - 1
@@ -27,6 +27,8 @@ _MOST_CODED_VALUES = 1 << 16
 _FEWEST_TASK_ENTRIES = 200_000
 _TASKS_PER_CORE = 4
 _MOST_BLOCKS_PER_TASK = 32
+_ORDINARY_SPREAD = 4.0
+_SMOOTHING_POWER = 1.3
 
 
 class Request(NamedTuple):
@@ -121,18 +123,40 @@ class Block(NamedTuple):
             costs[self.labels == label] = cost
         costs[self.folds == problem.held_out] = 0.0
 
+        matters = request.kind == "start" or problem.loss in KINKED or problem.damping
+        excess = self._excess_norms(problem.row_scale) if matters else 1.0
+        costs /= excess**problem.damping
+
         z = self._row_sums(probe * gain)
-        terms = loss_terms(problem, z[:width], self.labels, request.smoothing)
+        smoothing = request.smoothing * excess**_SMOOTHING_POWER
+        terms = loss_terms(problem, z[:width], self.labels, smoothing)
         totals = [np.sum(term * costs) for term in (terms.smoothed, terms.exact, terms.dual, 1)]
         totals.append(np.count_nonzero(terms.slope.any(axis=0) * costs))
         factors = terms.curvature * z[width:] if request.kind == "product" else terms.slope
         answer = self._column_sums(self.values, factors * costs) * gain
         if request.kind == "start":
-            squares = self._column_sums(self.values**2, costs[None]) * gain**2
-            sums = self._column_sums(self.values, costs[None]) * gain
+            squares = self._column_sums(self.values**2, costs[None] / excess**2) * gain**2
+            sums = self._column_sums(self.values, costs[None] / excess) * gain
             answer = np.vstack([answer, sums, squares])
         return np.array(totals), answer
 
+    def norms(self) -> np.ndarray:
+        """The length of each row, without the constant feature."""
+        squares, ends = self.values**2, np.cumsum(self.lengths)
+        if self.constant:
+            squares[ends - 1] = 0.0
+        filled, sums = self.lengths > 0, np.zeros(len(ends))
+        sums[filled] = np.add.reduceat(squares, (ends - self.lengths)[filled])
+        return np.sqrt(sums)
+
+    def _excess_norms(self, row_scale: float | None) -> np.ndarray | float:
+        """How many times too long each row is, or 1.
+
+        An unscaled row bends the objective far more sharply than the others. So its kink is
+        smoothed more widely, and it counts as a row of ordinary length in the preconditioner.
+        """
+        return np.maximum(self.norms() / (_ORDINARY_SPREAD * row_scale), 1.0) if row_scale else 1.0
+
     def _row_sums(self, vectors: np.ndarray) -> np.ndarray:
         if not len(self.columns):
             return vectors @ self.values.reshape(len(self.lengths), len(self.keys)).T

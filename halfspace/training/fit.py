@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace.models import Models
-from halfspace.operators.classes import CLASS_OF_LABEL, MOST_CLASSES, warn_of_unused_factors
+from halfspace.operators.classes import CLASS_OF_LABEL, warn_of_unused_factors
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import new_folder
+from halfspace.solvers import SOLVERS
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import local_table
 from halfspace.training.blocks import BIAS_KEY, pack
+from halfspace.training.losses import KINKED
 from halfspace.training.minimize import minimize
 from halfspace.training.problem import Outcome, Problem
 from halfspace.training.quasi_newton import QuasiNewton
@@ -26,6 +28,10 @@ from halfspace.training.search import Search
 
 logger = logging.getLogger(__name__)
 
+# Each class is a minimization of its own; far more of them mean that the labels are no classes.
+MOST_CLASSES = 100_000
+
+_LOG_NORM = "ln(aggregate(features.val, 0D, (total, v) -> total + v * v)) / 2"
 _REPORTED = {
     "status": "STRING",
     "steps": "INT",
@@ -153,7 +159,10 @@ def fit_many(
         "features",
         *first_seen_by,
     )
-    strata = _count_strata(rows, regression, first_seen_by)
+    kinked = any(SOLVERS[run.options.solver].loss in KINKED for run in runs)
+    log_norm = _LOG_NORM if kinked or method is not QuasiNewton else "CAST(NULL AS DOUBLE)"
+    measured = rows.withColumn("_log_norm", F.expr(log_norm))
+    strata = _count_strata(measured, regression, first_seen_by, len(runs))
     blueprints = [draw_up(run, strata[run.group]) for run in runs]
     parts = [part for blueprint in blueprints for part in parts_of(blueprint, method)]
     for run in classifiers:
@@ -192,7 +201,7 @@ def parts_of(blueprint: Blueprint, method: Callable[[Problem], Search]) -> list[
 
 
 def _count_strata(
-    rows: DataFrame, regression: bool, first_seen_by: Sequence[str]
+    rows: DataFrame, regression: bool, first_seen_by: Sequence[str], n_runs: int
 ) -> dict[int, list[Stratum]]:
     label = "NULL" if regression else "label"
     counts = rows.groupBy("group", "fold", F.expr(f"CAST({label} AS INT) AS class")).agg(
@@ -201,10 +210,13 @@ def _count_strata(
         F.expr("coalesce(max(array_max(features.idx)), 0)"),
         F.expr("sum(abs(label))"),
         F.min(F.struct(*first_seen_by)) if first_seen_by else F.lit(None),
+        F.count("_log_norm"),
+        F.expr("coalesce(sum(_log_norm), 0)"),
     )
-    found = counts.take(MOST_CLASSES + 1)
-    if len(found) > MOST_CLASSES:
-        raise ValueError(f"more than {MOST_CLASSES} classes over all folds and groups")
+    # Every group and every fold but one has a run, so the runs bound how many there are.
+    found = counts.take((most := min(MOST_CLASSES * (n_runs + 1), 2**30)) + 1)
+    if len(found) > most:
+        raise ValueError(f"a model would have more than {MOST_CLASSES} classes")
     strata = defaultdict(list)
     for row in found:
         strata[row.group].append(Stratum(*row))

@@ -17,9 +17,11 @@ from halfspace.options import TrainOptions
 from halfspace.plans.joins import split_by_size
 from halfspace.plans.workspace import materialize
 from halfspace.settings import shuffle_partitions
+from halfspace.solvers import SOLVERS
 from halfspace.sources.tables import arrow_schema
 from halfspace.training.blocks import BIAS_KEY, Block
 from halfspace.training.fit import REPORT_SCHEMA, fit_many, parts_of
+from halfspace.training.losses import KINKED
 from halfspace.training.quasi_newton import QuasiNewton
 from halfspace.training.replicated import ReplicatedSpace, answer_blocks
 from halfspace.training.runs import HEADER_SCHEMA, Run, Stratum, draw_up
@@ -88,6 +90,10 @@ def _fit_in_task(rows: pa.Table, run: Run, schema: pa.Schema) -> pa.Table:
         Stratum(0, 0, int(label), int(count), 0, max_idx, mass, None)
         for label, count, mass in zip(labels, counts, masses)
     ]
+    if SOLVERS[run.options.solver].loss in KINKED:
+        norms = block.norms()
+        logs = np.log(norms[norms > 0])
+        strata[0] = strata[0]._replace(n_measured=len(logs), log_norms=logs.sum())
     blueprint = draw_up(run._replace(name=rows["model_name"][0].as_py()), strata)
     parts = parts_of(blueprint, QuasiNewton)
     searches, keys = {part.class_pos: part.search for part in parts}, {0: block.keys}

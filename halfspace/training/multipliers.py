@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,7 +14,8 @@ from halfspace.models import Models
 from halfspace.operators.scoring import Scorer
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import materialize
-from halfspace.training.fit import fit_many
+from halfspace.training.fit import Progress, fit_many
+from halfspace.training.newton import TrustRegionNewton
 from halfspace.training.problem import StopRule
 from halfspace.training.runs import Run
 
@@ -25,6 +28,17 @@ class DualSolution(NamedTuple):
     report: DataFrame
 
 
+def stiffening(run: Run, spread: float) -> list[Run]:
+    """Runs that lead up to ``run`` if the longest row is ``spread`` times the typical one.
+
+    A very long row is a wall that stops every step which crosses its margin. With its cost damped
+    at first, it is met from the violated side, where Newton steps can see it.
+    """
+    n_eased = int(math.log(max(spread / 8, 1), 3))
+    eased = (run._replace(damping=2 * n / n_eased, max_steps=30) for n in range(n_eased, 0, -1))
+    return [*eased, run._replace(max_steps=sys.maxsize)]
+
+
 def solve_dual(
     instances: DataFrame, keys: Sequence[str], cost_c: float = 1.0, eps: float = 0.1
 ) -> DualSolution:
@@ -35,10 +49,15 @@ def solve_dual(
     solves the dual without carrying a multiplier per row from pass to pass.
     """
     length = "sqrt(aggregate(features.val, 0D, (total, v) -> total + v * v))"
-    [(longest,)] = instances.selectExpr(f"max({length})").collect()
+    [(longest, typical)] = instances.selectExpr(f"max({length})", f"exp(avg(ln({length})))").take(1)
     stop = StopRule(gradient_norm=eps / 2 / (longest or 1.0))
     run = Run(TrainOptions(solver=1, cost_c=cost_c, eps=eps), classes=(1, -1), stop=stop)
-    fitted = fit_many(instances, [run])
+    progress = None
+    for stage in stiffening(run, longest / typical if longest else 1.0):
+        fitted = fit_many(instances, [stage], method=TrustRegionNewton, resume=progress)
+        progress = Progress(fitted.models.weights, fitted.report())
+    if any(outcome.status != "converged" for outcome in fitted.outcomes):
+        raise ArithmeticError(f"double precision cannot solve this dual to within {eps}")
 
     scored = Scorer(fitted.models).score_all(instances)
     alpha = F.expr(f"2 * {cost_c}D * greatest(1 - label * z[0], 0D) AS alpha")

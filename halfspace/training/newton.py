@@ -80,7 +80,8 @@ class _Move(NamedTuple):
         trial, loss_gradient = state["trial"], answer[:1]
         gradient = state["trial_gradient"] = loss_gradient + trial
         squares = [dot(vector, vector) for vector in (trial, gradient, loss_gradient)]
-        return np.array([*squares, np.count_nonzero(trial)]), 0.0
+        slope = dot(state.get("gradient", gradient) + gradient, trial - state["w"]) / 2
+        return np.array([*squares, np.count_nonzero(trial), slope]), 0.0
 
 
 class TrustRegionNewton(Search):
@@ -100,7 +101,7 @@ class TrustRegionNewton(Search):
         if self.move.request.kind == "product":
             self.move = self._inner_step(_Sums(*reading.sums.tolist()))
             return
-        squared_weights, squared_gradient, squared_dual, n_nonzero = reading.sums.tolist()
+        squared_weights, squared_gradient, squared_dual, n_nonzero, slope = reading.sums.tolist()
         trial = reading, squared_weights / 2, math.sqrt(squared_gradient), n_nonzero
         bound = reading.totals.dual_terms - squared_dual / 2
         self.outcome.dual_objective = max(self.outcome.dual_objective, bound)
@@ -108,7 +109,7 @@ class TrustRegionNewton(Search):
             self._accept(*trial, moved=False)
             self._radius = self.outcome.gradient_norm
         else:
-            self._assess(*trial)
+            self._assess(*trial, slope)
         self._inner_steps, self._predicted_drop = 0, 0.0
         self.move = _Move(Request(self.problem, "product"), advance=self.best == "trial")
 
@@ -129,11 +130,14 @@ class TrustRegionNewton(Search):
         return _Move(self.move.request, length=length, carry=scaled_left / sums.scaled_rr)
 
     def _assess(
-        self, reading: Reading, penalty: float, gradient_norm: float, n_nonzero: float
+        self, reading: Reading, penalty: float, gradient_norm: float, n_nonzero: float, slope: float
     ) -> None:
         outcome = self.outcome
         before = outcome.objective, outcome.gradient_norm, self._radius, self._step_length
         drop, predicted = outcome.objective - penalty - reading.totals.loss, self._predicted_drop
+        if max(abs(drop), predicted) <= NOISE * outcome.objective:
+            # Too small to measure, as happens along very long rows: the mean slope stands in.
+            drop = -slope
         accepted = drop > _ACCEPTED_SHARE * predicted
         if accepted:
             self._accept(reading, penalty, gradient_norm, n_nonzero, moved=True)
@@ -146,5 +150,6 @@ class TrustRegionNewton(Search):
             self._radius = max(self._radius, 2 * self._step_length)
         elif not drop >= 0.25 * predicted:
             self._radius = self._step_length / 4
-        if outcome.status == "running" and not accepted and predicted <= NOISE * outcome.objective:
+        exhausted = not accepted and predicted <= NOISE**2 * outcome.objective
+        if outcome.status == "running" and exhausted:
             outcome.status = "stalled"

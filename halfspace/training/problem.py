@@ -92,6 +92,10 @@ class Problem(NamedTuple):
     held_out: int = NO_FOLD
     group: int = 0
     max_steps: int = 1000
+    row_scale: float | None = None
+    """The typical length of a row, if much longer ones get special care."""
+    damping: float = 0.0
+    """Divides the cost of those rows by this power of their excess length."""
 
     @property
     def n_vectors(self) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -31,6 +32,8 @@ class Run(NamedTuple):
     """Replaces the rule that follows from the options."""
     max_steps: int = 1000
     min_features: int = 0
+    damping: float = 0.0
+    """Eases the problem for a warm start; see ``Problem``."""
 
 
 class Stratum(NamedTuple):
@@ -45,6 +48,9 @@ class Stratum(NamedTuple):
     label_mass: float
     first: tuple | None
     """The place of the earliest instance, if classes are ordered by appearance."""
+    n_measured: int = 0
+    log_norms: float = 0.0
+    """The sum of the logarithms of ``n_measured`` nonzero row lengths."""
 
 
 class Header(NamedTuple):
@@ -95,6 +101,9 @@ def draw_up(run: Run, strata: Sequence[Stratum]) -> Blueprint:
         else:
             stop = StopRule(gradient_ratio=options.tolerance * minority_share)
         shared = {"held_out": run.held_out, "group": run.group, "max_steps": run.max_steps}
+        if n_measured := sum(stratum.n_measured for stratum in used):
+            row_scale = math.exp(sum(stratum.log_norms for stratum in used) / n_measured)
+            shared.update(row_scale=row_scale, damping=run.damping)
         bias = max(options.bias, 0.0)
         return Problem(solver.loss, run.stop or stop, solver.l1, bias=bias, **shared, **specifics)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import numpy as np
@@ -12,13 +13,14 @@ from hypothesis import strategies as st
 
 from halfspace.options import TrainOptions
 from halfspace.training.blocks import Block
+from halfspace.training.multipliers import stiffening
 from halfspace.training.newton import TrustRegionNewton
 from halfspace.training.problem import StopRule
 from halfspace.training.quasi_newton import QuasiNewton
-from halfspace.training.replicated import ReplicatedSpace, answer_blocks
+from halfspace.training.replicated import ReplicatedSpace, answer_blocks, weight_rows
 from halfspace.training.runs import Run, Stratum, draw_up
 from halfspace.training.search import descend
-from tests.brute_force import Data, Objective
+from tests.brute_force import Data, Objective, read_rows
 
 
 def random_data(seed: int, regression: bool) -> Data:
@@ -34,13 +36,16 @@ def random_data(seed: int, regression: bool) -> Data:
     return Data(zip(range(n_rows), labels, rows))
 
 
-def search_on(data: Data, run: Run, method):
+def search_on(data: Data, run: Run, method, start=None):
     labels, counts = np.unique(data.labels, return_counts=True)
     strata = [Stratum(0, 0, y, n, 0, 1, abs(y) * n, None) for y, n in zip(labels, counts)]
-    [problem] = draw_up(run, strata).problems
     lengths, folds, keys = np.bincount(data.rows), np.zeros(len(data.labels)), {0: data.keys}
     block = Block(0, False, data.keys, data.columns, data.values, lengths, data.labels, folds)
-    space = ReplicatedSpace({0: problem}, keys, partial(answer_blocks, [block], keys))
+    logs = np.log(block.norms()[block.norms() > 0])
+    strata[0] = strata[0]._replace(n_measured=len(logs), log_norms=logs.sum())
+    [problem] = draw_up(run, strata).problems
+    given = None if start is None else weight_rows(0, data.keys, start[None])
+    space = ReplicatedSpace({0: problem}, keys, partial(answer_blocks, [block], keys), given)
     search = method(problem)
     descend(space, {0: search})
     return search.outcome, space.weights({0: search.best})["w"].to_numpy()
@@ -78,6 +83,50 @@ def test_newton_steps_respect_their_trust_region(solver, seed, cost):
         assert step.accepted or following.objective == step.objective
 
 
+def unscaled_data(label: str, bias: float) -> Data:
+    """The stored examples, with every hundredth deliberately multiplied by 1000."""
+    stored = read_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "examples")
+    rows = []
+    for n, row in enumerate(row for row in stored if row[label] is not None):
+        entries = [(f["idx"], f["val"] * (1 if n % 100 else 1000)) for f in row["features"]]
+        rows.append((row["row_id"], row[label], entries or [(1, 0.0)]))
+    return Data(rows, bias)
+
+
+@pytest.mark.parametrize(
+    "solver, label, excess",
+    [(3, "binary_label", 0.01), (4, "class_label", 0.02), (13, "response", 0.02)],
+)
+def test_kinked_losses_meet_their_bounds_on_unscaled_rows(solver, label, excess):
+    data = unscaled_data(label, 1.0)
+    run = Run(TrainOptions(solver), classes=(1, -1) if solver == 3 else None)
+    outcome, w = search_on(data, run, QuasiNewton)
+    y = np.unique(data.labels, return_inverse=True)[1] if solver == 4 else data.labels
+    w = w.reshape(-1, len(data.keys)) if solver == 4 else w
+    assert outcome.status == "converged"
+    assert Objective(data, y, solver, 1.0, 0.1).value(w) <= (1 + excess) * outcome.dual_objective
+
+
+def test_ridge_solves_its_normal_equations_on_unscaled_rows():
+    data = unscaled_data("response", 1.0)
+    _, w = search_on(data, Run(TrainOptions(11, tube_p=0.0, eps=1e-6)), TrustRegionNewton)
+    Objective(data, data.labels, 11).assert_stationary(w, 1e-6)
+
+
+def test_stiffening_solves_the_dual_on_unscaled_rows():
+    data, w, passes = unscaled_data("binary_label", -1.0), None, 0
+    norms = np.sqrt(np.bincount(data.rows, data.values**2))
+    run = Run(TrainOptions(1), classes=(1, -1), stop=StopRule(gradient_norm=0.05 / norms.max()))
+    for stage in stiffening(run, norms.max() / np.median(norms)):
+        bounded = stage._replace(max_steps=min(stage.max_steps, 200))
+        outcome, w = search_on(data, bounded, TrustRegionNewton, w)
+        passes += outcome.passes
+    alpha = 2 * np.maximum(1 - data.labels * data.times(w), 0)
+    gradients = data.labels * data.times(data.back(alpha * data.labels)) - 1 + alpha / 2
+    assert outcome.status == "converged" and passes < 5000
+    assert np.ptp(np.where(alpha > 0, gradients, np.minimum(gradients, 0))) <= 0.1
+
+
 @pytest.mark.parametrize("precision", [np.float16, np.float32, np.float64])
 def test_stored_blocks_lose_nothing(precision):
     random, n = np.random.default_rng(0), 70_000
