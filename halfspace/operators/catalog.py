@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from halfspace.functions.prediction import HAS_PROBABILITIES, N_SLOTS, N_VECTORS, SOLVER_NAME
 from halfspace.models import HEADER_COLUMNS, Models
 
-MOST_RECORD_WEIGHTS = 8_000_000
-
 
 def weight_norms(models: Models) -> DataFrame:
     """The headers with ``n_nonzero``, ``norm1`` and ``sq_norm`` over all vectors and slots."""
@@ -61,13 +59,7 @@ def top_weights(models: Models, count: int) -> DataFrame:
 
 
 def to_records(models: Models) -> DataFrame:
-    """One row per model, with ``weights`` as a dense list per vector.
-
-    A record must fit into one row, so larger models are refused; they travel as tables or files.
-    """
-    oversized = models.headers.where(f"{N_VECTORS} * {N_SLOTS} > {MOST_RECORD_WEIGHTS}").first()
-    if oversized:
-        raise ValueError(f"model {oversized[models.key]} has too many weights for one record")
+    """One row per model, with ``weights`` as a dense list per vector."""
     packed = (
         models.dense_weights()
         .groupBy(models.key, "class_pos")

@@ -9,15 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace import settings
 from halfspace.options import TrainOptions
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.ranking import number_rows, running_totals
 from halfspace.plans.workspace import materialize
+from halfspace.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
-MOST_CLASSES = 100_000
-
 # A label's class is the label truncated toward zero, within the integers that a model can name.
 CLASS_OF_LABEL = f"CAST(least(greatest(label, {-(2**31)}D), {2**31 - 1}D) AS INT)"
 
@@ -81,16 +81,23 @@ def group_by_class(rows: DataFrame, label: str, key: str) -> DataFrame:
 def binary_targets(rows: DataFrame, label: str, key: str, options: TrainOptions) -> DataFrame:
     """Each labelled row's target ``y`` and ``row_cost`` in every problem of ``binary_problems``."""
     known = rows.select(key, label).dropna(subset=[label])
-    classes = sorted(row[0] for row in known.select(label).distinct().take(MOST_CLASSES + 1))
-    if len(classes) > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} classes")
-    warn_of_unused_factors(classes, options)
-    problems = ", ".join(
-        f"struct({problem.positive}, {problem.positive_cost}D, {problem.negative_cost}D)"
-        for problem in binary_problems(classes, options)
-    )
-    fields = "positive_label: INT, positive_cost: DOUBLE, negative_cost: DOUBLE"
-    paired = known.selectExpr("*", f"inline(CAST(array({problems}) AS ARRAY<STRUCT<{fields}>>))")
+    classes = materialize(known.selectExpr(f"CAST({label} AS INT) AS positive_label").distinct())
+    weighted = sorted({other for other, _ in options.class_factors})
+    present = classes.where(F.col("positive_label").isin(weighted)).collect()
+    warn_of_unused_factors([row[0] for row in present], options)
+    if len(few := sorted(row[0] for row in classes.take(3))) <= 2:
+        schema = "positive_label INT, positive_cost DOUBLE, negative_cost DOUBLE"
+        problems = local_table(rows.sparkSession, binary_problems(few, options), schema)
+    else:
+        plain = F.lit(float(options.cost_c))
+        own = (F.when(F.col("positive_label") == n, options.class_cost(n)) for n in weighted)
+        costs = {"positive_cost": F.coalesce(*own, plain), "negative_cost": plain}
+        problems = classes.withColumns(costs)
+    # Every row meets every problem, so each share of the rows gets its own copy of the problems.
+    n_shares = settings.shuffle_partitions(rows.sparkSession)
+    shared = known.withColumn("_share", F.pmod(F.hash(key), n_shares))
+    copies = problems.withColumn("_share", F.expr(f"explode(sequence(0, {n_shares - 1}))"))
+    paired = join_lookup(shared, copies, ["_share"], spread_by=[key])
     return paired.selectExpr(
         "positive_label",
         key,

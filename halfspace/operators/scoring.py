@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace import settings
@@ -48,16 +51,24 @@ class Scorer:
         return named.withColumn("z", F.explode(F.array(z))).drop("_model")
 
     def score_all(self, rows: DataFrame) -> DataFrame:
-        """Score each row under every model of a short list, giving one row for each."""
-        if self._listed.num_rows > MOST_LISTED_MODELS:
-            raise ValueError(f"select at most {MOST_LISTED_MODELS} models to score all rows with")
+        """Score each row under every model, giving one row for each."""
         if self._packed is None:
-            names = F.lit(self._listed[self.models.key].to_pylist())
-            return self._score_by_join(rows.withColumn(self.models.key, F.explode(names)))
+            key = self.models.key
+            waves = (rows.withColumn(key, F.explode(names)) for names in self._names_in_waves())
+            return reduce(DataFrame.union, map(self._score_by_join, waves))
         per_model = F.posexplode(under_all_models(self._packed, "features"))
         scored = rows.select("*", per_model.alias("_model", "z"))
         return scored.join(self._headers, "_model").drop("_model")
 
+    def _names_in_waves(self) -> Iterator[Column]:
+        """The keys of all models as one or more arrays of bounded length."""
+        keys = self.models.headers.select(self.models.key)
+        pending, kind = (row[0] for row in keys.toLocalIterator()), f"ARRAY<{keys.dtypes[0][1]}>"
+        wave = list(islice(pending, MOST_LISTED_MODELS))
+        while wave is not None:
+            yield F.from_json(F.lit(json.dumps(wave)), kind)
+            wave = list(islice(pending, MOST_LISTED_MODELS)) or None
+
     def _broadcast(self) -> tuple[DataFrame, Broadcast] | None:
         """The numbered headers and the packed weights, if together they fit the limit."""
         spark, key, listed = self.models.headers.sparkSession, self.models.key, self._listed
