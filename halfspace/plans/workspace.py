@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from contextlib import ExitStack
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.sources.filesystem import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -25,8 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage."""
-    return f"{shared_root(spark)}/halfspace/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage; it is logged, so that what goes there can be found."""
+    folder = f"{shared_root(spark)}/halfspace/{purpose}-{uuid.uuid4().hex}"
+    logger.info("%s: %s", purpose, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

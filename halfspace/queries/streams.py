@@ -9,16 +9,15 @@ from halfspace.queries.inputs import current_model_lines, stored_models
 from halfspace.queries.scoring import QUALITY_SQL, SCORED_LINES_SQL, SCORED_REQUESTS_SQL
 from halfspace.queries.text_data import PARSED_LINES_SQL
 from halfspace.sources.model_text import parse_single_file
-from halfspace.sources.tables import load_table
 from halfspace.streaming.lines import LineIngest, TextAccuracy
-from halfspace.streaming.replay import replay
+from halfspace.streaming.replay import backfill
 from halfspace.streaming.requests import DailyMetrics, RequestServing
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append arriving text lines to a training table and keep its daily size up to date."""
     job = LineIngest(spark, new_folder(spark, "line-ingest"))
-    return replay(load_table(spark, sf_dir, "example_lines"), job)
+    return backfill(sf_dir, "example_lines", job)
 
 
 STREAM_INGEST_LINES_SQL = f"""
@@ -34,7 +33,7 @@ def stream_text_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict arriving text lines with the current model and keep each file's accuracy."""
     model = parse_single_file(current_model_lines(spark, sf_dir))
     job = TextAccuracy(spark, new_folder(spark, "text-accuracy"), model)
-    return replay(load_table(spark, sf_dir, "example_lines"), job).drop("mse", "scc")
+    return backfill(sf_dir, "example_lines", job).drop("mse", "scc")
 
 
 STREAM_TEXT_ACCURACY_SQL = f"""
@@ -47,7 +46,7 @@ FROM scored GROUP BY file_name"""
 def stream_predict_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Serve arriving requests with the stored models, one prediction each."""
     job = RequestServing(spark, new_folder(spark, "serving"), stored_models(spark, sf_dir))
-    return replay(load_table(spark, sf_dir, "score_requests"), job)
+    return backfill(sf_dir, "score_requests", job)
 
 
 STREAM_PREDICT_REQUESTS_SQL = f"""
@@ -57,7 +56,7 @@ WITH {SCORED_REQUESTS_SQL} SELECT request_id, model_id, sent_at, predicted FROM
 def stream_daily_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each served model's daily quality current as labelled requests arrive."""
     job = DailyMetrics(spark, new_folder(spark, "daily-metrics"), stored_models(spark, sf_dir))
-    return replay(load_table(spark, sf_dir, "score_requests"), job)
+    return backfill(sf_dir, "score_requests", job)
 
 
 STREAM_DAILY_METRICS_SQL = f"""

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfspace.functions.prediction import IS_REGRESSION
 from halfspace.models import Models
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.workspace import materialize
@@ -21,7 +22,12 @@ _HEADER_TYPES = {
     "bias": "DOUBLE",
     "cost_c": "DOUBLE",
     "tube_p": "DOUBLE",
+    "model_id": "BIGINT",
+    "task": "STRING",
 }
+# Model files lack these, so a newer version of a model keeps those of the one it replaces.
+_INHERITED = ("model_id", "cost_c", "tube_p")
+_TASK = f"IF({IS_REGRESSION}, 'regression', IF(nr_class > 2, 'multiclass', 'binary'))"
 _WEIGHT_TYPES = {"class_pos": "INT", "idx": "BIGINT", "w": "DOUBLE"}
 
 
@@ -43,8 +49,11 @@ class ModelStore:
 
     def save(self, models: Models, **extra_tables: DataFrame) -> Models:
         """Add or replace models, together with any tables about them; returns them as stored."""
+        headers = models.headers
+        if "task" not in headers.columns:
+            headers = headers.withColumn("task", F.expr(_TASK))
         tables = {
-            "headers": self._conform(models.headers, models.key, _HEADER_TYPES),
+            "headers": self._conform(headers, models.key, _HEADER_TYPES),
             "weights": self._conform(models.weights, models.key, _WEIGHT_TYPES),
             **extra_tables,
         }
@@ -67,6 +76,8 @@ class ModelStore:
             raise FileNotFoundError(f"no model has been saved in {self.folder}")
         newest = f"version = max(version) OVER (PARTITION BY {self._key})"
         headers = self._read("headers", _HEADER_TYPES, versions).withColumn("new", F.expr(newest))
+        so_far = f"IGNORE NULLS OVER (PARTITION BY {self._key} ORDER BY version)"
+        headers = headers.withColumns({c: F.expr(f"last({c}) {so_far}") for c in _INHERITED})
         headers = materialize(headers.where("new").drop("new"))
         weights = join_lookup(
             self._read("weights", _WEIGHT_TYPES, versions),
@@ -86,11 +97,12 @@ class ModelStore:
             *(
                 f"CAST({name if name in table.columns else 'NULL'} AS {kind}) AS {name}"
                 for name, kind in types.items()
+                if name != self._key
             ),
         )
 
     def _read(self, name: str, types: Mapping[str, str], versions: list[int]) -> DataFrame:
-        columns = {self._key: "STRING", **types, "version": "INT"}
+        columns = {self._key: "STRING", **types, "version": "INT"} | {self._key: "STRING"}
         return (
             self._spark.read.schema(", ".join(map(" ".join, columns.items())))
             .option("basePath", self.folder)

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from halfspace.plans.workspace import new_folder
 from halfspace.sources import filesystem
+from halfspace.sources.tables import load_table, table_path
 from halfspace.streaming.base import StreamJob, read_arrivals
 
 _MOST_FILES_PER_BATCH = 1000
 _BYTES_PER_STATE_PARTITION = 4 << 30
 
 
+def backfill(folder: str, name: str, job: StreamJob) -> DataFrame:
+    """Run ``job`` over a stored table; one that is a folder of files is streamed where it lies."""
+    table, path = load_table(job.spark, folder, name), table_path(folder, name)
+    if not filesystem.is_folder(job.spark, path):
+        return replay(table, job)
+    job.start(read_arrivals(job.spark, path, table.schema)).awaitTermination()
+    return job.result()
+
+
 def replay(table: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     """Hand all rows to ``job`` in several deliveries and return its result.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfspace.functions.prediction import IS_REGRESSION
 from halfspace.models import Models
@@ -15,6 +18,7 @@ from halfspace.streaming.totals import RunningTotals
 
 _PREDICTIONS = "request_id BIGINT, model_id BIGINT, sent_at TIMESTAMP_NTZ, predicted DOUBLE"
 _METRIC_KEYS = ["model_id", "regression", "sent_day"]
+_CONCURRENT_RENAMES = 8
 
 
 class RequestServing(StreamJob):
@@ -41,7 +45,11 @@ class RequestServing(StreamJob):
 
 
 class DailyMetrics(StreamJob):
-    """Keeps ``daily_metrics`` current: the quality of each model's predictions per day sent."""
+    """Keeps ``daily_metrics`` current: one row on the quality of each model per day sent.
+
+    The sums behind it are in ``daily_moments``. A batch replaces the file of each day that it
+    changed in one rename, and does so again if it is repeated.
+    """
 
     keys = ("request_id",)
 
@@ -50,7 +58,7 @@ class DailyMetrics(StreamJob):
         self._scorer = Scorer(models)
         schema = f"model_id BIGINT, regression BOOLEAN, sent_day DATE, {MOMENTS_SCHEMA}"
         self._metrics = RunningTotals(
-            spark, f"{folder}/daily_metrics", schema, _METRIC_KEYS, merge_moments
+            spark, f"{folder}/daily_moments", schema, _METRIC_KEYS, merge_moments
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +70,23 @@ class DailyMetrics(StreamJob):
             "true_label AS label",
             "predicted",
         )
-        self._metrics.upsert(moments(predictions, _METRIC_KEYS), batch_id)
+        changed = self._metrics.upsert(moments(predictions, _METRIC_KEYS), batch_id)
+        days = changed.selectExpr("sent_day AS changed_day").distinct()
+        self._publish(self.result().join(days, F.expr("sent_day <=> changed_day"), "left_semi"))
+
+    def _publish(self, metrics: DataFrame) -> None:
+        table = f"{self.folder}/daily_metrics"
+        with filesystem.scratch_folder(self.spark, self.folder) as scratch:
+            by_day = metrics.repartition("sent_day").write.option("maxRecordsPerFile", 0)
+            by_day.parquet(f"{scratch}/days", partitionBy="sent_day")
+
+            def replace(day: str) -> None:
+                [name] = filesystem.children(self.spark, f"{scratch}/days/{day}")
+                new = filesystem.detach_checksum(self.spark, f"{scratch}/days/{day}/{name}")
+                filesystem.move(self.spark, new, f"{table}/{day}/day.parquet", replace_file=True)
+
+            with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+                list(pool.map(replace, filesystem.children(self.spark, f"{scratch}/days")))
 
     def result(self) -> DataFrame:
         return measures(self._metrics.read(), ["model_id", "sent_day"], "regression")

@@ -36,8 +36,8 @@ class RunningTotals:
         self._merge = merge
         self._snapshot_every = snapshot_every
 
-    def upsert(self, increments: DataFrame, batch_id: int) -> None:
-        """Merge one row per key into the totals; repeating a finished batch changes nothing."""
+    def upsert(self, increments: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one row per key and return the rows written; repeating a batch changes nothing."""
         earlier = self._newest([n for n in self._batches() if n < batch_id])
         parts = increments.withColumn("_new", F.lit(True)).unionByName(
             earlier.withColumn("_new", F.lit(False))
@@ -50,6 +50,7 @@ class RunningTotals:
             self._merge(parts.drop("_new"), self._keys).write.parquet(f"{scratch}/totals")
             if not filesystem.exists(self._spark, target):
                 filesystem.move(self._spark, f"{scratch}/totals", target)
+        return self._spark.read.schema(self._schema).parquet(target)
 
     def read(self) -> DataFrame:
         return self._newest(self._batches())

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from halfspace import settings
 from halfspace.jobs import exchange
 from halfspace.models import Models
+from halfspace.operators import audit, scoring
 from halfspace.operators.catalog import differing_models
 from halfspace.operators.scoring import Scorer, with_predictions, with_probabilities
 from halfspace.queries.inputs import stored_models
 from halfspace.queries.model_files import save_model_files
 from halfspace.solvers import SOLVERS
 from halfspace.sources.model_store import ModelStore
-from halfspace.sources.model_text import parse_files
+from halfspace.sources.model_text import format_models, parse_files
 from halfspace.sources.tables import load_table, local_table
 from halfspace.sources.text_files import read_text_files
 from tests.brute_force import read_rows
+from tests.comparison import assert_same_rows
 
 
 def models_of(spark, weights: dict[str, list[tuple]], labels=(1, -1), width=3, bias=-1.0) -> Models:
@@ -100,3 +102,22 @@ def test_hashed_codes_below_one_are_scored_apart_from_the_bias(spark, broadcast_
         scored = Scorer(model).score_all(rows)
         assert Scorer(model.where("false")).score_all(rows).isEmpty()
     assert [row.z for row in scored.orderBy("n").collect()] == [[213], [200]]
+
+
+def test_imported_models_are_served_and_audited_from_the_store(spark, odd_tables, tmp_path):
+    given, store = stored_models(spark, odd_tables), ModelStore(spark, str(tmp_path))
+    store.save(given.keyed_by("model_name"))
+    exchange.import_files(format_models(store.load()), store)
+    stored = store.load().keyed_by("model_id")
+    requests, examples = (load_table(spark, odd_tables, n) for n in ("score_requests", "examples"))
+    served = (Scorer(models).score(requests) for models in (stored, given))
+    assert_same_rows(*(scored.select("request_id", "z") for scored in served))
+    assert_same_rows(audit.objectives(examples, stored), audit.objectives(examples, given))
+
+
+def test_any_number_of_models_scores_every_row(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MOST_LISTED_MODELS", 2)
+    models = models_of(spark, {name: [(0, 1, float(n))] for n, name in enumerate("abc")})
+    rows = spark.sql("SELECT array(named_struct('idx', 1, 'val', 3D)) AS features")
+    scored = Scorer(models).score_all(rows).select("model_name", "z")
+    assert sorted(scored.collect()) == [("a", [0.0]), ("b", [3.0]), ("c", [6.0])]

@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from halfspace.queries.streams import STREAM_INGEST_LINES_SQL
+from halfspace.queries.inputs import stored_models
+from halfspace.queries.streams import STREAM_DAILY_METRICS_SQL, STREAM_INGEST_LINES_SQL
 from halfspace.sources.tables import load_table, local_table
 from halfspace.streaming.base import read_arrivals
 from halfspace.streaming.lines import LineIngest
+from halfspace.streaming.replay import backfill
+from halfspace.streaming.requests import DailyMetrics
 from halfspace.streaming.totals import RunningTotals
 from tests.comparison import assert_same_rows, run_sql
 
@@ -52,6 +55,27 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, odd_tables, tmp_path):
     assert_same_rows(good.select(key).union(bad.select(key)), lines.select(key).distinct())
 
 
+class FailsBeforePublishing(DailyMetrics):
+    def _publish(self, metrics):
+        raise RuntimeError("stopped before the metrics")
+
+
+def test_daily_table_holds_one_current_row_per_key_after_a_crash(spark, odd_tables, tmp_path):
+    requests = load_table(spark, odd_tables, "score_requests")
+    setup = spark, str(tmp_path / "job"), stored_models(spark, odd_tables)
+    inbox = str(tmp_path / "score_requests.parquet")
+    requests.where("request_id % 2 = 0").write.parquet(inbox)
+    backfill(str(tmp_path), "score_requests", DailyMetrics(*setup))
+    requests.write.parquet(inbox, mode="append")
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        backfill(str(tmp_path), "score_requests", FailsBeforePublishing(*setup))
+    backfill(str(tmp_path), "score_requests", DailyMetrics(*setup))
+
+    expected = run_sql(STREAM_DAILY_METRICS_SQL, odd_tables)
+    stored = spark.read.parquet(str(tmp_path / "job" / "daily_metrics"))
+    assert_same_rows(stored.select(expected.column_names), expected)
+
+
 def test_totals_write_only_changed_keys_between_snapshots(spark, tmp_path):
     def add(parts, keys):
         return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
