@@ -3,7 +3,7 @@
 Candidate pairs never become rows. Buckets that overlap are sent to one hub, each document travels
 there once, and the task returns only a spanning forest of what it confirmed. A hub too large for
 one task is first linked within random blocks, which joins a group of copies of any size in linear
-work. Whatever is still apart after that is compared block by block, so no link is lost.
+work. Whatever is still apart after that is compared block by block, so no candidate is lost.
 """
 
 from __future__ import annotations
