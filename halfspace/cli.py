@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from halfspace.jobs import exchange, grid, predict, solve, split, train
+from halfspace.jobs import exchange, grid, predict, queue, refit, sessions, solve, split, train
 from halfspace.options import OptionError, TrainOptions
 from halfspace.session import build_session
 from halfspace.sources.model_store import ModelStore
@@ -93,6 +93,10 @@ def _build_parser() -> argparse.ArgumentParser:
     command("load-grid", _load_grid, "input", "output")
     command("import-models", _import_models, "input", "store")
     command("export-models", _export_models, "store", "output")
+    command("refit", _refit, "store", "examples")
+    command("queue-dual", _queue_dual, "requests", "examples", "store", "output")
+    stepping = command("queue-newton", _queue_newton, "requests", "examples", "progress", "store")
+    stepping.add_argument("--max-updates", type=int, default=sessions.MOST_STEPS)
     return parser
 
 
@@ -152,3 +156,20 @@ def _import_models(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_models(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the models of a store as model files."""
     exchange.export_files(ModelStore(spark, args.store).load(), args.output)
+
+
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain the models of a store on a Parquet table of examples."""
+    refit.refit_store(ModelStore(spark, args.store), spark.read.parquet(args.examples))
+
+
+def _queue_dual(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Solve the queued dual trainings, store their models and write their multipliers."""
+    tables = map(spark.read.parquet, (args.requests, args.examples))
+    queue.solve_dual_requests(*tables, args.store).write.parquet(args.output)
+
+
+def _queue_newton(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or continue the queued trainings by trust-region Newton steps."""
+    tables = map(spark.read.parquet, (args.requests, args.examples))
+    sessions.run_session(*tables, args.progress, args.store, args.max_updates)

@@ -16,11 +16,16 @@ from halfspace.sources.text_files import write_text_files
 def import_files(lines: DataFrame, store: ModelStore) -> Models:
     """Add each sound file to the store, or let it replace the model of its name, in one save.
 
-    The other files are listed in that save's table ``quarantine``. Importing the same files again
-    leaves the same models. Returns the imported ones.
+    A replaced model keeps its ``model_id`` and ``task``. The other files are listed in that save's
+    table ``quarantine``. Importing the same files again leaves the same models. Returns the
+    imported ones.
     """
     files = parse_files(lines)
-    return store.save(files.models, quarantine=files.quarantine)
+    headers = files.models.headers
+    if store.versions():
+        known = store.load().headers.select("model_name", "model_id", "task")
+        headers = headers.join(known, "model_name", "left")
+    return store.save(Models(headers, files.models.weights), quarantine=files.quarantine)
 
 
 def export_files(models: Models, output_path: str) -> DataFrame:

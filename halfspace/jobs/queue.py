@@ -15,9 +15,11 @@ from halfspace.operators.instances import labelled
 from halfspace.operators.splits import assign_folds
 from halfspace.options import OptionError, TrainOptions
 from halfspace.plans.workspace import new_folder
+from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import Route, arrow_schema, arrow_table, local_table, write_routed
 from halfspace.training.fit import Fitted, fit_many
 from halfspace.training.minimize import VECTORS_PER_PASS
+from halfspace.training.multipliers import DUAL_SOLVERS, solve_duals
 from halfspace.training.problem import StopRule
 from halfspace.training.runs import Run
 from halfspace.training.validation import predict_out_of_fold
@@ -26,14 +28,17 @@ _CHECKED = """run_id BIGINT, verdict STRING, solver INT, cost_c DOUBLE, tube_p D
               eps DOUBLE, folds INT, weight_labels ARRAY<INT>, weight_factors ARRAY<DOUBLE>"""
 _SUMMARY = """run_id BIGINT, solver INT, eps DOUBLE, n_rows BIGINT, start_objective DOUBLE,
               objective DOUBLE"""
+_MULTIPLIERS = """run_id BIGINT, row_id BIGINT, multiplier DOUBLE, dual_value DOUBLE,
+                  n_support BIGINT"""
 _QUALITY = f"run_id BIGINT, folds INT, {QUALITY_SCHEMA}"
 _BAD_FACTOR = "exists(weight_factors, factor -> factor <= 0)"
 _REFUSAL = f"""CASE WHEN verdict != 'ok' THEN verdict
                     WHEN folds IS NOT NULL THEN 'cross-validation stores no model'
                     WHEN {_BAD_FACTOR} THEN 'class factor <= 0' END"""
+_OPTIONS = "to_json(struct(solver, cost_c, tube_p, bias, eps, weight_labels, weight_factors))"
 
 # The label that a request learns, by whether its solver is for regression.
-_LABELS = {False: "binary_label", True: "response"}
+LABELS = {False: "binary_label", True: "response"}
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -48,6 +53,20 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.select("run_id", "option_text").mapInArrow(check, _CHECKED)
 
 
+def accept_requests(requests: DataFrame, work_path: str | None = None) -> DataFrame:
+    """The requests that can give a model, with their ``solver`` and ``options`` in a normal form.
+
+    The others are listed in ``<work_path>/refused`` with their error.
+    """
+    checked = requests.join(check_requests(requests), "run_id")
+    checked = checked.withColumns({"error": F.expr(_REFUSAL), "options": F.expr(_OPTIONS)})
+    routes = [
+        Route("accepted", "error IS NULL", ["run_id", "option_text", "solver", "options"]),
+        Route("refused", "error IS NOT NULL", ["run_id", "option_text", "error"]),
+    ]
+    return write_routed(checked, routes, work_path or new_folder(requests.sparkSession, "queue"))[0]
+
+
 def run_requests(
     requests: DataFrame, examples: DataFrame, output_path: str, work_path: str | None = None
 ) -> DataFrame:
@@ -58,26 +77,32 @@ def run_requests(
     over zero weights. Refused requests are listed in ``<work_path>/refused`` with their error.
     """
     spark = requests.sparkSession
-    checked = requests.join(check_requests(requests), "run_id")
-    checked = checked.withColumn("error", F.expr(_REFUSAL))
-    routes = [
-        Route("accepted", "error IS NULL", ["run_id", "option_text"]),
-        Route("refused", "error IS NOT NULL", ["run_id", "option_text", "error"]),
-    ]
-    work_path = work_path or new_folder(spark, "queue")
-    accepted, _ = write_routed(checked, routes, work_path)
-
-    pending = (_as_run(*row) for row in accepted.toLocalIterator())
     summary = local_table(spark, [], _SUMMARY)
-    while runs := list(islice(pending, VECTORS_PER_PASS)):
-        for regression, label in _LABELS.items():
-            if alike := [run for run in runs if run.options.regression == regression]:
-                fitted = fit_many(labelled(examples, label), alike)
-                fitted.save(output_path)
-                summary = summary.union(local_table(spark, _summarize(alike, fitted), _SUMMARY))
+    for label, runs in _in_waves(accept_requests(requests, work_path)):
+        fitted = fit_many(labelled(examples, label), runs)
+        fitted.save(output_path)
+        summary = summary.union(local_table(spark, _summarize(runs, fitted), _SUMMARY))
     return summary
 
 
+def solve_dual_requests(requests: DataFrame, examples: DataFrame, output_path: str) -> DataFrame:
+    """Each labelled example's ``multiplier`` in each acceptable request for a dual solver.
+
+    A run's ``dual_value`` and ``n_support``, and the model that is stored under its ``run_id``,
+    all come from these multipliers.
+    """
+    spark = requests.sparkSession
+    store, result = ModelStore(spark, output_path), local_table(spark, [], _MULTIPLIERS)
+    accepted = accept_requests(requests).where(F.col("solver").isin(*DUAL_SOLVERS))
+    for label, runs in _in_waves(accepted):
+        solved = solve_duals(labelled(examples, label, keep=["row_id"]), ["row_id"], runs)
+        store.save(solved.model, report=solved.report)
+        one_row_per_run = F.broadcast(store.latest_table("report"))
+        rows = solved.multipliers.join(one_row_per_run, "model_name")
+        result = result.union(rows.selectExpr("CAST(model_name AS BIGINT)", *result.columns[1:]))
+    return result
+
+
 def validate_requests(requests: DataFrame, examples: DataFrame) -> DataFrame:
     """Cross-validate the acceptable requests that have the flag ``-v``; one row of quality each.
 
@@ -93,7 +118,7 @@ def validate_requests(requests: DataFrame, examples: DataFrame) -> DataFrame:
         for run_id, options in wave:
             alike[options.regression, options.folds][run_id] = options
         for (regression, folds), runs in alike.items():
-            instances = labelled(examples, _LABELS[regression], keep=["row_id"])
+            instances = labelled(examples, LABELS[regression], keep=["row_id"])
             folded, n_folds = assign_folds(instances, ["row_id"], folds)
             predictions = predict_out_of_fold(folded, n_folds, list(runs.values()), (1, -1))
             quality = measures(moments(predictions, ["candidate"]), ["candidate"], str(regression))
@@ -120,6 +145,15 @@ def _describe(text: str | None) -> tuple:
     )
 
 
+def _in_waves(accepted: DataFrame) -> Iterator[tuple[str, list[Run]]]:
+    """Lists of runs that can share their passes, each with the label that they learn."""
+    pending = (_as_run(row.run_id, row.option_text) for row in accepted.toLocalIterator())
+    while runs := list(islice(pending, VECTORS_PER_PASS)):
+        for regression, label in LABELS.items():
+            if alike := [run for run in runs if run.options.regression == regression]:
+                yield label, alike
+
+
 def _as_run(run_id: int, text: str | None) -> Run:
     options = TrainOptions.parse(text)
     return Run(options, str(run_id), classes=(1, -1), stop=StopRule(remaining_share=options.eps))

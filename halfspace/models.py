@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,11 @@ class Models:
         """The models whose header meets the condition."""
         return Models(self.headers.where(condition), self.weights, self.key)
 
+    def named(self, keys: Sequence[str | int]) -> Models:
+        """The models with these keys, and only their weights."""
+        chosen = F.col(self.key).isin(list(keys))
+        return Models(self.headers.where(chosen), self.weights.where(chosen), self.key)
+
     def keyed_by(self, column: str) -> Models:
         """The same models, identified by another unique header column."""
         weights = self.weights_with(column).select(column, "class_pos", "idx", "w")

@@ -48,6 +48,10 @@ def examples_with(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return labelled(load_table(spark, folder, "examples"), label, keep=["row_id", "origin"])
 
 
+def queue_and_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, folder, "train_requests"), load_table(spark, folder, "examples")
+
+
 def stored_models(spark: SparkSession, folder: str) -> Models:
     headers, weights = (load_table(spark, folder, name) for name in ("models", "model_weights"))
     return Models(headers, weights, "model_id")

@@ -17,7 +17,7 @@ from halfspace.operators.evaluation import overall_quality
 from halfspace.operators.scoring import Scorer, with_predictions
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import materialize, new_folder
-from halfspace.queries.inputs import SIGNS, example_files, examples_with
+from halfspace.queries.inputs import SIGNS, example_files, examples_with, queue_and_examples
 from halfspace.queries.preparation import CLASS_WEIGHTING
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import load_table, table_path, write_table
@@ -239,16 +239,12 @@ def check_train_options(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_train_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store a model for every acceptable option string of the queue."""
-    return queue.run_requests(*_queue_and_examples(spark, sf_dir), new_folder(spark, "models"))
+    return queue.run_requests(*queue_and_examples(spark, sf_dir), new_folder(spark, "models"))
 
 
 def cross_validate_train_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The out-of-fold quality of every option string of the queue that asks for folds."""
-    return queue.validate_requests(*_queue_and_examples(spark, sf_dir))
-
-
-def _queue_and_examples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, folder, "train_requests"), load_table(spark, folder, "examples")
+    return queue.validate_requests(*queue_and_examples(spark, sf_dir))
 
 
 def _wide_instances(spark: SparkSession, folder: str) -> DataFrame:

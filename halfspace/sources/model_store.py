@@ -49,11 +49,9 @@ class ModelStore:
 
     def save(self, models: Models, **extra_tables: DataFrame) -> Models:
         """Add or replace models, together with any tables about them; returns them as stored."""
-        headers = models.headers
-        if "task" not in headers.columns:
-            headers = headers.withColumn("task", F.expr(_TASK))
+        headers = self._conform(models.headers, models.key, _HEADER_TYPES)
         tables = {
-            "headers": self._conform(headers, models.key, _HEADER_TYPES),
+            "headers": headers.withColumn("task", F.expr(f"coalesce(task, {_TASK})")),
             "weights": self._conform(models.weights, models.key, _WEIGHT_TYPES),
             **extra_tables,
         }
@@ -91,6 +89,11 @@ class ModelStore:
         """One table of the most recent save."""
         return self._spark.read.parquet(f"{self.folder}/version={self.versions()[-1]}/{name}")
 
+    def history(self, name: str) -> DataFrame:
+        """The rows that all saves together have put in one of their tables."""
+        paths = (f"{self.folder}/version={version}/{name}" for version in self.versions())
+        return self._spark.read.parquet(*paths)
+
     def _conform(self, table: DataFrame, key: str, types: Mapping[str, str]) -> DataFrame:
         return table.selectExpr(
             f"CAST({key} AS STRING) AS {self._key}",

@@ -115,7 +115,7 @@ class Block(NamedTuple):
     def measure(self, request: Request, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``Totals`` and the requested vectors, for a probe with one column per key."""
         problem, width = request.problem, request.problem.n_vectors
-        gain = np.ones(len(self.keys))
+        gain = (self.keys <= problem.max_features).astype(float)
         if self.constant:
             gain[-1] = problem.bias
         costs = np.full(len(self.labels), float(problem.cost))
@@ -125,10 +125,14 @@ class Block(NamedTuple):
 
         matters = request.kind == "start" or problem.loss in KINKED or problem.damping
         excess = self._excess_norms(problem.row_scale) if matters else 1.0
-        costs /= excess**problem.damping
+        if problem.rounding:
+            # A wider rounding lowers the curvature as a lower cost would, and keeps the full slope.
+            smoothing = problem.rounding * excess**problem.damping
+        else:
+            smoothing = request.smoothing * excess**_SMOOTHING_POWER
+            costs /= excess**problem.damping
 
         z = self._row_sums(probe * gain)
-        smoothing = request.smoothing * excess**_SMOOTHING_POWER
         terms = loss_terms(problem, z[:width], self.labels, smoothing)
         totals = [np.sum(term * costs) for term in (terms.smoothed, terms.exact, terms.dual, 1)]
         totals.append(np.count_nonzero(terms.slope.any(axis=0) * costs))

@@ -62,6 +62,10 @@ class Part(NamedTuple):
     bias_idx: int | None
     search: Search
 
+    @property
+    def max_features(self) -> int:
+        return self.search.problem.max_features
+
     def report_row(self) -> tuple:
         return *self[:3], *(getattr(self.search.outcome, name) for name in _REPORTED)
 
@@ -71,6 +75,7 @@ class Progress(NamedTuple):
 
     weights: DataFrame
     report: DataFrame
+    """Newton steps go on with the trust region in its column ``next_radius``, if it has one."""
 
 
 class Fitted:
@@ -83,6 +88,7 @@ class Fitted:
         has_constant = any(blueprint.header.bias >= 0 for blueprint in blueprints)
         idx = f"IF(key = {BIAS_KEY}, bias_idx, key)" if has_constant else "key"
         placed = weights.join(_layout(self._spark, parts), ["problem", "vector"])
+        placed = placed.where(f"key <= max_features OR key = {BIAS_KEY}")
         self.models = Models(
             local_table(self._spark, (blueprint.header for blueprint in blueprints), HEADER_SCHEMA),
             placed.selectExpr("model_name", "class_pos", f"{idx} AS idx", "w").dropna(subset="idx"),
@@ -95,6 +101,9 @@ class Fitted:
     def outcomes_of(self, model_name: str) -> list[Outcome]:
         return [part.search.outcome for part in self._parts if part.model_name == model_name]
 
+    def has_converged(self, model_name: str) -> bool:
+        return all(outcome.status == "converged" for outcome in self.outcomes_of(model_name))
+
     def report(self) -> DataFrame:
         """One row per minimization: how it ended, its objectives, support vectors and non-zeros."""
         return local_table(self._spark, map(Part.report_row, self._parts), REPORT_SCHEMA)
@@ -226,11 +235,12 @@ def _count_strata(
 def _layout(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     """Which vector of which model each vector of each problem is."""
     rows = (
-        (n, vector, part.model_name, part.class_pos + vector, part.bias_idx)
+        (n, vector, part.model_name, part.class_pos + vector, part.bias_idx, part.max_features)
         for n, part in enumerate(parts)
         for vector in range(part.search.problem.n_vectors)
     )
-    schema = "problem BIGINT, vector BIGINT, model_name STRING, class_pos INT, bias_idx BIGINT"
+    schema = """problem BIGINT, vector BIGINT, model_name STRING, class_pos INT, bias_idx BIGINT,
+                max_features BIGINT"""
     return F.broadcast(local_table(spark, rows, schema))
 
 
@@ -243,6 +253,7 @@ def _restore(parts: Sequence[Part], progress: Progress) -> DataFrame:
         outcome, row = part.search.outcome, saved[part[:2]]
         outcome.start_objective = row.start_objective
         outcome.start_gradient_norm = row.start_gradient_norm
+        outcome.next_radius = row.asDict().get("next_radius")
     layout = _layout(progress.weights.sparkSession, parts)
     return progress.weights.join(layout, ["model_name", "class_pos"]).selectExpr(
         "problem", "vector", f"IF(idx = bias_idx, {BIAS_KEY}, idx) AS key", "w"

@@ -45,10 +45,13 @@ def loss_terms(problem: Problem, z: np.ndarray, labels: np.ndarray, smoothing: f
         side = np.where(labels >= z, 1.0, -1.0)
         target = side * labels - problem.tube
     shortfall = np.maximum(target - side * z, 0.0)
-    if problem.loss in KINKED:
+    if problem.loss in KINKED or problem.rounding:
         pull = np.minimum(shortfall / smoothing, 1.0)
         smoothed = pull * (shortfall - 0.5 * smoothing * pull)
         curvature = ((pull > 0) & (pull < 1)) / smoothing
+        if problem.rounding:
+            dual = pull * (target - 0.5 * smoothing * pull)
+            return Terms(smoothed, smoothed, dual, -side * pull, curvature)
         return Terms(smoothed, shortfall, pull * target, -side * pull, curvature)
     squared = shortfall * shortfall
     dual = 2 * shortfall * target - squared

@@ -1,4 +1,4 @@
-"""The dual solution of the two-class squared-hinge problem: one multiplier per instance."""
+"""Dual solutions of support vector problems: one multiplier per instance."""
 
 from __future__ import annotations
 
@@ -10,21 +10,38 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.functions.vectors import with_bias
 from halfspace.models import Models
 from halfspace.operators.scoring import Scorer
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import materialize
-from halfspace.training.fit import Progress, fit_many
+from halfspace.solvers import SOLVERS
+from halfspace.sources.tables import local_table
+from halfspace.training.fit import Fitted, Progress, fit_many
+from halfspace.training.losses import KINKED
 from halfspace.training.newton import TrustRegionNewton
 from halfspace.training.problem import StopRule
 from halfspace.training.runs import Run
 
+DUAL_SOLVERS = (1, 3, 12, 13)
+
+_LENGTH = "sqrt(aggregate(features.val, 0D, (total, v) -> total + v * v))"
+_ROUNDING_SHARE = 0.8
+_CHEAP_STEPS = 100
+
+
+class RowSizes(NamedTuple):
+    """The largest, the mean and the geometric mean of the instances' lengths."""
+
+    longest: float
+    mean: float
+    typical: float
+
 
 class DualSolution(NamedTuple):
     multipliers: DataFrame
-    """The instance keys, ``alpha`` and ``is_support``."""
     model: Models
-    """The weights ``sum(alpha * label * x)``."""
+    """The sum of the instances, weighted by their multipliers."""
     report: DataFrame
 
 
@@ -35,7 +52,7 @@ def stiffening(run: Run, spread: float) -> list[Run]:
     at first, it is met from the violated side, where Newton steps can see it.
     """
     n_eased = int(math.log(max(spread / 8, 1), 3))
-    eased = (run._replace(damping=2 * n / n_eased, max_steps=30) for n in range(n_eased, 0, -1))
+    eased = (run._replace(damping=2 * n / n_eased, max_steps=100) for n in range(n_eased, 0, -1))
     return [*eased, run._replace(max_steps=sys.maxsize)]
 
 
@@ -46,18 +63,15 @@ def solve_dual(
 
     Weights w with primal gradient g give ``alpha = 2 C max(0, 1 - label * w . x)``. No projected
     gradient at that point exceeds ``|g| * |x|`` in magnitude, so training until g is short enough
-    solves the dual without carrying a multiplier per row from pass to pass.
+    solves the dual without carrying a multiplier per row from pass to pass. The multipliers come as
+    the instance keys, ``alpha`` and ``is_support``.
     """
-    length = "sqrt(aggregate(features.val, 0D, (total, v) -> total + v * v))"
-    [(longest, typical)] = instances.selectExpr(f"max({length})", f"exp(avg(ln({length})))").take(1)
+    sizes = f"max({_LENGTH})", f"exp(avg(ln({_LENGTH})))"
+    [(longest, typical)] = instances.selectExpr(*sizes).take(1)
     stop = StopRule(gradient_norm=eps / 2 / (longest or 1.0))
     run = Run(TrainOptions(solver=1, cost_c=cost_c, eps=eps), classes=(1, -1), stop=stop)
-    progress = None
-    for stage in stiffening(run, longest / typical if longest else 1.0):
-        fitted = fit_many(instances, [stage], method=TrustRegionNewton, resume=progress)
-        progress = Progress(fitted.models.weights, fitted.report())
-    if any(outcome.status != "converged" for outcome in fitted.outcomes):
-        raise ArithmeticError(f"double precision cannot solve this dual to within {eps}")
+    stages = stiffening(run, longest / typical if longest else 1.0)
+    fitted = _fit_in_stages(instances, [[stage] for stage in stages])
 
     scored = Scorer(fitted.models).score_all(instances)
     alpha = F.expr(f"2 * {cost_c}D * greatest(1 - label * z[0], 0D) AS alpha")
@@ -78,3 +92,86 @@ def solve_dual(
         Models(fitted.models.headers, weights),
         report,
     )
+
+
+def dual_stages(run: Run, rows: RowSizes, mean_violation: float) -> list[Run]:
+    """Smooth primal runs, the last of which gives multipliers within the run's ``eps``.
+
+    An instance's violation is the fastest that a feasible change of its multiplier raises the dual
+    objective. Read off at weights with gradient g, the multipliers have violations of at most
+    ``|g| * |x|``, plus the width over which a kink was rounded. For a classifier each may be
+    ``eps``; for regression their mean may be ``eps`` times the ``mean_violation`` at zero.
+    """
+    options = run.options
+    allowed = options.eps * (mean_violation or 1.0)
+    rounding = _ROUNDING_SHARE * allowed if SOLVERS[options.solver].loss in KINKED else 0.0
+    length = (rows.mean if options.regression else rows.longest) + max(options.bias, 0.0)
+    stop = StopRule(gradient_norm=0.99 * (allowed - rounding) / (length or 1.0))
+    return stiffening(run._replace(stop=stop, rounding=rounding), rows.longest / rows.typical)
+
+
+def solve_duals(instances: DataFrame, keys: Sequence[str], runs: Sequence[Run]) -> DualSolution:
+    """Solve the duals of several classifiers of labels 1 and -1, or of several regressions.
+
+    Gives each instance's signed ``multiplier`` per ``model_name``, the models
+    ``sum(multiplier * x)``, and a report of their ``dual_value`` and ``n_support``.
+    """
+    regression = runs[0].options.regression
+    sizes = f"max({_LENGTH})", f"avg({_LENGTH})", f"exp(avg(ln({_LENGTH})))"
+    tubes = [run.options.tube_p if regression else 0.0 for run in runs]
+    at_zero = (f"avg(greatest(abs(label) - {tube}D, 0D))" for tube in tubes)
+    [(longest, mean, typical, *violations)] = instances.selectExpr(*sizes, *at_zero).take(1)
+    rows = RowSizes(longest or 0.0, mean or 0.0, typical or 1.0)
+    plans = [dual_stages(run, rows, violation) for run, violation in zip(runs, violations)]
+    primal = _fit_in_stages(instances, list(zip(*plans))).models
+
+    constants = (
+        (run.name, tube, plan[-1].rounding, *map(run.options.class_cost, (1, -1)))
+        for run, tube, plan in zip(runs, tubes, plans)
+    )
+    schema = "model_name STRING, tube DOUBLE, rounding DOUBLE, cost_up DOUBLE, cost_down DOUBLE"
+    one_row_per_run = F.broadcast(local_table(instances.sparkSession, constants, schema))
+    scored = Scorer(primal).score_all(instances).join(one_row_per_run, "model_name")
+    weighted = materialize(_with_multipliers(scored, keys, regression))
+    weights = materialize(
+        weighted.selectExpr("model_name", "multiplier", "inline(features)")
+        .groupBy("model_name", F.lit(0).alias("class_pos"), "idx")
+        .agg(F.expr("sum(multiplier * val) AS w"))
+    )
+    report = (
+        weighted.selectExpr("model_name", "term", "multiplier != 0 AS is_support")
+        .union(weights.selectExpr("model_name", "-w * w / 2", "false"))
+        .groupBy("model_name")
+        .agg(F.expr("sum(term) AS dual_value"), F.expr("count_if(is_support) AS n_support"))
+    )
+    multipliers = weighted.select("model_name", *keys, "multiplier")
+    return DualSolution(multipliers, Models(primal.headers, weights), report)
+
+
+def _fit_in_stages(instances: DataFrame, stages: Sequence[Sequence[Run]]) -> Fitted:
+    """Quasi-Newton steps are cheaper and mostly suffice; Newton steps finish the stiff problems."""
+    fitted = fit_many(instances, [run._replace(max_steps=_CHEAP_STEPS) for run in stages[0]])
+    if len(stages) == 1 and all(outcome.status == "converged" for outcome in fitted.outcomes):
+        return fitted
+    for runs in stages:
+        progress = Progress(fitted.models.weights, fitted.report())
+        fitted = fit_many(instances, runs, method=TrustRegionNewton, resume=progress)
+    if unsolved := [run.name for run in runs if not fitted.has_converged(run.name)]:
+        raise ArithmeticError(f"double precision cannot solve the dual of {unsolved} to within eps")
+    return fitted
+
+
+def _with_multipliers(scored: DataFrame, keys: Sequence[str], regression: bool) -> DataFrame:
+    """The loss's slopes, their terms of the dual objective, and the support vectors."""
+    side = "signum(label - z[0])" if regression else "label"
+    cost = "cost_c" if regression else "IF(label > 0, cost_up, cost_down)"
+    shortfall = f"greatest({side} * (label - z[0]) - tube, 0D)"
+    pull = f"IF(rounding > 0, least(try_divide({shortfall}, rounding), 1D), 2 * {shortfall})"
+    ridge = f"IF(rounding > 0, 0D, multiplier * multiplier / (4 * {cost}))"
+    return scored.withColumn("multiplier", F.expr(f"{side} * {cost} * {pull} + 0D")).selectExpr(
+        "model_name",
+        *keys,
+        "multiplier",
+        f"label * multiplier - tube * abs(multiplier) - {ridge} AS term",
+        f"IF(multiplier != 0, {with_bias('features', 'nr_feature', 'bias')}, NULL) AS features",
+    )

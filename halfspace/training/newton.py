@@ -107,9 +107,10 @@ class TrustRegionNewton(Search):
         self.outcome.dual_objective = max(self.outcome.dual_objective, bound)
         if self.move.request.kind == "start":
             self._accept(*trial, moved=False)
-            self._radius = self.outcome.gradient_norm
+            self._radius = self.outcome.next_radius or self.outcome.gradient_norm
         else:
             self._assess(*trial, slope)
+        self.outcome.next_radius = self._radius
         self._inner_steps, self._predicted_drop = 0, 0.0
         self.move = _Move(Request(self.problem, "product"), advance=self.best == "trial")
 

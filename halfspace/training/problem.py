@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 NO_FOLD = -1
+ALL_FEATURES = 2**63 - 1
 
 
 class Step(NamedTuple):
@@ -40,6 +41,8 @@ class Outcome:
     """A proven lower bound on the minimum."""
     n_support: int = 0
     n_nonzero: int = 0
+    next_radius: float | None = None
+    """The trust region of the next step, for methods that have one."""
     log: list[Step] = field(default_factory=list)
 
     @property
@@ -96,6 +99,10 @@ class Problem(NamedTuple):
     """The typical length of a row, if much longer ones get special care."""
     damping: float = 0.0
     """Divides the cost of those rows by this power of their excess length."""
+    max_features: int = ALL_FEATURES
+    """Features with a higher index are ignored."""
+    rounding: float = 0.0
+    """Width of the quadratic part of the loss ``huber``, which is linear beyond it."""
 
     @property
     def n_vectors(self) -> int:

@@ -11,7 +11,7 @@ from halfspace.operators.classes import binary_problems
 from halfspace.options import TrainOptions
 from halfspace.solvers import SOLVERS
 from halfspace.training.losses import KINKED
-from halfspace.training.problem import NO_FOLD, Problem, StopRule
+from halfspace.training.problem import ALL_FEATURES, NO_FOLD, Problem, StopRule
 
 HEADER_SCHEMA = """model_name STRING, solver INT, nr_class INT, class_labels ARRAY<INT>,
                    nr_feature BIGINT, bias DOUBLE, cost_c DOUBLE, tube_p DOUBLE"""
@@ -34,6 +34,9 @@ class Run(NamedTuple):
     min_features: int = 0
     damping: float = 0.0
     """Eases the problem for a warm start; see ``Problem``."""
+    max_features: int = ALL_FEATURES
+    rounding: float = 0.0
+    """Rounds the loss's kink over this width for good, instead of less and less."""
 
 
 class Stratum(NamedTuple):
@@ -89,7 +92,7 @@ def draw_up(run: Run, strata: Sequence[Stratum]) -> Blueprint:
         solver.code,
         2 if solver.regression else len(classes),
         classes,
-        max([run.min_features, *(stratum.max_idx for stratum in strata)]),
+        min(max([run.min_features, *(stratum.max_idx for stratum in strata)]), run.max_features),
         options.bias,
         options.cost_c,
         options.tube_p,
@@ -104,8 +107,9 @@ def draw_up(run: Run, strata: Sequence[Stratum]) -> Blueprint:
         if n_measured := sum(stratum.n_measured for stratum in used):
             row_scale = math.exp(sum(stratum.log_norms for stratum in used) / n_measured)
             shared.update(row_scale=row_scale, damping=run.damping)
-        bias = max(options.bias, 0.0)
-        return Problem(solver.loss, run.stop or stop, solver.l1, bias=bias, **shared, **specifics)
+        shared.update(max_features=run.max_features, rounding=run.rounding)
+        loss, bias = "huber" if run.rounding else solver.loss, max(options.bias, 0.0)
+        return Problem(loss, run.stop or stop, solver.l1, bias=bias, **shared, **specifics)
 
     if not n_rows:
         problems = []

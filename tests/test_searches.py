@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from halfspace.options import TrainOptions
 from halfspace.training.blocks import Block
-from halfspace.training.multipliers import stiffening
+from halfspace.training.multipliers import RowSizes, dual_stages, stiffening
 from halfspace.training.newton import TrustRegionNewton
 from halfspace.training.problem import StopRule
 from halfspace.training.quasi_newton import QuasiNewton
@@ -127,6 +127,18 @@ def test_stiffening_solves_the_dual_on_unscaled_rows():
     assert np.ptp(np.where(alpha > 0, gradients, np.minimum(gradients, 0))) <= 0.1
 
 
+def test_a_rounded_hinge_gives_its_multipliers_on_unscaled_rows():
+    data, w, cost = unscaled_data("binary_label", -1.0), None, 0.25
+    norms = np.sqrt(np.bincount(data.rows, data.values**2))
+    sizes = RowSizes(norms.max(), norms.mean(), np.median(norms))
+    for stage in dual_stages(Run(TrainOptions(3, cost), classes=(1, -1)), sizes, 1.0):
+        outcome, w = search_on(data, stage._replace(max_steps=100), TrustRegionNewton, w)
+    alpha = cost * np.clip((1 - data.labels * data.times(w)) / stage.rounding, 0, 1)
+    rise = 1 - data.labels * data.times(data.back(alpha * data.labels))
+    assert outcome.status == "converged"
+    assert max(rise[alpha < cost].max(), -rise[alpha > 0].min()) <= 0.1
+
+
 @pytest.mark.parametrize("precision", [np.float16, np.float32, np.float64])
 def test_stored_blocks_lose_nothing(precision):
     random, n = np.random.default_rng(0), 70_000
