@@ -2,14 +2,17 @@
 
 The rows of each system are counted first. Systems within the task limit are shuffled once and
 solved side by side, each inside a task. Larger ones keep their matrix and their vectors as tables,
-and every step is a join and an aggregation over all of them.
+partitioned alike, and every step is one exchange of partial products for all of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,14 @@ from pyspark.sql import functions as F
 from halfspace import settings
 from halfspace.operators.linear_algebra import POSITION, sum_entries
 from halfspace.plans.joins import Salting, split_by_size
-from halfspace.plans.workspace import LoopState, materialize, new_folder
+from halfspace.plans.workspace import CachedLoopState, materialize, new_folder
+from halfspace.sources import filesystem
 from halfspace.sources.tables import local_table
 
 _VERDICT = "status STRING, n_steps INT, residual DOUBLE"
 _RESULT = f"system_id BIGINT, i BIGINT, solution DOUBLE, {_VERDICT}"
+_VECTORS = ("diagonal", "b", "x", "r", "direction")
+_STEPS_PER_WRITE = 8
 
 
 @dataclass(frozen=True)
@@ -45,6 +51,14 @@ class SolveOptions:
         return n_steps < self.max_steps and bends and rho > 0 and math.isfinite(rho + curvature)
 
 
+class _Decision(NamedTuple):
+    status: str | None
+    n_steps: int = 0
+    residual: float | None = None
+    alpha: float | None = None
+    beta: float | None = None
+
+
 def solve(entries: DataFrame, right_sides: DataFrame, options: SolveOptions) -> DataFrame:
     """Solve ``A x = b`` from zero, for ``entries`` of A and ``right_sides`` with the column ``b``.
 
@@ -62,9 +76,8 @@ def solve(entries: DataFrame, right_sides: DataFrame, options: SolveOptions) ->
         .groupBy("system_id")
         .applyInArrow(lambda system: _solve_in_task(system, options), _RESULT)
     )
-    return reduce(
-        DataFrame.union, (_solve_by_joins(wave, options) for _, wave in large), solved_in_tasks
-    )
+    waves = (_solve_by_joins(ids, wave, options) for ids, wave in large)
+    return reduce(DataFrame.union, waves, solved_in_tasks)
 
 
 def summarize(solutions: DataFrame) -> DataFrame:
@@ -133,40 +146,42 @@ def _iterate(
         return x, n_steps, np.linalg.norm(b - times(x))
 
 
-def _solve_by_joins(rows: DataFrame, options: SolveOptions) -> DataFrame:
-    """Solve one wave of large systems; only a few numbers per system and step leave the cluster."""
-    spark = rows.sparkSession
+def _solve_by_joins(ids: Sequence[int], rows: DataFrame, options: SolveOptions) -> DataFrame:
+    """Solve one wave of large systems; only a few numbers per system and step leave the cluster.
+
+    Meanwhile a system goes by its position in ``ids``, which also finds its factors in a step.
+    """
+    spark, results = rows.sparkSession, new_folder(rows.sparkSession, "solutions")
+    rows = rows.withColumn("system_id", F.col("group"))
     cells = materialize(sum_entries(rows.where("j IS NOT NULL")))
     state = materialize(_starting_state(cells, rows.where("j IS NULL")))
+
+    def write_ended(state: DataFrame, decisions: Mapping[int, _Decision]) -> None:
+        if ended := [(n, ids[n], *own[:3]) for n, own in decisions.items() if own.status]:
+            _finished(state, ended).write.parquet(results, mode="append")
+
     rejected = _rejected_systems(cells, state, options)
+    decisions = {n: _Decision("rejected" if n in rejected else None) for n in range(len(ids))}
+    write_ended(state, decisions)
+    state = state.where(~F.col("system_id").isin(list(rejected)))
     salting = Salting(cells, ["system_id", "j"])
-    # Partitioned and sorted once, so that a step shuffles only vectors.
-    matrix = (
-        salting.split(cells.where("v != 0"), ["i"])
-        .repartition(settings.shuffle_partitions(spark), *salting.join_keys)
-        .sortWithinPartitions(*salting.join_keys)
-        .persist()
-    )
-    results = new_folder(spark, "solutions")
-    decision_schema = f"system_id BIGINT, {_VERDICT}, alpha DOUBLE, beta DOUBLE"
-    try:
-        with LoopState(spark) as loop:
-            for n_steps in range(options.max_steps + 1):
-                state = loop.advance(_with_products(state, matrix, salting))
-                decisions = [
-                    (sums.system_id, *_decide(sums, n_steps, sums.system_id in rejected, options))
-                    for sums in _inner_products(state).collect()
-                ]
-                decided = local_table(spark, decisions, decision_schema)
-                state = state.join(F.broadcast(decided), "system_id")
-                n_ended = sum(status is not None for _, status, *_ in decisions)
-                if n_ended:
-                    _finished(state).write.parquet(results, mode="append")
-                if n_ended == len(decisions):
-                    break
-                state = _stepped(state)
-    finally:
-        matrix.unpersist()
+    with settings.overridden(spark, settings.FIXED_PLANS), ExitStack() as resources:
+        # Partitioned and sorted once, and by column as the products are by row.
+        matrix = (
+            salting.split(cells.where("v != 0"), ["i"])
+            .repartition(settings.shuffle_partitions(spark), *salting.join_keys)
+            .sortWithinPartitions(*salting.join_keys)
+        )
+        resources.callback(matrix.persist().unpersist)
+        loop, n_steps = resources.enter_context(CachedLoopState(spark, _STEPS_PER_WRITE)), 0
+        while any(decision.status is None for decision in decisions.values()):
+            state = loop.advance(_with_products(state, matrix, salting))
+            measured = _inner_products(state).collect()
+            decisions = {sums.system_id: _decide(sums, n_steps, options) for sums in measured}
+            write_ended(state, decisions)
+            state, n_steps = _stepped(state, decisions, len(ids)), n_steps + 1
+    if not filesystem.exists(spark, results):
+        return local_table(spark, [], _RESULT)
     return spark.read.schema(_RESULT).parquet(results)
 
 
@@ -193,14 +208,15 @@ def _rejected_systems(cells: DataFrame, state: DataFrame, options: SolveOptions)
 
 
 def _with_products(state: DataFrame, matrix: DataFrame, salting: Salting) -> DataFrame:
-    """Multiply by the direction and, in the same join, by the iterate for its true residual."""
-    factors = salting.copy(state.selectExpr("system_id", "i AS j", "direction", "x"))
-    products = (
-        matrix.join(factors.hint("merge"), salting.join_keys)
-        .groupBy(*POSITION)
-        .agg(F.expr("sum(v * direction) AS image"), F.expr("sum(v * x) AS reached"))
-    )
-    return state.join(products.hint("merge"), POSITION, "left")
+    """Multiply by the direction and, in the same join, by the iterate for its true residual.
+
+    An unknown's own values ride along on its diagonal cell, so no second join has to fetch them.
+    """
+    factors = salting.copy(state.withColumnRenamed("i", "j"))
+    sums = [f"sum(IF(i = j, {name}, NULL)) AS {name}" for name in _VECTORS]
+    sums += ["sum(v * direction) AS image", "sum(v * x) AS reached"]
+    products = factors.hint("merge").join(matrix, salting.join_keys)
+    return products.groupBy(*POSITION).agg(*map(F.expr, sums))
 
 
 def _inner_products(state: DataFrame) -> DataFrame:
@@ -214,35 +230,43 @@ def _inner_products(state: DataFrame) -> DataFrame:
     )
 
 
-def _decide(sums: Row, n_steps: int, rejected: bool, options: SolveOptions) -> tuple:
+def _decide(sums: Row, n_steps: int, options: SolveOptions) -> _Decision:
     """A system's verdict, or the two factors of its next step.
 
     The next ``rho`` is predicted from this step's sums and recomputed in the following one, which
     saves a second aggregation per step without letting errors build up.
     """
-    if rejected:
-        return "rejected", 0, None, None, None
     if sums.residual <= options.tolerance * sums.b_norm:
-        return "solved", n_steps, sums.residual, None, None
+        return _Decision("solved", n_steps, sums.residual)
     if not options.can_step(n_steps, sums.rho, sums.curvature):
-        return "failed", n_steps, sums.residual, None, None
+        return _Decision("failed", n_steps, sums.residual)
     alpha = sums.rho / sums.curvature
     next_rho = sums.rho - alpha * (2 * sums.r_image - alpha * sums.image_image)
-    return None, n_steps, sums.residual, alpha, max(next_rho, 0.0) / sums.rho
+    return _Decision(None, n_steps, sums.residual, alpha, max(next_rho, 0.0) / sums.rho)
 
 
-def _finished(state: DataFrame) -> DataFrame:
+def _finished(state: DataFrame, ended: Sequence[tuple]) -> DataFrame:
+    verdicts = local_table(state.sparkSession, ended, f"system_id INT, id BIGINT, {_VERDICT}")
     solution = "IF(status = 'rejected', NULL, x) AS solution"
-    ended = state.where("status IS NOT NULL")
-    return ended.selectExpr(*POSITION, solution, "status", "n_steps", "residual")
+    return state.join(F.broadcast(verdicts), "system_id").selectExpr(
+        "id AS system_id", "CAST(i AS BIGINT)", solution, "status", "n_steps", "residual"
+    )
+
+
+def _stepped(state: DataFrame, decisions: Mapping[int, _Decision], n_systems: int) -> DataFrame:
+    """The factors come as constant arrays, so every step runs the same generated code."""
 
+    def own(factor: str) -> str:
+        values = (getattr(decisions.get(n), factor, None) for n in range(n_systems))
+        items = ", ".join("double(NULL)" if v is None else f"double('{v}')" for v in values)
+        return f"array({items})[system_id]"
 
-def _stepped(state: DataFrame) -> DataFrame:
-    return state.where("status IS NULL").selectExpr(
+    alpha, beta = own("alpha"), own("beta")
+    return state.where(f"{alpha} IS NOT NULL").selectExpr(
         *POSITION,
         "diagonal",
         "b",
-        "x + alpha * direction AS x",
-        "r - alpha * image AS r",
-        "(r - alpha * image) / diagonal + beta * direction AS direction",
+        f"x + {alpha} * direction AS x",
+        f"r - {alpha} * image AS r",
+        f"(r - {alpha} * image) / diagonal + {beta} * direction AS direction",
     )

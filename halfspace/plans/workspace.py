@@ -65,3 +65,35 @@ class LoopState:
             self._current.close()
             self._current = pending.pop_all()
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+class CachedLoopState(LoopState):
+    """Writes only every ``write_every``-th version, and caches the others where they are computed.
+
+    A cached version keeps its partitioning, and is recomputed from the last written one if an
+    executor is lost. Compute each version before advancing again, with ``settings.FIXED_PLANS``.
+    """
+
+    def __init__(self, spark: SparkSession, write_every: int):
+        super().__init__(spark)
+        self._write_every = write_every
+        self._cached: list[DataFrame] = []
+
+    def __exit__(self, *_: object) -> None:
+        self._release()
+        super().__exit__()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        if len(self._cached) + 1 == self._write_every:
+            written = super().advance(rows)
+            self._release()
+            return written
+        if len(self._cached) > 1:
+            self._cached[-2].unpersist()
+        self._cached.append(rows.persist())
+        return rows
+
+    def _release(self) -> None:
+        for version in reversed(self._cached[-2:]):
+            version.unpersist()
+        self._cached.clear()

@@ -16,6 +16,9 @@ TASK_ENTRIES = "spark.halfspace.taskEntries"
 CHUNK_LINES = "spark.halfspace.chunkLines"
 SPREAD_BYTES = "spark.halfspace.spreadBytes"
 
+# For the steps of a loop whose partitioning is chosen: replanning would cost a job per stage.
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest lookup table or set of weights that is copied to every executor."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 
 import numpy as np
@@ -10,8 +11,9 @@ import pytest
 from halfspace import settings
 from halfspace.operators.linear_algebra import dense_gram, sparse_gram
 from halfspace.operators.systems import SolveOptions, solve
+from halfspace.plans.workspace import CachedLoopState
 from halfspace.queries import matrices
-from halfspace.sources.tables import load_table, local_table
+from halfspace.sources.tables import SCHEMAS, load_table, local_table
 from tests.brute_force import conjugate_gradients, read_rows
 from tests.comparison import assert_same_rows, run_sql
 
@@ -114,6 +116,25 @@ def test_joins_solve_like_tasks(spark, odd_tables, options):
         assert_same_rows(solve(*tables, options), in_tasks)
 
 
+def test_a_long_solve_survives_lost_executors(spark, lose_executors, monkeypatch):
+    n, advance, steps = 104, CachedLoopState.advance, itertools.count(1)
+    chain = 2 * np.eye(n) - np.eye(n, k=1) - np.eye(n, k=-1)
+    cells = ((7, i, j, chain[i, j]) for i, j in np.argwhere(chain).tolist())
+    entries = local_table(spark, cells, SCHEMAS["matrix_entries"])
+    right_side = local_table(spark, [(7, 0, n + 1.0)], SCHEMAS["system_vectors"])
+
+    def disturbed(loop, rows):
+        if next(steps) % 37 == 0:
+            lose_executors()
+        return advance(loop, rows)
+
+    monkeypatch.setattr(CachedLoopState, "advance", disturbed)
+    with settings.overridden(spark, {settings.TASK_ENTRIES: 300}):
+        rows = sorted(solve(entries, right_side, SolveOptions()).collect())
+    assert {(row.system_id, row.status, row.n_steps) for row in rows} == {(7, "solved", n)}
+    assert [row.solution for row in rows] == pytest.approx(range(n, 0, -1))
+
+
 def test_bad_solver_limits_are_refused():
     with pytest.raises(ValueError):
         SolveOptions(tolerance=0)
