@@ -1,9 +1,10 @@
 """Training with more weights than one machine can hold.
 
 The optimizer's vectors are cut into shards by a hash of the feature and kept as a table. In a pass
-every shard sends each block just the weights that the block uses, and gets back one partial sum per
-block and feature. A feature that occurs everywhere therefore costs one row per block, the instances
-stay where they are cached, and only scalars leave the cluster.
+every shard sends each block one message with just the weights that the block uses, and gets back
+one with their partial sums. Both ends know the order of the features, so no keys travel. Instances
+and shards stay where they are cached, and only scalars leave the cluster. Messages are added in a
+fixed order, so a lost shard is recomputed exactly from the last written version.
 """
 
 from __future__ import annotations
@@ -19,20 +20,21 @@ from pyspark.sql import functions as F
 
 from halfspace import settings
 from halfspace.functions.vectors import list_array
-from halfspace.plans.workspace import LoopState, materialize
+from halfspace.plans.workspace import CachedLoopState, LoopState, materialize
 from halfspace.training.blocks import Block, Totals
 from halfspace.training.problem import Problem
 from halfspace.training.replicated import WEIGHTS_SCHEMA, initial_states, weight_rows
 from halfspace.training.search import Move, Reading
 
-_SHARDS = "shard BIGINT, content BINARY, problems ARRAY<BIGINT>, readings ARRAY<ARRAY<DOUBLE>>"
-_TO_BLOCKS = "block BIGINT, key BIGINT, numbers ARRAY<DOUBLE>"
-_TO_SHARDS = "shard BIGINT, key BIGINT, numbers ARRAY<DOUBLE>"
+_STATE = "content BINARY, problems ARRAY<BIGINT>, readings ARRAY<ARRAY<DOUBLE>>"
+_SHARDS = f"shard BIGINT, {_STATE}"
+_MESSAGES = "shard BIGINT, block BIGINT, numbers ARRAY<DOUBLE>"
 
 # The optimizer keeps some thirty vectors, so a shard holds fewer weights than a block has entries.
 _ENTRIES_PER_WEIGHT = 8
 _LIGHTEST_SHARD = 200_000
 _GROUP_SHIFT = 40
+_PASSES_PER_WRITE = 4
 _N_TOTALS = len(Totals._fields)
 
 
@@ -55,8 +57,9 @@ class ShardedSpace:
             self._n_tasks = sum(self._n_shards.values())
             self._blocks = stored.repartition(n_blocks, "block").sortWithinPartitions("block")
             resources.callback(self._blocks.persist().unpersist)
-            self._loop = resources.enter_context(LoopState(spark))
-            self._shards = self._loop.advance(self._first_shards(problems, start))
+            first = self._first_shards(problems, start)
+            self._shards = resources.enter_context(LoopState(spark)).advance(first)
+            self._loop = resources.enter_context(CachedLoopState(spark, _PASSES_PER_WRITE))
             self._resources = resources.pop_all()
 
     def __enter__(self) -> ShardedSpace:
@@ -67,21 +70,33 @@ class ShardedSpace:
 
     def step(self, moves: Mapping[int, Move]) -> dict[int, Reading]:
         n_shards = self._n_shards
+
+        @F.arrow_udf(f"STRUCT<{_STATE}>")
+        def absorb(contents: pa.Array, inboxes: pa.Array) -> pa.Array:
+            rows = (_absorb(*shard, moves) for shard in zip(contents, inboxes))
+            return pa.concat_tables(rows).drop_columns("shard").to_struct_array().combine_chunks()
+
         probes = self._shards.select("content").mapInArrow(
-            lambda shards: _send_probes(shards, moves), _TO_BLOCKS
+            lambda shards: _send_probes(shards, moves), _MESSAGES
         )
         answers = (
             self._blocks.groupBy("block")
             .cogroup(probes.groupBy("block"))
-            .applyInArrow(lambda block, sent: _answer(block, sent, moves, n_shards), _TO_SHARDS)
+            .applyInArrow(lambda block, sent: _answer(block, sent, moves, n_shards), _MESSAGES)
+            .repartition(self._n_tasks, "shard")
+            .groupBy("shard")
+            .agg(F.expr("collect_list(struct(block, numbers)) AS inbox"))
         )
-        self._shards = self._loop.advance(
+        # A join and a projection, unlike a grouped map, leave the shards partitioned as they are.
+        shards = (
             self._shards.repartition(self._n_tasks, "shard")
-            .groupBy("shard")
-            .cogroup(answers.repartition(self._n_tasks, "shard").groupBy("shard"))
-            .applyInArrow(lambda shard, sent: _absorb(shard, sent, moves), _SHARDS)
+            .join(answers.hint("merge"), "shard", "left")
+            .select("shard", absorb("content", "inbox").alias("state"))
+            .select("shard", "state.*")
         )
-        return self._readings()
+        with settings.overridden(shards.sparkSession, settings.FIXED_PLANS):
+            self._shards = self._loop.advance(shards)
+            return self._readings()
 
     def weights(self, names: Mapping[int, str]) -> DataFrame:
         """The named state vector of each problem."""
@@ -118,7 +133,10 @@ class ShardedSpace:
             keys, places = np.unique(uses["key"].to_numpy(), return_inverse=True)
             own = {n: problem for n, problem in problems.items() if problem.group == group}
             states = initial_states(own, {group: keys}, given)
-            routes = {"blocks": uses["block"].to_numpy(), "places": places}
+            users = uses["block"].to_numpy()
+            blocks, counts = np.unique(users, return_counts=True)
+            places = places[np.lexsort((places, users))].astype(np.int32)
+            routes = {"number": number, "blocks": blocks, "counts": counts, "places": places}
             return _shard_row(number, {"keys": keys, "states": states, **routes}, {})
 
         uses = self._blocks.select("block", "group", "keys").mapInArrow(
@@ -174,7 +192,7 @@ def _shard_of(group: int, keys: np.ndarray, n_shards: Mapping[int, int]) -> np.n
 
 
 def _addresses(group: int, keys: np.ndarray, n_shards: Mapping[int, int]) -> dict:
-    """Where a block's answers go. A last row without a key takes its totals to the first shard."""
+    """The shards of a block's keys, and without a key the first shard, which gets its totals."""
     return {
         "shard": np.append(_shard_of(group, keys, n_shards), group << _GROUP_SHIFT),
         "key": pa.concat_arrays([pa.array(keys), pa.nulls(1, pa.int64())]),
@@ -196,59 +214,64 @@ def _shard_row(number: int, content: dict, readings: Mapping[int, np.ndarray]) -
     )
 
 
-def _as_matrix(messages: pa.Table, width: int) -> np.ndarray:
-    """One column per message."""
-    numbers = messages["numbers"].combine_chunks().flatten().to_numpy()
-    return numbers.reshape(messages.num_rows, width).T
+def _as_matrix(messages: pa.Table, sender: str, width: int) -> np.ndarray:
+    """One column per feature of each message, in the order of the senders."""
+    numbers = messages.sort_by(sender)["numbers"].combine_chunks().flatten().to_numpy()
+    return numbers.reshape(-1, width).T
 
 
 def _send_probes(
     shards: Iterator[pa.RecordBatch], moves: Mapping[int, Move]
 ) -> Iterator[pa.RecordBatch]:
     for shard in _contents(shards):
-        states, places = shard["states"], shard["places"]
+        states, blocks = shard["states"], shard["blocks"]
         probes = [move.apply(states[n]) for n, move in moves.items() if n in states]
         if probes:
-            sent = np.vstack(probes).T[places]
-            numbers = list_array(sent.ravel(), np.full(len(sent), sent.shape[1]))
-            yield pa.record_batch(
-                {"block": shard["blocks"], "key": shard["keys"][places], "numbers": numbers}
-            )
+            sent = np.vstack(probes).T[shard["places"]]
+            numbers = list_array(sent.ravel(), shard["counts"] * sent.shape[1])
+            senders = np.full(len(blocks), shard["number"])
+            yield pa.record_batch({"shard": senders, "block": blocks, "numbers": numbers})
 
 
 def _answer(
     stored: pa.Table, sent: pa.Table, moves: Mapping[int, Move], n_shards: Mapping[int, int]
 ) -> pa.Table:
-    [block] = Block.from_arrow(stored)
+    """A block's partial sums for each shard, and its totals under the complement of its number."""
+    [block], number = Block.from_arrow(stored), stored["block"][0].as_py()
     requests = [m.request for m in moves.values() if m.request.problem.group == block.group]
     if not requests:
-        return sent.rename_columns({"block": "shard"})
+        return sent
+    owners = _shard_of(block.group, block.keys, n_shards)
+    by_shard = np.argsort(owners, kind="stable")
     ends = np.cumsum([request.probe_rows for request in requests])
-    probes = np.split(_as_matrix(sent.sort_by("key"), ends[-1]), ends[:-1])
-    totals, vectors = zip(*map(block.measure, requests, probes))
-    by_key = np.vstack(vectors).T
-    numbers = list_array(
-        np.append(by_key, totals), np.append(np.full(len(by_key), by_key.shape[1]), np.size(totals))
+    probes = np.empty((ends[-1], len(owners)))
+    probes[:, by_shard] = _as_matrix(sent, "shard", ends[-1])
+    totals, vectors = zip(*map(block.measure, requests, np.split(probes, ends[:-1])))
+    sums = np.vstack(vectors).T[by_shard]
+    shards, counts = np.unique(owners, return_counts=True)
+    lengths = np.append(counts * sums.shape[1], np.size(totals))
+    return pa.table(
+        {
+            "shard": np.append(shards, block.group << _GROUP_SHIFT),
+            "block": np.append(np.full(len(shards), number), ~number),
+            "numbers": list_array(np.append(sums, totals), lengths),
+        }
     )
-    return pa.table({**_addresses(block.group, block.keys, n_shards), "numbers": numbers})
-
-
-def _absorb(stored: pa.Table, sent: pa.Table, moves: Mapping[int, Move]) -> pa.Table:
-    [shard] = _contents(stored.to_batches())
-    own = {n: move for n, move in moves.items() if n in shard["states"]}
-    has_key = sent["key"].is_valid().to_numpy()
-    by_block = _as_matrix(sent.filter(~has_key), len(own) * _N_TOTALS)
-    totals = by_block.sum(axis=1).reshape(len(own), _N_TOTALS)
-
-    sent = sent.filter(has_key)
-    ends = np.cumsum([0, *(move.request.answer_rows for move in own.values())])
-    places = np.searchsorted(shard["keys"], sent["key"].to_numpy())
-    answers = np.zeros((ends[-1], len(shard["keys"])))
-    for answer, parts in zip(answers, _as_matrix(sent, ends[-1])):
-        answer += np.bincount(places, parts, len(answer))
-
-    readings = {}
-    for (n, move), total, answer in zip(own.items(), totals, np.split(answers, ends[1:-1])):
-        move.apply(shard["states"][n])
-        readings[n] = np.hstack([total, *move.absorb(shard["states"][n], answer)])
-    return _shard_row(stored["shard"][0].as_py(), shard, readings)
+
+
+def _absorb(content: pa.Scalar, inbox: pa.ListScalar, moves: Mapping[int, Move]) -> pa.Table:
+    shard, readings = pickle.loads(content.as_buffer()), {}
+    if own := {n: move for n, move in moves.items() if n in shard["states"]}:
+        sent = pa.Table.from_struct_array(inbox.values)
+        has_totals = sent["block"].to_numpy() < 0
+        by_block = _as_matrix(sent.filter(has_totals), "block", len(own) * _N_TOTALS)
+        totals = by_block.sum(axis=1).reshape(len(own), _N_TOTALS)
+
+        ends = np.cumsum([move.request.answer_rows for move in own.values()])
+        answers = np.zeros((ends[-1], len(shard["keys"])))
+        for answer, parts in zip(answers, _as_matrix(sent.filter(~has_totals), "block", ends[-1])):
+            answer += np.bincount(shard["places"], parts, len(answer))
+        for (n, move), total, answer in zip(own.items(), totals, np.split(answers, ends[:-1])):
+            move.apply(shard["states"][n])
+            readings[n] = np.hstack([total, *move.absorb(shard["states"][n], answer)])
+    return _shard_row(shard["number"], shard, readings)
