@@ -4,12 +4,12 @@ Taken literally, this costs one pass over the data for each of thousands of smal
 updates change smoothly, so a whole stretch of them follows from a few. Those few are solved for
 together, in passes that evaluate all of them at once (collocation at Chebyshev nodes). A stretch is
 kept only if its estimated error in every weight is below ``_ACCURACY``, and is shortened otherwise,
-down to single updates. Weights too wide to broadcast take the updates one by one.
+down to single updates. The estimate includes a literal update between the nodes. The search needs
+only inner products, so it is the same for broadcast and for sharded weights.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from halfspace.sources.tables import local_table
 from halfspace.training.blocks import BIAS_KEY, Request, pack
 from halfspace.training.minimize import minimize
-from halfspace.training.problem import Outcome, Problem
-from halfspace.training.replicated import BroadcastPass, Pass, collect_keys, weight_rows
+from halfspace.training.problem import Problem
 from halfspace.training.search import Reading, Search, State
 
 _NODES = 18
@@ -59,136 +58,160 @@ def ascend(instances: DataFrame, schedule: Schedule = Schedule()) -> Ascent:
     if not n_entries:
         return Ascent(local_table(spark, [], "idx BIGINT, w DOUBLE"), 0, True)
     schedule = schedule._replace(rate=min(schedule.rate, 4 / mass))
-    blocks = pack(rows, n_entries, constant=True).persist()
-    try:
-        keys = collect_keys(blocks, {0: _NODES + _STIFF_DIRECTIONS + 1})
-        if keys is None:
-            search = _OneByOne(schedule)
-            found, outcome = minimize(blocks, [search]), search.outcome
-        else:
-            with BroadcastPass(blocks, keys) as run_pass:
-                w, outcome = _ByStretches(run_pass, len(keys[0]), schedule).run()
-            found = spark.createDataFrame(weight_rows(0, keys[0], w[None]))
-    finally:
-        blocks.unpersist()
+    search = ByStretches(schedule)
+    found = minimize(pack(rows, n_entries, constant=True), [search])
     weights = found.selectExpr(f"IF(key = {BIAS_KEY}, 0, key) AS idx", "w")
-    return Ascent(weights, outcome.steps, outcome.status == "converged")
-
-
-class _ByStretches:
-    def __init__(self, run_pass: Pass, n_keys: int, schedule: Schedule):
-        self._run_pass = run_pass
-        self._schedule = schedule
-        self._w, self._last_update = np.zeros(n_keys), np.zeros(n_keys)
-        self._probes = np.random.default_rng(0).standard_normal((_STIFF_DIRECTIONS, n_keys))
-        self._outcome = Outcome()
-
-    def run(self) -> tuple[np.ndarray, Outcome]:
-        outcome, length = self._outcome, _NODES
-        while outcome.status == "running" and outcome.steps < self._schedule.max_updates:
-            length = min(length, self._schedule.max_updates - outcome.steps, _LONGEST_STRETCH)
-            mixing, updates, error = self._solve(length)
-            if not error <= _ACCURACY and length > 1:
-                length //= 2
-                continue
-            squared_lengths = np.einsum("tj,jk,tk->t", mixing, _products(updates, updates), mixing)
-            short = np.flatnonzero(squared_lengths < self._schedule.tolerance**2)
-            if len(short):
-                mixing, outcome.status = mixing[: short[0] + 1], "converged"
-            total, self._last_update = _combine([mixing.sum(axis=0), mixing[-1]], updates)
-            self._w = self._w + total
-            outcome.steps += len(mixing)
-            length *= 4 if error < _ACCURACY / 100 and length > _NODES else 2
-        return self._w, outcome
-
-    def _solve(self, length: int) -> tuple[np.ndarray, np.ndarray, float]:
-        """The next updates as ``mixing @ updates``, and their estimated error in any weight."""
-        nodes = np.arange(length)
-        if length > _NODES:
-            places = (length - 1) * (1 - np.cos(np.linspace(0, np.pi, _NODES))) / 2
-            nodes = np.unique(np.rint(places).astype(int))
+    return Ascent(weights, search.outcome.steps, search.outcome.status == "converged")
+
+
+class _Stretch(NamedTuple):
+    """Linear maps for a run of consecutive updates."""
+
+    mixing: np.ndarray
+    """From the updates at the nodes to all of them."""
+    elapsed: np.ndarray
+    """From the updates at the nodes to the way gone until each node, and until the test point."""
+    checks: np.ndarray
+    """From the literal updates at those points to estimates of the interpolation's error."""
+
+    @classmethod
+    def of(cls, length: int) -> _Stretch:
+        if length <= _NODES:
+            return cls(np.eye(length), np.tri(length, k=-1), np.zeros((0, length)))
+        places = (length - 1) * (1 - np.cos(np.linspace(0, np.pi, _NODES))) / 2
+        nodes = np.unique(np.rint(places).astype(int))
+        widest = np.diff(nodes).argmax()
+        test_point = (nodes[widest] + nodes[widest + 1]) // 2
         polynomials = chebvander(np.linspace(-1, 1, length), len(nodes) - 1)
         to_coefficients = np.linalg.inv(polynomials[nodes])
         mixing = _combine(polynomials, to_coefficients)
-        elapsed = np.vstack([(np.cumsum(mixing, axis=0) - mixing)[nodes], mixing.sum(axis=0)])
-
-        updates, shift = np.tile(self._last_update, (len(nodes), 1)), 0.0
-        for _ in range(_MOST_CORRECTIONS):
-            correction = self._correct(updates, elapsed[:-1])
-            updates += correction
-            shift, previous = np.abs(_combine(elapsed, correction)).max(), shift
-            # Corrections shrink geometrically, so the ones still to come add up to about this.
-            error = shift * shift / (previous - shift) if shift < previous / 2 else shift
-            if not _ACCURACY < error < math.inf:
-                break
-        if len(nodes) < length:
-            highest_term = np.abs(_combine(to_coefficients[-1:], updates)).max()
-            error = max(error, highest_term * np.abs(np.cumsum(polynomials[:, -1])).max())
-        return mixing, updates, error
-
-    def _correct(self, updates: np.ndarray, elapsed: np.ndarray) -> np.ndarray:
-        """One pass: how the updates at the nodes must change to agree with their own gradients.
-
-        Along the few directions of large curvature an update changes all later ones, which is
-        solved for. The same pass refines those directions by a step of subspace iteration.
-        """
-        points = self._w + _combine(elapsed, updates)
-        _, probes = _whiten(self._probes, self._probes)
-        n_nodes, rate = len(points), self._schedule.rate
-        requests = dict.fromkeys(range(n_nodes), Request(_LIKELIHOOD, "gradient"))
-        requests[n_nodes] = Request(_LIKELIHOOD, "product", n_directions=len(probes))
-        sent = [*points[:, None], np.vstack([points[n_nodes // 2], probes])]
-        answers = self._run_pass(requests, dict(enumerate(sent)))
-        self._outcome.passes += 1
-        mismatch = -rate * np.vstack([answers[n][1] for n in range(n_nodes)]) - updates
-        self._probes = rate * answers[n_nodes][1]
-
-        _, factor = _whiten(self._probes, probes)
-        curvatures, directions = _whiten(factor, factor)
-        components = _products(directions, mismatch)
-        for curvature, direction, along in zip(curvatures, directions, components):
-            damped = np.linalg.solve(np.eye(n_nodes) + curvature * elapsed, along)
-            mismatch += np.outer(damped - along, direction)
-        return mismatch
-
+        elapsed = (np.cumsum(mixing, axis=0) - mixing)[[*nodes, test_point]]
+        misses = np.array([[*to_coefficients[-1], 0.0], [*mixing[test_point], -1.0]])
+        return cls(mixing, elapsed, misses * np.abs(np.cumsum(polynomials[:, -1])).max())
 
-def _combine(coefficients: np.ndarray | list, rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,jk->ik", coefficients, rows)
 
+class _Sweep(NamedTuple):
+    """Compare guessed updates with the literal ones at the weights that they lead to.
 
-def _products(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.einsum("ik,jk->ij", rows, others)
+    Vectors are given as coefficients of the state's ``basis``. Afterwards that holds the guesses,
+    their mismatches, the directions, and the images of those under the scaled Hessian.
+    """
 
-
-def _whiten(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The significant eigenvalues of ``rows @ others.T``, and ``rows`` divided by its root."""
-    strengths, axes = np.linalg.eigh(_products(rows, others))
-    kept = strengths > 1e-12 * strengths[-1]
-    return strengths[kept], _combine((axes[:, kept] / np.sqrt(strengths[kept])).T, rows)
-
-
-class _Update(NamedTuple):
-    request: Request
     rate: float
+    elapsed: np.ndarray
+    checks: np.ndarray
+    advance: np.ndarray
+    """What a finished stretch adds to the weights."""
+    updates: np.ndarray
+    directions: np.ndarray
+
+    @property
+    def request(self) -> Request:
+        sizes = {"n_directions": len(self.directions), "n_points": len(self.elapsed)}
+        return Request(_LIKELIHOOD, "sweep", **sizes)
 
     def apply(self, state: State) -> np.ndarray:
-        return state["w"]
+        if "basis" not in state:
+            shape = _STIFF_DIRECTIONS, state["w"].size
+            state["basis"] = np.random.default_rng(0).standard_normal(shape)
+        state["w"] = state["w"] + _combine([self.advance], state["basis"])
+        state["updates"] = _combine(self.updates, state["basis"])
+        state["directions"] = _combine(self.directions, state["basis"])
+        points = state["w"] + _combine(self.elapsed, state["updates"])
+        return np.vstack([points, state["directions"]])
 
     def absorb(self, state: State, answer: np.ndarray) -> tuple[np.ndarray, float]:
-        update = -self.rate * answer
-        state["w"] = state["w"] + update
-        return np.array([np.vdot(update, update)]), 0.0
+        updates, directions = state.pop("updates"), state.pop("directions")
+        descents, images = np.split(self.rate * answer, [len(self.elapsed)])
+        mismatch = -descents[: len(updates)] - updates
+        basis = state["basis"] = np.vstack([updates, mismatch, directions, images])
+        error = np.abs(_combine(self.checks, descents)).max(initial=0.0)
+        return np.einsum("ik,jk->ij", basis, basis).ravel(), error
 
 
-class _OneByOne(Search):
+class ByStretches(Search):
     def __init__(self, schedule: Schedule):
         super().__init__(_LIKELIHOOD)
-        self.move = _Update(Request(_LIKELIHOOD, "gradient"), schedule.rate)
-        self._schedule = schedule
+        self.width = _NODES + 1 + _STIFF_DIRECTIONS
+        self._schedule, self._verdict = schedule, None
+        nothing = np.zeros(_STIFF_DIRECTIONS)
+        self._begin(_NODES, nothing, nothing, np.eye(_STIFF_DIRECTIONS))
 
     def observe(self, reading: Reading) -> None:
-        self.outcome.steps += 1
-        if math.sqrt(reading.sums[0]) < self._schedule.tolerance:
-            self.outcome.status = "converged"
-        elif self.outcome.steps >= self._schedule.max_updates:
-            self.outcome.status = "step_limit"
+        if self._verdict:
+            self.outcome.status = self._verdict
+            return
+        mixing, elapsed, _ = self._stretch
+        (length, n_nodes), n_directions = mixing.shape, len(self.move.directions)
+        gram = reading.sums.reshape(2 * (n_nodes + n_directions), -1)
+        ends = np.cumsum([n_nodes, n_nodes, n_directions])
+        guesses, mismatch, directions, images = np.split(np.eye(len(gram)), ends)
+        correction = _damp(mismatch, directions, images, elapsed[:n_nodes], gram)
+        updates, (_, directions) = guesses + correction, _whiten(images, images, gram)
+
+        moved = np.vstack([elapsed, mixing.sum(axis=0)]) @ correction
+        previous, shift = self._shifts[-1], _lengths(moved, gram).max()
+        self._shifts.append(shift)
+        # Corrections shrink geometrically, so the ones still to come add up to about this.
+        error = shift * shift / (previous - shift) if shift < previous / 2 else shift
+        if error > _ACCURACY and len(self._shifts) <= _MOST_CORRECTIONS:
+            stay = np.zeros(len(gram))
+            self.move = self.move._replace(advance=stay, updates=updates, directions=directions)
+        elif (error := max(error, reading.peak)) > _ACCURACY and length > 1:
+            self._begin(length // 2, np.zeros(len(gram)), updates[0], directions)
+        else:
+            taken = _combine(mixing, updates)
+            short = np.flatnonzero(_lengths(taken, gram) < self._schedule.tolerance)
+            if len(short):
+                taken, self._verdict = taken[: short[0] + 1], "converged"
+            self.outcome.steps += len(taken)
+            growth = 4 if error < _ACCURACY / 100 and length > _NODES else 2
+            self._begin(growth * length, taken.sum(axis=0), taken[-1], directions)
+
+    def _begin(
+        self, length: int, advance: np.ndarray, guess: np.ndarray, directions: np.ndarray
+    ) -> None:
+        """Start a stretch; after the verdict, its only purpose is to make the last advance."""
+        left = self._schedule.max_updates - self.outcome.steps
+        if left <= 0:
+            self._verdict = self._verdict or "step_limit"
+        self._stretch = _Stretch.of(1 if self._verdict else min(length, left, _LONGEST_STRETCH))
+        mixing, elapsed, checks = self._stretch
+        updates, self._shifts = np.tile(guess, (mixing.shape[1], 1)), [0.0]
+        self.move = _Sweep(self._schedule.rate, elapsed, checks, advance, updates, directions)
+
+
+def _damp(
+    mismatch: np.ndarray,
+    probes: np.ndarray,
+    images: np.ndarray,
+    elapsed: np.ndarray,
+    gram: np.ndarray,
+) -> np.ndarray:
+    """How the updates at the nodes must change to agree with their own gradients.
+
+    Along the few directions of large curvature an update changes all later ones, which is solved
+    for. Every pass refines those directions by a step of subspace iteration.
+    """
+    _, factor = _whiten(images, probes, gram)
+    correction = mismatch.copy()
+    for curvature, direction in zip(*_whiten(factor, factor, gram)):
+        along = mismatch @ gram @ direction
+        damped = np.linalg.solve(np.eye(len(along)) + curvature * elapsed, along)
+        correction += np.outer(damped - along, direction)
+    return correction
+
+
+def _combine(coefficients: np.ndarray | list, rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,jk->ik", coefficients, rows)
+
+
+def _lengths(rows: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.abs(np.einsum("ij,ij->i", _combine(rows, gram), rows)))
+
+
+def _whiten(rows: np.ndarray, others: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The significant eigenvalues of the inner products, and ``rows`` divided by their root."""
+    strengths, axes = np.linalg.eigh(rows @ gram @ others.T)
+    kept = strengths > 1e-12 * strengths.max(initial=0.0)
+    return strengths[kept], (axes[:, kept] / np.sqrt(strengths[kept])).T @ rows

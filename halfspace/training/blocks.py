@@ -36,23 +36,27 @@ class Request(NamedTuple):
 
     ``gradient`` asks for the gradient of the loss. ``start`` also asks for each feature's sum and
     sum of squares, weighted by cost. ``product`` asks for the Hessian of the loss times the probe's
-    ``n_directions`` further rows.
+    ``n_directions`` further rows. ``sweep`` asks for the gradients at ``n_points`` weight vectors,
+    and for such products at the middle one.
     """
 
     problem: Problem
     kind: str
     smoothing: float = 0.0
     n_directions: int = 1
+    n_points: int = 1
 
     @property
     def probe_rows(self) -> int:
+        if self.kind == "sweep":
+            return self.n_points + self.n_directions
         return self.problem.n_vectors + self.n_directions * (self.kind == "product")
 
     @property
     def answer_rows(self) -> int:
         if self.kind == "product":
             return self.n_directions
-        return self.problem.n_vectors + 2 * (self.kind == "start")
+        return self.probe_rows + 2 * (self.kind == "start")
 
 
 class Totals(NamedTuple):
@@ -114,7 +118,7 @@ class Block(NamedTuple):
 
     def measure(self, request: Request, probe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``Totals`` and the requested vectors, for a probe with one column per key."""
-        problem, width = request.problem, request.problem.n_vectors
+        problem, width = request.problem, request.problem.n_vectors * request.n_points
         gain = (self.keys <= problem.max_features).astype(float)
         if self.constant:
             gain[-1] = problem.bias
@@ -137,6 +141,8 @@ class Block(NamedTuple):
         totals = [np.sum(term * costs) for term in (terms.smoothed, terms.exact, terms.dual, 1)]
         totals.append(np.count_nonzero(terms.slope.any(axis=0) * costs))
         factors = terms.curvature * z[width:] if request.kind == "product" else terms.slope
+        if request.kind == "sweep":
+            factors = np.vstack([factors, terms.curvature[width // 2] * z[width:]])
         answer = self._column_sums(self.values, factors * costs) * gain
         if request.kind == "start":
             squares = self._column_sums(self.values**2, costs[None] / excess**2) * gain**2

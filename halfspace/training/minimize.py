@@ -56,7 +56,7 @@ def minimize(
 def _waves(searches: Sequence[Search]) -> Iterator[dict[int, Search]]:
     wave, load = {}, Counter()
     for n, search in enumerate(searches):
-        group, width = search.problem.group, search.problem.n_vectors
+        group, width = search.problem.group, search.width
         if load[group] and load[group] + width > VECTORS_PER_PASS:
             yield wave
             wave, load = {}, Counter()
@@ -73,8 +73,8 @@ def _run_wave(
     report: Callable[[Callable[[], DataFrame]], None],
 ) -> DataFrame:
     problems, vectors = {n: search.problem for n, search in searches.items()}, Counter()
-    for problem in problems.values():
-        vectors[problem.group] += problem.n_vectors
+    for search in searches.values():
+        vectors[search.problem.group] += search.width
     keys = None if sharded else collect_keys(blocks, vectors)
     with ExitStack() as resources:
         if keys is None:

@@ -56,10 +56,13 @@ class Search:
     """Bookkeeping and stopping, shared by the methods."""
 
     move: Move
+    width: int
+    """The number of vectors that a pass carries, for planning."""
 
     def __init__(self, problem: Problem):
         self.problem = problem
         self.outcome = Outcome()
+        self.width = problem.n_vectors
         self.best = "w"
         self._idle = 0
         self._lowest_gradient = math.inf

@@ -59,7 +59,7 @@ def test_waves_and_tree_sums_do_not_change_the_models(spark, odd_tables, monkeyp
 
 @pytest.mark.parametrize("sharded", [False, True])
 def test_losing_executors_after_every_step_changes_nothing(binary, lose_executors, sharded):
-    runs = [Run(TrainOptions(), max_steps=3)]
+    runs = [Run(TrainOptions(), max_steps=5)]
     disturbed = fit_many(binary, runs, sharded=sharded, on_update=lose_executors)
     assert_same_rows(disturbed.models.weights, fit_many(binary, runs).models.weights)
 
@@ -122,13 +122,13 @@ def test_progress_needs_the_same_options_and_data(spark, odd_tables, binary, tmp
     objective.assert_stationary(data.vector(published.weights.collect()), 0.001)
 
 
-def test_wide_gradient_ascent_equals_the_stretched_one(spark, binary):
-    schedule = Schedule(rate=1.0, max_updates=3)
-    stretched = ascend(binary, schedule)
+@pytest.mark.parametrize("schedule", [Schedule(rate=1.0, max_updates=3), Schedule(max_updates=50)])
+def test_sharded_gradient_ascent_equals_the_broadcast_one(spark, binary, schedule):
+    broadcast = ascend(binary, schedule)
     with settings.overridden(spark, NO_BROADCAST):
-        one_by_one = ascend(binary, schedule)
-    assert one_by_one[1:] == stretched[1:] == (3, False)
-    assert_same_rows(one_by_one.weights, stretched.weights)
+        sharded = ascend(binary, schedule)
+    assert sharded[1:] == broadcast[1:] == (schedule.max_updates, False)
+    assert_same_rows(sharded.weights, broadcast.weights)
 
 
 def test_gradient_ascent_stops_at_the_first_short_update(odd_tables, binary):
