@@ -6,13 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from halfspace.queries.inputs import stored_models
-from halfspace.queries.streams import STREAM_DAILY_METRICS_SQL, STREAM_INGEST_LINES_SQL
+from halfspace.queries.inputs import current_model_lines, stored_models
+from halfspace.queries.streams import (
+    STREAM_DAILY_METRICS_SQL,
+    STREAM_INGEST_LINES_SQL,
+    STREAM_PREDICT_REQUESTS_SQL,
+    STREAM_TEXT_ACCURACY_SQL,
+)
+from halfspace.sources.model_text import parse_single_file
 from halfspace.sources.tables import load_table, local_table
 from halfspace.streaming.base import read_arrivals
-from halfspace.streaming.lines import LineIngest
+from halfspace.streaming.lines import LineIngest, TextAccuracy
 from halfspace.streaming.replay import backfill
-from halfspace.streaming.requests import DailyMetrics
+from halfspace.streaming.requests import DailyMetrics, RequestServing
 from halfspace.streaming.totals import RunningTotals
 from tests.comparison import assert_same_rows, run_sql
 
@@ -55,6 +61,42 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, odd_tables, tmp_path):
     assert_same_rows(good.select(key).union(bad.select(key)), lines.select(key).distinct())
 
 
+def restarted(job, rows, inbox: str):
+    """The job after a crash between its writes and its commit, and a second delivery."""
+
+    def process_and_fail(batch, batch_id):
+        type(job).process(job, batch, batch_id)
+        raise RuntimeError("stopped before the commit")
+
+    def deliver():
+        rows.write.parquet(inbox, mode="append")
+        arrivals = read_arrivals(job.spark, inbox, rows.schema)
+        job.start(arrivals, state_partitions=2).awaitTermination()
+
+    job.process = process_and_fail
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        deliver()
+    del job.process
+    deliver()
+    return job
+
+
+def test_each_request_is_served_or_quarantined_once_after_a_crash(spark, odd_tables, tmp_path):
+    requests = load_table(spark, odd_tables, "score_requests")
+    job = RequestServing(spark, f"{tmp_path}/job", stored_models(spark, odd_tables))
+    served = restarted(job, requests, f"{tmp_path}/in").result()
+    assert_same_rows(served, run_sql(STREAM_PREDICT_REQUESTS_SQL, odd_tables))
+    refused = spark.read.parquet(f"{tmp_path}/job/quarantine").select("request_id")
+    assert_same_rows(refused, requests.select("request_id").subtract(served.select("request_id")))
+
+
+def test_each_line_counts_once_toward_the_accuracy_after_a_crash(spark, odd_tables, tmp_path):
+    model = parse_single_file(current_model_lines(spark, odd_tables))
+    job = TextAccuracy(spark, f"{tmp_path}/job", model)
+    restarted(job, load_table(spark, odd_tables, "example_lines"), f"{tmp_path}/in")
+    assert_same_rows(job.result().drop("mse", "scc"), run_sql(STREAM_TEXT_ACCURACY_SQL, odd_tables))
+
+
 class FailsBeforePublishing(DailyMetrics):
     def _publish(self, metrics):
         raise RuntimeError("stopped before the metrics")
