@@ -59,12 +59,15 @@ def accept_requests(requests: DataFrame, work_path: str | None = None) -> DataFr
     The others are listed in ``<work_path>/refused`` with their error.
     """
     checked = requests.join(check_requests(requests), "run_id")
-    checked = checked.withColumns({"error": F.expr(_REFUSAL), "options": F.expr(_OPTIONS)})
+    checked = checked.withColumn("error", F.expr(_REFUSAL))
     routes = [
-        Route("accepted", "error IS NULL", ["run_id", "option_text", "solver", "options"]),
+        Route("accepted", "error IS NULL", ["run_id", "option_text"]),
         Route("refused", "error IS NOT NULL", ["run_id", "option_text", "error"]),
     ]
-    return write_routed(checked, routes, work_path or new_folder(requests.sparkSession, "queue"))[0]
+    work_path = work_path or new_folder(requests.sparkSession, "queue")
+    accepted, _ = write_routed(checked, routes, work_path)
+    described = accepted.join(check_requests(accepted), "run_id")
+    return described.selectExpr(*accepted.columns, "solver", f"{_OPTIONS} AS options")
 
 
 def run_requests(
