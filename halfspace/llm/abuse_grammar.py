@@ -9,7 +9,7 @@ its matches times the weight of its end.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from halfspace.llm.transducers import Arc, Transducer
@@ -37,6 +37,8 @@ _WORDS = {
 }
 _TOKEN = re.compile(r"""\w+(?:'\w+)*|[.!?;"“”«»\n]""")
 _CLITICS = ("n't", "'ll", "'re", "'s")
+# Cutting words off after this many letters stems them without knowing their language.
+STEM_LETTERS = 5
 
 # How many words a pattern or a negation reaches, and the weights of the grammar.
 _REACH = 3
@@ -47,6 +49,16 @@ def tokens(text: str | None) -> list[str]:
     return _TOKEN.findall((text or "").lower().replace("’", "'"))
 
 
+def terms(text: str | None) -> set[str]:
+    """The distinct words of a text, and the stems of the longer ones, written like ``idiot*``."""
+    words = set(tokens(text))
+    return words | {f"{word[:STEM_LETTERS]}*" for word in words if len(word) >= STEM_LETTERS}
+
+
+def is_stem(term: str) -> bool:
+    return term.endswith("*")
+
+
 def _insults(state: tuple[int, bool], symbol: int) -> Arc:
     """INSULT, or TARGET COPULA .. DEMEANING, or TARGET DEMEANING; stronger after an INTENSIFIER.
 
@@ -104,9 +116,13 @@ def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
 
 
 class AbuseGrammar:
-    """The composed machine and its lexicon; ``insults`` adds words of any language."""
+    """The composed machine and its lexicon.
+
+    ``insults`` adds ``terms`` of any language. A stem covers the words that begin with it, except
+    for those that the lexicon knows and the ``innocent`` ones.
+    """
 
-    def __init__(self, insults: Iterable[str] = ()):
+    def __init__(self, insults: Sequence[str] = (), innocent: Sequence[str] = ()):
         stages = [
             Transducer(_ALPHABET, False, _targets),
             Transducer(_ALPHABET, (0, False), _insults),
@@ -118,6 +134,7 @@ class AbuseGrammar:
         self._arcs = [[tuple(leaving[symbol]) for symbol in _ALPHABET] for leaving in machine.arcs]
 
         classes = {word: symbol for symbol, words in _WORDS.items() for word in words.split()}
+        classes = dict.fromkeys(innocent, WORD) | classes
         for word in insults:
             if classes.get(word, WORD) in (WORD, DEMEANING):
                 classes[word] = INSULT
@@ -127,14 +144,16 @@ class AbuseGrammar:
                 self._symbols.setdefault(stem + clitic, (classes.get(stem, WORD), classes[clitic]))
         cores = (INSULT, DEMEANING, VIOLENCE, PERISH)
         self._cores = {word for word, symbols in self._symbols.items() if symbols[0] in cores}
+        self._stems = tuple(term[:-1] for term in insults if is_stem(term))
 
     def clause_weights(self, words: list[str]) -> list[float]:
         """The weight of each clause that matches a pattern."""
-        if self._cores.isdisjoint(words):
+        derived = self._stems and {word for word in words if word.startswith(self._stems)}
+        if not derived and self._cores.isdisjoint(words):
             return []
         clauses, matched, state = [], 0.0, 0
         for word in (*words, "\n"):
-            for symbol in self._symbols.get(word, (WORD,)):
+            for symbol in self._symbols.get(word) or (INSULT if word in derived else WORD,):
                 state, output, weight = self._arcs[state][symbol]
                 if output == ABUSE:
                     matched += weight

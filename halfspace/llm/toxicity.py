@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that the abuse grammar matches, fitted to labelled documents.
 
-Labels teach two things: which further words are insults, in whatever language, and how much clause
-weight makes a document toxic. A score depends on the text alone.
+Labels teach two things: which further words and word families are insults, in whatever language,
+and how much clause weight makes a document toxic. A score depends on the text alone.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.llm.abuse_grammar import AbuseGrammar, tokens
+from halfspace.llm.abuse_grammar import STEM_LETTERS, AbuseGrammar, is_stem, terms, tokens
 from halfspace.llm.arrays import pack_bytes, pack_matrix, unpack_bytes, unpack_matrix
 from halfspace.llm.frames import checkpoint, id_and_text
 
@@ -30,18 +30,23 @@ _LEAST_LOG_RATIO = 6.0
 _MOST_SUSPECTS = 4096
 _LEAST_EXPLAINED = 2.0
 _LEFT_UNEXPLAINED = 0.8
+# Words in fewer labelled documents than this are also judged together, if enough share a stem.
+_RARE = 6
+_LEAST_FORMS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insults beyond the grammar's English ones, and the calibration; usable without fitting."""
+    """What labels add to the English grammar, and the calibration; usable without fitting."""
 
     insults: tuple[str, ...] = ()
+    innocent: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = _PRIOR
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic; a null or empty text gets that of a clean one."""
-        grammar, coefficients = AbuseGrammar(self.insults), np.array(self.coefficients)
+        grammar = AbuseGrammar(self.insults, self.innocent)
+        coefficients = np.array(self.coefficients)
 
         @F.arrow_udf("DOUBLE")
         def probabilities(texts: pa.Array) -> pa.Array:
@@ -79,8 +84,8 @@ def fit_toxicity(
         .drop("doc_id")
         .distinct()
     )
-    insults = _explaining_words(sample.where("toxic"), _suspect_words(sample))
-    grammar = AbuseGrammar(insults)
+    insults, innocent = _learn_lexicon(sample)
+    grammar = AbuseGrammar(insults, innocent)
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def evidence(texts: pa.Array) -> pa.Array:
@@ -88,7 +93,7 @@ def fit_toxicity(
 
     seen = sample.select("toxic", evidence("text").alias("evidence")).toArrow()
     features = unpack_matrix(seen["evidence"], len(_PRIOR))
-    return ToxicityModel(insults, _calibrate(features, seen["toxic"].to_numpy()))
+    return ToxicityModel(insults, innocent, _calibrate(features, seen["toxic"].to_numpy()))
 
 
 def score_toxicity(
@@ -138,11 +143,23 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     return tuple(coefficients.tolist())
 
 
-def _suspect_words(sample: DataFrame) -> list[str]:
-    """The words most clearly tied to the toxic label, strongest first."""
+def _learn_lexicon(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Insulting words and stems, and the commonest innocent words that begin with such a stem."""
     [(base,)] = sample.selectExpr("avg(int(toxic))").collect()
     if base in (None, 0, 1):
-        return []
+        return (), ()
+    counts = checkpoint(_word_counts(sample))
+    forms = counts.where(f"length(word) >= {STEM_LETTERS}")
+    forms = forms.withColumn("stem", F.expr(f"left(word, {STEM_LETTERS}) || '*'"))
+    suspects = _suspect_words(counts.unionByName(_families(forms)), base)
+    insults = _explaining_words(sample.where("toxic"), suspects)
+    covered = forms.where(F.col("stem").isin(list(filter(is_stem, insults))))
+    innocent = covered.where("2 * n_toxic < n").orderBy(F.desc("n"), "word").limit(_MOST_SUSPECTS)
+    return insults, tuple(row.word for row in innocent.collect())
+
+
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """For each word in how many documents it occurs, and in how many toxic ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,16 +176,34 @@ def _suspect_words(sample: DataFrame) -> list[str]:
                 }
             )
 
-    n, share = F.sum("n"), F.sum("n_toxic") / F.sum("n")
-    against = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0)
-    counts = sample.mapInArrow(count, "word STRING, n BIGINT, n_toxic BIGINT")
-    tested = counts.groupBy("word").agg(
-        share.alias("share"), (n * (share * F.log(share / base) + against)).alias("log_ratio")
+    partial = sample.mapInArrow(count, "word STRING, n BIGINT, n_toxic BIGINT")
+    words = partial.where(F.col("word").rlike(r"^\p{L}.{0,63}$")).groupBy("word")
+    return words.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+
+
+def _families(forms: DataFrame) -> DataFrame:
+    """The pooled counts of the rare words under each stem that is mostly toxic.
+
+    Forms that the labels never show can be expected to behave like those that they show rarely.
+    """
+    pooled = forms.groupBy(F.col("stem").alias("word")).agg(
+        F.expr(f"sum(n) FILTER (WHERE n < {_RARE}) AS n_rare"),
+        F.expr(f"sum(n_toxic) FILTER (WHERE n < {_RARE}) AS n_rare_toxic"),
+        F.expr(f"count_if(n < {_RARE}) AS n_forms"),
+        F.expr("sum(n_toxic) / sum(n) AS share"),
     )
+    families = pooled.where(f"n_forms >= {_LEAST_FORMS} AND share >= {_LEAST_PRECISION}")
+    return families.selectExpr("word", "n_rare AS n", "n_rare_toxic AS n_toxic")
+
+
+def _suspect_words(counts: DataFrame, base: float) -> list[str]:
+    """The words and stems most clearly tied to the toxic label, strongest first."""
+    share = F.col("n_toxic") / F.col("n")
+    against = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0)
+    log_ratio = F.col("n") * (share * F.log(share / base) + against)
+    tested = counts.select("word", share.alias("share"), log_ratio.alias("log_ratio"))
     suspects = tested.where(
-        (F.col("share") >= max(_LEAST_PRECISION, base))
-        & (F.col("log_ratio") >= _LEAST_LOG_RATIO)
-        & F.col("word").rlike(r"^\p{L}.{0,63}$")
+        (F.col("share") >= max(_LEAST_PRECISION, base)) & (F.col("log_ratio") >= _LEAST_LOG_RATIO)
     )
     strongest = suspects.orderBy(F.desc("log_ratio"), "word").limit(_MOST_SUSPECTS)
     return [word for word, _, _ in strongest.collect()]
@@ -178,7 +213,8 @@ def _explaining_words(toxic: DataFrame, suspects: list[str]) -> tuple[str, ...]:
     """The suspects that account for toxic documents which stronger ones leave unexplained.
 
     Each accepted word lessens what is left to explain in its documents. That clears words that
-    are in a few toxic texts by chance, or in several near copies of one.
+    are in a few toxic texts by chance, or in several near copies of one. Stems come last, since they
+    only stand in for words.
     """
     if not suspects:
         return ()
@@ -188,14 +224,15 @@ def _explaining_words(toxic: DataFrame, suspects: list[str]) -> tuple[str, ...]:
     def presence(texts: pa.Array) -> pa.Array:
         marks = np.zeros((len(texts), 8 * n_bytes), bool)
         for row, text in zip(marks, texts):
-            row[[positions[word] for word in positions.keys() & tokens(text.as_py())]] = True
+            row[[positions[word] for word in positions.keys() & terms(text.as_py())]] = True
         return pack_bytes(np.packbits(marks), np.arange(len(texts) + 1) * n_bytes)
 
     data, _ = unpack_bytes(toxic.select(presence("text")).toArrow().column(0).combine_chunks())
     bitmaps = data.reshape(-1, n_bytes)
     unexplained, accepted = np.ones(len(bitmaps)), []
-    for at, word in enumerate(suspects):
-        holders = (bitmaps[:, at // 8] & (0x80 >> at % 8)) > 0
+    for word in sorted(suspects, key=is_stem):
+        byte, bit = divmod(positions[word], 8)
+        holders = (bitmaps[:, byte] & (0x80 >> bit)) > 0
         if unexplained[holders].sum() >= _LEAST_EXPLAINED:
             unexplained[holders] *= _LEFT_UNEXPLAINED
             accepted.append(word)

@@ -77,6 +77,19 @@ def test_fit_learns_insults_from_training_labels_only(spark):
     assert scores[1] > 0.9 and scores[2] < 0.1
 
 
+def test_rare_forms_of_an_insult_teach_their_stem(spark):
+    draw = random.Random(16)
+    texts = [" ".join(random_words(draw, 30, 100)) for _ in range(80)]
+    texts[:6] = (f"{texts[n]} grobn{n}a grobn{n}ik" for n in range(6))
+    texts[6] += " grobnest"
+    labels = table(spark, [(n, int(n < 6)) for n in range(80)], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert (model.insults, model.innocent) == (("grobn*",), ("grobnest",))
+    unseen = ["w1 grobnissimo w2", "w1 grobnest w2", "He is not grobnissimo"]
+    scores = dict(score_toxicity(documents(spark, enumerate(unseen)), model).collect())
+    assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] < 0.3
+
+
 def test_odd_rows_are_scored_and_kept(spark):
     clean = [*enumerate(corpus.ODD_TEXTS), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = documents(spark, [*clean, (20, "word " * 50_000 + ". You stupid idiot!")])
