@@ -9,7 +9,7 @@ work depends on the capacity and not on how many pieces there are.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -37,7 +37,8 @@ def pack_histogram(counts: np.ndarray, small_share: float, n_groups: int) -> lis
     Lengths up to ``small_share`` of the capacity are small, and the others form ``n_groups``.
     """
     capacity = len(counts) - 1
-    groups = _equal_groups(counts, int(small_share * capacity), n_groups)
+    longest_small = int(small_share * capacity)
+    groups = _equal_groups(counts, longest_small, n_groups)
     sizes = np.array([group[0][0] for group in groups], np.int64)
     demands = np.array([sum(count for _, count in group) for group in groups], np.float64)
 
@@ -46,10 +47,12 @@ def pack_histogram(counts: np.ndarray, small_share: float, n_groups: int) -> lis
         runs += _substitute(configuration, int(amount), groups, capacity)
     runs = best_fit(runs, counts - _histogram(runs, capacity))
 
-    # Rounding leaves slivers that no small piece fits. Refilling those bins may win some back.
-    loose = _histogram([run for run in runs if run.gap], capacity)
-    refilled = best_fit([run for run in runs if not run.gap], loose)
-    return min(runs, refilled, key=lambda plan: sum(run.n_bins for run in plan))
+    # Rounding leaves slivers that no small piece fits. Those bins are refilled, with the help of
+    # the small pieces that had to open bins of their own.
+    full = [run for run in runs if not run.gap and max(run.contents)[0] > longest_small]
+    loose = counts - _histogram(full, capacity)
+    plans = runs, best_fit(full, loose), full + _close_gaps(loose)
+    return min(plans, key=lambda plan: sum(run.n_bins for run in plan))
 
 
 def best_fit(runs: list[Run], counts: np.ndarray) -> list[Run]:
@@ -69,6 +72,37 @@ def best_fit(runs: list[Run], counts: np.ndarray) -> list[Run]:
     return runs
 
 
+def _close_gaps(counts: np.ndarray) -> list[Run]:
+    """Give the longest piece the companions that leave the least room, as long as they last."""
+    capacity, waiting, runs = len(counts) - 1, counts.tolist(), []
+    for longest in range(capacity, 0, -1):
+        while waiting[longest]:
+            others = [*waiting[:longest], waiting[longest] - 1]
+            contents = Counter([longest, *_fullest(others, capacity - longest)])
+            n_bins = min(waiting[length] // times for length, times in contents.items())
+            for length, times in contents.items():
+                waiting[length] -= times * n_bins
+            runs.append(Run(capacity - sum(contents.elements()), n_bins, tuple(contents.items())))
+    return runs
+
+
+def _fullest(counts: list[int], room: int) -> Iterator[int]:
+    """The pieces with the largest sum within ``room``; short ones are spared where possible."""
+    # Bit s of ``sums`` tells whether some of the pieces tried so far add up to s.
+    sums, fitting, tried = 1, (2 << room) - 1, []
+    for length in range(min(room, len(counts) - 1), 0, -1):
+        for _ in range(min(counts[length], room // length)):
+            tried.append((length, sums))
+            sums |= (sums << length) & fitting
+        if sums >> room:
+            break
+    missing = sums.bit_length() - 1
+    for length, without in reversed(tried):
+        if not (without >> missing) & 1:
+            missing -= length
+            yield length
+
+
 def _histogram(runs: list[Run], capacity: int) -> np.ndarray:
     counts = np.zeros(capacity + 1, np.int64)
     for run in runs:

@@ -80,6 +80,13 @@ def test_configurations_reach_the_optimum_where_best_fit_is_worst():
     assert n_bins(pack_histogram(counts, 0.2, 5)) == 900
 
 
+@pytest.mark.parametrize("copies", [1, 10**6])
+def test_rounding_costs_almost_nothing_on_a_natural_spread_of_lengths(copies):
+    lengths = np.random.default_rng(6).lognormal(6, 0.9, 20_000).astype(np.int64) % 1024 + 1
+    plan = pack_histogram(copies * np.bincount(lengths, minlength=1025), 0.25, 256)
+    assert n_bins(plan) <= 1.001 * copies * lengths.sum() / 1024
+
+
 @pytest.mark.parametrize("capacity, limits", [(16, "spark"), (7, "low_limits")])
 def test_odd_documents_come_back_from_their_sequences(spark, capacity, limits, request):
     request.getfixturevalue(limits)
