@@ -57,11 +57,21 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``near_duplicate_groups`` keeps."""
+    """The rows of ``docs``, with all their columns, that ``near_duplicate_groups`` keeps.
+
+    Rows that repeat both a kept id and its text are copies too, and only one of them stays.
+    """
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    dropped = checkpoint(groups.where("NOT kept").select("doc_id"))
+    by_id = groups.where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    affected = checkpoint(by_id.where("NOT kept OR count > 1").drop("count"))
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    return join_lookup(rows, dropped, ["doc_id"], "anti", spread_by=["row"]).select("row.*")
+    kept = join_lookup(rows, affected, ["doc_id"], "anti", spread_by=["row"]).select("row")
+    if not (repeated := affected.where("kept")).isEmpty():
+        copies = join_lookup(rows, repeated, ["doc_id"], "semi", spread_by=["row"])
+        alike = copies.groupBy("doc_id", F.sha2(F.col("row")[text_column].cast("string"), 256))
+        chosen = alike.agg(F.expr("min_by(row, xxhash64(to_json(row))) AS row"))
+        kept = kept.union(chosen.select("row"))
+    return kept.select("row.*")
 
 
 def _components(texts: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:

@@ -64,6 +64,12 @@ def test_dropping_keeps_one_document_of_each_group_with_all_columns(spark):
     assert unordered(kept.collect()) == unordered(docs.where("NOT doc_id <=> 3").collect())
 
 
+def test_dropping_keeps_one_of_repeated_rows(spark):
+    distinct = [(1, "a b c"), (1, "another text"), (2, None), (3, "alone")]
+    docs = documents(spark, [*distinct, *distinct[:3] * 4, (4, "a b c"), (4, "a b c")])
+    assert unordered(row[:2] for row in drop_near_duplicates(docs).collect()) == unordered(distinct)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
