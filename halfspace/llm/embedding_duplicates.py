@@ -2,8 +2,9 @@
 
 Distinct vectors are cut into tiles, and every pair of tiles multiplies its codes. Each vector
 carries the length of its rounding error, which bounds how far a product can be from the cosine.
-Only vectors with a pair that may reach the threshold are fetched in full, and only those pairs are
-recomputed. Tasks return counts and a spanning forest, never pairs.
+Only vectors with a pair that may reach the threshold are fetched in full. Those pairs are
+recomputed, unless the same bound proves that they reach it, as it does within a group of close
+copies. Tasks return counts and a spanning forest, never pairs.
 
 No link is lost, at the price of work that grows with the square of the distinct vectors.
 """
@@ -48,8 +49,8 @@ class Codes(NamedTuple):
 
     def possible_pairs(
         self, left: np.ndarray, right: np.ndarray | None, threshold: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Strip by strip, the pairs of rows whose cosine may reach the threshold.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strip by strip, the pairs of rows whose cosine may reach the threshold, and which must.
 
         Pairs join ``left`` with ``right``, or without it two rows of ``left``. Unit vectors that
         are off by e and f have a product that is off by at most e + f + e * f.
@@ -68,9 +69,10 @@ class Codes(NamedTuple):
             least = (threshold - _bound(self.errors[rows], worst)) / self.scales[rows]
             hits = np.flatnonzero(products >= least.astype(exact)[:, None])
             a, b = rows[hits // products.shape[1]], columns[skip + hits % products.shape[1]]
-            highest = products.flat[hits] * self.scales[a] + _bound(self.errors[a], self.errors[b])
-            possible = (highest >= threshold) & ((a < b) | (right is not None))
-            yield a[possible], b[possible]
+            estimates = products.ravel()[hits] * self.scales[a]
+            slack = _bound(self.errors[a], self.errors[b])
+            possible = (estimates + slack >= threshold) & ((a < b) | (right is not None))
+            yield a[possible], b[possible], (estimates - slack >= threshold)[possible]
 
 
 def embedding_groups(
@@ -160,7 +162,7 @@ def _screen(members: pa.Table, width: int, threshold: float) -> pa.Table:
     scales, errors = members["scale"].to_numpy(), members["error"].to_numpy()
     codes = Codes(data.view(np.int8).reshape(-1, width), scales, errors)
     suspect = np.zeros(len(members), bool)
-    for a, b in codes.possible_pairs(*_sides(members), threshold):
+    for a, b, _ in codes.possible_pairs(*_sides(members), threshold):
         suspect[a] = suspect[b] = True
     return members.select(["i", "j", "serial"]).filter(suspect)
 
@@ -174,13 +176,15 @@ def _recompute(members: pa.Table, width: int, threshold: float) -> pa.Table:
     norms, n_copies = np.linalg.norm(vectors, axis=1), members["n_copies"].to_numpy()
     n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
     step = max((1 << 18) // width, 1)
-    for left, right in Codes.of(vectors).possible_pairs(*_sides(members), threshold):
-        for begin in range(0, len(left), step):
-            a, b = left[begin : begin + step], right[begin : begin + step]
-            linked = (vectors[a] * vectors[b]).sum(axis=1) / (norms[a] * norms[b]) >= threshold
-            a, b = a[linked], b[linked]
-            np.add.at(n_links, a, n_copies[b])
-            np.add.at(n_links, b, n_copies[a])
-            merge_roots(roots, a, b)
+    for left, right, linked in Codes.of(vectors).possible_pairs(*_sides(members), threshold):
+        doubtful = np.flatnonzero(~linked)
+        for some in np.split(doubtful, range(step, len(doubtful), step)):
+            a, b = left[some], right[some]
+            cosines = (vectors[a] * vectors[b]).sum(axis=1) / (norms[a] * norms[b])
+            linked[some] = cosines >= threshold
+        a, b = left[linked], right[linked]
+        np.add.at(n_links, a, n_copies[b])
+        np.add.at(n_links, b, n_copies[a])
+        merge_roots(roots, a, b)
     columns = [members["serial"], members["leader"], members["leader"].take(roots), n_links]
     return pa.table(columns, ["serial", "leader", "root", "n"]).filter(n_links > 0)

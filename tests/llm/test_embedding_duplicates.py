@@ -57,8 +57,10 @@ def test_codes_keep_every_true_pair_and_few_others(width):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines, possible = np.triu(units @ units.T, 1), np.zeros((400, 400), bool)
     codes = Codes.of(vectors)
-    for a, b in codes.possible_pairs(np.arange(400), None, 0.95):
+    for a, b, certain in codes.possible_pairs(np.arange(400), None, 0.95):
         possible[a, b] = True
+        assert (cosines[a, b][certain] >= 0.95).all()
+        assert (cosines[a, b][~certain] < 0.95 + 4.2 * codes.errors.max()).all()
     assert (cosines >= 0.95).any() and possible[cosines >= 0.95].all()
     assert cosines[possible].min() > 0.95 - 4.2 * codes.errors.max()
 
