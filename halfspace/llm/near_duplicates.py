@@ -28,6 +28,8 @@ from halfspace.plans.joins import join_lookup
 _CHUNK_BYTES = 512 << 10
 # What a document weighs in a block besides its shingles; this bounds the pairs of a task.
 _LOAD = "n_shingles + 2000"
+# About fifty short documents: with fewer, a block would link too little of its group.
+_SMALLEST_BLOCK = 120_000
 
 
 def near_duplicate_groups(
@@ -83,11 +85,7 @@ def _components(texts: DataFrame, signatures: DataFrame, similarity: Similarity)
     members = candidates.withColumn("hub", F.explode("hubs")).drop("hubs")
 
     limit = settings.task_entries(texts.sparkSession)
-    crowded = checkpoint(
-        members.groupBy("hub")
-        .agg(F.expr(f"least(ceil(sum({_LOAD}) / {limit}), count(*)) AS n_blocks"))
-        .where("n_blocks > 1")
-    )
+    crowded = _crowded_hubs(members, limit)
     members = join_lookup(members, crowded, ["hub"], "left", spread_by=["serial"])
     links = _confirm(_random_blocks(members), similarity)
     stars = connected_components(links.union(sets.select("doc_id", "leader")))
@@ -164,6 +162,18 @@ def _hubs(signatures: DataFrame) -> DataFrame:
     return checkpoint(routed.groupBy("doc_id").agg(F.collect_set("hub").alias("hubs")))
 
 
+def _crowded_hubs(members: DataFrame, limit: int) -> DataFrame:
+    """``n_blocks`` for each hub that exceeds ``limit``, or a partition's fair share of all load."""
+    loads = checkpoint(
+        members.groupBy("hub").agg(F.expr(f"sum({_LOAD}) AS load"), F.expr("count(*) AS n_members"))
+    )
+    [(total,)] = loads.selectExpr("nvl(sum(load), 0)").collect()
+    fair = total // settings.shuffle_partitions(members.sparkSession)
+    block = min(limit, max(fair, _SMALLEST_BLOCK))
+    cut = loads.selectExpr("hub", f"least(ceil(load / {block}), n_members) AS n_blocks")
+    return cut.where("n_blocks > 1")
+
+
 def _random_blocks(members: DataFrame) -> DataFrame:
     """One task for a small hub. A crowded one is cut twice, so that its blocks overlap."""
     tasks = """transform(IF(n_blocks IS NULL, array(0L), array(0L, 1L)), cut ->
