@@ -80,6 +80,7 @@ def _build_parser() -> argparse.ArgumentParser:
     training.add_argument("--tables", action="store_true", help="save to a model store")
     predicting = command("predict", _predict, "input", "model", "output")
     predicting.add_argument("-b", type=int, choices=(0, 1), default=0, help="1 adds probabilities")
+    predicting.add_argument("--one-file", action="store_true", help="output names a single file")
     ascending = command("ascend", _ascend, "input", "output")
     for sub in (training, predicting, ascending):
         sub.add_argument("--work", help="new folder for the parsed and the quarantined lines")
@@ -113,7 +114,13 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict sparse text files with a model file."""
     predict.predict_files(
-        spark, args.input, args.model, args.output, probabilities=args.b == 1, work_path=args.work
+        spark,
+        args.input,
+        args.model,
+        args.output,
+        probabilities=args.b == 1,
+        one_file=args.one_file,
+        work_path=args.work,
     )
 
 

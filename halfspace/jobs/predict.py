@@ -12,13 +12,19 @@ from halfspace.functions.formatting import format_numbers
 from halfspace.models import Models
 from halfspace.operators.evaluation import Quality, overall_quality
 from halfspace.operators.scoring import Scorer, with_predictions, with_probabilities
-from halfspace.plans.ranking import number_within
+from halfspace.plans.ranking import number_rows, number_within
 from halfspace.plans.workspace import new_folder
 from halfspace.solvers import SOLVERS
 from halfspace.sources.model_text import ModelFileError, read_model
 from halfspace.sources.sparse_text import line_routes, parse_lines, warn_of_rejects
-from halfspace.sources.tables import write_routed, write_table
-from halfspace.sources.text_files import LINE_KEY, file_names, read_lines, write_text_files
+from halfspace.sources.tables import local_table, write_routed, write_table
+from halfspace.sources.text_files import (
+    LINE_KEY,
+    file_names,
+    read_lines,
+    write_text_file,
+    write_text_files,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -38,13 +44,20 @@ def predict_files(
     output_path: str,
     *,
     probabilities: bool = False,
+    one_file: bool = False,
     work_path: str | None = None,
 ) -> Predicted:
     """Validate the model file, then run ``predict_lines`` on the files at ``test_path``."""
     model = read_model(spark, model_path)
     lines, names = read_lines(spark, test_path), file_names(spark, test_path)
     return predict_lines(
-        lines, model, output_path, probabilities=probabilities, work_path=work_path, names=names
+        lines,
+        model,
+        output_path,
+        probabilities=probabilities,
+        one_file=one_file,
+        work_path=work_path,
+        names=names,
     )
 
 
@@ -54,6 +67,7 @@ def predict_lines(
     output_path: str,
     *,
     probabilities: bool = False,
+    one_file: bool = False,
     work_path: str | None = None,
     names: DataFrame | None = None,
 ) -> Predicted:
@@ -62,6 +76,7 @@ def predict_lines(
     With ``probabilities``, a file starts with ``labels`` and the class labels, and each prediction
     is followed by the probabilities in that order. The tables ``predictions``, ``quarantine`` and
     ``quality`` are written below ``work_path``. ``names`` lists the files, if some have no lines.
+    With ``one_file``, ``output_path`` is itself the file, in the order of input names and lines.
     """
     spark = lines.sparkSession
     [header] = model.headers.take(2)
@@ -80,7 +95,13 @@ def predict_lines(
     predictions, quarantine = write_routed(scored, routes, work_path)
     warn_of_rejects(quarantine, work_path)
 
-    output = number_within(predictions, ["file_name"], "line_no", "position").select(
+    if one_file:
+        names = local_table(spark, [("",)], "file_name STRING")
+        numbered, _ = number_rows(predictions, LINE_KEY, "before")
+        numbered = numbered.withColumns({"file_name": F.lit(""), "position": F.col("before") + 1})
+    else:
+        numbered = number_within(predictions, ["file_name"], "line_no", "position")
+    output = numbered.select(
         "file_name",
         F.expr(f"position + {int(probabilities)} AS line_no"),
         F.rtrim(format_numbers(numbers, "%g ")).alias("line_text"),
@@ -90,7 +111,10 @@ def predict_lines(
     if probabilities:
         title = F.lit(" ".join(["labels", *map(str, header.class_labels)]))
         output = output.union(names.select("*", F.lit(1), title))
-    write_text_files(output, output_path, names=names)
+    if one_file:
+        write_text_file(output, output_path)
+    else:
+        write_text_files(output, output_path, names=names)
 
     quality = overall_quality(predictions)
     write_table(quality.as_table(spark), f"{work_path}/quality")

@@ -45,6 +45,15 @@ def test_train_then_predict(spark, run, tmp_path, caplog):
     assert lines[:2] == ["labels 1 -1", f"1 {p:g} {1 - p:g}"]
 
 
+def test_predictions_go_to_one_named_file(run, tmp_path):
+    header = "solver_type L2R_LR\nnr_class 2\nlabel 1 -1\nnr_feature 1\nbias -1\nw\n"
+    (tmp_path / "model").write_text(header + "1\n")
+    assert run("predict --one-file @data @model @out") == 0
+    assert (tmp_path / "out").read_text().split() == ["-1", "1", "-1", "1", "1", "-1"]
+    assert run("predict --one-file -b 1 @data/useless @model @out") == 0
+    assert (tmp_path / "out").read_text() == "labels 1 -1\n"
+
+
 def test_unusable_options_and_models_stop_a_command_early(run, tmp_path):
     header = "solver_type L2R_L2LOSS_SVR\nnr_class 2\nnr_feature 1\nbias -1\nw\n"
     (tmp_path / "cut").write_text(header)
