@@ -9,7 +9,8 @@ import pytest
 
 from halfspace.models import Models
 from halfspace.operators import audit
-from halfspace.queries import audits, preparation, scoring
+from halfspace.queries import audits, matrices, preparation, scoring, training
+from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import SCHEMAS, local_table
 from tests.brute_force import read_rows
 
@@ -88,3 +89,23 @@ def test_requests_without_probabilities_are_listed(spark, odd_tables, logged_fol
     scoring.predict_request_probabilities(spark, odd_tables)
     refused = spark.read.parquet(f"{logged_folder('probabilities')}/refused").collect()
     assert sorted((row.request_id, row.reason) for row in refused) == sorted(expected.items())
+
+
+def test_accuracy_by_fold_is_stored_with_the_chosen_model(spark, odd_tables, logged_folder):
+    examples = read_rows(odd_tables, "examples")
+    sizes = Counter(row["row_id"] % 5 for row in examples if row["binary_label"])
+    by_cost = training.select_cost_by_cross_validation(spark, odd_tables).collect()
+    by_fold = ModelStore(spark, logged_folder("models")).latest_table("accuracy_by_fold").collect()
+    assert all(row.accuracy == pytest.approx(100 * row.n_correct / row.n_rows) for row in by_fold)
+    for total in by_cost:
+        own = [row for row in by_fold if row.cost_c == total.cost_c]
+        assert {row.fold: row.n_rows for row in own} == sizes
+        assert sum(row.n_correct for row in own) == total.n_correct
+
+
+def test_systems_that_the_self_check_skips_are_listed(spark, odd_tables, logged_folder):
+    given = {row["system_id"] for row in read_rows(odd_tables, "matrix_entries")}
+    checked = {row.system_id for row in matrices.solver_self_check(spark, odd_tables).collect()}
+    skipped = dict(spark.read.parquet(f"{logged_folder('self-check')}/skipped").collect())
+    assert skipped and set(skipped) == given - checked
+    assert set(skipped.values()) <= {"rejected", "failed"}

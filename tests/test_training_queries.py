@@ -8,8 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from halfspace.jobs.queue import validate_requests
+from halfspace.operators.splits import assign_folds
 from halfspace.queries import training
 from halfspace.queries.inputs import examples_with
+from halfspace.sources.tables import SCHEMAS, load_table, local_table
 from halfspace.training.validation import cross_validate
 from tests.brute_force import Data, Objective, read_rows, signs
 
@@ -281,6 +284,25 @@ def test_queued_cross_validations_agree_with_single_ones(spark, tables):
         assert (row.n_rows, row.mse) == (alone.n_rows, pytest.approx(alone.mse, abs=0.1))
 
 
+@pytest.mark.parametrize(("label", "solver"), [("binary_label", 0), ("response", 11)])
+def test_queued_cross_validations_measure_like_the_exact_minimizers(spark, tables, label, solver):
+    request = local_table(spark, [(1, f"-s {solver} -c 2 -v 3 -e 1e-6")], SCHEMAS["train_requests"])
+    [row] = validate_requests(request, load_table(spark, tables, "examples")).collect()
+    folded, _ = assign_folds(examples_with(spark, tables, label), ["row_id"], 3)
+    folds = np.array([fold for _, fold in sorted(folded.select("row_id", "fold").collect())])
+    data = Data.from_examples(tables, label)
+    expected = sum(
+        data.times(Objective(data, data.labels, solver, 2 * (folds != fold), 0.1).minimizer())
+        * (folds == fold)
+        for fold in range(3)
+    )
+    if label == "binary_label":
+        expected = signs(expected > 0)
+        assert row.accuracy == pytest.approx(100 * np.mean(expected == data.labels))
+    assert row.mse == pytest.approx(np.mean((expected - data.labels) ** 2), rel=1e-3)
+    assert row.scc == pytest.approx(np.corrcoef(expected, data.labels)[0, 1] ** 2, abs=1e-3)
+
+
 def _wide_data(folder: str) -> Data:
     cells = defaultdict(Counter)
     for row in read_rows(folder, "feature_cells"):
