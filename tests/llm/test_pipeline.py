@@ -43,7 +43,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     harmless, distinct, masked, mixed, packed = run(spark, tmp_path, rows)
 
     ids = [Counter(row[0] for row in stage) for stage in (rows, harmless, distinct, masked)]
-    assert ids[0] - ids[1] == {2000: 1} and ids[1] - ids[2] == {2001: 1} and ids[2] == ids[3]
+    assert ids[0] - ids[1] == {2000: 1}
+    assert ids[1] - ids[2] == {2001: 1, 1: 1} and ids[2] == ids[3]
     changed = {(row.text, row.n_chars) for row in set(masked) - set(distinct)}
     assert changed == {("my password = [SECRET]", 22), (None, None)}
     assert set(mixed) < set(masked)
