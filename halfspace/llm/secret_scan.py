@@ -73,13 +73,14 @@ class SecretScanner:
         self._shapes = [(kind, re.compile(shape, re.ASCII), n) for kind, shape, n in _SHAPES]
         self._runs = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
 
-    def scan(self, text: str) -> list[Span]:
+    def scan(self, text: str, *, with_names: bool = False) -> list[Span]:
         """Spans in code points, by start and then in the order of the kinds.
 
-        The matches of one kind are leftmost and do not overlap; those of different kinds may.
+        The matches of one kind are leftmost and do not overlap; those of different kinds may. The
+        span of an assignment is its value, or ``with_names`` the whole match from the name on.
         """
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if with_names else 1))
             for kind, shape, least in self._shapes
             for match in shape.finditer(text)
             if len(match[1]) >= least
@@ -92,12 +93,12 @@ class SecretScanner:
                 spans.append(Span("random", *run.span()))
         return sorted(spans, key=lambda span: span.start)
 
-    def scan_batch(self, texts: pa.Array) -> Iterator[list[Span]]:
+    def scan_batch(self, texts: pa.Array, *, with_names: bool = False) -> Iterator[list[Span]]:
         """Most texts hold nothing of the sort, which Arrow's automaton finds out far faster."""
         shapes = (*(shape for _, shape, _ in _SHAPES), self._runs.pattern)
         suspect = pc.match_substring_regex(texts, "|".join(f"(?:{shape})" for shape in shapes))
         for row, worth_it in enumerate(suspect.to_pylist()):
-            yield self.scan(texts[row].as_py()) if worth_it else []
+            yield self.scan(texts[row].as_py(), with_names=with_names) if worth_it else []
 
     def chars_per_token(self, string: str) -> float:
         stretches = (string[at : at + _STRETCH] for at in range(0, len(string), _STRETCH))
@@ -119,18 +120,24 @@ class SecretScanner:
 
 
 def find_secrets(
-    docs: DataFrame, scanner: SecretScanner, *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    scanner: SecretScanner,
+    *,
+    with_names: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """For each row ``doc_id`` and the ``spans`` (kind, start, end) in its whole text.
 
     A null or empty text has none. Rows are judged alone, so ids may be null or repeated, and an
-    empty table gives no rows. Nothing is shuffled.
+    empty table gives no rows. Nothing is shuffled. ``with_names`` makes the span of an assignment
+    begin at its name instead of its value.
     """
 
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
-        return pa.array(list(scanner.scan_batch(texts)), pa.list_(span))
+        return pa.array(list(scanner.scan_batch(texts, with_names=with_names)), pa.list_(span))
 
     return id_and_text(docs, id_column, text_column).select("doc_id", spans("text").alias("spans"))
 

@@ -27,9 +27,9 @@ def scanner():
     return recipe.secret_scanner()
 
 
-def known_shapes(text):
+def known_shapes(text, group=2):
     matches = (
-        ("assign", [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)], 8),
+        ("assign", [m.span(group) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)], 8),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 16),
         ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text)], 32),
     )
@@ -98,10 +98,22 @@ def test_empty_table(spark, scanner):
     assert find_secrets(documents(spark, []), scanner).collect() == []
 
 
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"😀 Token = '{'ab12' * 8}'", 'apikey":AKIA0123456789AB', "secret=1234567", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = [(1, 0, 1), (1, 1, 0), (0, 0, 0), (0, 0, 0)]
+    listed = [b"assign:2:43,hex:11:43", b"assign:0:24,access:8:24", b"", b""]
+    found = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert unordered(found) == unordered(
+        (n, *counts[n], hashlib.sha256(spans).hexdigest(), spans.decode())
+        for n, spans in enumerate(listed)
+    )
+
+
 def test_query_equals_plain_matching(spark):
     expected = []
     for doc_id, text in corpus.stored_rows("sf0.01", "documents", "doc_id", "text"):
-        spans = known_shapes(text)
+        spans = known_shapes(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
