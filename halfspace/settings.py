@@ -18,6 +18,8 @@ SPREAD_BYTES = "spark.halfspace.spreadBytes"
 
 # For the steps of a loop whose partitioning is chosen: replanning would cost a job per stage.
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
+# For a job whose shuffle files nothing needs again. It is read when a DataFrame is created.
+FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

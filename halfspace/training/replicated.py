@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfspace import settings
 from halfspace.training.blocks import Block, Request, Totals
@@ -25,8 +26,8 @@ Answers = dict[int, list[np.ndarray]]
 Pass = Callable[[Mapping[int, Request], Arrays], Answers]
 
 _FAN_IN = 32
-_COLLECTED_PER_BROADCAST = 4
 _SHIPPED_WITH_TASK_BYTES = 900_000
+_PASS_SETTINGS = settings.FIXED_PLANS | settings.FREED_SHUFFLES
 
 
 def answer_blocks(
@@ -113,14 +114,19 @@ def collect_keys(blocks: DataFrame, vectors: Mapping[int, int]) -> dict[int, np.
 
 
 class BroadcastPass:
-    """One pass over cached blocks, as one Spark job."""
+    """One pass over cached blocks, as one Spark job.
+
+    The executors add up the answers of the tasks, so that a single sum is collected. A small
+    training saves that stage and collects the answers themselves, but over all its passes no more
+    of them than the broadcast limit. Either way they are added in a fixed order.
+    """
 
     def __init__(self, blocks: DataFrame, keys: Arrays):
         self._blocks = blocks
         self._context = blocks.sparkSession.sparkContext
         self._keys = self._context.broadcast(keys)
         self._n_tasks = blocks.rdd.getNumPartitions()
-        self._budget = _COLLECTED_PER_BROADCAST * settings.broadcast_bytes(blocks.sparkSession)
+        self._allowance = settings.broadcast_bytes(blocks.sparkSession)
 
     def __enter__(self) -> BroadcastPass:
         return self
@@ -150,11 +156,15 @@ class BroadcastPass:
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _as_row(_add_up(batches))
 
-        parts, n_parts = self._blocks.mapInArrow(answer, "answers BINARY"), self._n_tasks
-        while n_parts > 1 and (n_parts * size > self._budget or n_parts > _FAN_IN**2):
-            n_parts = -(-n_parts // _FAN_IN)
-            parts = parts.repartition(n_parts).mapInArrow(combine, "answers BINARY")
-        return _add_up(parts.toArrow().to_batches())
+        with settings.overridden(self._blocks.sparkSession, _PASS_SETTINGS):
+            parts, n_parts = self._blocks.mapInArrow(answer, "answers BINARY"), self._n_tasks
+            while n_parts > 1 and (n_parts * size > self._allowance or n_parts > _FAN_IN**2):
+                n_parts = -(-n_parts // _FAN_IN)
+                gathered = parts.withColumn("part", F.spark_partition_id()).repartition(n_parts)
+                parts = gathered.sortWithinPartitions("part").mapInArrow(combine, "answers BINARY")
+            collected = parts.toArrow()
+        self._allowance -= collected.nbytes
+        return _add_up(collected.to_batches())
 
 
 def _as_row(answers: Answers) -> pa.RecordBatch:
