@@ -168,12 +168,24 @@ class BroadcastPass:
 
 
 def _as_row(answers: Answers) -> pa.RecordBatch:
-    return pa.record_batch({"answers": [pickle.dumps(answers, pickle.HIGHEST_PROTOCOL)]})
+    """Features whose sums are all zero, like those beyond a model's width, travel as one bit."""
+    packed = {}
+    for n, (totals, vectors) in answers.items():
+        used = vectors.any(axis=0)
+        packed[n] = totals, len(used), np.packbits(used), vectors.compress(used, axis=1)
+    return pa.record_batch({"answers": [pickle.dumps(packed, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _from_row(row: pa.BinaryScalar) -> Iterator[tuple[int, list[np.ndarray]]]:
+    for n, (totals, width, used, sums) in pickle.loads(row.as_buffer()).items():
+        vectors = np.zeros((len(sums), width))
+        vectors[:, np.flatnonzero(np.unpackbits(used))] = sums
+        yield n, [totals, vectors]
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Answers:
     total: Answers = {}
     for row in (row for batch in batches for row in batch["answers"]):
-        for n, arrays in pickle.loads(row.as_buffer()).items():
+        for n, arrays in _from_row(row):
             total[n] = list(map(np.add, total[n], arrays)) if n in total else arrays
     return total

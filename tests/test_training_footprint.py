@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from halfspace import settings
+from halfspace.options import TrainOptions
 from halfspace.training.ascent import Schedule, ascend
+from halfspace.training.fit import fit_many
+from halfspace.training.runs import Run
+from tests.comparison import assert_same_rows
 
 ROW_LENGTH = 10
 
@@ -44,3 +48,11 @@ def test_a_long_training_collects_one_sum_per_pass(spark, collected):
             summed = ascend(rows, schedule)
     assert sum(collected[n_passes:]) <= allowance + sum(collected[:n_passes]) / 3
     assert sorted(summed.weights.collect()) == sorted(direct.weights.collect())
+
+
+def test_a_narrow_model_collects_only_its_own_features(spark, collected):
+    rows, run = instances(spark, 2000, 20_000), Run(TrainOptions(bias=1), max_steps=2)
+    narrow = fit_many(rows, [run._replace(max_features=50)]).models.weights
+    assert max(collected) < 20_000
+    cut = rows.selectExpr("label", "filter(features, f -> f.idx <= 50) AS features")
+    assert_same_rows(narrow, fit_many(cut, [run]).models.weights)
