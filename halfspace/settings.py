@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.halfspace.broadcastBytes"
 TASK_ENTRIES = "spark.halfspace.taskEntries"
+BLOCK_ENTRIES = "spark.halfspace.blockEntries"
 CHUNK_LINES = "spark.halfspace.chunkLines"
 SPREAD_BYTES = "spark.halfspace.spreadBytes"
 
@@ -32,6 +33,11 @@ def task_entries(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ENTRIES, "2000000"))
 
 
+def block_entries(spark: SparkSession) -> int:
+    """Most entries of a task that training works on at a time, unless one row has more."""
+    return min(int(spark.conf.get(BLOCK_ENTRIES, "250000")), task_entries(spark))
+
+
 def chunk_lines(spark: SparkSession) -> int:
     """Most lines of one text file that are numbered, unpacked or written together."""
     return int(spark.conf.get(CHUNK_LINES, "16384"))

@@ -7,7 +7,7 @@ back is already summed by feature.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ _SCHEMA = "group INT, constant BOOLEAN, keys ARRAY<BIGINT>, arrays BINARY"
 _MOST_CODED_VALUES = 1 << 16
 _FEWEST_TASK_ENTRIES = 200_000
 _TASKS_PER_CORE = 4
-_MOST_BLOCKS_PER_TASK = 32
+_MOST_MERGED_TASKS = 32
 _ORDINARY_SPREAD = 4.0
 _SMOOTHING_POWER = 1.3
 
@@ -189,10 +189,11 @@ def pack(rows: DataFrame, n_entries: int, constant: bool, n_groups: int = 1) ->
 
     A large table of one group is packed where it is read, without a shuffle, and into few
     partitions, since each answers every pass with whole vectors. A small one is first dealt out to
-    as many cores as it can keep busy.
+    as many cores as it can keep busy. A larger partition has more blocks, not larger ones.
     """
     spark = rows.sparkSession
     limit, cores = settings.task_entries(spark), spark.sparkContext.defaultParallelism
+    block_entries = settings.block_entries(spark)
     n_tasks = max(-(-n_entries // limit), min(cores, n_entries // _FEWEST_TASK_ENTRIES + 2))
     if n_groups > 1:
         scattered = rows.selectExpr("*", "xxhash64(features, spark_partition_id()) AS place")
@@ -200,22 +201,32 @@ def pack(rows: DataFrame, n_entries: int, constant: bool, n_groups: int = 1) ->
     elif n_tasks <= cores:
         rows = rows.repartition(n_tasks)
     else:
-        rows = rows.coalesce(max(_TASKS_PER_CORE * cores, n_tasks // _MOST_BLOCKS_PER_TASK))
+        rows = rows.coalesce(max(_TASKS_PER_CORE * cores, n_tasks // _MOST_MERGED_TASKS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for run in (run for batch in batches for run in _runs_of_one_group(batch)):
-            if pending and (size >= limit or run["group"][0] != pending[0]["group"][0]):
-                yield Block.of(pa.Table.from_batches(pending), constant).to_arrow()
-                pending, size = [], 0
-            pending.append(run)
-            size += len(run["features"].flatten()) + run.num_rows
-        if pending:
-            yield Block.of(pa.Table.from_batches(pending), constant).to_arrow()
+        for portion in _portions(batches, block_entries):
+            yield Block.of(portion, constant).to_arrow()
 
     return rows.select("group", "fold", "label", "features").mapInArrow(cut, _SCHEMA)
 
 
+def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Consecutive rows of one group with at most ``limit`` entries and labels, or a single row."""
+    pending, room = [], limit
+    for run in (run for batch in batches for run in _runs_of_one_group(batch)):
+        ends = np.cumsum(run["features"].value_lengths().fill_null(0).to_numpy() + 1)
+        while run.num_rows:
+            if pending and (ends[0] > room or run["group"][0] != pending[0]["group"][0]):
+                yield pa.Table.from_batches(pending)
+                pending, room = [], limit
+            n_rows = max(int(ends.searchsorted(room, "right")), 1)
+            pending.append(run[:n_rows])
+            room -= ends[n_rows - 1]
+            run, ends = run[n_rows:], ends[n_rows:] - ends[n_rows - 1]
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _runs_of_one_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.diff(batch["group"].to_numpy(), prepend=-1))
     return (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))

@@ -39,11 +39,12 @@ def answer_blocks(
         places = np.searchsorted(keys[block.group], block.keys)
         for n, request in requests.items():
             if request.problem.group == block.group:
-                totals, vectors = block.measure(request, probes[n][:, places])
+                totals, vectors = block.measure(request, probes[n].take(places, axis=1))
                 if n not in answers:
                     answers[n] = [0.0, np.zeros((len(vectors), probes[n].shape[1]))]
                 answers[n][0] += totals
-                answers[n][1][:, places] += vectors
+                for sums, vector in zip(answers[n][1], vectors):
+                    np.add.at(sums, places, vector)
     return answers
 
 

@@ -7,6 +7,7 @@ import pytest
 from halfspace import settings
 from halfspace.options import TrainOptions
 from halfspace.training.ascent import Schedule, ascend
+from halfspace.training.blocks import Block, pack
 from halfspace.training.fit import fit_many
 from halfspace.training.runs import Run
 from tests.comparison import assert_same_rows
@@ -56,3 +57,25 @@ def test_a_narrow_model_collects_only_its_own_features(spark, collected):
     assert max(collected) < 20_000
     cut = rows.selectExpr("label", "filter(features, f -> f.idx <= 50) AS features")
     assert_same_rows(narrow, fit_many(cut, [run]).models.weights)
+
+
+def test_a_large_partition_has_more_blocks_not_larger_ones(spark):
+    ones = "transform(sequence(1, 1000), k -> named_struct('idx', k, 'val', 1D)) AS features"
+    n_rows = 400 * min(spark.sparkContext.defaultParallelism, 16)
+    rows = spark.range(n_rows).selectExpr("0 AS group", "0 AS fold", "1D AS label", ones)
+    stored = pack(rows, n_rows * 1001, constant=True).toArrow()
+    sizes = [len(block.values) for block in Block.from_arrow(stored)]
+    assert sum(sizes) == n_rows * 1001
+    assert max(sizes) <= 250_000
+
+
+def test_small_blocks_keep_every_row_whole_and_in_its_group(spark):
+    lengths = [0, 3, 40, 1, 9, 0, 2, 11, 4, 4] * 3
+    given = [(n % 2, 0, float(n), [(k, 1.0) for k in range(m)]) for n, m in enumerate(lengths)]
+    schema = "group INT, fold INT, label DOUBLE, features ARRAY<STRUCT<idx INT, val DOUBLE>>"
+    rows = spark.createDataFrame([*given, (0, 0, 30.0, None)], schema)
+    with settings.overridden(spark, {settings.BLOCK_ENTRIES: 10}):
+        blocks = list(Block.from_arrow(pack(rows, 253, constant=True, n_groups=2).toArrow()))
+    assert all(len(block.values) <= 10 or len(block.labels) == 1 for block in blocks)
+    found = [(n, b.group, m - 1) for b in blocks for n, m in zip(b.labels, b.lengths)]
+    assert sorted(found) == [(n, n % 2, m) for n, m in enumerate([*lengths, 0])]
