@@ -10,12 +10,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace import settings
 from halfspace.training.replicated import BroadcastPass, ReplicatedSpace, collect_keys
 from halfspace.training.search import Search, descend
 from halfspace.training.sharded import ShardedSpace
 
 VECTORS_PER_PASS = 64
 
+# Blocks, shards and answers are single rows, which Spark would hand to Python dozens at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
+
 
 def minimize(
     blocks: DataFrame,
@@ -44,10 +48,11 @@ def minimize(
             on_update(combined())
 
     try:
-        if not sharded:
-            blocks.persist()
-        for n, wave in enumerate(waves):
-            weights[n] = _run_wave(blocks, wave, sharded, weights[n], partial(report, n))
+        with settings.overridden(blocks.sparkSession, _SMALL_BATCHES):
+            if not sharded:
+                blocks.persist()
+            for n, wave in enumerate(waves):
+                weights[n] = _run_wave(blocks, wave, sharded, weights[n], partial(report, n))
     finally:
         blocks.unpersist()
     return combined()

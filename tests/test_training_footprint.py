@@ -79,3 +79,24 @@ def test_small_blocks_keep_every_row_whole_and_in_its_group(spark):
     assert all(len(block.values) <= 10 or len(block.labels) == 1 for block in blocks)
     found = [(n, b.group, m - 1) for b in blocks for n, m in zip(b.labels, b.lengths)]
     assert sorted(found) == [(n, n % 2, m) for n, m in enumerate([*lengths, 0])]
+
+
+def test_python_is_handed_the_blocks_a_few_at_a_time(spark, monkeypatch):
+    frame, n_batches = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, work, schema):
+        def checked(batch):
+            n_batches.add(1)
+            if batch.nbytes > 1_300_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    rows = instances(spark, 200_000, 20_000).selectExpr("*", "int(row_id % 2) AS fold")
+    runs = [Run(TrainOptions(), str(fold), held_out=fold, max_steps=1) for fold in range(2)]
+    with settings.overridden(spark, {settings.BLOCK_ENTRIES: 10_000}):
+        fit_many(rows, runs)
+    assert n_batches.value
