@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from halfspace import settings
+from halfspace.jobs.queue import validate_requests
 from halfspace.options import TrainOptions
 from halfspace.training.ascent import Schedule, ascend
 from halfspace.training.blocks import Block, pack
@@ -41,6 +42,20 @@ def collected(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def block_sizes(monkeypatch):
+    """The entries of each block that a model is fitted on."""
+    sizes = []
+
+    def measured(*arguments, **keywords):
+        blocks = pack(*arguments, **keywords)
+        sizes.extend(len(block.values) for block in Block.from_arrow(blocks.toArrow()))
+        return blocks
+
+    monkeypatch.setattr("halfspace.training.fit.pack", measured)
+    return sizes
+
+
 def test_a_long_training_collects_one_sum_per_pass(spark, collected):
     rows, schedule, allowance = instances(spark, 800, 1000), Schedule(max_updates=200), 700_000
     with settings.overridden(spark, {settings.TASK_ENTRIES: 2200}):
@@ -100,3 +115,12 @@ def test_python_is_handed_the_blocks_a_few_at_a_time(spark, monkeypatch):
     with settings.overridden(spark, {settings.BLOCK_ENTRIES: 10_000}):
         fit_many(rows, runs)
     assert n_batches.value
+
+
+def test_queued_validation_keeps_to_the_task_limit(spark, block_sizes):
+    examples = instances(spark, 800, 100).withColumnRenamed("label", "binary_label")
+    requests = spark.createDataFrame([(1, "-s 0 -v 2")], "run_id BIGINT, option_text STRING")
+    with settings.overridden(spark, {settings.TASK_ENTRIES: 100}):
+        quality = validate_requests(requests, examples)
+    assert max(block_sizes) <= 100
+    assert_same_rows(quality, validate_requests(requests, examples))
