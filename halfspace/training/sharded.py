@@ -4,7 +4,8 @@ The optimizer's vectors are cut into shards by a hash of the feature and kept as
 every shard sends each block one message with just the weights that the block uses, and gets back
 one with their partial sums. Both ends know the order of the features, so no keys travel. Instances
 and shards stay where they are cached, and only scalars leave the cluster. Messages are added in a
-fixed order, so a lost shard is recomputed exactly from the last written version.
+fixed order, so a lost shard is recomputed exactly from the last written version. Blocks and shards
+are small, and a task works through several of them in turn.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace import settings
@@ -37,6 +38,13 @@ _GROUP_SHIFT = 40
 _PASSES_PER_WRITE = 4
 _N_TOTALS = len(Totals._fields)
 
+# A shard is one large row, and Parquet would buffer all those of a task to write or read them.
+_ROW_BY_ROW = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "spark.sql.parquet.columnarReaderBatchSize": 1,
+}
+
 
 class ShardedSpace:
     def __init__(
@@ -54,8 +62,9 @@ class ShardedSpace:
             )
             stored = resources.enter_context(LoopState(spark)).advance(numbered)
             self._n_shards, n_blocks = _plan_shards(stored, vectors)
-            self._n_tasks = sum(self._n_shards.values())
-            self._blocks = stored.repartition(n_blocks, "block").sortWithinPartitions("block")
+            self._n_tasks = _tasks_for(spark, sum(self._n_shards.values()))
+            dealt = stored.repartition(_tasks_for(spark, n_blocks), "block")
+            self._blocks = dealt.sortWithinPartitions("block")
             resources.callback(self._blocks.persist().unpersist)
             first = self._first_shards(problems, start)
             self._shards = resources.enter_context(LoopState(spark)).advance(first)
@@ -94,7 +103,7 @@ class ShardedSpace:
             .select("shard", absorb("content", "inbox").alias("state"))
             .select("shard", "state.*")
         )
-        with settings.overridden(shards.sparkSession, settings.FIXED_PLANS):
+        with settings.overridden(shards.sparkSession, settings.FIXED_PLANS | _ROW_BY_ROW):
             self._shards = self._loop.advance(shards)
             return self._readings()
 
@@ -106,7 +115,8 @@ class ShardedSpace:
                 for n, state in shard["states"].items():
                     yield from weight_rows(n, shard["keys"], state[names[n]]).to_batches()
 
-        return materialize(self._shards.select("content").mapInArrow(export, WEIGHTS_SCHEMA))
+        with settings.overridden(self._shards.sparkSession, _ROW_BY_ROW):
+            return materialize(self._shards.select("content").mapInArrow(export, WEIGHTS_SCHEMA))
 
     def _first_shards(self, problems: Mapping[int, Problem], start: DataFrame | None) -> DataFrame:
         n_shards = self._n_shards
@@ -167,7 +177,7 @@ class ShardedSpace:
 
 def _plan_shards(blocks: DataFrame, vectors: Mapping[int, int]) -> tuple[dict[int, int], int]:
     """Enough shards per group to bound their weights and traffic; and the number of blocks."""
-    limit = settings.task_entries(blocks.sparkSession)
+    limit = settings.block_entries(blocks.sparkSession)
     groups = (
         blocks.selectExpr("group", "posexplode_outer(keys) AS (position, key)")
         .groupBy("group")
@@ -185,6 +195,12 @@ def _plan_shards(blocks: DataFrame, vectors: Mapping[int, int]) -> tuple[dict[in
     return n_shards, sum(row.n_blocks for row in groups)
 
 
+def _tasks_for(spark: SparkSession, n_pieces: int) -> int:
+    """Enough tasks for this many blocks or shards to use all cores and to keep the task limit."""
+    per_task = settings.task_entries(spark) // settings.block_entries(spark)
+    return max(-(-n_pieces // per_task), min(n_pieces, spark.sparkContext.defaultParallelism))
+
+
 def _shard_of(group: int, keys: np.ndarray, n_shards: Mapping[int, int]) -> np.ndarray:
     """Fibonacci hashing, which spreads consecutive and strided indices alike."""
     hashed = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)

@@ -7,6 +7,7 @@ import pytest
 from halfspace import settings
 from halfspace.jobs.queue import validate_requests
 from halfspace.options import TrainOptions
+from halfspace.plans.workspace import CachedLoopState
 from halfspace.training.ascent import Schedule, ascend
 from halfspace.training.blocks import Block, pack
 from halfspace.training.fit import fit_many
@@ -124,3 +125,19 @@ def test_queued_validation_keeps_to_the_task_limit(spark, block_sizes):
         quality = validate_requests(requests, examples)
     assert max(block_sizes) <= 100
     assert_same_rows(quality, validate_requests(requests, examples))
+
+
+def test_more_features_give_more_shards_not_larger_ones(spark, monkeypatch):
+    sizes, advance = [], CachedLoopState.advance
+
+    def measured(loop, rows):
+        shards = advance(loop, rows)
+        sizes.extend(size for (size,) in shards.selectExpr("length(content)").collect())
+        return shards
+
+    monkeypatch.setattr(CachedLoopState, "advance", measured)
+    rows, runs = instances(spark, 2000, 20_000), [Run(TrainOptions(eps=1e-9), max_steps=4)]
+    with settings.overridden(spark, {settings.BLOCK_ENTRIES: 4000}):
+        sharded = fit_many(rows, runs, sharded=True)
+    assert max(sizes) < 200_000
+    assert_same_rows(sharded.models.weights, fit_many(rows, runs).models.weights)
