@@ -6,6 +6,7 @@ import pytest
 
 from halfspace import settings
 from halfspace.jobs.queue import validate_requests
+from halfspace.jobs.train import train_to_tables
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import CachedLoopState
 from halfspace.training.ascent import Schedule, ascend
@@ -141,3 +142,13 @@ def test_more_features_give_more_shards_not_larger_ones(spark, monkeypatch):
         sharded = fit_many(rows, runs, sharded=True)
     assert max(sizes) < 200_000
     assert_same_rows(sharded.models.weights, fit_many(rows, runs).models.weights)
+
+
+def test_training_on_a_long_file_keeps_to_the_task_limit(spark, block_sizes, tmp_path):
+    shard = tmp_path / "shard.txt"
+    shard.write_text("".join(f"{n % 2} {n % 6 + 1}:1 9:{n % 5}\n" for n in range(2000)))
+    with settings.overridden(spark, {settings.TASK_ENTRIES: 60}):
+        cut = train_to_tables(spark, "-s 0 -B 1", str(shard), f"{tmp_path}/cut")
+    assert max(block_sizes) <= 60
+    whole = train_to_tables(spark, "-s 0 -B 1", str(shard), f"{tmp_path}/whole")
+    assert_same_rows(cut.model.weights, whole.model.weights)
