@@ -6,6 +6,7 @@ again, which shuffles. These functions look the weights up in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -72,10 +73,10 @@ def pack_models(shapes: list[tuple], stored: pa.Table, room: int) -> list[tuple]
     return list(map(tuple, models))
 
 
-def under_own_model(packed: Broadcast, model: str, features: str) -> Column:
+def under_own_model(packed: Broadcast, model: str, features: str, block_entries: int) -> Column:
     """The decision values under the model at position ``model``; null where that is null."""
 
-    def decide(owners: pa.Array, vectors: pa.Array) -> pa.Array:
+    def decide(vectors: pa.Array, owners: pa.Array) -> pa.Array:
         owners = owners.fill_null(-1).to_numpy()
         order = np.argsort(owners, kind="stable")
         named, starts = np.unique(owners[order], return_index=True)
@@ -86,7 +87,7 @@ def under_own_model(packed: Broadcast, model: str, features: str) -> Column:
                 pieces.append(list_array(z.ravel(), np.full(len(z), z.shape[1])))
         return pa.concat_arrays(pieces).take(np.argsort(order))
 
-    return F.arrow_udf(decide, ArrayType(DoubleType()))(model, features)
+    return F.arrow_udf(_in_blocks(decide, block_entries), ArrayType(DoubleType()))(features, model)
 
 
 def under_all_models(packed: Broadcast, features: str) -> Column:
@@ -100,3 +101,21 @@ def under_all_models(packed: Broadcast, features: str) -> Column:
         return list_array(list_array(flat, np.tile(widths, n_rows)), np.full(n_rows, len(scores)))
 
     return F.arrow_udf(decide, ArrayType(ArrayType(DoubleType())))(features)
+
+
+def _in_blocks(decide: Callable[..., pa.Array], limit: int) -> Callable[..., pa.Array]:
+    """Apply ``decide`` to consecutive rows with at most ``limit`` entries, or to a single row.
+
+    Scoring holds several arrays with one number per entry, and a batch of long rows has millions.
+    """
+
+    def decide_batch(vectors: pa.Array, *others: pa.Array) -> pa.Array:
+        offsets, pieces, start = vectors.offsets.to_numpy(), [], 0
+        while start < len(vectors) or not pieces:
+            fitting = int(offsets.searchsorted(int(offsets[start]) + limit, "right")) - 1
+            end = max(fitting, start + 1)
+            pieces.append(decide(*(column[start:end] for column in (vectors, *others))))
+            start = end
+        return pa.concat_arrays(pieces)
+
+    return decide_batch

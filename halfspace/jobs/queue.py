@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace import settings
 from halfspace.operators.evaluation import QUALITY_SCHEMA, Quality, measures, moments
 from halfspace.operators.instances import labelled
 from halfspace.operators.splits import assign_folds
 from halfspace.options import OptionError, TrainOptions
-from halfspace.plans.workspace import new_folder
+from halfspace.plans.workspace import materialize, new_folder
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.tables import Route, arrow_schema, arrow_table, local_table, write_routed
 from halfspace.training.fit import Fitted, fit_many
@@ -124,7 +125,9 @@ def validate_requests(requests: DataFrame, examples: DataFrame) -> DataFrame:
             instances = labelled(examples, LABELS[regression], keep=["row_id"])
             folded, n_folds = assign_folds(instances, ["row_id"], folds)
             predictions = predict_out_of_fold(folded, n_folds, list(runs.values()), (1, -1))
-            quality = measures(moments(predictions, ["candidate"]), ["candidate"], str(regression))
+            with settings.overridden(spark, settings.SMALL_BATCHES):
+                totals = materialize(moments(predictions, ["candidate"]))
+            quality = measures(totals, ["candidate"], str(regression))
             run_id = F.lit(list(runs)).cast("array<bigint>")[F.col("candidate")]
             summary = summary.union(quality.select(run_id, F.lit(n_folds), *Quality._fields))
     return summary

@@ -37,6 +37,7 @@ class Scorer:
     def __init__(self, models: Models, n_vectors: str = N_VECTORS):
         self.models = models
         self._n_vectors = n_vectors
+        self._block_entries = settings.block_entries(models.headers.sparkSession)
         shaped = models.headers.withColumn("_vectors", F.expr(n_vectors))
         self._listed = shaped.limit(MOST_LISTED_MODELS + 1).toArrow()
         self._headers, self._packed = self._broadcast() or (None, None)
@@ -46,7 +47,7 @@ class Scorer:
         if self._packed is None:
             return self._score_by_join(rows)
         named = rows.join(self._headers, self.models.key, "left")
-        z = under_own_model(self._packed, "_model", "features")
+        z = under_own_model(self._packed, "_model", "features", self._block_entries)
         # Through a generator, so that a later filter on z does not score the rows a second time.
         return named.withColumn("z", F.explode(F.array(z))).drop("_model")
 

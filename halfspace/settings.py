@@ -21,6 +21,8 @@ SPREAD_BYTES = "spark.halfspace.spreadBytes"
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
 # For a job whose shuffle files nothing needs again. It is read when a DataFrame is created.
 FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For a job whose rows can be long, of which Spark would hand Python much of a partition at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -34,7 +36,7 @@ def task_entries(spark: SparkSession) -> int:
 
 
 def block_entries(spark: SparkSession) -> int:
-    """Most entries of a task that training works on at a time, unless one row has more."""
+    """Most entries of a task that are trained on or scored at a time, unless one row has more."""
     return min(int(spark.conf.get(BLOCK_ENTRIES, "250000")), task_entries(spark))
 
 

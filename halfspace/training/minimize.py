@@ -17,9 +17,6 @@ from halfspace.training.sharded import ShardedSpace
 
 VECTORS_PER_PASS = 64
 
-# Blocks, shards and answers are single rows, which Spark would hand to Python dozens at a time.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
-
 
 def minimize(
     blocks: DataFrame,
@@ -48,7 +45,7 @@ def minimize(
             on_update(combined())
 
     try:
-        with settings.overridden(blocks.sparkSession, _SMALL_BATCHES):
+        with settings.overridden(blocks.sparkSession, settings.SMALL_BATCHES):
             if not sharded:
                 blocks.persist()
             for n, wave in enumerate(waves):

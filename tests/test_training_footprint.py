@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from halfspace import settings
 from halfspace.jobs.queue import validate_requests
 from halfspace.jobs.train import train_to_tables
+from halfspace.operators.scoring import Scorer
 from halfspace.options import TrainOptions
 from halfspace.plans.workspace import CachedLoopState
 from halfspace.training.ascent import Schedule, ascend
@@ -28,6 +33,38 @@ def instances(spark, n_rows, width):
     )
 
 
+def long_instances(spark, n_rows):
+    """One partition of rows with 1,000 features each."""
+    entry = "named_struct('idx', k, 'val', IF(id % 3 = k % 3, 0.01D, 0D))"
+    return spark.range(0, n_rows, 1, 1).selectExpr(
+        "id AS row_id",
+        "IF(id % 3 = 0, 1D, -1D) AS label",
+        f"transform(sequence(1, 1000), k -> {entry}) AS features",
+    )
+
+
+def limit_scoring(spark, monkeypatch, batch_bytes, working_bytes):
+    """Make scoring fail on a larger batch, or if it allocates more; returns a count of its rows."""
+    arrow_udf, n_rows = F.arrow_udf, spark.sparkContext.accumulator(0)
+
+    def watched(work, kind):
+        def checked(*columns: pa.Array) -> pa.Array:
+            tracemalloc.start()
+            result = work(*columns)
+            _, working = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            given = sum(column.nbytes for column in columns)
+            if given > batch_bytes or working > working_bytes:
+                raise MemoryError(f"{working} bytes for a batch of {given} bytes")
+            n_rows.add(len(result))
+            return result
+
+        return arrow_udf(checked, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", watched)
+    return n_rows
+
+
 @pytest.fixture
 def collected(spark, monkeypatch):
     """The bytes that each pass collects."""
@@ -152,3 +189,40 @@ def test_training_on_a_long_file_keeps_to_the_task_limit(spark, block_sizes, tmp
     assert max(block_sizes) <= 60
     whole = train_to_tables(spark, "-s 0 -B 1", str(shard), f"{tmp_path}/whole")
     assert_same_rows(cut.model.weights, whole.model.weights)
+
+
+def test_queued_validation_scores_long_rows_a_few_at_a_time(spark, monkeypatch):
+    n_scored = limit_scoring(spark, monkeypatch, batch_bytes=1_300_000, working_bytes=5_000_000)
+    examples = long_instances(spark, 2000).withColumnRenamed("label", "binary_label")
+    requests = spark.createDataFrame([(7, "-s 0 -v 2")], "run_id BIGINT, option_text STRING")
+    [quality] = validate_requests(requests, examples).collect()
+    assert quality[:6] == (7, 2, 2000, 2000, 100.0, 0.0)
+    assert n_scored.value == 2000
+
+
+@pytest.mark.parametrize("method", ["score"])
+def test_a_large_batch_is_scored_in_blocks(spark, monkeypatch, method):
+    run = Run(TrainOptions(), "only", classes=(1, -1))
+    scorer = Scorer(fit_many(long_instances(spark, 6), [run]).models)
+    limit_scoring(spark, monkeypatch, batch_bytes=30_000_000, working_bytes=12_000_000)
+    rows = long_instances(spark, 2000).withColumn("model_name", F.lit("only"))
+    assert getattr(scorer, method)(rows).where("z[0] * label > 0").count() == 2000
+
+
+@pytest.mark.parametrize("method", ["score"])
+def test_small_blocks_leave_every_score_as_it_is(spark, method):
+    runs = [Run(TrainOptions(bias=n), str(n), max_steps=2) for n in range(2)]
+    models = fit_many(instances(spark, 50, 40), runs).models
+    lengths = [0, 3, 40, 1, 9, None, 10, 11, 4, 4, 0] * 3
+    vectors = [None if m is None else [(k + 1, k / 7) for k in range(m)] for m in lengths]
+    given = [(n, ["0", "1", "unknown", None][n % 4], vector) for n, vector in enumerate(vectors)]
+    schema = "row_id INT, model_name STRING, features ARRAY<STRUCT<idx INT, val DOUBLE>>"
+    rows = spark.createDataFrame(given, schema).coalesce(1)
+
+    def scores():
+        return getattr(Scorer(models), method)(rows).select("row_id", "z").collect()
+
+    with settings.overridden(spark, {settings.BLOCK_ENTRIES: 10}):
+        cut = scores()
+    assert {row.row_id for row in cut} == set(range(len(given)))
+    assert sorted(cut) == sorted(scores())
