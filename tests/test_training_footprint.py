@@ -200,7 +200,7 @@ def test_queued_validation_scores_long_rows_a_few_at_a_time(spark, monkeypatch):
     assert n_scored.value == 2000
 
 
-@pytest.mark.parametrize("method", ["score"])
+@pytest.mark.parametrize("method", ["score", "score_all"])
 def test_a_large_batch_is_scored_in_blocks(spark, monkeypatch, method):
     run = Run(TrainOptions(), "only", classes=(1, -1))
     scorer = Scorer(fit_many(long_instances(spark, 6), [run]).models)
@@ -209,7 +209,7 @@ def test_a_large_batch_is_scored_in_blocks(spark, monkeypatch, method):
     assert getattr(scorer, method)(rows).where("z[0] * label > 0").count() == 2000
 
 
-@pytest.mark.parametrize("method", ["score"])
+@pytest.mark.parametrize("method", ["score", "score_all"])
 def test_small_blocks_leave_every_score_as_it_is(spark, method):
     runs = [Run(TrainOptions(bias=n), str(n), max_steps=2) for n in range(2)]
     models = fit_many(instances(spark, 50, 40), runs).models
@@ -226,3 +226,13 @@ def test_small_blocks_leave_every_score_as_it_is(spark, method):
         cut = scores()
     assert {row.row_id for row in cut} == set(range(len(given)))
     assert sorted(cut) == sorted(scores())
+
+
+def test_the_training_accuracy_of_long_lines_is_found_a_few_at_a_time(spark, monkeypatch, tmp_path):
+    n_scored = limit_scoring(spark, monkeypatch, batch_bytes=1_300_000, working_bytes=5_000_000)
+    entries = [" ".join(f"{k}:0.01" for k in range(label + 1, 2001, 2)) for label in range(2)]
+    n_lines, shard = 200 * min(spark.sparkContext.defaultParallelism, 16), tmp_path / "shard.txt"
+    shard.write_text("".join(f"{n % 2} {entries[n % 2]}\n" for n in range(n_lines)))
+    stored = train_to_tables(spark, "-s 0 -B 1", str(shard), f"{tmp_path}/model")
+    assert stored.training_quality[:3] == (n_lines, n_lines, 100.0)
+    assert n_scored.value == n_lines
