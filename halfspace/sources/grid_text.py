Parse each line once in load_grid_cases

Symptom: load_grid_cases spent about half of its CPU turning lines that it had already read into five tables.
Evidence: every table and side count joined the lines to the section ends again and split them into all fields; the summary split all 389,109 lines for two integers of the bus records. The plans had 17 broadcast joins and 16 generators.
Fix: store the lines once with their section, and read bus numbers and types from the start of the line, so that passes which need nothing else no longer split it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 874 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5844 -> 3674 s, shuffle 4.78 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 966 -> 838 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -37,9 +37,12 @@ _FIELDS = {
 _INTEGER_FIELDS = frozenset(
     "bus bus_type area zone unit_no reg_bus status from_bus to_bus circuit rtu".split()
 )
+# The summary and the bus lookups need only these, so they are read without splitting the line.
+_LEADING_INTEGERS = frozenset("bus bus_type from_bus to_bus".split())
 
 _FILE = ["case_id", "file_kind"]
 _QUOTED = "'[^']*'"
+_FIELD = f"{_QUOTED}|{lex.TOKEN}"
 
 
 def _by_kind(values: Mapping[str, object]) -> str:
@@ -56,7 +59,8 @@ class GridCases:
 
     The few lines that end a section are found first. Every other line then learns its section by
     comparing line numbers, so no file is ever scanned in order. If lines may be ``repeated``, only
-    those of the requested section are shuffled to drop the copies.
+    those of the requested section are shuffled to drop the copies. Otherwise the lines are stored
+    with their sections, so that all tables share that work.
     """
 
     def __init__(self, lines: DataFrame, repeated: bool = False):
@@ -113,17 +117,14 @@ class GridCases:
             "n_flow": "real_flow",
             "n_injection": "real_injection",
         }
-        closed = (
-            f"count_if(file_kind = '{kind}' AND size(ends) = {len(names)}) > 0"
-            for kind, names in _SECTIONS.items()
-        )
+        closed = (f"count_if(file_kind = '{kind}' AND closed) > 0" for kind in _SECTIONS)
         facts = [
             f"max(IF(file_kind = 'sys' AND line_no = 1, {power}, NULL)) AS base_power",
             *(f"count_if(section_name = '{part}') AS {name}" for name, part in counted.items()),
             f"max_by({bus['bus']}, line_no) FILTER (WHERE {is_swing}) AS swing_bus",
             f"{' AND '.join(closed)} AS complete",
         ]
-        cases = _with_fields(self._placed).groupBy("case_id").agg(*map(F.expr, facts))
+        cases = self._placed.groupBy("case_id").agg(*map(F.expr, facts))
         return cases.selectExpr(
             "case_id",
             "base_power",
@@ -135,7 +136,7 @@ class GridCases:
 
     @cached_property
     def _placed(self) -> DataFrame:
-        """All lines with their file's section ``ends``; records also get a ``section_name``."""
+        """All lines, ``closed`` if their file ends all sections; records get a ``section_name``."""
         most = max(map(len, _SECTIONS.values()))
         starts_with_zero = rf'line_text RLIKE r"\A{lex.BLANK}*0({lex.BLANK}|\z)"'
         # Titles may start with 0 too, so the ends are among twice as many leading candidates.
@@ -159,8 +160,9 @@ class GridCases:
                                OR file_kind = 'ses' AND array_contains(ends, line_no - 1), false)"""
         is_record = f"{_PAST_HEADER} AND {lex.has_tokens('line_text')} AND NOT {is_frame}"
         section = f"IF({is_record}, get({_SECTION_NAMES}, {passed}), NULL)"
-        placed = compute_once(lines, section_name=section)
-        return placed.distinct() if self._repeated else placed
+        closed = f"size(ends) = size({_SECTION_NAMES})"
+        placed = compute_once(lines, section_name=section, closed=closed).drop("ends")
+        return placed.distinct() if self._repeated else materialize(placed)
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -184,12 +186,22 @@ class GridCases:
                 "case_id", f"bus AS {number}", f"CAST(position AS INT) AS {position}"
             )
             keys = ["case_id", number]
-            located = join_lookup(located, lookup, keys, "left", spread_by=["line_no"])
+            located = join_lookup(
+                located, lookup, keys, "left", spread_by=["line_no"], source=records
+            )
         return located.select(*records.columns, *targets.values())
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return compute_once(lines, fields=lex.find_all("line_text", f"{_QUOTED}|{lex.TOKEN}"))
+    """A plain projection, so that a plan that reads none of the ``fields`` splits no line."""
+    return lines.withColumn("fields", F.expr(lex.find_all("line_text", _FIELD)))
+
+
+def _leading_integer(position: int) -> str:
+    """The field at a position as a 32-bit integer, or null; the rest of the line is not read."""
+    earlier = rf"\A{lex.BLANK}*+(?:(?>{_FIELD}){lex.BLANK}*+){{{position}}}"
+    found = lex.find_all("line_text", rf"{earlier}({lex.INTEGER})(?:{lex.BLANK}|\z)", 1)
+    return f"try_cast(get({found}, 0) AS INT)"
 
 
 def _field_values(layout: str) -> dict[str, str]:
@@ -198,6 +210,8 @@ def _field_values(layout: str) -> dict[str, str]:
         field = f"get(fields, {position})"
         if name == "bus_name":
             values[name] = rf"""IF({lex.matches(field, _QUOTED)}, btrim({field}, "' \t\r"), NULL)"""
+        elif name in _LEADING_INTEGERS:
+            values[name] = _leading_integer(position)
         else:
             values[name] = (lex.to_integer if name in _INTEGER_FIELDS else lex.to_number)(field)
     return values

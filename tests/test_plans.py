@@ -14,6 +14,8 @@ from halfspace.plans.joins import Salting, fits_broadcast, join_lookup
 from halfspace.plans.ranking import number_rows, number_within, running_totals
 from halfspace.plans.workspace import LoopState, new_folder
 from halfspace.queries import audits, preparation, scoring, text_data
+from halfspace.sources.grid_text import GridCases
+from halfspace.sources.tables import load_table
 from tests.comparison import assert_same_rows
 
 
@@ -105,3 +107,12 @@ def test_lines_are_parsed_once_and_without_python(spark, odd_tables, plan_of):
 
 def test_global_positions_need_no_single_partition(spark, odd_tables, plan_of):
     assert "SinglePartition" not in plan_of(preparation.transpose_examples(spark, odd_tables))
+
+
+def test_grid_lines_are_placed_once_and_split_only_for_their_own_table(spark, odd_tables, plan_of):
+    cases = GridCases(load_table(spark, odd_tables, "grid_lines").distinct())
+    tables = cases.summary, cases.buses, cases.plants, cases.branches, cases.measurements
+    plans = [plan_of(table()) for table in tables]
+    split = r"regexp_extract_all\(line_text#\d+, '"
+    assert [len(re.findall(split, plan)) for plan in plans] == [0, 1, 1, 1, 1]
+    assert not any("ends#" in plan for plan in plans)
