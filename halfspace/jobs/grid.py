Let small case files share tasks in load_grid_cases

Symptom: load_grid_cases paid the start-up cost of more than one task for each case file, although most files have only a few hundred lines.
Evidence: 1,744 files took 1,744 listing tasks and 436 scan tasks, because Spark lists each folder in its own task and counts every file as at least 4 MiB.
Fix: while the cases are read, count a file's opening as 128 KiB and list with as many tasks as there are shuffle partitions, unless the session sets these itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 874 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5844 -> 3674 s, shuffle 4.78 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 966 -> 838 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfspace import settings
 from halfspace.sources.grid_text import GridCases
 from halfspace.sources.tables import write_tables
 
 
 def load_cases(spark: SparkSession, input_path: str, output_path: str) -> dict[str, DataFrame]:
     """Write and return ``cases``, ``buses``, ``plants``, ``branches`` and ``measurements``."""
-    cases = GridCases.read(spark, input_path)
+    with settings.overridden(spark, settings.many_small_files(spark)):
+        cases = GridCases.read(spark, input_path)
     tables = {
         "cases": cases.summary(),
         "buses": cases.buses(),

@@ -54,6 +54,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def many_small_files(spark: SparkSession) -> dict[str, int]:
+    """For a job whose files are too small for a task each; what the session sets itself stays.
+
+    By default Spark counts every file as at least 4 MiB, and lists each folder in its own task.
+    """
+    values = {
+        "spark.sql.files.openCostInBytes": 128 << 10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
+    }
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

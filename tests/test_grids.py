@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from halfspace import settings
+from halfspace.jobs.grid import load_cases
 from halfspace.sources.grid_text import GridCases
 from halfspace.sources.tables import SCHEMAS, local_table
 
@@ -54,3 +56,30 @@ def test_null_empty_and_repeated_lines(spark, low_limits, repeated, n_buses):
 def test_no_lines_give_empty_tables(spark):
     cases = GridCases(local_table(spark, [], SCHEMAS["grid_lines"]))
     assert cases.summary().collect() == cases.measurements().collect() == []
+
+
+def test_small_case_files_share_their_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    width = max(context.defaultParallelism, settings.shuffle_partitions(spark))
+    for n in range(5 * width):
+        (tmp_path / "in" / str(n)).mkdir(parents=True)
+        (tmp_path / "in" / str(n) / "case.sys").write_text(f"0 100\n\n\n{n + 1} 3\n")
+    context.setLocalProperty("spark.jobGroup.id", "small-cases")
+    try:
+        with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+            tables = load_cases(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-cases"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * width
+    swings = sorted(row.swing_bus for row in tables["cases"].collect())
+    assert swings == list(range(1, 5 * width + 1))
+
+
+def test_the_sessions_own_file_cost_is_kept(spark):
+    name = "spark.sql.files.openCostInBytes"
+    assert name in settings.many_small_files(spark)
+    with settings.overridden(spark, {name: "16m"}):
+        assert name not in settings.many_small_files(spark)
