Shuffle the cells of short instances once in gram_matrix

Symptom: gram_matrix wrote and read 217 MB of shuffle for 13 MB of input.
Evidence: 69 MB went into bringing each instance's cells together: 24 to add them up, 8 to count them and 36 to gather them. The other 148 MB were partial sums of the 8.2 million result rows.
Fix: count the parts per instance first, then add up and gather the short instances behind one shuffle by row id. Long or hot instances are still added up and cut into pieces across tasks. This costs a scan of the row ids, and another of the table if there are long instances.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 551 -> 521 s, shuffle 2.40 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.21 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 3221 -> 2051 s, shuffle 13.62 -> 12.59 GB, spill 7.47 -> 0.00 GB, read 0.79 -> 1.24 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 1409 -> 336 MB.

@@ -18,6 +18,8 @@ from halfspace.plans.workspace import materialize
 
 POSITION = ["system_id", "i"]
 
+_SORTED_CELLS = "sort_array(collect_list(struct(feature_id, val))) AS cells"
+
 
 def sum_entries(entries: DataFrame) -> DataFrame:
     """One row per matrix position."""
@@ -80,19 +82,22 @@ def sparse_gram(parts: DataFrame, tile: int = 256) -> DataFrame:
 
     The products within an instance are the result itself, so none can be skipped. They are summed
     where they are made, and a long instance is cut into pieces of about ``tile`` cells whose
-    products go to different tasks.
+    products go to different tasks. An instance of at most ``tile`` parts needs no cutting, so a
+    single shuffle serves to add up its cells and to gather them.
     """
-    cells = materialize(nonzero_cells(parts))
-    lengths = cells.groupBy("row_id").agg(F.expr(f"ceil(count(*) / {tile}) AS n_pieces"))
-    long_rows = materialize(lengths.where("n_pieces > 1"))
-    pieces = materialize(
-        join_lookup(cells, long_rows, ["row_id"], "left", spread_by=["feature_id"])
-        .fillna({"n_pieces": 1})
-        .groupBy("row_id", "n_pieces", F.expr("pmod(xxhash64(feature_id), n_pieces) AS piece"))
-        .agg(F.expr("sort_array(collect_list(struct(feature_id, val))) AS cells"))
+    n_tasks = settings.shuffle_partitions(parts.sparkSession)
+    long_ids = materialize(parts.groupBy("row_id").count().where(f"count > {tile}").drop("count"))
+    short, long = (
+        join_lookup(parts, long_ids, ["row_id"], how, spread_by=["feature_id"])
+        for how in ("left_anti", "left_semi")
     )
-    within = pieces.selectExpr("cells", "posexplode(cells) AS (k, a)").selectExpr(
-        "a", "explode(slice(cells, k + 1, size(cells))) AS b"
+    cells = nonzero_cells(short.repartition(n_tasks, "row_id"))
+    whole = materialize(cells.groupBy("row_id").agg(F.expr(_SORTED_CELLS)).select("cells"))
+    pieces = _cut_into_pieces(long, tile)
+    within = (
+        whole.union(pieces.select("cells"))
+        .selectExpr("cells", "posexplode(cells) AS (k, a)")
+        .selectExpr("a", "explode(slice(cells, k + 1, size(cells))) AS b")
     )
     lower = pieces.where("piece < n_pieces - 1").selectExpr(
         "row_id", "piece AS low", "explode(sequence(piece + 1, n_pieces - 1)) AS high", "cells"
@@ -102,7 +107,7 @@ def sparse_gram(parts: DataFrame, tile: int = 256) -> DataFrame:
     )
     tile_key = ["row_id", "low", "high"]
     between = (
-        lower.repartition(settings.shuffle_partitions(parts.sparkSession), *tile_key)
+        lower.repartition(n_tasks, *tile_key)
         .join(upper.hint("merge"), tile_key)
         .selectExpr("explode(cells) AS a", "others")
         .selectExpr("a", "explode(others) AS b")
@@ -117,6 +122,19 @@ def sparse_gram(parts: DataFrame, tile: int = 256) -> DataFrame:
     )
 
 
+def _cut_into_pieces(parts: DataFrame, tile: int) -> DataFrame:
+    """``(row_id, n_pieces, piece, cells)``, with about ``tile`` non-zero cells in a piece."""
+    cells = materialize(nonzero_cells(parts))
+    lengths = cells.groupBy("row_id").agg(F.expr(f"ceil(count(*) / {tile}) AS n_pieces"))
+    long_rows = materialize(lengths.where("n_pieces > 1"))
+    return materialize(
+        join_lookup(cells, long_rows, ["row_id"], "left", spread_by=["feature_id"])
+        .fillna({"n_pieces": 1})
+        .groupBy("row_id", "n_pieces", F.expr("pmod(xxhash64(feature_id), n_pieces) AS piece"))
+        .agg(F.expr(_SORTED_CELLS))
+    )
+
+
 def dense_gram(rows: DataFrame, tile: int = 1024) -> DataFrame:
     """All entries of M'M for dense matrices given as rows ``(system_id, i, numbers)``.
 
