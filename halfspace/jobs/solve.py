Keep the products of write_spd_files in whole rows

Symptom: write_spd_files wrote and read 122 MB of shuffle for 10 MB of input.
Evidence: each product was broken into single entries, shuffled to be added up (19 MB) even where one task had made the whole sum, and shuffled again to be gathered into rows (41 MB).
Fix: dense_gram can return rows, and write_matrices takes them. A matrix of up to 1,024 columns is finished by the task that already multiplied it; larger ones are still added up slab by slab.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 706 -> 546 s, shuffle 1.47 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 2143 -> 1433 s, shuffle 8.98 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 369 -> 105 MB; with hot keys, at 1 GB of input CPU 673 -> 548 s, shuffle 1.47 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 168 -> 69 MB.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfspace.operators.linear_algebra import POSITION, dense_gram, multiply
+from halfspace.operators.linear_algebra import POSITION, dense_gram, multiply, to_entries
 from halfspace.operators.systems import SolveOptions, solve, summarize
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.workspace import materialize
@@ -92,6 +92,6 @@ def write_gram_files(lines: DataFrame, output_path: str) -> DataFrame:
     """
     files = parse_matrices(lines)
     write_table(files.quarantine, f"{output_path}/quarantine")
-    entries = materialize(dense_gram(files.rows))
-    write_matrices(entries, f"{output_path}/matrices")
-    return entries
+    rows = materialize(dense_gram(files.rows, as_rows=True))
+    write_matrices(rows, f"{output_path}/matrices")
+    return to_entries(rows)

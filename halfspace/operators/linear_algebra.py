@@ -26,6 +26,18 @@ def sum_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*POSITION, "j").agg(F.expr("coalesce(sum(v), 0D) AS v"))
 
 
+def to_entries(rows: DataFrame) -> DataFrame:
+    """The entries of dense matrices given as rows ``(system_id, i, numbers)``."""
+    cells = rows.selectExpr(*POSITION, "posexplode(numbers) AS (before, v)")
+    return cells.selectExpr(*POSITION, "before + 1L AS j", "v")
+
+
+def to_rows(entries: DataFrame) -> DataFrame:
+    """Rows ``(system_id, i, numbers)`` of matrices that have one entry for every position."""
+    numbers = F.expr("sort_array(collect_list(struct(j, v))).v AS numbers")
+    return entries.groupBy(*POSITION).agg(numbers)
+
+
 def multiply(entries: DataFrame, vectors: DataFrame, column: str) -> DataFrame:
     """``product`` of each matrix with a vector, and ``diagonal``, for every position it names."""
     factors = vectors.selectExpr("system_id", "i AS j", f"{column} AS factor")
@@ -135,19 +147,54 @@ def _cut_into_pieces(parts: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def dense_gram(rows: DataFrame, tile: int = 1024) -> DataFrame:
+def dense_gram(rows: DataFrame, tile: int = 1024, *, as_rows: bool = False) -> DataFrame:
     """All entries of M'M for dense matrices given as rows ``(system_id, i, numbers)``.
 
     A task multiplies two slabs of at most ``tile`` columns and four times as many rows. Only the
     upper triangle is computed, so the result is exactly symmetric.
+
+    With ``as_rows`` the result comes as rows too. A matrix that is a single slab is then finished
+    by its task, and only the products of larger ones are shuffled to be added up and gathered.
     """
+    if not as_rows:
+        return _gram_of_many_slabs(rows, tile)
+    rows = materialize(rows)
+    beyond_one_slab = f"size(numbers) > {tile} OR i > {4 * tile}"
+    large_ids = materialize(rows.where(beyond_one_slab).select("system_id").distinct())
+    small, large = (
+        join_lookup(rows, large_ids, ["system_id"], how, spread_by=["i"])
+        for how in ("left_anti", "left_semi")
+    )
+    return _gram_of_one_slab(small).union(to_rows(_gram_of_many_slabs(large, tile)))
+
+
+def _gram_of_one_slab(rows: DataFrame) -> DataFrame:
+    """The rows of M'M, summed in row order, for matrices that fit into a task."""
+
+    def multiply_slab(slab: pa.Table) -> pa.Table:
+        matrix = _as_matrix(slab["numbers"])
+        # Without the copy NumPy would take another routine than for two slabs, and round otherwise.
+        upper = np.triu(matrix.T @ matrix.copy())
+        product, n = upper + np.triu(upper, 1).T, len(upper)
+        columns = [pa.repeat(slab["system_id"][0], n), np.arange(1, n + 1), list(product)]
+        return pa.table(columns, [*POSITION, "numbers"])
+
+    return (
+        rows.select(*POSITION, "numbers")
+        .where("size(numbers) > 0")
+        .repartition(settings.shuffle_partitions(rows.sparkSession), "system_id")
+        .sortWithinPartitions(*POSITION)
+        .groupBy("system_id")
+        .applyInArrow(multiply_slab, "system_id BIGINT, i BIGINT, numbers ARRAY<DOUBLE>")
+    )
+
+
+def _gram_of_many_slabs(rows: DataFrame, tile: int) -> DataFrame:
+    """The entries of M'M, for matrices of any size."""
 
     def multiply_slabs(key: tuple, slabs: pa.Table) -> pa.Table:
         system, _, low, high = (part.as_py() for part in key)
-        left, right = (
-            slabs[side].combine_chunks().flatten().to_numpy().reshape(slabs.num_rows, -1)
-            for side in ("left", "right")
-        )
+        left, right = _as_matrix(slabs["left"]), _as_matrix(slabs["right"])
         product = left.T @ right
         i, j = np.triu_indices(left.shape[1], (low - high) * tile, right.shape[1])
         columns = [np.full(len(i), system), i + low * tile + 1, j + high * tile + 1, product[i, j]]
@@ -173,3 +220,7 @@ def dense_gram(rows: DataFrame, tile: int = 1024) -> DataFrame:
     mirrored = "stack(2, i, j, true, j, i, i != j) AS (i, j, is_new)"
     entries = sum_entries(upper).selectExpr("system_id", mirrored, "v")
     return entries.where("is_new").drop("is_new")
+
+
+def _as_matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1)

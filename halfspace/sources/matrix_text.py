@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfspace import settings
 from halfspace.functions import tokens as lex
 from halfspace.functions.formatting import format_numbers
+from halfspace.operators.linear_algebra import to_entries, to_rows
 from halfspace.plans.joins import join_lookup
 from halfspace.plans.ranking import number_within
 from halfspace.plans.workspace import materialize
@@ -29,8 +30,7 @@ class MatrixFiles(NamedTuple):
     """``file_name`` and ``reason`` of the others: bad_name, empty, bad_number or not_square."""
 
     def entries(self) -> DataFrame:
-        cells = self.rows.selectExpr("system_id", "i", "posexplode(numbers) AS (before, v)")
-        return cells.selectExpr("system_id", "i", "before + 1L AS j", "v")
+        return to_entries(self.rows)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -69,14 +69,14 @@ def parse_matrices(lines: DataFrame) -> MatrixFiles:
     )
 
 
-def write_matrices(entries: DataFrame, folder: str) -> None:
-    """Write matrices that have a row ``(system_id, i, j, v)`` for every position."""
-    rows = entries.groupBy("system_id", "i").agg(
-        F.expr("sort_array(collect_list(struct(j, v))).v AS numbers")
-    )
+def write_matrices(matrices: DataFrame, folder: str) -> None:
+    """Write rows ``(system_id, i, numbers)``, or entries ``(system_id, i, j, v)`` without gaps."""
+    spark = matrices.sparkSession
+    rows = matrices if "numbers" in matrices.columns else to_rows(matrices)
     lines = rows.select(
         F.expr(f"{FILE_NAME} AS file_name"),
         F.col("i").alias("line_no"),
         format_numbers("numbers", "%f ").alias("line_text"),
     )
-    write_text_files(lines, folder, rows_per_task(entries.sparkSession))
+    with settings.overridden(spark, settings.SMALL_BATCHES):
+        write_text_files(lines, folder, rows_per_task(spark))

@@ -2,19 +2,48 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from halfspace.jobs.solve import write_gram_files
 from halfspace.operators import linear_algebra
-from halfspace.operators.linear_algebra import sparse_gram
+from halfspace.operators.linear_algebra import dense_gram, sparse_gram
 from halfspace.plans.workspace import materialize
+from halfspace.sources import matrix_text
+from halfspace.sources.matrix_text import parse_matrices, write_matrices
 from halfspace.sources.tables import SCHEMAS, local_table
+from halfspace.sources.text_files import LINES_SCHEMA
 from tests.comparison import rows_of
 
+# With a tile of 3: a single slab, a matrix too wide for one, and a matrix too tall for one.
+MATRICES = {
+    system: np.random.default_rng(system).integers(-9, 10, shape).astype(float)
+    for system, shape in {1: (3, 3), 2: (4, 4), 3: (13, 2)}.items()
+}
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def watch(monkeypatch, module, name) -> list:
+    """The tables that a function is given from now on."""
+    given, function = [], getattr(module, name)
+
+    def watched(rows, *more):
+        given.append(rows)
+        return function(rows, *more)
+
+    monkeypatch.setattr(module, name, watched)
+    return given
+
+
+@pytest.fixture
+def matrix_rows(spark):
+    rows = [(k, i, row) for k, m in MATRICES.items() for i, row in enumerate(m.tolist(), 1)]
+    return local_table(spark, rows, "system_id BIGINT, i BIGINT, numbers ARRAY<DOUBLE>")
+
+
 def test_short_instances_cross_one_shuffle_and_long_ones_stay_in_pieces(spark, monkeypatch):
     gathered = []
 
@@ -51,3 +80,51 @@ def test_long_instances_are_found_without_a_broadcast(spark, low_limits):
 
 def test_no_cells_give_no_products(spark):
     assert sparse_gram(local_table(spark, [], SCHEMAS["feature_cells"])).collect() == []
+
+
+def test_only_products_of_several_slabs_are_shuffled_to_be_added(matrix_rows, monkeypatch):
+    summed = watch(monkeypatch, linear_algebra, "sum_entries")
+    found = rows_of(dense_gram(matrix_rows, tile=3, as_rows=True))
+    products = {system: (m.T @ m).tolist() for system, m in MATRICES.items()}
+    assert found == [(k, i, row) for k, rows in products.items() for i, row in enumerate(rows, 1)]
+    assert {row.system_id for row in summed[0].collect()} == {2, 3}
+
+
+def test_small_matrices_reach_their_files_as_whole_rows(spark, monkeypatch, tmp_path):
+    summed = watch(monkeypatch, linear_algebra, "sum_entries")
+    written = watch(monkeypatch, matrix_text, "write_text_files")
+    lines = local_table(spark, [("7.txt", 1, "1 2"), ("7.txt", 2, "0 1")], LINES_SCHEMA)
+    entries = write_gram_files(lines, str(tmp_path))
+    assert rows_of(entries) == [(7, 1, 1, 1), (7, 1, 2, 2), (7, 2, 1, 2), (7, 2, 2, 5)]
+    assert summed[0].isEmpty()
+    assert "Exchange" not in plan_of(written[0])
+
+
+@pytest.mark.parametrize("as_rows", [False, True])
+def test_rows_and_entries_are_written_alike(matrix_rows, tmp_path, as_rows):
+    write_matrices(dense_gram(matrix_rows, tile=3, as_rows=as_rows), str(tmp_path))
+    for system, m in MATRICES.items():
+        lines = ["".join(f"{v + 0.0:f} " for v in row) for row in m.T @ m]
+        assert (tmp_path / f"{system}.txt").read_text().splitlines() == lines
+
+
+def test_null_and_repeated_lines_of_matrix_files(spark, tmp_path):
+    lines = [("1.txt", 1, "1 0 0"), ("1.txt", 1, "1 0 0"), ("1.txt", 3, "0 0 2")]
+    lines += [("2.txt", None, "1 2"), ("2.txt", 1, "0 1"), ("2.txt", 2, None)]
+    lines += [("3.txt", 1, "5"), ("3.txt", 1, "5"), ("4.txt", 1, None), (None, 1, "5")]
+    table = local_table(spark, lines, LINES_SCHEMA)
+    # A line without a number counts towards its file's shape, but gives no row.
+    assert rows_of(parse_matrices(table).rows) == [
+        (1, 1, [1, 0, 0]),
+        (1, 2, [1, 0, 0]),
+        (1, 3, [0, 0, 2]),
+        (2, 2, [0, 1]),
+    ]
+    entries = rows_of(write_gram_files(table, str(tmp_path)))
+    assert [entry[3] for entry in entries] == [2, 0, 0, 0, 0, 0, 0, 0, 4, 0, 0, 0, 1]
+    quarantine = rows_of(spark.read.parquet(str(tmp_path / "quarantine")))
+    assert quarantine == [(None, "bad_name"), ("3.txt", "not_square"), ("4.txt", "empty")]
+
+
+def test_no_lines_give_no_matrices(spark, tmp_path):
+    assert write_gram_files(local_table(spark, [], LINES_SCHEMA), str(tmp_path)).collect() == []
