@@ -37,8 +37,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return max(settings.chunk_lines(spark) // _LINES_PER_ROW, 1)
 
 
-def parse_matrices(lines: DataFrame) -> MatrixFiles:
-    """Keep the files whose n lines with tokens each hold exactly n numbers."""
+def parse_matrices(lines: DataFrame, *, in_place: bool = False) -> MatrixFiles:
+    """Keep the files whose n lines with tokens each hold exactly n numbers.
+
+    The rows are shuffled by matrix to be numbered. For callers that regroup them anyway,
+    ``in_place`` does so only for files whose rows are not on consecutive lines.
+    """
     parsed = materialize(
         lines.selectExpr(
             "file_name",
@@ -52,6 +56,9 @@ def parse_matrices(lines: DataFrame) -> MatrixFiles:
         F.expr(f"count_if({lex.all_finite('numbers')}) AS n_numeric"),
         F.expr("min(array_size(numbers)) AS narrowest"),
         F.expr("max(array_size(numbers)) AS widest"),
+        F.expr("min(line_no) FILTER (WHERE filled) AS first_line"),
+        F.expr("max(line_no) FILTER (WHERE filled) AS last_line"),
+        F.expr("count(DISTINCT IF(filled, line_no, NULL)) AS n_distinct"),
     )
     reason = f"""
         CASE WHEN {_SYSTEM_ID} IS NULL THEN 'bad_name'
@@ -59,10 +66,14 @@ def parse_matrices(lines: DataFrame) -> MatrixFiles:
              WHEN n_numeric < n THEN 'bad_number'
              WHEN narrowest != n OR widest != n THEN 'not_square'
         END AS reason"""
-    files = materialize(shapes.selectExpr("file_name", f"{_SYSTEM_ID} AS system_id", reason))
+    columns = ["file_name", f"{_SYSTEM_ID} AS system_id", reason]
+    if in_place:
+        consecutive = "n_distinct = n AND first_line + (n - 1) = last_line AS consecutive"
+        columns += ["first_line", consecutive]
+    files = materialize(shapes.selectExpr(*columns))
     sound = files.where("reason IS NULL").drop("reason")
     rows = join_lookup(parsed.where("filled"), sound, ["file_name"], spread_by=["line_no"])
-    rows = number_within(rows, ["system_id"], "line_no", "i", rows_per_task(lines.sparkSession))
+    rows = _number_in_place(rows) if in_place else _number_by_rank(rows)
     return MatrixFiles(
         rows.select("system_id", "i", "numbers"),
         files.where("reason IS NOT NULL").select("file_name", "reason"),
@@ -80,3 +91,12 @@ def write_matrices(matrices: DataFrame, folder: str) -> None:
     )
     with settings.overridden(spark, settings.SMALL_BATCHES):
         write_text_files(lines, folder, rows_per_task(spark))
+
+
+def _number_by_rank(rows: DataFrame) -> DataFrame:
+    return number_within(rows, ["system_id"], "line_no", "i", rows_per_task(rows.sparkSession))
+
+
+def _number_in_place(rows: DataFrame) -> DataFrame:
+    by_line = rows.where("consecutive").withColumn("i", F.expr("line_no - first_line + 1L"))
+    return by_line.unionByName(_number_by_rank(rows.where("NOT consecutive")))

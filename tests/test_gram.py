@@ -108,6 +108,21 @@ def test_rows_and_entries_are_written_alike(matrix_rows, tmp_path, as_rows):
         assert (tmp_path / f"{system}.txt").read_text().splitlines() == lines
 
 
+def test_only_files_with_gaps_are_shuffled_to_number_their_rows(spark, monkeypatch):
+    ranked = watch(monkeypatch, matrix_text, "number_within")
+    files = {"1.txt": ["", "1 2", "3 4", " "], "2.txt": ["1 2", "", "3 4"]}
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
+    rows = parse_matrices(local_table(spark, lines, LINES_SCHEMA), in_place=True).rows
+    assert rows_of(rows) == [(1, 1, [1, 2]), (1, 2, [3, 4]), (2, 1, [1, 2]), (2, 2, [3, 4])]
+    assert {row.system_id for row in ranked[0].collect()} == {2}
+
+
+def test_a_repeated_line_does_not_hide_a_gap(spark, low_limits):
+    lines = [("1.txt", 1, "1 0 0"), ("1.txt", 1, "1 0 0"), ("1.txt", 3, "0 0 2"), ("2.txt", 9, "5")]
+    rows = parse_matrices(local_table(spark, lines, LINES_SCHEMA), in_place=True).rows
+    assert rows_of(rows) == [(1, 1, [1, 0, 0]), (1, 2, [1, 0, 0]), (1, 3, [0, 0, 2]), (2, 1, [5])]
+
+
 def test_null_and_repeated_lines_of_matrix_files(spark, tmp_path):
     lines = [("1.txt", 1, "1 0 0"), ("1.txt", 1, "1 0 0"), ("1.txt", 3, "0 0 2")]
     lines += [("2.txt", None, "1 2"), ("2.txt", 1, "0 1"), ("2.txt", 2, None)]
